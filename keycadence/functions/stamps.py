@@ -11,39 +11,75 @@ from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
-DAY_MS = 24 * HOUR_MS
 
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_STAMP_SHAPE = _DATE_SHAPE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z\z"
+# Spark's casts check digits and the calendar, but also take short fields, padding and zones. These
+# shapes rule that out: `9` must be a digit, `_` is left to the cast, and the rest is literal.
+_DATE_SHAPE = "____-__-_9"
+_STAMP_SHAPE = "____-__-__T__:__:__.999Z"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def day_of(stamp: str = "time_stamp") -> Column:
-    """The first ten characters, whatever they are."""
-    return F.substring(stamp, 1, 10)
 
+def _parsed(stamp: str, shape: str, kind: str) -> Column:
+    """The start of the stamp cast to `kind`, or null unless it has the shape and a year from 1 on.
 
-def month_of(stamp: str = "time_stamp") -> Column:
-    """The `yyyy-MM` of a dated stamp or of a date."""
-    return F.substring(stamp, 1, 7)
+    This runs on every key row. Comparing single bytes costs a tenth of a regular expression.
+    """
+    raw = f"CAST(`{stamp}` AS binary)"
+    checks = [f"`{stamp}` >= '0001'"]
+    for position, symbol in enumerate(shape, 1):
+        byte = f"substring({raw}, {position}, 1)"
+        if symbol == "9":
+            checks.append(f"{byte} >= binary('0') AND {byte} <= binary('9')")
+        elif symbol != "_":
+            checks.append(f"{byte} = binary('{symbol}')")
+    text = f"CAST(substring({raw}, 1, {len(shape.removesuffix('Z'))}) AS string)"
+    return F.expr(f"CASE WHEN {' AND '.join(checks)} THEN try_cast({text} AS {kind}) END")
 
 
-def hour_of(stamp: str = "time_stamp") -> Column:
-    """The date and hour of a well-formed stamp or a `timestamp_ntz`, as text in time order."""
-    return F.substring(F.col(stamp).cast("string"), 1, 13)
+def instant_of(stamp: str = "time_stamp") -> Column:
+    """The UTC time of a well-formed stamp as a `timestamp_ntz`; null for any other."""
+    return F.when(
+        F.octet_length(stamp) == len(_STAMP_SHAPE), _parsed(stamp, _STAMP_SHAPE, "timestamp_ntz")
+    )
 
 
-def _is_real(stamp: str, shape: str) -> Column:
-    return F.col(stamp).rlike(shape) & day_of(stamp).try_cast("date").isNotNull()
+def stamp_at(instant: str) -> Column:
+    """The well-formed stamp of a `timestamp_ntz`."""
+    text = F.col(instant).cast("string")
+    milliseconds = F.rpad(F.substring(text, 21, 3), 3, "0")
+    date, time = F.substring(text, 1, 10), F.substring(text, 12, 8)
+    return F.concat(date, F.lit("T"), time, F.lit("."), milliseconds, F.lit("Z"))
 
 
-def is_dated(stamp: str = "time_stamp") -> Column:
-    """Whether the stamp starts with a real date; false for null."""
-    return _is_real(stamp, _DATE_SHAPE)
+def epoch_ms(instant: Column) -> Column:
+    """Milliseconds since 1970 of a `timestamp_ntz`."""
+    return ((instant - F.expr(_EPOCH)).cast("decimal(18, 3)") * 1000).cast("bigint")
+
+
+def instant_at(microseconds: Column) -> Column:
+    """The `timestamp_ntz` that lies so many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * microseconds
 
 
 def is_well_formed(stamp: str = "time_stamp") -> Column:
     """Whether the stamp is a real instant in the one accepted notation; false for null."""
-    return _is_real(stamp, _STAMP_SHAPE)
+    return instant_of(stamp).isNotNull()
+
+
+def is_dated(stamp: str = "time_stamp") -> Column:
+    """Whether the stamp starts with a real date; false for null."""
+    return _parsed(stamp, _DATE_SHAPE, "date").isNotNull()
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows whose stamp is dated, with that `date` added."""
+    return rows.where(is_dated()).withColumn("date", day_of())
+
+
+def day_of(stamp: str = "time_stamp") -> Column:
+    """The first ten characters, whatever they are."""
+    return F.substring(stamp, 1, 10)
 
 
 def date_of(stamp: str = "time_stamp") -> Column:
@@ -51,6 +87,16 @@ def date_of(stamp: str = "time_stamp") -> Column:
     return F.when(is_dated(stamp), day_of(stamp))
 
 
+def month_of(stamp: str = "time_stamp") -> Column:
+    """The `yyyy-MM` of a dated stamp or of a date."""
+    return F.substring(stamp, 1, 7)
+
+
+def hour_of(stamp: str = "time_stamp") -> Column:
+    """The date and hour of a well-formed stamp or a `timestamp_ntz`, as text in time order."""
+    return F.substring(F.col(stamp).cast("string"), 1, 13)
+
+
 def day_number(date: str = "date") -> Column:
     """Days since 1970-01-01 of a `yyyy-MM-dd` text or a dated stamp."""
     return F.unix_date(day_of(date).try_cast("date"))
@@ -64,32 +110,3 @@ def date_at(day: Column | str) -> Column:
 def period_start(date: str, grain: str) -> Column:
     """The first date of the `week` (a Monday), `month` or `year` that holds a date, as text."""
     return F.trunc(F.col(date).try_cast("date"), grain).cast("string")
-
-
-def epoch_ms(stamp: str = "time_stamp") -> Column:
-    """Milliseconds since 1970 of a well-formed stamp."""
-
-    def field(start: int, digits: int) -> Column:
-        return F.substring(stamp, start, digits).try_cast("bigint")
-
-    time_of_day = field(12, 2) * HOUR_MS + field(15, 2) * MINUTE_MS + field(18, 2) * 1000
-    return day_number(stamp).cast("bigint") * DAY_MS + time_of_day + field(21, 3)
-
-
-def stamp_at(milliseconds: str) -> Column:
-    """The well-formed stamp of an `epoch_ms` value."""
-    instant = F.col(milliseconds)
-    time_of_day = F.pmod(instant, F.lit(DAY_MS))
-    date = date_at(((instant - time_of_day) / DAY_MS).cast("int"))
-
-    def field(prefix: str, unit: int, limit: int, digits: int) -> Column:
-        number = F.floor(time_of_day / unit) % limit
-        return F.concat(F.lit(prefix), F.lpad(number.cast("string"), digits, "0"))
-
-    clock = (field("T", HOUR_MS, 24, 2), field(":", MINUTE_MS, 60, 2), field(":", 1000, 60, 2))
-    return F.concat(date, *clock, field(".", 1, 1000, 3), F.lit("Z"))
-
-
-def dated(rows: DataFrame) -> DataFrame:
-    """The rows whose stamp is dated, with that `date` added."""
-    return rows.where(is_dated()).withColumn("date", day_of())

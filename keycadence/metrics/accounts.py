@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.stamps import epoch_ms, is_well_formed
+from keycadence.functions.stamps import instant_of, is_well_formed
 from keycadence.operators.graphs import connected_components, count_partners
 from keycadence.operators.joins import lookup
 from keycadence.workspace import stage
@@ -17,7 +17,7 @@ def linked_accounts(lessons: DataFrame) -> DataFrame:
     per account.
     """
     usable = lessons.where(is_well_formed() & (F.col("length") > 0) & F.isnotnull("time_ms"))
-    fingerprint = F.struct(epoch_ms().alias("instant"), "length", "time_ms")
+    fingerprint = F.struct(instant_of().alias("instant"), "length", "time_ms")
     holders = usable.select(fingerprint.alias("group"), F.col("user_id").alias("member")).distinct()
     shared = (
         holders.groupBy("group")

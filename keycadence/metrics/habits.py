@@ -1,16 +1,17 @@
 """When and how steadily people practise: sittings, streaks, hours of the week, retention."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import error_rate, lesson_error_rate, mean_of, sums, wpm
 from keycadence.functions.stamps import (
-    MINUTE_MS,
     date_at,
     dated,
     day_number,
     day_of,
-    epoch_ms,
+    instant_of,
     is_well_formed,
     month_of,
     stamp_at,
@@ -19,7 +20,7 @@ from keycadence.metrics.progress import timed_lessons
 from keycadence.operators.sessions import slot_of, with_session_no
 from keycadence.schemas import TYPIST
 
-SESSION_GAP_MS = 30 * MINUTE_MS
+SESSION_GAP = timedelta(minutes=30)
 
 SPAN_TOTALS = {
     "lessons": "bigint",
@@ -31,19 +32,19 @@ SPAN_TOTALS = {
 }
 
 
-def _slotted(lessons: DataFrame, gap_ms: int) -> DataFrame:
-    timed = lessons.where(is_well_formed()).withColumn("instant", epoch_ms())
-    return timed.withColumn("slot", slot_of("instant", gap_ms))
+def _slotted(lessons: DataFrame, gap: timedelta) -> DataFrame:
+    timed = lessons.where(is_well_formed()).withColumn("instant", instant_of())
+    return timed.withColumn("slot", slot_of("instant", gap))
 
 
-def lesson_spans(lessons: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def lesson_spans(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The `SPAN_TOTALS` of each typist's lessons in each time slot: the pieces of sessions."""
     return (
-        _slotted(lessons, gap_ms)
+        _slotted(lessons, gap)
         .groupBy("user_id", "slot")
         .agg(
-            F.min("instant").alias("first_ms"),
-            F.max("instant").alias("last_ms"),
+            F.min("instant").alias("first_at"),
+            F.max("instant").alias("last_at"),
             F.count("*").alias("lessons"),
             *sums("time_ms", "length", "errors"),
             F.sum(wpm()).alias("wpm_sum"),
@@ -52,20 +53,20 @@ def lesson_spans(lessons: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def join_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS, *more: Column) -> DataFrame:
+def join_spans(spans: DataFrame, gap: timedelta = SESSION_GAP, *more: Column) -> DataFrame:
     """Merge spans into one per typist and `session_no`. A session is itself a span."""
-    bounds = (F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
-    numbered = with_session_no(spans, TYPIST, gap_ms)
+    bounds = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    numbered = with_session_no(spans, TYPIST, gap)
     return numbered.groupBy("user_id", "session_no").agg(*bounds, *sums(*SPAN_TOTALS), *more)
 
 
-def practice_sessions(lessons: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Each typist's sittings: runs of lessons that are at most `gap_ms` apart."""
-    return join_spans(lesson_spans(lessons, gap_ms), gap_ms).select(
+def practice_sessions(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each typist's sittings: runs of lessons that are at most `gap` apart."""
+    return join_spans(lesson_spans(lessons, gap), gap).select(
         "user_id",
         "session_no",
-        stamp_at("first_ms").alias("first_stamp"),
-        stamp_at("last_ms").alias("last_stamp"),
+        stamp_at("first_at").alias("first_stamp"),
+        stamp_at("last_at").alias("last_stamp"),
         "lessons",
         F.col("time_ms").alias("practice_ms"),
         mean_of("wpm").alias("avg_wpm"),
@@ -74,7 +75,7 @@ def practice_sessions(lessons: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
 
 
 def session_fatigue(
-    lessons: DataFrame, gap_ms: int = SESSION_GAP_MS, last_position: int = 20
+    lessons: DataFrame, gap: timedelta = SESSION_GAP, last_position: int = 20
 ) -> DataFrame:
     """Speed relative to the sitting's mean, and error rate, by a lesson's place in its sitting.
 
@@ -83,7 +84,7 @@ def session_fatigue(
     rows = lessons.where("speed > 0")
     session = Window.partitionBy("user_id", "session_no").orderBy("slot")
     whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slots = with_session_no(lesson_spans(rows, gap_ms), TYPIST, gap_ms).select(
+    slots = with_session_no(lesson_spans(rows, gap), TYPIST, gap).select(
         "user_id",
         "slot",
         (F.sum("lessons").over(session) - F.col("lessons")).alias("before_slot"),
@@ -92,7 +93,7 @@ def session_fatigue(
     )
     in_slot = F.row_number().over(Window.partitionBy("user_id", "slot").orderBy("instant", "id"))
     return (
-        _slotted(rows, gap_ms)
+        _slotted(rows, gap)
         .join(slots.where("session_count > 1").hint("merge"), ["user_id", "slot"])
         .withColumn("position", F.least(F.col("before_slot") + in_slot, F.lit(last_position)))
         .groupBy("position")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keycadence.functions import measures
 from keycadence.functions.measures import clip, sums
-from keycadence.functions.stamps import epoch_ms, is_well_formed, stamp_at
+from keycadence.functions.stamps import instant_of, stamp_at
 from keycadence.functions.text import keyed
 from keycadence.operators.ordered import top_rows
 from keycadence.schemas import KEY_MEASURES, LATENCY_TOTALS, TYPIST
@@ -56,16 +56,17 @@ def key_totals(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """`key_counts`, plus the greatest stamp and `ttke`, the least latency in a lesson with a miss.
 
     The maximum of a text column would make Spark sort all key rows instead of hashing them. So
-    well-formed stamps are compared as numbers, and only the few others as text afterwards.
+    well-formed stamps are compared as instants, and only the few others as text afterwards.
     """
-    rows = keyed(keystats).withColumn("regular", is_well_formed())
-    odd_stamp = F.when(~F.col("regular"), F.col("time_stamp")).alias("odd_stamp")
-    parts = rows.groupBy(*by, "key", odd_stamp).agg(
+    rows = keyed(keystats).withColumn("instant", instant_of())
+    is_odd = F.isnull("instant") & F.isnotnull("time_stamp")
+    odd_stamp = F.when(is_odd, F.col("time_stamp")).otherwise("")
+    parts = rows.groupBy(*by, "key", is_odd.alias("is_odd"), odd_stamp.alias("odd_stamp")).agg(
         *counts(),
-        F.max(F.when(F.col("regular"), epoch_ms())).alias("last_ms"),
+        F.max("instant").alias("instant"),
         F.min(measures.latency_of_miss()).alias("ttke"),
     )
-    last = F.coalesce("odd_stamp", stamp_at("last_ms"))
+    last = F.when(F.col("is_odd"), F.col("odd_stamp")).otherwise(stamp_at("instant"))
     return merge_key_totals(parts.withColumn("last_timestamp", last), by)
 
 

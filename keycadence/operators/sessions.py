@@ -5,23 +5,26 @@ leaves at most one span per slot, however busy the group is, and only spans are
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keycadence.functions.stamps import epoch_ms
 
-def slot_of(milliseconds: str, gap_ms: int) -> Column:
-    """The slot that holds an instant."""
-    return F.floor(F.col(milliseconds) / gap_ms)
 
+def slot_of(instant: str, gap: timedelta) -> Column:
+    """The slot that holds a `timestamp_ntz`."""
+    return F.floor(epoch_ms(F.col(instant)) / (gap / timedelta(milliseconds=1)))
 
-def with_session_no(spans: DataFrame, by: Sequence[str], gap_ms: int) -> DataFrame:
-    """Number each group's sessions from 1, given spans from `first_ms` to `last_ms`.
 
-    A span starts a session if it begins more than `gap_ms` after all earlier ones have ended.
+def with_session_no(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:
+    """Number each group's sessions from 1, given spans from `first_at` to `last_at`.
+
+    A span starts a session if it begins more than `gap` after all earlier ones have ended.
     """
-    in_order = Window.partitionBy(*by).orderBy("first_ms", "last_ms")
-    ended = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("first_ms") - ended > gap_ms, F.lit(True))
+    in_order = Window.partitionBy(*by).orderBy("first_at", "last_at")
+    ended = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_at") - ended > gap, F.lit(True))
     flagged = spans.withColumn("_starts", starts.cast("int"))
     return flagged.withColumn("session_no", F.sum("_starts").over(in_order)).drop("_starts")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import schemas
+from keycadence.functions.stamps import instant_at
 from keycadence.schemas import conform
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,11 +19,10 @@ def _describe(files: DataFrame, id_column: str, user_id: int | None) -> DataFram
     unowned = F.raise_error(F.concat(F.lit("no user_id=<number> folder in "), "path"))
     owner = F.coalesce(from_folder, unowned) if user_id is None else F.lit(user_id)
     modified = F.unix_micros("modificationTime")
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return files.select(
         F.shiftrightunsigned(F.xxhash64("path", modified, owner), 1).alias(id_column),
         owner.alias("user_id"),
-        (epoch + F.expr("INTERVAL 1 MICROSECOND") * modified).alias("uploaded_at"),
+        instant_at(modified).alias("uploaded_at"),
         F.substring_index("path", "/", -1).alias("file_name"),
         # A file that is not UTF-8 has no readable text, so it is rejected like an empty one.
         F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("body"),

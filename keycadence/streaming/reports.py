@@ -1,11 +1,13 @@
 """Live reports from the lesson feed. Messages may arrive in any order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import schemas
 from keycadence.functions.measures import mean_of, wpm
-from keycadence.functions.stamps import day_of, is_well_formed, stamp_at
+from keycadence.functions.stamps import day_of, instant_of, is_well_formed, stamp_at
 from keycadence.metrics import daily, habits, keys
 from keycadence.sources.exports import key_rows
 from keycadence.streaming.job import TableJob, each_message_once
@@ -23,7 +25,12 @@ _WEAK_KEY = {
     "miss_rate": "double",
     "weak_score": "double",
 }
-_SESSION = {"user_id": "bigint", "first_ms": "bigint", "last_ms": "bigint", **habits.SPAN_TOTALS}
+_SESSION = {
+    "user_id": "bigint",
+    "first_at": "timestamp_ntz",
+    "last_at": "timestamp_ntz",
+    **habits.SPAN_TOTALS,
+}
 _WINDOW = {
     "window_start": "string",
     "messages": "bigint",
@@ -96,33 +103,33 @@ class LiveSessions(TableJob):
     sessions are merged with the spans of the new lessons, and only those that changed are written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, gap_ms: int = habits.SESSION_GAP_MS):
+    def __init__(self, spark: SparkSession, location: str, gap: timedelta = habits.SESSION_GAP):
         super().__init__(spark, location)
-        self.gap_ms = gap_ms
-        self.sessions = self.table("sessions", _SESSION, "user_id", "first_ms")
+        self.gap = gap
+        self.sessions = self.table("sessions", _SESSION, "user_id", "first_at")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return each_message_once(source.where(is_well_formed()).drop("histogram"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new = self.hold(habits.lesson_spans(rows, self.gap_ms))
+        new = self.hold(habits.lesson_spans(rows, self.gap))
         stored = self.sessions.read(batch - 1, among=new.select("user_id").distinct())
         is_new = F.isnotnull("slot")
         joined = habits.join_spans(
             new.unionByName(stored, allowMissingColumns=True),
-            self.gap_ms,
+            self.gap,
             F.bool_or(is_new).alias("changed"),
-            F.collect_list(F.when(~is_new, F.col("first_ms"))).alias("absorbed"),
+            F.collect_list(F.when(~is_new, F.col("first_at"))).alias("absorbed"),
         )
         changed = stage(joined.where("changed"))
-        absorbed = changed.select("user_id", F.explode("absorbed").alias("first_ms"))
+        absorbed = changed.select("user_id", F.explode("absorbed").alias("first_at"))
         self.sessions.upsert(changed, batch, removing=absorbed)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(
             "user_id",
-            stamp_at("first_ms").alias("first_stamp"),
-            stamp_at("last_ms").alias("last_stamp"),
+            stamp_at("first_at").alias("first_stamp"),
+            stamp_at("last_at").alias("last_stamp"),
             "lessons",
             F.coalesce("length", F.lit(0)).alias("total_chars"),
             mean_of("wpm").alias("avg_wpm"),
@@ -148,8 +155,7 @@ class FeedMonitor(TableJob):
             start = F.substring(F.col("window.start").cast("string"), 1, 16)
             return windowed.withColumn("window_start", start).drop("window")
 
-        typed_at = F.substring("time_stamp", 1, 23).try_cast("timestamp_ntz")
-        is_late = F.col("received_at") > typed_at + F.expr("INTERVAL 60 MINUTES")
+        is_late = F.col("received_at") > instant_of() + timedelta(minutes=60)
         messages = each_message_once(source.select("message_id", "received_at", "time_stamp", "speed"))
         typists = in_windows(source).select("window_start", "user_id").dropDuplicates()
         both = in_windows(messages).unionByName(typists, allowMissingColumns=True)
@@ -158,7 +164,7 @@ class FeedMonitor(TableJob):
             F.count("user_id").alias("typists"),
             F.avg(wpm()).alias("avg_wpm"),
             (F.count("message_id") - F.count_if(is_well_formed())).alias("bad_stamps"),
-            F.count_if(is_well_formed() & is_late).alias("late_messages"),
+            F.count_if(is_late).alias("late_messages"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
