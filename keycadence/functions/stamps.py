@@ -92,11 +92,6 @@ def month_of(stamp: str = "time_stamp") -> Column:
     return F.substring(stamp, 1, 7)
 
 
-def hour_of(stamp: str = "time_stamp") -> Column:
-    """The date and hour of a well-formed stamp or a `timestamp_ntz`, as text in time order."""
-    return F.substring(F.col(stamp).cast("string"), 1, 13)
-
-
 def day_number(date: str = "date") -> Column:
     """Days since 1970-01-01 of a `yyyy-MM-dd` text or a dated stamp."""
     return F.unix_date(day_of(date).try_cast("date"))

@@ -83,12 +83,12 @@ def co_missed_key_pairs(keystats: DataFrame, min_lessons: int = 5) -> DataFrame:
     missed_often = rows.where("miss_count > 0").groupBy("key").count()
     candidates = stage(missed_often.where(F.col("count") >= min_lessons).select("key"))
     missed_key = F.when(F.col("miss_count") > 0, F.col("key"))
-    was_missed = F.transform("items", lambda key: F.array_contains("missed", key).cast("double"))
+    flags = "concat(array_repeat(1D, size(missed)), array_repeat(0D, size(held) - size(missed)))"
     baskets = (
         only(rows, candidates)
         .groupBy(*LESSON_KEY)
-        .agg(F.collect_set("key").alias("items"), F.collect_set(missed_key).alias("missed"))
-        .withColumn("values", was_missed)
+        .agg(F.collect_set("key").alias("held"), F.collect_set(missed_key).alias("missed"))
+        .selectExpr("array_union(missed, held) AS items", f"{flags} AS values")
     )
     return (
         pair_sums(baskets)

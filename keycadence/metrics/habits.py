@@ -16,7 +16,8 @@ from keycadence.functions.stamps import (
     month_of,
     stamp_at,
 )
-from keycadence.metrics.progress import timed_lessons
+from keycadence.metrics.progress import number_lessons, timed_lessons
+from keycadence.operators.joins import lookup
 from keycadence.operators.sessions import slot_of, with_session_no
 from keycadence.schemas import TYPIST
 
@@ -33,14 +34,13 @@ SPAN_TOTALS = {
 
 
 def _slotted(lessons: DataFrame, gap: timedelta) -> DataFrame:
-    timed = lessons.where(is_well_formed()).withColumn("instant", instant_of())
-    return timed.withColumn("slot", slot_of("instant", gap))
+    return lessons.withColumn("instant", instant_of()).withColumn("slot", slot_of("instant", gap))
 
 
 def lesson_spans(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The `SPAN_TOTALS` of each typist's lessons in each time slot: the pieces of sessions."""
     return (
-        _slotted(lessons, gap)
+        _slotted(lessons.where(is_well_formed()), gap)
         .groupBy("user_id", "slot")
         .agg(
             F.min("instant").alias("first_at"),
@@ -82,20 +82,25 @@ def session_fatigue(
     Sittings of one lesson are left out. Later places are reported together as `last_position`.
     """
     rows = lessons.where("speed > 0")
-    session = Window.partitionBy("user_id", "session_no").orderBy("slot")
-    whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slots = with_session_no(lesson_spans(rows, gap), TYPIST, gap).select(
-        "user_id",
-        "slot",
-        (F.sum("lessons").over(session) - F.col("lessons")).alias("before_slot"),
-        F.sum("lessons").over(whole).alias("session_count"),
-        F.sum("wpm_sum").over(whole).alias("session_sum"),
+    session = Window.partitionBy("user_id", "session_no")
+    before_slot = F.sum("lessons").over(Window.partitionBy("user_id").orderBy("slot"))
+    slots = (
+        with_session_no(lesson_spans(rows, gap), TYPIST, gap)
+        .withColumn("before_slot", before_slot - F.col("lessons"))
+        .select(
+            "user_id",
+            "slot",
+            F.min("before_slot").over(session).alias("before_session"),
+            F.sum("lessons").over(session).alias("session_count"),
+            F.sum("wpm_sum").over(session).alias("session_sum"),
+        )
     )
-    in_slot = F.row_number().over(Window.partitionBy("user_id", "slot").orderBy("instant", "id"))
+    numbered = number_lessons(timed_lessons(rows))
+    position = F.least(F.col("lesson_no") - F.col("before_session"), F.lit(last_position))
     return (
-        _slotted(rows, gap)
-        .join(slots.where("session_count > 1").hint("merge"), ["user_id", "slot"])
-        .withColumn("position", F.least(F.col("before_slot") + in_slot, F.lit(last_position)))
+        lookup(_slotted(numbered, gap), slots, ["user_id", "slot"])
+        .where("session_count > 1")
+        .withColumn("position", position)
         .groupBy("position")
         .agg(
             F.count("*").alias("lessons"),

@@ -67,7 +67,9 @@ def key_totals(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
         F.min(measures.latency_of_miss()).alias("ttke"),
     )
     last = F.when(F.col("is_odd"), F.col("odd_stamp")).otherwise(stamp_at("instant"))
-    return merge_key_totals(parts.withColumn("last_timestamp", last), by)
+    # Gathering the parts by typist serves both this merge and the scoring that usually follows.
+    gathered = parts.repartition(*by) if by else parts
+    return merge_key_totals(gathered.withColumn("last_timestamp", last), by)
 
 
 def merge_key_totals(totals: DataFrame, by: Sequence[str] = TYPIST, *more: Column) -> DataFrame:

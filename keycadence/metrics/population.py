@@ -9,14 +9,14 @@ from keycadence.functions.text import tidy_label
 from keycadence.metrics.progress import number_lessons, timed_lessons
 from keycadence.metrics.trends import value_just_before
 from keycadence.operators.joins import salted_lookup
-from keycadence.operators.ordered import earlier, with_position
-from keycadence.operators.quantiles import exact_quantiles, value_band
+from keycadence.operators.ordered import earlier, with_cuts_passed, with_position
+from keycadence.operators.quantiles import exact_quantiles
 from keycadence.workspace import stage
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_PRECISION = 14
-# 2^7 - 1 cut points place a speed within 0.4% of its standing; the sketch adds at most 0.1%.
-_SEARCH_STEPS = 7
+# So many cut points place a speed within 0.4% of its standing; the sketch adds at most 0.1%.
+_CUTS = 127
 _QUANTILE_ACCURACY = 1000
 
 
@@ -51,9 +51,7 @@ def weekly_leaderboard(lessons: DataFrame, places: int = 10, min_lessons: int =
     entrants = stage(medians.where(F.col("group_size") >= min_lessons))
     # Everybody gets a place, since a leader may have come from far behind.
     fastest_first = entrants.withColumn("slowness", -wpm("median"))
-    placed = with_position(
-        fastest_first, ["week_start"], ["slowness", "user_id"], value_band("slowness"), "place"
-    )
+    placed = with_position(fastest_first, ["week_start"], ["slowness", "user_id"], "place")
     weeks = Window.partitionBy("user_id").orderBy("week_start")
     week_before = date_at(day_number("week_start") - 7)
     return placed.select(
@@ -87,18 +85,14 @@ def speed_standing(lessons: DataFrame) -> DataFrame:
     its place among them by binary search, so the lessons are never sorted.
     """
     rows = lessons.where("speed > 0").select("id", "user_id", "text_type", "speed")
-    count = 2**_SEARCH_STEPS - 1
-    fractions = F.expr(f"array({', '.join(f'{(n + 0.5) / count}D' for n in range(count))})")
+    fractions = F.expr(f"array({', '.join(f'{(n + 0.5) / _CUTS}D' for n in range(_CUTS))})")
     cuts = rows.groupBy("text_type").agg(
         F.count("*").alias("peers"),
         F.percentile_approx("speed", fractions, _QUANTILE_ACCURACY).alias("cuts"),
     )
-    placed = salted_lookup(rows, stage(cuts), ["text_type"], "id", "left")
-    placed = placed.withColumn("passed", F.lit(0))
-    for step in (2**n for n in reversed(range(_SEARCH_STEPS))):
-        advance = f"passed + IF(cuts[passed + {step - 1}] <= speed, {step}, 0)"
-        placed = placed.withColumn("passed", F.expr(advance))
-    standing = (F.col("passed") / count).alias("standing")
+    with_cuts = salted_lookup(rows, stage(cuts), ["text_type"], "id", "left")
+    placed = with_cuts_passed(with_cuts, F.col("speed"), "cuts", _CUTS, "passed")
+    standing = (F.col("passed") / _CUTS).alias("standing")
     return placed.select("id", "user_id", "text_type", wpm().alias("wpm"), "peers", standing)
 
 

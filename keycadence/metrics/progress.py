@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keycadence.functions import measures
 from keycadence.functions.measures import mean_of, sums, wpm
-from keycadence.functions.stamps import date_at, dated, day_number, hour_of, is_well_formed
+from keycadence.functions.stamps import date_at, dated, day_number, is_well_formed
 from keycadence.functions.text import tidy_label
 from keycadence.operators.joins import salted_lookup
 from keycadence.operators.ordered import (
@@ -39,7 +39,7 @@ def timed_lessons(lessons: DataFrame) -> DataFrame:
 
 def number_lessons(lessons: DataFrame, **columns: Running) -> DataFrame:
     """Add `lesson_no` and running columns, ordering each typist's lessons by stamp, then id."""
-    return with_position(lessons, TYPIST, ["time_stamp", "id"], hour_of(), "lesson_no", **columns)
+    return with_position(lessons, TYPIST, ["time_stamp", "id"], "lesson_no", **columns)
 
 
 def typist_summary(lessons: DataFrame, edge_lessons: int = 10) -> DataFrame:
@@ -151,7 +151,7 @@ def layout_spells(lessons: DataFrame, edge_lessons: int = 5) -> DataFrame:
     numbered = number_lessons(rows, all_lessons=overall("sum", F.lit(1)))
     starts = stage(_spell_starts(numbered, edge_lessons))
     following = {"next_start": later("min", "lesson_no"), "valid_to": later("min", "time_stamp")}
-    spells = with_position(starts, TYPIST, ["lesson_no"], hour_of(), "spell_no", **following)
+    spells = with_position(starts, TYPIST, ["lesson_no"], "spell_no", **following)
     return spells.selectExpr(
         "user_id",
         "spell_no",

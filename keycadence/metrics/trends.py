@@ -11,6 +11,7 @@ from keycadence.functions import measures
 from keycadence.functions.measures import mean_of, sums, wpm
 from keycadence.functions.stamps import (
     date_at,
+    date_of,
     dated,
     day_number,
     day_of,
@@ -47,7 +48,7 @@ def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
         F.sum(measures.keystrokes()).alias("total_keystrokes"), *measures.latency_totals()
     )
     both = daily.lesson_totals(lessons).unionByName(from_keys, allowMissingColumns=True)
-    days = dated(both).groupBy("user_id", "date").agg(*sums(*daily.TOTALS))
+    days = both.groupBy("user_id", date_of().alias("date")).agg(*sums(*daily.TOTALS))
 
     def period(grain: str) -> Column:
         start = period_start("date", grain)
@@ -56,6 +57,7 @@ def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
 
     periods = (
         days.select("*", F.inline(F.array(*map(period, GRAINS))))
+        .where("period_start IS NOT NULL")
         .groupBy("user_id", "grain", "period_start", "before")
         .agg(F.count("num_lessons").alias("active_days"), *sums(*daily.TOTALS))
         .fillna(0, ["num_lessons", "total_keystrokes"])

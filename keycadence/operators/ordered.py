@@ -1,8 +1,10 @@
 """Running totals, row numbers and sliding frames over groups that are too large for one task.
 
 A plain window sorts a whole group in one task, which fails for an account that a whole school
-shares. Here a group is cut into blocks along its order. Rows are sorted only within their block,
-and the rest of the group reaches them as one summary row per block.
+shares. Here a fixed number of rows, picked by hash, serve as cuts, as in a sample sort. The larger
+a group, the more cuts fall into it, so all blocks come out small whatever the data looks like. Rows
+are sorted only within their block, and the rest of the group reaches them as one summary per block.
+Where the cuts fall has no effect on the result.
 """
 
 from collections.abc import Sequence
@@ -11,8 +13,13 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keycadence.operators.joins import lookup
+
+MAX_BLOCKS = 2**17
 CHUNK_ROWS = 4096
 
+_BLOCKS_PER_TASK = 16
+
 Fold = Literal["sum", "min", "max"]
 
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -24,7 +31,7 @@ _COMBINE = {
 
 
 class Running(NamedTuple):
-    """An aggregate over a part of each row's group. Without values a sum is 0, the others null."""
+    """An aggregate over a part of each row's group."""
 
     reach: Literal["earlier", "later", "overall"]
     fold: Fold
@@ -32,12 +39,12 @@ class Running(NamedTuple):
 
 
 def earlier(fold: Fold, value: Column | str) -> Running:
-    """The aggregate over the rows before this one."""
+    """The aggregate over the rows before this one. A sum of nothing is 0."""
     return Running("earlier", fold, value)
 
 
 def later(fold: Fold, value: Column | str) -> Running:
-    """The aggregate over the rows after this one."""
+    """The aggregate over the rows after this one. A sum of nothing is 0."""
     return Running("later", fold, value)
 
 
@@ -46,6 +53,10 @@ def overall(fold: Fold, value: Column | str) -> Running:
     return Running("overall", fold, value)
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _frame(reach: str, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition)
     if reach == "overall":
@@ -55,53 +66,85 @@ def _frame(reach: str, partition: Sequence[str], order: Sequence[str]) -> Window
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_cuts_passed(rows: DataFrame, value: Column, cuts: str, most: int, name: str) -> DataFrame:
+    """Replace a sorted array of at most `most` cuts by the number of cuts at or below `value`.
+
+    The binary search is unrolled into plain expressions, so it is compiled with its stage.
+    """
+    passed = F.col(name)
+    searched = rows.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        is_passed = F.get(cuts, passed + (step - 1)) <= value
+        searched = searched.withColumn(name, F.when(is_passed, passed + step).otherwise(passed))
+    return searched.drop(cuts)
+
+
+def _with_block(
+    rows: DataFrame, sample_of: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add `_block`, which rises along the order, and `_is_cut` for groups of several blocks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS) - 1
+    place = F.struct(*order)
+    cuts = (
+        sample_of.select(*by, *order)
+        .orderBy(F.xxhash64(*by, *order), *by, *order)
+        .limit(count)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"), F.lit(True).alias("_is_cut"))
+    )
+    placed = lookup(rows, F.broadcast(cuts), by).withColumn("_place", place)
+    return with_cuts_passed(placed, F.col("_place"), "_cuts", count, "_block").drop("_place")
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    block: Column,
     carry_in: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add `earlier`, `later` and `overall` aggregates of each row's group.
 
-    `order` must be unique within a group and `block` must never decrease along it, like the hour
-    of a stamp. `by` and `block` must not be null. `carry_in` continues a previous run: it has one
-    row per group, with a start value under the name of each column. `rows` is read twice.
+    `order` must be unique within a group. `carry_in` continues a previous run, and then `order`
+    must not be null: it has one row per group, with a start value under the name of each column.
+    `rows` is read three times but shuffled only once, so pass a scan or a staged frame.
     """
-    blocked = rows.withColumn("_block", block)
-    cell = [*by, "_block"]
-    summaries = blocked.groupBy(*cell).agg(
-        *(_AGGREGATE[c.fold](c.value).alias(f"_in_{name}") for name, c in columns.items())
-    )
+    values = rows.withColumns({name: _column(c.value) for name, c in columns.items()})
     if carry_in is not None:
-        summaries = summaries.join(carry_in, list(by), "left")
-
-    outside, results = [], {}
-    for name, (reach, fold, value) in columns.items():
-        aggregate, combine = _AGGREGATE[fold], _COMBINE[fold]
-        others = aggregate(f"_in_{name}").over(_frame(reach, by, ["_block"]))
-        if carry_in is not None:
-            others = combine(others, F.col(name))
-        outside.append(others.alias(name))
-        own = F.lit(None) if reach == "overall" else aggregate(value).over(_frame(reach, cell, order))
-        results[name] = combine(F.col(name), own)
-    joined = blocked.join(summaries.select(*cell, *outside).hint("merge"), cell)
-    return joined.withColumns(results).drop("_block")
+        starts = carry_in.withColumn("_is_start", F.lit(True))
+        values = values.unionByName(starts, allowMissingColumns=True)
+    blocked = _with_block(values, rows, by, order)
+
+    block = [*by, "_block"]
+    of_block, inside, outside, combined = [], {}, [], {}
+    for name, (reach, fold, _) in columns.items():
+        aggregate, beyond = _AGGREGATE[fold], f"_beyond_{name}"
+        combine = F.coalesce if reach == "overall" else _COMBINE[fold]
+        of_block.append(aggregate(name).alias(name))
+        inside[name] = aggregate(name).over(_frame(reach, block, order))
+        outside.append(aggregate(name).over(_frame(reach, by, ["_block"])).alias(beyond))
+        combined[name] = combine(F.col(beyond), F.col(name))
+
+    # Each cut adds one block to at most one more group, so there are under 2 * MAX_BLOCKS rows.
+    summaries = blocked.where("_is_cut").groupBy(*block).agg(*of_block).select(*block, *outside)
+    result = lookup(blocked.withColumns(inside), F.broadcast(summaries), block)
+    if carry_in is not None:
+        result = result.where("_is_start IS NULL")
+    return result.withColumns(combined).select(*rows.columns, *columns)
 
 
 def with_position(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    block: Column,
     name: str,
     carry_in: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
     """`with_running`, plus the column `name` that numbers each group's rows from 1."""
     counter = {name: earlier("sum", F.lit(1))}
-    counted = with_running(rows, by, order, block, carry_in, **counter, **columns)
+    counted = with_running(rows, by, order, carry_in, **counter, **columns)
     return counted.withColumn(name, F.col(name) + 1)
 
 

@@ -1,7 +1,7 @@
 """Exact quantiles and ranks without holding a group's values in one task.
 
 Spark's `percentile` keeps all distinct values of a group in memory. Here equal values are counted
-before the shuffle, and the counts are accumulated in narrow bands of the value.
+before the shuffle, and the counts are accumulated block by block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,29 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.operators.ordered import earlier, overall, with_running
-
-_BANDS_PER_DOUBLING = 128
-_SMALLEST_EXPONENT = -1075
-
-
-def value_band(value: str) -> Column:
-    """A number that never decreases with the value, and steps about every half percent of it."""
-    doublings = F.log2(F.abs(value)) - _SMALLEST_EXPONENT
-    band = F.signum(value).cast("bigint") * F.floor(doublings * _BANDS_PER_DOUBLING)
-    return F.coalesce(band, F.lit(0))
+from keycadence.workspace import stage
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values, with the rows `below` them and the `group_size`."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
-    return with_running(
-        counts,
-        by,
-        [value],
-        value_band(value),
-        below=earlier("sum", "count"),
-        group_size=overall("sum", "count"),
-    )
+    counts = stage(rows.where(F.col(value).isNotNull()).groupBy(*by, value).count())
+    totals = {"below": earlier("sum", "count"), "group_size": overall("sum", "count")}
+    return with_running(counts, by, [value], **totals)
 
 
 def interpolated(value: str, fraction: float) -> Column:

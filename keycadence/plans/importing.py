@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import length_of, total
-from keycadence.functions.stamps import hour_of
 from keycadence.metrics.audits import marks
 from keycadence.operators.joins import only, without
 from keycadence.operators.ordered import earlier, first_row, with_running
@@ -63,7 +62,6 @@ def plan_in_order(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
         parsed.select("export_id", "user_id", "uploaded_at", "last"),
         TYPIST,
         ["uploaded_at", "export_id"],
-        hour_of("uploaded_at"),
         carry_in=marks(only(stored_lessons, parsed.select("user_id").distinct())),
         mark=earlier("max", "last"),
     )

@@ -17,15 +17,23 @@ from keycadence.sources.store import Store
 from keycadence.workspace import concurrently, stage
 
 
-def surplus_copies(rows: DataFrame) -> DataFrame:
-    """The rows that equal one with a lesser `id` in all other columns, with that `kept_id`.
+def _lessons_with_repeats(rows: DataFrame) -> DataFrame:
+    """The typists and stamps that occur twice or, in key rows, twice with one code point.
 
-    A hash of each row finds the few suspects with a narrow shuffle; only those are compared in full.
+    Copies lie nowhere else. Folding code points into bit masks leaves a few rows per lesson to be
+    shuffled instead of one per key.
     """
+    point = "coalesce(code_point, 0)" if "code_point" in rows.columns else "0L"
+    points = F.expr(f"bit_count(bit_or(shiftleft(1L, int({point} & 63))))").alias("points")
+    masks = rows.groupBy(*LESSON_KEY, F.expr(f"shiftright({point}, 6)"))
+    repeats = masks.agg(F.count("*").alias("rows"), points).where("rows > points")
+    return repeats.select(*LESSON_KEY).distinct()
+
+
+def surplus_copies(rows: DataFrame) -> DataFrame:
+    """The raw rows that equal one with a lesser `id` in all other columns, with that `kept_id`."""
     content = [name for name in rows.columns if name != "id"]
-    hashed = rows.withColumn("hash", F.xxhash64(*content))
-    repeated = stage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(hashed.join(repeated, "hash", "left_semi"))
+    suspects = stage(only(rows, stage(_lessons_with_repeats(rows))))
     kept = suspects.groupBy(*content).agg(F.min("id").alias("kept_id"))
     matched = salted_lookup(suspects, kept, content, "id", "left")
     return stage(matched.where("id != kept_id").select("id", "user_id", "kept_id"))

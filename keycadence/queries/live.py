@@ -14,14 +14,14 @@ from keycadence.workspace import scratch_folder, stage
 
 def _follow_feed(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
     feed = Tables(spark, folder).stream("lesson_feed")
-    return job(spark, scratch_folder(spark, "stream")).drain(feed)
+    return job(spark, scratch_folder(spark, "stream")).run(feed)
 
 
 def stream_export_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import exports as they land, and tell what each one added."""
     tables = Tables(spark, folder)
     job = ExportImport(spark, scratch_folder(spark, "stream"), tables.working_copy())
-    imported = job.drain(tables.stream("export_files"))
+    imported = job.run(tables.stream("export_files"))
     return imported.select("export_id", "user_id", "mark", "status", "new_lessons", "new_key_rows")
 
 
@@ -32,7 +32,7 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     job = LiveRefresh(spark, location, tables.working_copy(), scratch_reports(spark))
     job.catch_up()
     before = stage(job.result().selectExpr("user_id", "key", "weak_rank AS previous_rank"))
-    lists = job.drain(tables.stream("export_files")).join(before, ["user_id", "key"], "left")
+    lists = job.run(tables.stream("export_files")).join(before, ["user_id", "key"], "left")
     return lists.select("user_id", "weak_rank", "previous_rank", "key", *KEY_MEASURES)
 
 
@@ -70,4 +70,4 @@ def stream_lesson_key_join(spark: SparkSession, folder: str) -> DataFrame:
     """A log of missed keys with their lesson's context, from two separate streams."""
     tables = Tables(spark, folder)
     job = MissedKeyLog(spark, scratch_folder(spark, "stream"))
-    return job.drain(tables.stream("lessons_raw"), tables.stream("keystats_raw"))
+    return job.run(tables.stream("lessons_raw"), tables.stream("keystats_raw"))

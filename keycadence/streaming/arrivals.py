@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import wpm
-from keycadence.functions.stamps import hour_of, is_well_formed
+from keycadence.functions.stamps import is_well_formed
 from keycadence.operators.joins import without
 from keycadence.operators.ordered import (
     earlier,
@@ -69,7 +69,6 @@ class LessonTriage(TableJob):
             messages,
             TYPIST,
             _ARRIVAL,
-            hour_of("received_at"),
             carry_in=self.marks.read(before, among=messages.select("user_id").distinct()),
             mark=earlier("max", F.when(is_well_formed(), F.col("time_stamp"))),
         )
@@ -112,7 +111,7 @@ class SlumpAlerts(TableJob):
         messages = self.hold(rows)
         history = self.last_speeds.read(batch - 1, among=messages.select("user_id").distinct())
         counts = history.groupBy("user_id").agg(F.max("lesson_no").alias("lesson_no"))
-        numbered = with_position(messages, TYPIST, _ARRIVAL, hour_of("received_at"), "lesson_no", counts)
+        numbered = with_position(messages, TYPIST, _ARRIVAL, "lesson_no", counts)
         series = stage(numbered.unionByName(history, allowMissingColumns=True))
         last_speeds = top_rows(series, TYPIST, [F.desc("lesson_no")], self.span, "age")
         concurrently(

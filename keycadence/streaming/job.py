@@ -11,6 +11,7 @@ RocksDB, where it can outgrow the executors' memory.
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +29,7 @@ _STATE_DEFAULTS = {
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 @contextmanager
@@ -62,12 +64,12 @@ class StreamJob(ABC):
         """Run a batch every `interval`, or else stop after what has arrived by now."""
         writer = self.writer(*sources).option("checkpointLocation", f"{self.location}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
-    def drain(self, *sources: DataFrame) -> DataFrame:
-        """Process what has arrived by now, stop, and return the `result`."""
-        self.start(*sources).awaitTermination()
+    def run(self, *sources: DataFrame, interval: str | None = None) -> DataFrame:
+        """`start` the job, wait until it stops, and return the `result`."""
+        self.start(*sources, interval=interval).awaitTermination()
         return self.result()
 
 

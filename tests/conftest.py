@@ -3,17 +3,20 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from keycadence.session import build_session
+from keycadence.sources.outputs import report_folders
+from keycadence.sources.store import Store
+from keycadence.sources.tables import Tables
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from keycadence.session import build_session
-
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.keycadence.shards": "4",
@@ -26,6 +29,56 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the test ends."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def typical(spark, data_dir) -> Tables:
+    return Tables(spark, str(data_dir / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large(spark, data_dir) -> Tables:
+    return Tables(spark, str(data_dir / "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Tables:
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
+
+
+@pytest.fixture(scope="session")
+def blank(spark, tmp_path_factory) -> Tables:
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("blank")))
+
+
+@pytest.fixture
+def store(spark, blank, tmp_path) -> Store:
+    """A store without rows."""
+    location = str(tmp_path / "store")
+    return Store(spark, location).clone_from(blank.path("lessons_raw"), blank.path("keystats_raw"))
+
+
+@pytest.fixture
+def folders(spark, tmp_path):
+    return report_folders(spark, str(tmp_path / "reports"))

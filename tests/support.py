@@ -26,7 +26,7 @@ _ARROW_TYPES = {
     ),
 }
 
-UPLOADS_BEGIN = datetime(2024, 10, 1)
+NOW = datetime(2024, 10, 1)
 
 
 def stamp(instant: datetime) -> str:
@@ -40,7 +40,7 @@ def arrow_table(schema: schemas.Schema, rows: Iterable[Mapping | tuple]) -> pa.T
 
 
 def frame(spark: SparkSession, schema: schemas.Schema, rows: Iterable) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schemas.ddl(schema))
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -51,10 +51,18 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
-def upload(export_id: int, user_id: int, body: list | str | None) -> tuple:
-    """A row of `export_files`. A greater id is a later upload."""
-    text = json.dumps(body) if isinstance(body, list) else body
-    return export_id, user_id, UPLOADS_BEGIN + timedelta(hours=export_id), text
+def uploads(spark: SparkSession, *files: tuple[int, list | str | None]) -> DataFrame:
+    """`export_files` from pairs of typist and lessons or text, in order of upload, with ids from 0."""
+    rows = []
+    for number, (user_id, body) in enumerate(files):
+        text = json.dumps(body) if isinstance(body, list) else body
+        rows.append((number, user_id, NOW + timedelta(hours=number), text))
+    return frame(spark, schemas.EXPORT_FILES, rows)
+
+
+def stop(*_, **__) -> None:
+    """Stands in for a step during which a job is killed."""
+    raise InterruptedError("stopped by the test")
 
 
 def records(rows: DataFrame) -> list[dict]:
