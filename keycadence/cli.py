@@ -146,6 +146,12 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.restore_key_rows(Store(spark, args.store), _exports(spark, args))
 
 
+@_command("recover", "exports", "store", "--user-id", "--output")
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore from exports the unstored lessons that lie below their typist's mark."""
+    return upkeep.restore_lessons(Store(spark, args.store), _exports(spark, args))
+
+
 @_command("deduplicate", "tables", "target", "--output")
 def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the raw tables into a new store without their exact repeats."""

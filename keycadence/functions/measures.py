@@ -41,6 +41,11 @@ def length_of(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
+def sum_of(numbers: Column) -> Column:
+    """The sum of an array of whole numbers, skipping nulls; null only for a null array."""
+    return F.aggregate(F.array_compact(numbers), F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, or 0 without values."""
     return F.coalesce(F.sum(value), F.lit(0))

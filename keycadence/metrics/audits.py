@@ -7,7 +7,7 @@ from keycadence.functions.measures import total
 from keycadence.functions.stamps import is_well_formed
 from keycadence.operators.joins import salted_lookup, without
 from keycadence.schemas import LESSON_KEY, TYPIST
-from keycadence.sources.exports import parse_exports
+from keycadence.sources.exports import outline_exports
 from keycadence.workspace import stage
 
 
@@ -41,7 +41,7 @@ def lost_lessons(exports: DataFrame, lessons: DataFrame) -> DataFrame:
     """Exported lessons that were never stored, and that imports skip as they lie below the mark."""
     stamps = F.explode("lessons.time_stamp").alias("time_stamp")
     exported = (
-        parse_exports(exports)
+        outline_exports(exports)
         .select("user_id", "export_id", "uploaded_at", stamps)
         .where("time_stamp IS NOT NULL")
         .groupBy(*LESSON_KEY, "export_id", "uploaded_at")

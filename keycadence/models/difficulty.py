@@ -15,6 +15,8 @@ from keycadence.operators.joins import lookup
 from keycadence.workspace import stage
 
 _PENALTY = 1.0
+# A key that was typed in so many lessons counts half towards its typist's pace.
+_HALF_WEIGHT_LESSONS = 5
 
 
 def _timed_keys(keystats: DataFrame) -> DataFrame:
@@ -57,12 +59,16 @@ def predict_new_key_latency(keystats: DataFrame, cutoff: str) -> Backtest:
         .agg(
             F.avg(F.when(is_past, latency)).alias("latency"),
             F.avg(F.when(~is_past, latency)).alias("actual_latency"),
+            F.count_if(is_past).alias("lessons"),
         )
     )
     known = pairs.where("latency IS NOT NULL")
     mean, keys = _fit_keys(known)
     keys = stage(keys)
-    pace = F.sum(F.log("latency") - mean - F.col("effect")) / (F.count("*") + _PENALTY)
+    weight = F.col("lessons") / (F.col("lessons") + _HALF_WEIGHT_LESSONS)
+    seen_pace = F.sum(weight * (F.log("latency") - mean - F.col("effect"))) / (F.sum(weight) + 1)
+    # All keys of a lesson share that day's form, so few lessons say little however many keys.
+    pace = seen_pace * F.max("lessons") / (F.max("lessons") + 1)
     typists = (
         lookup(known, keys, ["key"])
         .groupBy("user_id")

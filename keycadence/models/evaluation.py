@@ -4,6 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from keycadence.workspace import stage
 
@@ -14,12 +15,23 @@ class Backtest(NamedTuple):
     """Predictions beside what then happened, and the error of `model` and of each baseline."""
 
     predictions: DataFrame
+    measure: str
     errors: dict[str, float | None]
 
+    def scorecard(self) -> DataFrame:
+        """One row per `predictor`, with its `error` and the number of `cases` behind it."""
+        entries = (F.lit(part) for entry in self.errors.items() for part in entry)
+        errors = F.create_map(*entries).cast("map<string, double>")
+        return self.predictions.agg(F.count("*").alias("cases")).select(
+            F.lit(self.measure).alias("measure"),
+            F.explode(errors).alias("predictor", "error"),
+            "cases",
+        )
+
 
 def backtest(predictions: DataFrame, measure: str, **errors: Column) -> Backtest:
     """Compute the predictions once, evaluate the given aggregates on them and log the result."""
     predictions = stage(predictions)
-    values = predictions.agg(*(error.alias(name) for name, error in errors.items())).first().asDict()
-    log.info("%s: %s", measure, values)
-    return Backtest(predictions, values)
+    found = predictions.agg(*(error.alias(name) for name, error in errors.items())).first().asDict()
+    log.info("%s: %s", measure, found)
+    return Backtest(predictions, measure, found)

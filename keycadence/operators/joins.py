@@ -29,7 +29,11 @@ def lookup(
 
 
 def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns."""
+    """The rows that agree with some row of `keys` in all of its columns.
+
+    Apply this after an aggregation. Spark moves it below if `keys` is small enough to broadcast,
+    and otherwise shuffles the aggregated rows instead of the raw ones.
+    """
     return lookup(rows, keys, keys.columns, "left_semi")
 
 

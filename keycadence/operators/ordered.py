@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keycadence.operators.joins import lookup
+from keycadence.operators.projection import with_columns_once
 
 MAX_BLOCKS = 2**17
 CHUNK_ROWS = 4096
@@ -69,14 +70,16 @@ def _frame(reach: str, partition: Sequence[str], order: Sequence[str]) -> Window
 def with_cuts_passed(rows: DataFrame, value: Column, cuts: str, most: int, name: str) -> DataFrame:
     """Replace a sorted array of at most `most` cuts by the number of cuts at or below `value`.
 
-    The binary search is unrolled into plain expressions, so it is compiled with its stage.
+    The binary search is unrolled into plain expressions, so it is compiled with its stage. Its
+    result is shielded from the optimizer, which would otherwise expand every step into the next
+    when it traces a filter or a join key back, at a cost that is exponential in the steps.
     """
-    passed = F.col(name)
-    searched = rows.withColumn(name, F.lit(0))
+    passed = F.col("_passed")
+    searched = rows.withColumn("_passed", F.lit(0))
     for step in (2**bit for bit in reversed(range(most.bit_length()))):
-        is_passed = F.get(cuts, passed + (step - 1)) <= value
-        searched = searched.withColumn(name, F.when(is_passed, passed + step).otherwise(passed))
-    return searched.drop(cuts)
+        advance = F.when(F.get(cuts, passed + (step - 1)) <= value, step).otherwise(0)
+        searched = searched.withColumn("_passed", passed + advance)
+    return with_columns_once(searched.drop(cuts), **{name: passed}).drop("_passed")
 
 
 def _with_block(

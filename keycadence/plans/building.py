@@ -118,25 +118,28 @@ def preview_changes(lessons: DataFrame, keystats: DataFrame, exports: DataFrame)
     """
     plan = importing.plan_latest(exports, lessons)
     typists = stage(plan.where("status = 'imported'").select("user_id"))
-    lessons, keystats = only(lessons, typists), only(keystats, typists)
     new_lessons, new_keystats = importing.new_rows(plan)
+    by = ["user_id", "is_new"]
 
     def versions(stored: DataFrame, added: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.explode(F.lit([False, True])))
+        both = only(stored, typists).withColumn("is_new", F.explode(F.lit([False, True])))
         return both.unionByName(added.withColumn("is_new", F.lit(True)))
 
-    by = ["user_id", "is_new"]
-    stamps = versions(daily.stamp_totals(lessons, keystats), daily.stamp_totals(new_lessons, new_keystats))
-    days = daily.day_measures(daily.day_totals(daily.merge_stamp_totals(stamps, by), by), by)
-    totals = keys.merge_key_totals(versions(keys.key_totals(keystats), keys.key_totals(new_keystats)), by)
-    daily_report, key_report = concurrently(
-        lessons.sparkSession,
-        partial(stage, daily.add_rolling_metrics(days, by)),
-        partial(stage, keys.with_scores(keys.with_rates(totals), by).select("is_new", *KEY_REPORT)),
-    )
+    def daily_versions() -> DataFrame:
+        added = daily.stamp_totals(new_lessons, new_keystats)
+        stamps = versions(daily.stamp_totals(lessons, keystats), added)
+        days = daily.day_totals(daily.merge_stamp_totals(stamps, by), by)
+        return stage(daily.add_rolling_metrics(daily.day_measures(days, by), by))
+
+    def key_versions() -> DataFrame:
+        totals = versions(keys.key_totals(keystats), keys.key_totals(new_keystats))
+        scored = keys.with_scores(keys.with_rates(keys.merge_key_totals(totals, by)), by)
+        return stage(scored.select("is_new", *KEY_REPORT))
+
+    both = concurrently(lessons.sparkSession, daily_versions, key_versions)
 
     def reports(is_new: bool) -> Reports[DataFrame]:
-        days, scored = (r.where(F.col("is_new") == is_new).drop("is_new") for r in (daily_report, key_report))
+        days, scored = (rows.where(F.col("is_new") == is_new).drop("is_new") for rows in both)
         return Reports(days, scored, keys.weak_keys(scored))
 
     return report_changes(reports(False), reports(True))

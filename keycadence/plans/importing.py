@@ -10,12 +10,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import length_of, total
+from keycadence.functions.measures import length_of, sum_of, total
 from keycadence.metrics.audits import marks
 from keycadence.operators.joins import only, without
 from keycadence.operators.ordered import earlier, first_row, with_running
 from keycadence.schemas import IMPORT_LOG, TYPIST
-from keycadence.sources.exports import OK, entry_count, key_rows, lesson_rows, parse_exports
+from keycadence.sources.exports import OK, key_rows, lesson_rows, parse_exports
 from keycadence.sources.store import Store
 from keycadence.workspace import stage
 
@@ -35,7 +35,7 @@ def _beyond_mark(parsed: DataFrame) -> DataFrame:
     counts = {
         "total_lessons": length_of(F.col("lessons")),
         "new_lessons": length_of(F.col("new")),
-        "new_key_rows": F.coalesce(entry_count("new"), F.lit(0)),
+        "new_key_rows": F.coalesce(sum_of(F.transform("new.histogram", length_of)), F.lit(0)),
         "skipped_lessons": length_of(skipped),
     }
     decided = parsed.withColumn("new", new).withColumns(counts).withColumn("status", status)
@@ -62,7 +62,7 @@ def plan_in_order(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
         parsed.select("export_id", "user_id", "uploaded_at", "last"),
         TYPIST,
         ["uploaded_at", "export_id"],
-        carry_in=marks(only(stored_lessons, parsed.select("user_id").distinct())),
+        carry_in=only(marks(stored_lessons), parsed.select("user_id").distinct()),
         mark=earlier("max", "last"),
     )
     return _beyond_mark(parsed.join(marked.select("export_id", "mark"), "export_id", "left"))

@@ -1,4 +1,4 @@
-"""Upkeep of the raw tables: removing copies, restoring lost key rows, and checking quality."""
+"""Upkeep of the raw tables: removing copies, restoring lost rows, and checking quality."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -6,12 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import length_of
+from keycadence.functions.measures import length_of, sum_of
 from keycadence.functions.stamps import MINUTE_MS, is_well_formed
 from keycadence.functions.text import has_key, key_of
+from keycadence.metrics.audits import marks
 from keycadence.operators.joins import only, salted_lookup, without
 from keycadence.operators.ordered import first_row
-from keycadence.schemas import KEY_COUNTS, LESSON_KEY, LESSONS_RAW, empty
+from keycadence.schemas import KEY_COUNTS, LESSON_KEY, LESSONS_RAW, TYPIST, empty
 from keycadence.sources.exports import key_rows, lesson_rows, parse_exports
 from keycadence.sources.store import Store
 from keycadence.workspace import concurrently, stage
@@ -49,6 +50,27 @@ def deduplicate(lessons: DataFrame, keystats: DataFrame, target: Store) -> DataF
     return reduce(DataFrame.union, named)
 
 
+def _newest_offers(offers: DataFrame) -> DataFrame:
+    """Of the exported copies of a lesson, the first in the latest export."""
+    return first_row(offers, LESSON_KEY, [F.desc("uploaded_at"), F.desc("export_id"), "lesson_no"])
+
+
+def restore_lessons(store: Store, exports: DataFrame) -> DataFrame:
+    """Append the exported lessons that imports pass over because they lie below the mark.
+
+    This frees typists whose mark a wrong clock or a junk stamp has pushed ahead. Each lesson is
+    restored once, with its key rows. Returns the lessons, with their `export_id` and `key_rows`.
+    """
+    stored = store.lessons()
+    offers = lesson_rows(parse_exports(exports), "export_id", "uploaded_at")
+    unstored = without(offers.where("time_stamp IS NOT NULL"), stored.select(*LESSON_KEY).distinct())
+    marked = salted_lookup(stage(_newest_offers(unstored)), marks(stored), TYPIST, "time_stamp")
+    lost = stage(marked.where("time_stamp < mark"))
+    if not lost.isEmpty():
+        store.append(lost, key_rows(lost))
+    return lost.select(*LESSON_KEY, "export_id", length_of(F.col("histogram")).alias("key_rows"))
+
+
 def restore_key_rows(store: Store, exports: DataFrame) -> DataFrame:
     """Append the key rows of stored lessons that have none, from the latest export that has them.
 
@@ -58,18 +80,16 @@ def restore_key_rows(store: Store, exports: DataFrame) -> DataFrame:
     covered = store.keystats().select(*LESSON_KEY).distinct()
     gaps = stage(without(stamped, covered))
     parsed = parse_exports(only(exports, gaps.select("user_id").distinct()))
-    offers = only(lesson_rows(parsed, "export_id", "uploaded_at").where("size(histogram) > 0"), gaps)
-    sources = first_row(offers, LESSON_KEY, [F.desc("uploaded_at"), F.desc("export_id"), "lesson_no"])
-    sources = stage(sources.select(*LESSON_KEY, "export_id", "histogram"))
+    offers = lesson_rows(parsed, "export_id", "uploaded_at").where("size(histogram) > 0")
+    sources = stage(_newest_offers(only(offers, gaps)))
     if not sources.isEmpty():
         store.append(empty(store.spark, LESSONS_RAW), key_rows(sources))
 
-    hits = F.expr("aggregate(histogram.hit_count, 0L, (hits, more) -> hits + coalesce(more, 0))")
     return gaps.join(sources, list(LESSON_KEY), "left").select(
         *LESSON_KEY,
         "export_id",
         length_of(F.col("histogram")).alias("restored_rows"),
-        F.coalesce(hits, F.lit(0)).alias("restored_hits"),
+        F.coalesce(sum_of(F.col("histogram.hit_count")), F.lit(0)).alias("restored_hits"),
     )
 
 

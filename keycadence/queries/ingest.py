@@ -16,8 +16,7 @@ from keycadence.sources.tables import Tables, scratch_store
 
 def create_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create a store, load the raw tables, create it again, and describe the stored tables."""
-    store = scratch_store(spark).create()
-    store.append(*Tables(spark, folder).raw())
+    store = scratch_store(spark).create().fill_from(*Tables(spark, folder).raw())
     return store.create().describe()
 
 

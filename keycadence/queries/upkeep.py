@@ -56,6 +56,12 @@ def lost_keystats_repair(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.restore_key_rows(tables.working_copy(), tables.read("export_files"))
 
 
+def late_lesson_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore from exports the lessons that were never stored and lie below the mark."""
+    tables = Tables(spark, folder)
+    return upkeep.restore_lessons(tables.working_copy(), tables.read("export_files"))
+
+
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the violations of each quality rule, and quarantine the offending rows."""
     return upkeep.check_quality(*Tables(spark, folder).raw(), scratch_folder(spark, "quarantine"))

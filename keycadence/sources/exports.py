@@ -7,7 +7,7 @@ checked and loaded whole without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import length_of
+from keycadence.functions.measures import sum_of
 from keycadence.functions.text import key_of
 from keycadence.operators.projection import with_columns_once
 
@@ -46,6 +46,9 @@ _AS_NESTED_LESSONS = """transform(_exported, lesson -> struct(
         entry.missCount AS miss_count,
         entry.timeToType AS time_to_type_ms)) AS histogram))"""
 
+_AS_OUTLINES = """transform(_exported, lesson -> struct(
+    CAST(lesson.timeStamp AS string) AS time_stamp, array_size(lesson.histogram) AS entries))"""
+
 
 def _seal() -> Column:
     """A value that the body does not contain.
@@ -78,13 +81,7 @@ def _with_exported_lessons(exports: DataFrame) -> DataFrame:
     return exports.withColumn("_parsed", parsed).withColumn("_exported", F.when(intact, parts[1]))
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
-    """Replace each export's `body` by its `validity` and its `lessons`, null unless it is `ok`.
-
-    The other validities are `missing`, `malformed` (not exactly one strict JSON value),
-    `not_array` and `mistyped`. Absent, null and unknown fields are fine. A code point that is no
-    integer does not spoil the file; it becomes null.
-    """
+def _read(exports: DataFrame, as_lessons: str) -> DataFrame:
     validity = (
         F.when(F.isnull("body"), "missing")
         .when(F.expr(_TYPES_ARE_RIGHT), OK)
@@ -93,25 +90,34 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         .otherwise("mistyped")
     )
     checked = _with_exported_lessons(exports).withColumn("_validity", validity)
-    lessons = F.when(F.col("_validity") == OK, F.expr(_AS_NESTED_LESSONS))
+    lessons = F.when(F.col("_validity") == OK, F.expr(as_lessons))
     parsed = with_columns_once(checked, validity=F.col("_validity"), lessons=lessons)
     return parsed.drop("body", "_parsed", "_exported", "_validity")
 
 
-def entry_count(lessons: str = "lessons") -> Column:
-    """The number of histogram entries in an array of nested lessons."""
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(lessons, zero, lambda count, lesson: count + length_of(lesson["histogram"]))
+def parse_exports(exports: DataFrame) -> DataFrame:
+    """Replace each export's `body` by its `validity` and its `lessons`, null unless it is `ok`.
+
+    The other validities are `missing`, `malformed` (not exactly one strict JSON value),
+    `not_array` and `mistyped`. Absent, null and unknown fields are fine. A code point that is no
+    integer does not spoil the file; it becomes null.
+    """
+    return _read(exports, _AS_NESTED_LESSONS)
+
+
+def outline_exports(exports: DataFrame) -> DataFrame:
+    """A cheaper `parse_exports`, with only each lesson's `time_stamp` and number of `entries`."""
+    return _read(exports, _AS_OUTLINES)
 
 
 def check_exports(exports: DataFrame) -> DataFrame:
     """Each export's validity as `status` and, if it is ok, how much it holds and up to when."""
-    return parse_exports(exports).select(
+    return outline_exports(exports).select(
         "export_id",
         "user_id",
         F.col("validity").alias("status"),
         F.array_size("lessons").cast("bigint").alias("lessons"),
-        entry_count().alias("entries"),
+        sum_of(F.col("lessons.entries")).alias("entries"),
         F.array_max("lessons.time_stamp").alias("last_stamp"),
     )
 

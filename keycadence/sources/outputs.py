@@ -6,7 +6,7 @@ shards. The number of shards is fixed when a folder is first written and recorde
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Generic, Literal, NamedTuple, TypeVar
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +86,8 @@ class ShardedOutput:
             self._write_empty(shard)
 
     def _sharded(self, rows: DataFrame, count: int) -> DataFrame:
-        return conform(rows, self.schema).withColumn("shard", _shard(count))
+        sharded = conform(rows, self.schema).withColumn("shard", _shard(count))
+        return sharded.repartitionById(count, "shard")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
@@ -94,7 +95,7 @@ class ShardedOutput:
 
     def _write(self, sharded: DataFrame, overwrite_mode: str) -> None:
         order = ["shard", "user_id", *map(F.asc_nulls_last, self.order)]
-        writer = self._writer(sharded.repartition("shard").sortWithinPartitions(*order))
+        writer = self._writer(sharded.sortWithinPartitions(*order))
         writer.option("partitionOverwriteMode", overwrite_mode).partitionBy("shard").save(self.path)
 
     def _write_empty(self, shard: int) -> None:
@@ -115,13 +116,10 @@ class ShardedOutput:
 
 
 def _shard(count: int) -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(count))
+    return F.pmod(F.xxhash64("user_id"), F.lit(count)).cast("int")
 
 
-T = TypeVar("T")
-
-
-class Reports(NamedTuple, Generic[T]):
+class Reports[T](NamedTuple):
     """One thing for each of the three dashboard reports, such as its rows or its folder."""
 
     daily: T

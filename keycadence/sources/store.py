@@ -69,11 +69,12 @@ class Store:
         return self
 
     def fill_from(self, lessons: DataFrame, keystats: DataFrame) -> Self:
-        """Start a new store as a full copy of two raw tables, keeping their ids."""
-        if self.lessons_raw.batches():
-            raise FileExistsError(f"there already is a store at {self.location}")
-        self.keystats_raw.append(keystats, 0)
-        self.lessons_raw.append(lessons, 0)
+        """Copy two raw tables, ids and all, into a store that has never been written to."""
+        batches = self.lessons_raw.batches()
+        if batches not in ({}, {0: Kind.FULL}):
+            raise FileExistsError(f"the store at {self.location} is already in use")
+        self.keystats_raw.append(keystats, len(batches))
+        self.lessons_raw.append(lessons, len(batches))
         return self
 
     def version(self) -> int:

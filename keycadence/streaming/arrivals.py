@@ -1,4 +1,4 @@
-"""Jobs that judge each message by the typist's earlier ones: triage and slump alerts.
+"""Jobs that weigh each message against the typist's earlier ones: triage and slump alerts.
 
 Batches must follow the order of arrival (`received_at`, then `message_id`); rows within a batch
 need not. Each typist's state lies in a table and not in a per-key state function, which would pass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keycadence.functions.measures import wpm
 from keycadence.functions.stamps import is_well_formed
-from keycadence.operators.joins import without
+from keycadence.operators.joins import only
 from keycadence.operators.ordered import (
     earlier,
     first_row,
@@ -49,22 +49,26 @@ class LessonTriage(TableJob):
         }
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return each_message_once(source)
+        # A second branch adds a row without a message for each stamp that is seen the first time.
+        debuts = source.where(is_well_formed()).select(*LESSON_KEY).dropDuplicates()
+        return each_message_once(source).unionByName(debuts, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        judged = stage(self._judge(self.hold(rows), batch - 1))
-        advances = judged.where("verdict = 'new'").groupBy("user_id")
+        sorted_out = stage(self._with_verdicts(self.hold(rows), batch - 1))
+        advances = sorted_out.where("verdict = 'new'").groupBy("user_id")
         concurrently(
             self.spark,
-            partial(self.verdicts.append, judged, batch),
+            partial(self.verdicts.append, sorted_out, batch),
             partial(self.marks.upsert, advances.agg(F.max("time_stamp").alias("mark")), batch),
             *(
-                partial(table.append, judged.where(F.col("verdict") == verdict), batch)
+                partial(table.append, sorted_out.where(F.col("verdict") == verdict), batch)
                 for verdict, table in self.messages.items()
             ),
         )
 
-    def _judge(self, messages: DataFrame, before: int) -> DataFrame:
+    def _with_verdicts(self, rows: DataFrame, before: int) -> DataFrame:
+        messages = rows.where("message_id IS NOT NULL")
+        debuts = rows.where("message_id IS NULL").select(*LESSON_KEY)
         marked = with_running(
             messages,
             TYPIST,
@@ -72,10 +76,8 @@ class LessonTriage(TableJob):
             carry_in=self.marks.read(before, among=messages.select("user_id").distinct()),
             mark=earlier("max", F.when(is_well_formed(), F.col("time_stamp"))),
         )
-        firsts = first_row(messages.where(is_well_formed()), LESSON_KEY, _ARRIVAL)
-        earlier_messages = self.verdicts.read(before, among=firsts.select(*LESSON_KEY))
-        seen = earlier_messages.where("verdict != 'repeat'").select(*LESSON_KEY)
-        unseen = without(firsts, seen).select("message_id", F.lit(True).alias("unseen"))
+        firsts = only(first_row(messages, LESSON_KEY, _ARRIVAL), debuts)
+        unseen = firsts.select("message_id", F.lit(True).alias("unseen"))
         verdict = (
             F.when(~is_well_formed(), "unusable")
             .when(F.isnull("unseen"), "repeat")

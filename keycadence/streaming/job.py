@@ -35,9 +35,13 @@ _starting = Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        # Every state partition is a database that commits in every batch, so one per core is best.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -93,7 +93,7 @@ def test_each_kind_of_damage_is_named(spark):
     assert validities(spark, list(expected)) == expected
 
 
-def test_random_damage_is_judged_as_python_judges_it(spark):
+def test_random_damage_is_classed_as_python_would_class_it(spark):
     pick, intact = random.Random(1), json.dumps(sample.LESSONS[1:3])
     bodies = []
     for _ in range(3000):

@@ -33,11 +33,11 @@ def near_misses() -> set[str | None]:
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_stamps_are_judged_strictly(spark, configure, ansi):
+def test_stamps_are_checked_strictly(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     rows = frame(spark, {"time_stamp": "string"}, [(value,) for value in near_misses()])
-    judged = rows.repartition(4).select("*", stamps.is_dated(), stamps.is_well_formed())
-    for value, is_dated, is_well_formed in judged.collect():
+    checked = rows.repartition(4).select("*", stamps.is_dated(), stamps.is_well_formed())
+    for value, is_dated, is_well_formed in checked.collect():
         assert is_dated == parses(r"\d{4}-\d\d-\d\d", date.fromisoformat, value and value[:10])
         shape = r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d\.\d{3}Z"
         assert is_well_formed == parses(shape, datetime.fromisoformat, value), value

@@ -165,6 +165,16 @@ def test_a_repair_only_adds_and_does_so_once(awkward):
     assert files_under(store.location) == before
 
 
+def test_lessons_behind_a_wrong_clock_are_recovered_once(spark, store):
+    ahead = lesson("2036-01-01T00:00:00.000Z")
+    importing.import_latest(store, uploads(spark, (1, [ahead])))
+    exports = uploads(spark, (1, [*LESSONS[:2], ahead]), (1, [*LESSONS, *LESSONS, ahead]))
+    assert upkeep.restore_lessons(store, exports).count() == 4
+    assert upkeep.restore_lessons(store, exports).isEmpty()
+    assert values(store.lessons(), "time_stamp") == [*STAMPS, ahead["timeStamp"]]
+    assert store.keystats().count() == 8
+
+
 def test_offending_rows_are_quarantined_with_their_rules(spark, tmp_path):
     lessons = [(1, 1, STAMPS[0], None, None, 100, 30_000, 2, 200.5), (2, 1, "", None, None, 1, None, 2, -1)]
     keystats = [(1, 1, STAMPS[0], 32, " ", 1, 0, 0), (2, 1, None, -1, "a", 1, 0, 0)]

@@ -159,11 +159,18 @@ FORECASTS = {
 @pytest.mark.parametrize("name", FORECASTS)
 def test_forecasts_beat_their_baselines(large, name):
     forecast, table, cutoff, cases, margin = FORECASTS[name]
-    predictions, errors = forecast(large.read(table), cutoff)
+    predictions, _, errors = forecast(large.read(table), cutoff)
     assert_matches_sql(predictions.drop(predictions.columns[-1]), cases, large.folder)
     assert errors.pop("model") <= margin * min(errors.values())
 
 
+def test_the_scorecard_shows_each_model_ahead(spark, typical):
+    scores = pandas(forecasts.forecast_scorecard(spark, typical.folder))
+    best = scores.sort_values("error").groupby("measure").predictor.first()
+    assert len(scores) == 10
+    assert best.tolist() == ["model"] * 4
+
+
 @pytest.mark.parametrize("name", FORECASTS)
 def test_forecasts_do_not_see_the_future(awkward, name):
     forecast, table, cutoff, cases, _ = FORECASTS[name]

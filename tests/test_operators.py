@@ -77,6 +77,13 @@ def test_a_group_of_near_copies_is_numbered_in_many_tasks(spark, configure):
     assert largest_share_of_a_task(numbered) < 0.3
 
 
+def test_numbering_plans_quickly_at_the_size_of_a_large_cluster(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10000"})
+    rows = spark.range(0, 200_000, 1, 2).selectExpr("id % 2 AS user_id", "id")
+    numbered = with_position(rows, ["user_id"], ["id"], "position")
+    assert numbered.where("position != id div 2 + 1").count() == 0
+
+
 def test_chunks_hold_the_whole_frame_of_their_own_rows(spark):
     chunks = records(overlapping_chunks(spark.range(1, 30), "id", before=6, after=1, size=4))
     own = [row for row in chunks if not row["is_context"]]
