@@ -1,4 +1,4 @@
-"""Makes the command line available as `python -m keycadence`, and as a script for `spark-submit`."""
+"""The command line as `python -m keycadence`, and as a script for `spark-submit`."""
 
 from keycadence.cli import main
 

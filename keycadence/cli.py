@@ -173,7 +173,9 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 _STREAM_OPTIONS = ("--interval", "--files-per-batch", "--output")
 
 
-@_command("stream-exports", "exports", "store", "location", "--reports", "--user-id", *_STREAM_OPTIONS)
+@_command(
+    "stream-exports", "exports", "store", "location", "--reports", "--user-id", *_STREAM_OPTIONS
+)
 def _stream_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import exports as they land."""
     store = Store(spark, args.store)
@@ -184,7 +186,9 @@ def _stream_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     if _is_table(args.exports):
         exports = stream_table(spark, args.exports, "export_files", args.files_per_batch)
     else:
-        exports = uploads.stream_export_files(spark, args.exports, args.user_id, args.files_per_batch)
+        exports = uploads.stream_export_files(
+            spark, args.exports, args.user_id, args.files_per_batch
+        )
     return job.run(exports, interval=args.interval)
 
 

@@ -34,7 +34,9 @@ def mark_states(lessons: DataFrame, run_date: str) -> DataFrame:
         .when(F.col("mark") >= run_date, "future")
         .otherwise("ok")
     )
-    return typists.select("user_id", "mark", "sound_mark", state.alias("state"), "lessons", "unstamped")
+    return typists.select(
+        "user_id", "mark", "sound_mark", state.alias("state"), "lessons", "unstamped"
+    )
 
 
 def lost_lessons(exports: DataFrame, lessons: DataFrame) -> DataFrame:

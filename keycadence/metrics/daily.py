@@ -38,7 +38,9 @@ TOTALS = {
 def lesson_ttfe(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Time to first error of each lesson with a miss: the least latency among its missed keys."""
     missed = keystats.where(F.col("miss_count") > 0).groupBy(*by, "time_stamp")
-    totals = missed.agg(F.min("time_to_type_ms").alias("ttfe_lesson"), F.count("*").alias("missed_rows"))
+    totals = missed.agg(
+        F.min("time_to_type_ms").alias("ttfe_lesson"), F.count("*").alias("missed_rows")
+    )
     return totals.select(*by, "time_stamp", day_of().alias("day"), "ttfe_lesson", "missed_rows")
 
 

@@ -34,7 +34,8 @@ def stale_keys(keystats: DataFrame, min_idle_days: int = 14) -> DataFrame:
     }
     days = rows.select(*LESSON_KEY).distinct().groupBy("user_id", day.alias("day")).count()
     idle = days.withColumns(since).withColumn("idle_days", F.expr("bigint(last_day - day)"))
-    return last_seen.join(idle.where(F.col("idle_days") >= min_idle_days), ["user_id", "day"]).select(
+    long_ago = idle.where(F.col("idle_days") >= min_idle_days)
+    return last_seen.join(long_ago, ["user_id", "day"]).select(
         "user_id",
         "key",
         "attempts",
@@ -79,7 +80,7 @@ def co_missed_key_pairs(keystats: DataFrame, min_lessons: int = 5) -> DataFrame:
     Only lessons that hold both keys count, so rare keys do not look related just for being rare.
     """
     rows = keyed(keystats).where("time_stamp IS NOT NULL")
-    # A key with fewer misses cannot be in any result; leaving it out keeps junk keys from piling up.
+    # A key with fewer misses cannot be in any result. Leaving it out keeps junk keys away.
     missed_often = rows.where("miss_count > 0").groupBy("key").count()
     candidates = stage(missed_often.where(F.col("count") >= min_lessons).select("key"))
     missed_key = F.when(F.col("miss_count") > 0, F.col("key"))
@@ -113,7 +114,8 @@ def frequent_weak_key_sets(
     A basket of five has only 31 subsets, so counting them all takes a single aggregation.
     """
     weakest = keys.weak_keys(keys.scored_keys(keystats), top_n=basket_size)
-    baskets = stage(weakest.groupBy("user_id").agg(F.sort_array(F.collect_list("key")).alias("keys")))
+    basket = F.sort_array(F.collect_list("key")).alias("keys")
+    baskets = stage(weakest.groupBy("user_id").agg(basket))
     all_baskets = baskets.count()
     masks = F.expr("explode(sequence(1, shiftleft(1, size(keys)) - 1))")
     subset = F.filter("keys", lambda _, index: F.bit_get("mask", index) == 1)

@@ -32,7 +32,8 @@ def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFra
     Key rows without a lesson or without a known position are counted under nulls.
     """
     layouts = _lesson_layouts(lessons).withColumn("layout", tidy_label("layout"))
-    placed = lookup(keystats, layouts, LESSON_KEY).join(layout_keys, ["layout", "code_point"], "left")
+    with_layout = lookup(keystats, layouts, LESSON_KEY)
+    placed = with_layout.join(layout_keys, ["layout", "code_point"], "left")
     position = ("user_id", "hand", "finger", "key_row")
     totals = placed.groupBy(*position).agg(F.count("*").alias("entries"), *keys.counts())
     measures = ("entries", "attempts", "errors", "miss_rate", "avg_latency")

@@ -97,7 +97,7 @@ def speed_standing(lessons: DataFrame) -> DataFrame:
 
 
 def store_typist_sketches(lessons: DataFrame, path: str) -> DataFrame:
-    """Store and return each date's number of `lessons` and a HyperLogLog `sketch` of its typists."""
+    """Store and return each date's `lessons` count and a HyperLogLog `sketch` of its typists."""
     sketch = F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch")
     visits = dated(lessons).groupBy("date", "user_id").count()
     sketches = visits.groupBy("date").agg(F.sum("count").alias("lessons"), sketch)
@@ -116,7 +116,7 @@ def active_typists(sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) ->
     age = F.col("age")
     shifted = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < n, F.col("sketch")))).alias(f"typists_{n}d")
+        F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {n}, sketch, NULL))) AS typists_{n}d")
         for n in spans
     )
     return (

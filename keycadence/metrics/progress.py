@@ -62,7 +62,8 @@ def typist_summary(lessons: DataFrame, edge_lessons: int = 10) -> DataFrame:
     for name, direction in (("start_wpm", F.asc), ("current_wpm", F.desc)):
         order = [direction("time_stamp"), direction("id")]
         edge = top_rows(with_speed, TYPIST, order, edge_lessons, "place")
-        summary = summary.join(edge.groupBy("user_id").agg(F.avg("wpm").alias(name)), "user_id", "left")
+        means = edge.groupBy("user_id").agg(F.avg("wpm").alias(name))
+        summary = summary.join(means, "user_id", "left")
     medians = exact_quantiles(rows, TYPIST, "wpm", {"median_wpm": 0.5})
     return summary.join(medians, "user_id", "left").select(
         "user_id",
@@ -83,7 +84,8 @@ def personal_bests(lessons: DataFrame) -> DataFrame:
     """The lessons that were faster than all of the typist's earlier ones."""
     numbered = number_lessons(timed_lessons(lessons), beaten=earlier("max", "speed"))
     listed = ("id", "user_id", "time_stamp", "lesson_no", "wpm")
-    records = stage(numbered.where("beaten IS NULL OR speed > beaten").select(*listed, "speed", "beaten"))
+    fastest_yet = numbered.where("beaten IS NULL OR speed > beaten")
+    records = stage(fastest_yet.select(*listed, "speed", "beaten"))
     # A typist's records all differ in speed, so the speed that was beaten names the record before.
     previous = records.selectExpr("user_id", "speed AS beaten", "lesson_no AS previous_no")
     return records.join(previous, ["user_id", "beaten"], "left").select(
@@ -106,7 +108,8 @@ def outlier_lessons(lessons: DataFrame, min_lessons: int = 10, threshold: float
 
     The score uses the median and the median absolute deviation, which outliers hardly move.
     """
-    rows = lessons.where("speed IS NOT NULL").select("id", "user_id", "time_stamp", wpm().alias("wpm"))
+    listed = ("id", "user_id", "time_stamp", wpm().alias("wpm"))
+    rows = lessons.where("speed IS NOT NULL").select(*listed)
     medians = exact_quantiles(rows, TYPIST, "wpm", {"median_wpm": 0.5})
     medians = medians.where(F.col("group_size") >= min_lessons).drop("group_size")
     centred = stage(salted_lookup(rows, medians, TYPIST, "id"))
@@ -145,7 +148,8 @@ def layout_spells(lessons: DataFrame, edge_lessons: int = 5) -> DataFrame:
     """Each typist's unbroken runs on one layout, with the speed before and after each switch."""
     rows = (
         lessons.where(is_well_formed())
-        .select("id", "user_id", "time_stamp", tidy_label("layout").alias("layout"), wpm().alias("wpm"))
+        .withColumns({"layout": tidy_label("layout"), "wpm": wpm()})
+        .select("id", "user_id", "time_stamp", "layout", "wpm")
         .where("layout IS NOT NULL")
     )
     numbered = number_lessons(rows, all_lessons=overall("sum", F.lit(1)))

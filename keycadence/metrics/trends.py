@@ -53,7 +53,9 @@ def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     def period(grain: str) -> Column:
         start = period_start("date", grain)
         before = F.trunc(F.date_sub(start.cast("date"), 1), grain).cast("string")
-        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), before.alias("before"))
+        return F.struct(
+            F.lit(grain).alias("grain"), start.alias("period_start"), before.alias("before")
+        )
 
     periods = (
         days.select("*", F.inline(F.array(*map(period, GRAINS))))

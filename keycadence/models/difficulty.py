@@ -27,7 +27,7 @@ def _fit_keys(latencies: DataFrame) -> tuple[float, DataFrame]:
     """The mean log `latency` of all pairs of typist and key, and each key's figures against it."""
     mean = latencies.agg(F.avg(F.log("latency"))).first()[0] or 0.0
     excess = F.log("latency") - mean
-    cells = latencies.select(F.col("user_id").alias("group"), F.col("key").alias("item"), excess.alias("value"))
+    cells = latencies.select("user_id", "key", excess).toDF("group", "item", "value")
     effects = item_effects(cells, _PENALTY).withColumnRenamed("item", "key")
     plain = latencies.groupBy("key").agg(
         F.count("*").alias("typists"),

@@ -18,7 +18,7 @@ _FEATURES = ("log_idle", "last_quarter", "last_half", "recent", "before_that", "
 
 
 def _examples(lessons: DataFrame, cutoffs: list[int], recent_days: int, horizon: int) -> DataFrame:
-    """For each cut-off day, the typists active shortly before: their features and if they lapsed."""
+    """For each cut-off day, the typists active shortly before, their features and their outcome."""
     days = dated(lessons).select("user_id", day_number().alias("day")).distinct()
     age = F.col("cutoff") - F.col("day")
 

@@ -63,7 +63,8 @@ def allocate(costs: DataFrame) -> DataFrame:
     """
     pull = "pow(frequency * stroke_ms * pow(spent_ms, exponent), 1 / (1 + exponent))"
     best_first = Window.partitionBy("user_id").orderBy(F.expr("spent_ms / pull"), "key")
-    level = (F.col("budget_ms") + F.sum("spent_ms").over(best_first)) / F.sum("pull").over(best_first)
+    volume = F.col("budget_ms") + F.sum("spent_ms").over(best_first)
+    level = volume / F.sum("pull").over(best_first)
     saved = "frequency * stroke_ms * (1 - pow(1 + drill_ms / spent_ms, -exponent))"
     return (
         costs.withColumn("pull", F.expr(pull))

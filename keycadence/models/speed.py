@@ -51,7 +51,9 @@ def _days_with_history(lessons: DataFrame) -> DataFrame:
     """Each typist's days, with an `anchor` level and features that come from earlier days only."""
     days = dated(lessons.where("speed > 0")).groupBy("user_id", "date")
     levels = days.agg(
-        F.avg(wpm()).alias("actual_wpm"), F.avg(F.log(wpm())).alias("level"), F.count("*").alias("lessons")
+        F.avg(wpm()).alias("actual_wpm"),
+        F.avg(F.log(wpm())).alias("level"),
+        F.count("*").alias("lessons"),
     )
     in_order = Window.partitionBy("user_id").orderBy("date")
 

@@ -64,7 +64,8 @@ def _solve_iteratively(weighted: DataFrame, equations: DataFrame) -> DataFrame:
     error = initial_error = total(state, "residual * residual / diagonal")
     while error > initial_error * _RELATIVE_RESIDUAL**2:
         pull = F.col("share") * F.sum("direction").over(Window.partitionBy("group"))
-        pulls = lookup(weighted, state.select("item", "direction"), ["item"]).withColumn("pull", pull)
+        directed = lookup(weighted, state.select("item", "direction"), ["item"])
+        pulls = directed.withColumn("pull", pull)
         state = stage(
             state.join(pulls.groupBy("item").agg(F.sum("pull").alias("pull")), "item")
             .withColumn("product", F.expr("diagonal * direction - pull"))

@@ -30,7 +30,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent appears in no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
+    roles = ends.groupBy("end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("edges")
+    )
     return roles.where("is_child = 1 AND edges > 1").isEmpty()
 
 

@@ -1 +1 @@
-"""Batch jobs of several steps that read and write a store. Each is safe to run again after a stop."""
+"""Batch jobs of several steps that read and write a store. Each can be run again after a stop."""

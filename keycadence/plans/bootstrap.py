@@ -48,8 +48,9 @@ def load_history(store: Store, files: DataFrame) -> Bootstrap:
     counts = (total(F.when(kind, F.col("rows"))) for kind in kinds)
     lesson_rows, key_rows, rejected = parsed.agg(*counts, F.count("problem")).first()
     if lesson_rows or key_rows:
-        store.append(*(parsed.select("user_id", F.inline(name)) for name in ("lessons", "keystats")))
-    log.info("loaded %d lessons and %d key rows, rejected %d files", lesson_rows, key_rows, rejected)
+        lessons = parsed.select("user_id", F.inline("lessons"))
+        store.append(lessons, parsed.select("user_id", F.inline("keystats")))
+    log.info("loaded %d lessons, %d key rows; rejected %d files", lesson_rows, key_rows, rejected)
     report = parsed.selectExpr(
         "file_id",
         "user_id",

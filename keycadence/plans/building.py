@@ -37,7 +37,9 @@ def stored_reports(
 
 
 def _rebuild_reports(store: Store) -> None:
-    concurrently(store.spark, partial(state.rebuild_days, store), partial(state.rebuild_keys, store))
+    concurrently(
+        store.spark, partial(state.rebuild_days, store), partial(state.rebuild_keys, store)
+    )
 
 
 def _table_writes(store: Store, reports: Reports[DataFrame]) -> list:
@@ -104,9 +106,12 @@ def refresh(
     concurrently(store.spark, *_table_writes(store, reports))
 
     is_rejected = F.col("status") == "rejected"
-    changed = publish_changes(reports, folders, withheld=imported.where(is_rejected).select("user_id"))
+    failed = imported.where(is_rejected).select("user_id")
+    changed = publish_changes(reports, folders, withheld=failed)
     outcome = imported.join(changed.withColumn("changed", F.lit(True)), "user_id", "full")
-    status = F.when(is_rejected, "failed").when(F.col("changed"), "published").otherwise("unchanged")
+    status = (
+        F.when(is_rejected, "failed").when(F.col("changed"), "published").otherwise("unchanged")
+    )
     return outcome.select("user_id", status.alias("status"), "new_lessons").fillna(0, "new_lessons")
 
 

@@ -65,7 +65,8 @@ def publish_changes(
         reports = reports._replace(weak=reports.weak.unionByName(standing))
     if withheld is not None:
         versions = zip(published, reports, strict=True)
-        reports = Reports(*(without(new, withheld).unionByName(only(old, withheld)) for old, new in versions))
+        mixed = (without(new, withheld).unionByName(only(old, withheld)) for old, new in versions)
+        reports = Reports(*mixed)
 
     def compared(version: Reports[DataFrame]) -> Reports[DataFrame]:
         return version if among is None else Reports(*(only(rows, among) for rows in version))
@@ -74,7 +75,8 @@ def publish_changes(
     changed = stage(changes.select("user_id").distinct())
     count = changed.count()
     if count:
-        writes = (partial(f.refresh, rows, changed) for f, rows in zip(folders, reports, strict=True))
+        targets = zip(folders, reports, strict=True)
+        writes = (partial(folder.refresh, rows, changed) for folder, rows in targets)
         concurrently(changed.sparkSession, *writes)
     log.info("published new reports for %d typists", count)
     return changed

@@ -28,7 +28,8 @@ def _actions(touched: DataFrame, before: DataFrame, key: Sequence[str]) -> DataF
 
 def rebuild_days(store: Store) -> None:
     """Compute the daily report from all raw rows."""
-    store.daily_state.rebuild(daily.daily_metrics(store.lessons(), store.keystats()), store.version())
+    report = daily.daily_metrics(store.lessons(), store.keystats())
+    store.daily_state.rebuild(report, store.version())
 
 
 def rebuild_keys(store: Store) -> None:

@@ -45,7 +45,8 @@ def deduplicate(lessons: DataFrame, keystats: DataFrame, target: Store) -> DataF
     tables = {"lessons_raw": lessons, "keystats_raw": keystats}
     found = concurrently(target.spark, *(partial(surplus_copies, rows) for rows in tables.values()))
     removed = dict(zip(tables, found, strict=True))
-    target.fill_from(*(rows.join(removed[name], "id", "left_anti") for name, rows in tables.items()))
+    cleaned = (rows.join(removed[name], "id", "left_anti") for name, rows in tables.items())
+    target.fill_from(*cleaned)
     named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in removed.items())
     return reduce(DataFrame.union, named)
 
@@ -63,7 +64,8 @@ def restore_lessons(store: Store, exports: DataFrame) -> DataFrame:
     """
     stored = store.lessons()
     offers = lesson_rows(parse_exports(exports), "export_id", "uploaded_at")
-    unstored = without(offers.where("time_stamp IS NOT NULL"), stored.select(*LESSON_KEY).distinct())
+    known = stored.select(*LESSON_KEY).distinct()
+    unstored = without(offers.where("time_stamp IS NOT NULL"), known)
     marked = salted_lookup(stage(_newest_offers(unstored)), marks(stored), TYPIST, "time_stamp")
     lost = stage(marked.where("time_stamp < mark"))
     if not lost.isEmpty():
@@ -115,7 +117,11 @@ def lesson_rules() -> dict[str, Column]:
 def key_row_rules() -> dict[str, Column]:
     """Each quality rule for key rows, as the condition under which a row breaks it."""
     differs = F.isnotnull("code_point") & ~F.col("key_char").eqNullSafe(key_of())
-    return {**_shared_rules(list(KEY_COUNTS)), "no_key": ~has_key(), "key_mismatch": has_key() & differs}
+    return {
+        **_shared_rules(list(KEY_COUNTS)),
+        "no_key": ~has_key(),
+        "key_mismatch": has_key() & differs,
+    }
 
 
 def _check_table(name: str, rows: DataFrame, rules: Mapping[str, Column], folder: str) -> DataFrame:
@@ -135,7 +141,8 @@ def _check_table(name: str, rows: DataFrame, rules: Mapping[str, Column], folder
             F.min("id").alias("first_id"),
         )
     )
-    checks = rows.agg(F.count("*").alias("checked_rows")).withColumn("rule", F.explode(F.lit(list(rules))))
+    size = rows.agg(F.count("*").alias("checked_rows"))
+    checks = size.withColumn("rule", F.explode(F.lit(list(rules))))
     report = checks.join(violations, "rule", "left").fillna(0, ["bad_rows", "typists"])
     return report.select(F.lit(name).alias("table_name"), "*")
 

@@ -19,5 +19,7 @@ def catalog() -> dict[str, Query]:
         name: function
         for module in (ingest, reports, upkeep, lessons, keys, live, forecasts)
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }

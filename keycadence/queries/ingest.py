@@ -66,13 +66,16 @@ def incremental_import(spark: SparkSession, folder: str) -> DataFrame:
     store = tables.working_copy()
     imported = importing.import_latest(store, tables.read("export_files")).drop("validity")
     lessons = store.lessons().groupBy("user_id")
-    lessons = lessons.agg(F.count("*").alias("stored_lessons"), F.max("time_stamp").alias("new_mark"))
+    lessons = lessons.agg(
+        F.count("*").alias("stored_lessons"), F.max("time_stamp").alias("new_mark")
+    )
     key_rows = store.keystats().groupBy("user_id").agg(F.count("*").alias("stored_key_rows"))
+    outcome = imported.drop("user_id").columns
     return (
         imported.join(lessons, "user_id", "left")
         .join(key_rows, "user_id", "left")
         .fillna(0, ["stored_lessons", "stored_key_rows"])
-        .select("user_id", *imported.drop("user_id").columns, "stored_lessons", "stored_key_rows", "new_mark")
+        .select("user_id", *outcome, "stored_lessons", "stored_key_rows", "new_mark")
     )
 
 

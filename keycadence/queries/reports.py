@@ -48,7 +48,8 @@ def weak_score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Why a key counts as weak: the three parts of its score and the latency scale behind them."""
     scale = ("median_latency", "scored_latency", "imputed", "p95_latency")
     parts = ("miss_part", "latency_part", "rarity_part")
-    return keys.scored_keys(Tables(spark, folder).keystats()).select("user_id", "key", *scale, *parts)
+    scored = keys.scored_keys(Tables(spark, folder).keystats())
+    return scored.select("user_id", "key", *scale, *parts)
 
 
 def _replace_twice(table: ShardedOutput, rows: DataFrame) -> DataFrame:
@@ -116,7 +117,9 @@ def metrics_build(spark: SparkSession, folder: str) -> DataFrame:
         "weak_score": F.min_by("weak_score", "weak_rank"),
     }
     outputs = _side_by_side(
-        _summary(store.daily_metrics, "daily_table_rows", total_keystrokes=total("total_keystrokes")),
+        _summary(
+            store.daily_metrics, "daily_table_rows", total_keystrokes=total("total_keystrokes")
+        ),
         _summary(store.key_metrics, "key_table_rows"),
         _summary(reports.daily, "daily_csv_rows", **latest),
         _summary(reports.key, "key_csv_rows"),

@@ -19,7 +19,8 @@ WITH documents AS MATERIALIZED (
     UNION ALL
     SELECT export_id, 'array', json_extract(lesson, 'histogram') FROM lessons
     UNION ALL
-    SELECT export_id, 'integer', unnest(json_extract(entry, ['hitCount', 'missCount', 'timeToType']))
+    SELECT export_id, 'integer',
+           unnest(json_extract(entry, ['hitCount', 'missCount', 'timeToType']))
     FROM entries
 ), mistyped AS (
     SELECT export_id FROM lessons WHERE json_type(lesson) IS DISTINCT FROM 'OBJECT'

@@ -8,7 +8,8 @@ WITH RECURSIVE baskets AS MATERIALIZED (
 ), everybody AS (
     SELECT count(DISTINCT user_id) FROM baskets
 )
-SELECT key_set, len(key_set) AS set_size, count(*) AS typists, count(*) / (FROM everybody) AS support
+SELECT key_set, len(key_set) AS set_size, count(*) AS typists,
+       count(*) / (FROM everybody) AS support
 FROM subsets
 GROUP BY key_set
 HAVING count(*) >= 2 AND count(*) * 100 >= (FROM everybody)

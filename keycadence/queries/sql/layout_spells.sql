@@ -6,7 +6,8 @@ WITH lessons AS (
               lag(layout) OVER (PARTITION BY user_id ORDER BY time_stamp, id) AS switched
     FROM lessons
 ), numbered AS (
-    SELECT *, count(*) FILTER (switched) OVER (PARTITION BY user_id ORDER BY time_stamp, id) AS spell_no
+    SELECT *, count(*) FILTER (switched)
+              OVER (PARTITION BY user_id ORDER BY time_stamp, id) AS spell_no
     FROM switches
 ), spells AS (
     SELECT user_id, spell_no, layout, min(time_stamp) AS valid_from, count(*) AS lessons,

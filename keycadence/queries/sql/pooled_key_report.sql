@@ -6,4 +6,5 @@ WITH typists AS (
     WITH keystats_raw AS (FROM pooled_keystats)
     SELECT k.*, w.weak_rank FROM ${key_report} k LEFT JOIN ${weak_keys_report} w USING (key)
 )
-SELECT pooled.* EXCLUDE (user_id, weak_rank), typists, weak_rank FROM pooled JOIN typists USING (key)
+SELECT pooled.* EXCLUDE (user_id, weak_rank), typists, weak_rank
+FROM pooled JOIN typists USING (key)

@@ -1,6 +1,7 @@
 WITH windowed AS (
     SELECT *, ${is_well_formed} AS usable,
-           time_bucket(INTERVAL 15 MINUTES, received_at) - to_minutes(unnest([0, 15, 30, 45])) AS start
+           time_bucket(INTERVAL 15 MINUTES, received_at)
+               - to_minutes(unnest([0, 15, 30, 45])) AS start
     FROM ${messages}
 )
 SELECT strftime(start, '%Y-%m-%d %H:%M') AS window_start, count(*) AS messages,

@@ -2,7 +2,8 @@ WITH usual AS (
     SELECT user_id, key, weak_rank, attempts, weak_score, false AS kept FROM ${weak_keys_report}
 ), lenient AS (
     SELECT user_id, key,
-           row_number() OVER (PARTITION BY user_id ORDER BY weak_score DESC NULLS LAST, key) AS place,
+           row_number() OVER (PARTITION BY user_id
+                              ORDER BY weak_score DESC NULLS LAST, key) AS place,
            attempts, weak_score, true
     FROM ${key_report} WHERE attempts >= 50 QUALIFY place <= 10
 )

@@ -39,7 +39,8 @@ def nest_lessons(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """
     firsts = first_row(lessons.where(is_well_formed()), LESSON_KEY, ["id"]).drop("id")
     entry = F.struct("id", F.struct(*schemas.HISTOGRAM_ENTRY).alias("values")).alias("entry")
-    joined = firsts.join(keystats.select(*LESSON_KEY, entry).hint("merge"), list(LESSON_KEY), "left")
+    entries = keystats.select(*LESSON_KEY, entry).hint("merge")
+    joined = firsts.join(entries, list(LESSON_KEY), "left")
     histogram = F.sort_array(F.collect_list("entry"))["values"]
     return joined.groupBy(*firsts.columns).agg(histogram.alias("histogram"))
 

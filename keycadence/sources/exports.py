@@ -69,7 +69,7 @@ def _is_one_json_value() -> Column:
 def _with_exported_lessons(exports: DataFrame) -> DataFrame:
     """Add `_exported`: the lessons as the reader took them, or null if it refused the body."""
     seal = F.concat(F.lit('[{"length":'), _seal().cast("string"), F.lit("}]"))
-    document = F.concat(F.lit('{"parts":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    document = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
     parsed = F.from_json(
         document,
         f"parts array<array<{_EXPORTED_LESSON}>>, refused string",

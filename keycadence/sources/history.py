@@ -57,10 +57,12 @@ _NUMBER_SHAPES = {
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(plain)
 
 
 def _text(fields: Column, column: str) -> Column:
@@ -105,7 +107,8 @@ def parse_history(files: DataFrame, form: HistoryFormat) -> DataFrame:
     """
 
     def record(fields: Column) -> Column:
-        values = (_typed(_text(fields, name), kind).alias(name) for name, kind in form.schema.items())
+        columns = form.schema.items()
+        values = (_typed(_text(fields, name), kind).alias(name) for name, kind in columns)
         return F.struct(*values)
 
     lines = F.regexp_extract_all("_text", F.lit(_RECORD), 0)

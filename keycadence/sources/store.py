@@ -48,7 +48,9 @@ class Store:
         self.keystats_raw = table("keystats_raw", schemas.KEYSTATS_RAW, LESSON_KEY)
         self.daily_metrics = output("daily_metrics", schemas.DAILY_METRICS, "date")
         self.key_metrics = output("key_metrics", schemas.KEY_METRICS, "key")
-        self.daily_state = table("daily_state", schemas.DAILY_REPORT, (*TYPIST, "day"), COMPACT_AFTER)
+        self.daily_state = table(
+            "daily_state", schemas.DAILY_REPORT, (*TYPIST, "day"), COMPACT_AFTER
+        )
         self.key_state = table("key_state", key_state, TYPIST, COMPACT_AFTER)
         self._logs = {name: table(name, schema) for name, schema in _LOGS.items()}
 

@@ -28,7 +28,7 @@ def spread_files(files: DataFrame) -> DataFrame:
 def stream_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land at `path`, oldest first, as a stream of the input table `name`."""
+    """The Parquet files that land at `path`, oldest first, as a stream of the table `name`."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

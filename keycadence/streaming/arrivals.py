@@ -97,11 +97,17 @@ class SlumpAlerts(TableJob):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, recent: int = 3, usual: int = 10, share: float = 0.9
+        self,
+        spark: SparkSession,
+        location: str,
+        recent: int = 3,
+        usual: int = 10,
+        share: float = 0.9,
     ):
         super().__init__(spark, location)
         self.recent, self.span, self.share = recent, recent + usual, share
-        self.alerts = self.table("alerts", {**_MESSAGE, "recent_wpm": "double", "usual_wpm": "double"})
+        alert = {**_MESSAGE, "recent_wpm": "double", "usual_wpm": "double"}
+        self.alerts = self.table("alerts", alert)
         speeds = {"user_id": "bigint", "lesson_no": "bigint", "wpm": "double"}
         self.last_speeds = self.table("last_speeds", speeds, "user_id")
 

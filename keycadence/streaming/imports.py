@@ -44,7 +44,7 @@ class LiveRefresh(ExportImport):
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Publish what the store has gained since the last publication; the first time, everything."""
+        """Publish what the store has gained since the last publication, or at first everything."""
         markers = filesystem.find(self.spark, self.location, "published/[0-9]*")
         published = max((int(path.rpartition("/")[2]) for path in markers), default=None)
         version = self.store.version()

@@ -34,12 +34,14 @@ def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame) -> DataFrame
         *LESSON_KEY, F.col("id").alias("lesson_id"), "layout", "text_type", wpm().alias("wpm")
     )
     missed = keyed(keystats).where((F.col("miss_count") > 0) & is_well_formed())
-    misses = missed.selectExpr(*LESSON_KEY, "id AS keystat_id", "key", "miss_count", "time_to_type_ms")
+    misses = missed.selectExpr(
+        *LESSON_KEY, "id AS keystat_id", "key", "miss_count", "time_to_type_ms"
+    )
     return misses.join(contexts, list(LESSON_KEY)).select(*_MISSED_KEY)
 
 
 class MissedKeyLog(StreamJob):
-    """Joins a stream of lessons to a stream of key rows, whichever comes first and by however much."""
+    """Joins a stream of lessons to one of key rows, whichever comes first and by however much."""
 
     def writer(self, lessons: DataFrame, keystats: DataFrame) -> DataStreamWriter:
         joined = missed_keys_in_context(lessons, keystats)

@@ -151,12 +151,15 @@ class FeedMonitor(TableJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         def in_windows(rows: DataFrame) -> DataFrame:
-            windowed = rows.withColumn("window", F.window("received_at", "60 minutes", "15 minutes"))
+            window = F.window("received_at", "60 minutes", "15 minutes")
+            windowed = rows.withColumn("window", window)
             start = F.substring(F.col("window.start").cast("string"), 1, 16)
             return windowed.withColumn("window_start", start).drop("window")
 
         is_late = F.col("received_at") > instant_of() + timedelta(minutes=60)
-        messages = each_message_once(source.select("message_id", "received_at", "time_stamp", "speed"))
+        messages = each_message_once(
+            source.select("message_id", "received_at", "time_stamp", "speed")
+        )
         typists = in_windows(source).select("window_start", "user_id").dropDuplicates()
         both = in_windows(messages).unionByName(typists, allowMissingColumns=True)
         return both.groupBy("window_start").agg(

@@ -52,7 +52,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 def uploads(spark: SparkSession, *files: tuple[int, list | str | None]) -> DataFrame:
-    """`export_files` from pairs of typist and lessons or text, in order of upload, with ids from 0."""
+    """`export_files` from pairs of typist and lessons or text, in order of upload, from id 0."""
     rows = []
     for number, (user_id, body) in enumerate(files):
         text = json.dumps(body) if isinstance(body, list) else body

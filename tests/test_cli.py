@@ -54,7 +54,9 @@ def test_json_files_are_imported_as_they_land(run, store, tmp_path):
 def test_upkeep_of_a_copied_store(spark, run, awkward, tmp_path):
     run(f"copy {awkward.folder} @store --shallow")
     run("check @store @quarantine --output @checks")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/checks"), "raw_quality_report", awkward.folder)
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/checks"), "raw_quality_report", awkward.folder
+    )
     run(f"repair {awkward.path('export_files')} @store")
     run(f"merge-feed {awkward.path('lesson_feed')} @store")
     run(f"add-feed {awkward.path('lesson_feed')} @store")
@@ -64,7 +66,9 @@ def test_upkeep_of_a_copied_store(spark, run, awkward, tmp_path):
 
 def test_a_feed_job_returns_its_table(spark, run, awkward, tmp_path):
     run(f"stream-feed sessions {awkward.path('lesson_feed')} @job --output @sessions")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/sessions"), "stream_sessions", awkward.folder)
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/sessions"), "stream_sessions", awkward.folder
+    )
 
 
 def test_an_unknown_query_lists_the_known_ones(run, capsys):

@@ -118,7 +118,8 @@ def test_values_arrive_unchanged(spark):
     pick = random.Random(2)
     speeds = [pick.random() * 10 ** pick.randint(-30, 30) for _ in range(500)]
     stamp = ' "\\\n😀'
-    lessons = lesson_rows(parse_exports(uploads(spark, (1, [sample.lesson(stamp, speed=s) for s in speeds]))))
+    export = uploads(spark, (1, [sample.lesson(stamp, speed=speed) for speed in speeds]))
+    lessons = lesson_rows(parse_exports(export))
     assert values(lessons, "speed") == sorted(speeds)
     assert set(values(lessons, "time_stamp")) == {stamp}
 

@@ -84,7 +84,9 @@ def test_character_classes_follow_unicode(spark):
 
 
 def test_rates_without_a_positive_denominator(spark):
-    rows = frame(spark, {"a": "bigint", "b": "bigint"}, [(3, 2), (1, 0), (1, -4), (1, None), (None, 2)])
+    rows = frame(
+        spark, {"a": "bigint", "b": "bigint"}, [(3, 2), (1, 0), (1, -4), (1, None), (None, 2)]
+    )
     a, b = F.col("a"), F.col("b")
     rates = records(
         rows.select(

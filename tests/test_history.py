@@ -59,17 +59,24 @@ def as_csv(rows, **dialect) -> str:
 
 
 @pytest.mark.parametrize(
-    ("query", "form"), [(ingest.read_lessons_csv, LESSONS_CSV), (ingest.read_keystats_csv, KEYSTATS_CSV)]
+    ("query", "form"),
+    [(ingest.read_lessons_csv, LESSONS_CSV), (ingest.read_keystats_csv, KEYSTATS_CSV)],
 )
 def test_files_read_as_python_reads_them(spark, typical, query, form):
-    assert_same_rows(query(spark, typical.folder), expected_rows(typical.read("history_files"), form))
+    assert_same_rows(
+        query(spark, typical.folder), expected_rows(typical.read("history_files"), form)
+    )
 
 
 def test_bootstrap_reports_what_python_would_load(spark, typical):
-    loads = {file["file_id"]: read_with_python(file) for file in records(typical.read("history_files"))}
+    loads = {
+        file["file_id"]: read_with_python(file) for file in records(typical.read("history_files"))
+    }
     expected = sorted((n, rows is None, len(rows or [])) for n, rows in loads.items())
     loaded = values(ingest.csv_bootstrap(spark, typical.folder), "file_id", "status", "rows_loaded")
-    checked = values(ingest.validate_history_files(spark, typical.folder), "file_id", "problem", "records")
+    checked = values(
+        ingest.validate_history_files(spark, typical.folder), "file_id", "problem", "records"
+    )
     assert [(n, status == "rejected", rows) for n, status, rows in loaded] == expected
     assert [(n, problem is not None, rows) for n, problem, rows in checked] == expected
 

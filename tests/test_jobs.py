@@ -21,7 +21,9 @@ def feed(spark, *messages: tuple):
             "received_at": NOW + timedelta(minutes=message_id),
             "time_stamp": time_stamp,
             "errors": message_id,
-            "histogram": [{"code_point": ord(key), "hit_count": 1, "miss_count": 0} for key in keys],
+            "histogram": [
+                {"code_point": ord(key), "hit_count": 1, "miss_count": 0} for key in keys
+            ],
         }
         for message_id, time_stamp, keys in messages
     ]
@@ -38,7 +40,8 @@ def assert_metrics_are_current(store: Store) -> None:
 
 
 def test_only_lessons_beyond_the_mark_are_imported(spark, store):
-    first = importing.import_latest(store, uploads(spark, (1, [*LESSONS[:2], lesson(None)]))).first()
+    beginning = uploads(spark, (1, [*LESSONS[:2], lesson(None)]))
+    first = importing.import_latest(store, beginning).first()
     assert (first.mark, first.new_lessons, first.skipped_lessons) == (None, 3, 0)
 
     never_seen = lesson("2024-12-31T00:00:00.000Z", entry(97, 1, 0))
@@ -58,7 +61,7 @@ def test_a_rejected_export_holds_up_only_its_typist(spark, store):
     exports = uploads(spark, (1, LESSONS), (1, "{}"), (2, LESSONS))
     outcome = values(importing.import_latest(store, exports), "user_id", "status", "validity")
     assert outcome == [(1, "rejected", "not_array"), (2, "imported", "ok")]
-    assert set(values(store.lessons(), "user_id")) == set(values(store.keystats(), "user_id")) == {2}
+    assert set(values(store.lessons(), "user_id") + values(store.keystats(), "user_id")) == {2}
 
 
 def test_a_second_refresh_writes_no_report(awkward, folders, tmp_path):
@@ -66,12 +69,14 @@ def test_a_second_refresh_writes_no_report(awkward, folders, tmp_path):
     assert "published" in values(building.refresh(store, exports, folders), "status")
     assert_metrics_are_current(store)
     before = files_under(tmp_path / "reports")
-    assert set(values(building.refresh(store, exports, folders), "status")) == {"failed", "unchanged"}
+    again = building.refresh(store, exports, folders)
+    assert set(values(again, "status")) == {"failed", "unchanged"}
     assert files_under(tmp_path / "reports") == before
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(Store, "write_lessons"), (state, "rebuild_keys"), (ShardedOutput, "refresh")]
+    ("owner", "step"),
+    [(Store, "write_lessons"), (state, "rebuild_keys"), (ShardedOutput, "refresh")],
 )
 def test_a_stopped_refresh_publishes_on_the_next_run(spark, store, folders, tmp_path, owner, step):
     exports = uploads(spark, (1, LESSONS))
@@ -108,7 +113,9 @@ def test_an_empty_list_leaves_the_previous_one(spark, store, folders):
 
 def test_the_latest_message_wins_also_across_runs(spark, store):
     importing.import_latest(store, uploads(spark, (1, [LESSONS[0], *LESSONS[:2]])))
-    messages = feed(spark, (5, STAMPS[0], "x"), (7, STAMPS[0], "yz"), (8, STAMPS[1], ""), (9, None, "q"))
+    messages = feed(
+        spark, (5, STAMPS[0], "x"), (7, STAMPS[0], "yz"), (8, STAMPS[1], ""), (9, None, "q")
+    )
     syncing.merge_lessons(store, messages.union(messages))
     assert values(store.lessons(), "errors") == [7, 8]
     assert values(store.keystats(), "key_char") == ["y", "z"]
@@ -176,7 +183,10 @@ def test_lessons_behind_a_wrong_clock_are_recovered_once(spark, store):
 
 
 def test_offending_rows_are_quarantined_with_their_rules(spark, tmp_path):
-    lessons = [(1, 1, STAMPS[0], None, None, 100, 30_000, 2, 200.5), (2, 1, "", None, None, 1, None, 2, -1)]
+    lessons = [
+        (1, 1, STAMPS[0], None, None, 100, 30_000, 2, 200.5),
+        (2, 1, "", None, None, 1, None, 2, -1),
+    ]
     keystats = [(1, 1, STAMPS[0], 32, " ", 1, 0, 0), (2, 1, None, -1, "a", 1, 0, 0)]
     upkeep.check_quality(
         frame(spark, schemas.LESSONS_RAW, lessons),

@@ -72,7 +72,12 @@ def test_a_day_with_key_rows_only_has_no_lesson_figures(lessons):
 
 def test_rolling_means_span_rows_and_put_unreal_dates_last(spark):
     dates = [str(date(2024, 1, 1) + timedelta(days=3 * n)) for n in range(35)] + ["2024-02-30"]
-    schema = {"date": "string", "avg_wpm": "double", "error_rate": "double", "avg_latency": "double"}
+    schema = {
+        "date": "string",
+        "avg_wpm": "double",
+        "error_rate": "double",
+        "avg_latency": "double",
+    }
     days = frame(spark, schema, [(day, n, None if n else 0.5, None) for n, day in enumerate(dates)])
     rolled = columns(add_rolling_metrics(days, by=()), "avg_wpm")
     assert rolled["rolling_7d_wpm"][-2:] == [31, 32]
@@ -112,5 +117,7 @@ def test_a_typist_alone_gets_the_same_figures_as_among_others(awkward):
         return rows.where(f"user_id = {CLASSROOM}").drop("user_id")
 
     lessons, keys = awkward.raw()
-    assert_same_rows(daily_metrics(own(lessons), own(keys), by=()), own(daily_metrics(lessons, keys)))
+    assert_same_rows(
+        daily_metrics(own(lessons), own(keys), by=()), own(daily_metrics(lessons, keys))
+    )
     assert_same_rows(key_metrics(own(keys), by=()), own(key_metrics(keys)))

@@ -34,21 +34,30 @@ def folder(request) -> str:
 
 @pytest.fixture(scope="module")
 def profiles(large) -> pd.DataFrame:
-    levels = exact(large.folder, "letter_levels").pivot(index="user_id", columns="letter", values="level")
+    levels = exact(large.folder, "letter_levels").pivot(
+        index="user_id", columns="letter", values="level"
+    )
     levels = levels[levels.count(axis=1) >= 20]
     return levels.sub(levels.mean(axis=1), axis=0).fillna(0)
 
 
 def test_active_typists_are_within_five_percent(spark, folder):
     truth = exact(folder, "exact_active_typists").set_index("date").sort_index()
-    found = pandas(lesson_queries.approx_active_typists(spark, folder)).set_index("date").sort_index()
+    estimates = lesson_queries.approx_active_typists(spark, folder)
+    found = pandas(estimates).set_index("date").sort_index()
     assert found.lessons.equals(truth.lessons)
     assert ((found - truth).abs() <= np.maximum(0.05 * truth, 1)).all(axis=None)
     assert (found >= 1).all(axis=None)
 
 
 def test_stored_sketches_count_any_range_of_dates(spark, tmp_path):
-    days = [(1, 1, "2024-01-01"), (2, 1, "2024-03-01"), (3, 2, "2024-03-01"), (4, 3, "2024-09-09"), (5, 4, "")]
+    days = [
+        (1, 1, "2024-01-01"),
+        (2, 1, "2024-03-01"),
+        (3, 2, "2024-03-01"),
+        (4, 3, "2024-09-09"),
+        (5, 4, ""),
+    ]
     population.store_typist_sketches(frame(spark, schemas.LESSONS_RAW, days), str(tmp_path))
     sketches = spark.read.parquet(str(tmp_path))
     assert population.typists_between(sketches, "2024-01-01", "2024-03-01") == 2
@@ -90,7 +99,9 @@ def test_similar_typists_are_nearly_always_the_nearest(spark, large, profiles):
         distances = np.sqrt(((profiles.drop(user_id) - profiles.loc[user_id]) ** 2).sum(axis=1))
         assert neighbors.neighbor_rank.tolist() == [1, 2, 3, 4, 5]
         assert neighbors.neighbor_id.is_unique and neighbors.distance.is_monotonic_increasing
-        assert neighbors.distance.tolist() == approx(distances[neighbors.neighbor_id].tolist(), abs=1e-9)
+        assert neighbors.distance.tolist() == approx(
+            distances[neighbors.neighbor_id].tolist(), abs=1e-9
+        )
         hits += (neighbors.distance <= distances.nsmallest(5).max() + 1e-9).sum()
     assert hits / len(found) >= 0.95
 
@@ -120,25 +131,46 @@ def test_clusters_are_settled_and_as_tight_as_many_restarts(spark, large, profil
 
 def test_style_does_not_depend_on_pace(spark, tmp_path):
     def typist(user_id: int, pace: int, slow: str, letters: str = ascii_lowercase) -> list[tuple]:
-        return [(0, user_id, None, None, key, 1, 0, pace * (3 if key in slow else 1)) for key in letters]
-
-    rows = [*typist(1, 70, "q"), *typist(2, 333, "q"), *typist(3, 91, ""), *typist(4, 457, "", ascii_lowercase[6:])]
+        return [
+            (0, user_id, None, None, key, 1, 0, pace * (3 if key in slow else 1)) for key in letters
+        ]
+
+    rows = [
+        *typist(1, 70, "q"),
+        *typist(2, 333, "q"),
+        *typist(3, 91, ""),
+        *typist(4, 457, "", ascii_lowercase[6:]),
+    ]
     rows += [*typist(5, 100, "", ascii_lowercase[7:] + "AB"), *typist(6, 0, ""), *typist(1, -1, "")]
     keystats = frame(spark, schemas.KEYSTATS_RAW, rows)
     clusters = styles.cluster_typists(keystats, str(tmp_path))
-    assert values(clusters, *clusters.columns) == [(1, 26, 1, 0), (2, 26, 1, 0), (3, 26, 3, 0), (4, 20, 3, 0)]
+    assert values(clusters, *clusters.columns) == [
+        (1, 26, 1, 0),
+        (2, 26, 1, 0),
+        (3, 26, 3, 0),
+        (4, 20, 3, 0),
+    ]
     nearest = styles.similar_typists(keystats).where("neighbor_rank = 1")
-    assert values(nearest, "user_id", "neighbor_id", "distance") == [(1, 2, 0), (2, 1, 0), (3, 4, 0), (4, 3, 0)]
+    assert values(nearest, "user_id", "neighbor_id", "distance") == [
+        (1, 2, 0),
+        (2, 1, 0),
+        (3, 4, 0),
+        (4, 3, 0),
+    ]
 
 
 def daily_lessons(user_id: int, speeds: list[float | None]) -> list[dict]:
     days = (datetime(2024, 1, 1) + timedelta(days=2 * n) for n in range(len(speeds)))
-    return [{"id": 0, "user_id": user_id, "time_stamp": stamp(day), "speed": s} for day, s in zip(days, speeds)]
+    return [
+        {"id": 0, "user_id": user_id, "time_stamp": stamp(day), "speed": s}
+        for day, s in zip(days, speeds)
+    ]
 
 
 def test_phases_follow_the_daily_median(spark):
     steps = [200.0] * 6 + [400.0] * 5
-    rows = daily_lessons(1, steps) * 2 + daily_lessons(1, [9e4, None, -1.0]) + daily_lessons(2, steps[2:])
+    rows = daily_lessons(1, steps) * 2 + daily_lessons(1, [9e4, None, -1.0])
+    rows += daily_lessons(2, steps[2:])
     rows.append({"user_id": 1, "time_stamp": "2024-02-30", "speed": 1.0})
     phases = progress.progress_phases(frame(spark, schemas.LESSONS_RAW, rows))
     assert values(phases, *phases.columns) == [
@@ -192,7 +224,9 @@ def test_forecasts_do_not_see_the_future(awkward, name):
         kept = predictions.where(F.col("date") <= changed_from) if name == "wpm" else predictions
         return kept.select(*predictions.columns[:2], prediction)
 
-    assert_same_rows(up_to_the_change(forecast(altered, cutoff).predictions), up_to_the_change(honest))
+    assert_same_rows(
+        up_to_the_change(forecast(altered, cutoff).predictions), up_to_the_change(honest)
+    )
 
 
 def test_a_plan_uses_the_whole_week_and_promises_a_gain(spark, folder):
@@ -206,10 +240,15 @@ def test_a_plan_uses_the_whole_week_and_promises_a_gain(spark, folder):
 
 def test_no_other_split_of_the_week_saves_more(spark):
     rng = np.random.default_rng(3)
-    stroke_ms, frequency, spent_ms = rng.uniform(100, 500, 8), rng.dirichlet([1] * 8), rng.uniform(1e4, 1e6, 8)
-    measures = dict.fromkeys(["stroke_ms", "frequency", "spent_ms", "budget_ms", "exponent"], "double")
+    stroke_ms, frequency = rng.uniform(100, 500, 8), rng.dirichlet([1] * 8)
+    spent_ms = rng.uniform(1e4, 1e6, 8)
+    measures = dict.fromkeys(
+        ["stroke_ms", "frequency", "spent_ms", "budget_ms", "exponent"], "double"
+    )
     rows = [(1, *key, 6e5, 0.1) for key in zip("abcdefgh", stroke_ms, frequency, spent_ms)]
-    plan = pandas(practice.allocate(frame(spark, {"user_id": "bigint", "key": "string", **measures}, rows)))
+    plan = pandas(
+        practice.allocate(frame(spark, {"user_id": "bigint", "key": "string", **measures}, rows))
+    )
     best = plan.sort_values("key").drill_ms.to_numpy()
     assert best.sum() == approx(6e5) and best.min() == 0
 

@@ -71,7 +71,9 @@ def test_running_aggregates_equal_a_walk_through_each_group(spark, series):
 
 def test_a_group_of_near_copies_is_numbered_in_many_tasks(spark, configure):
     configure(SHUFFLE_AS_PLANNED)
-    copies = spark.range(20_000).selectExpr("id div 99999 AS user_id", "'stuck' AS time_stamp", "id")
+    copies = spark.range(20_000).selectExpr(
+        "id div 99999 AS user_id", "'stuck' AS time_stamp", "id"
+    )
     numbered = with_position(copies, ["user_id"], ["time_stamp", "id"], "position")
     assert numbered.where("position != id + 1").isEmpty()
     assert largest_share_of_a_task(numbered) < 0.3
@@ -112,7 +114,10 @@ def test_quantiles_equal_numpy(spark, pick):
     rows = [(group, value) for group, sample in samples.items() for value in [*sample, None]]
     fractions = {"least": 0, "low": 0.1, "median": 0.5, "high": 0.9537, "most": 1}
     table = frame(spark, {"group": "string", "value": "double"}, [*rows, ("no values", None)])
-    found = {row.pop("group"): row for row in records(exact_quantiles(table, ["group"], "value", fractions))}
+    found = {
+        row.pop("group"): row
+        for row in records(exact_quantiles(table, ["group"], "value", fractions))
+    }
     assert found.keys() == samples.keys()
     for group, sample in samples.items():
         expected = {name: np.quantile(sample, fraction) for name, fraction in fractions.items()}
@@ -133,8 +138,22 @@ def test_smoothing_follows_the_recurrence_across_chunks(spark, pick, alpha):
 
 def test_differences_tolerate_rounding_but_not_nulls(spark):
     schema = {"day": "string", "rate": "double", "count": "bigint"}
-    old = [(None, 1.0, 1), ("noise", 1.0), ("moved", 1.0), ("lost", 1.0), ("more", 1.0, 1), ("gone",)]
-    new = [(None, 1.0, 1), ("noise", 1 + 1e-12), ("moved", 1 + 1e-8), ("lost",), ("more", 1.0, 2), ("",)]
+    old = [
+        (None, 1.0, 1),
+        ("noise", 1.0),
+        ("moved", 1.0),
+        ("lost", 1.0),
+        ("more", 1.0, 1),
+        ("gone",),
+    ]
+    new = [
+        (None, 1.0, 1),
+        ("noise", 1 + 1e-12),
+        ("moved", 1 + 1e-8),
+        ("lost",),
+        ("more", 1.0, 2),
+        ("",),
+    ]
     changes = changed_rows(frame(spark, schema, old), frame(spark, schema, new), ["day"])
     changed = dict.fromkeys(["moved", "lost", "more"], "changed")
     assert dict(changes.collect()) == {"": "added", "gone": "removed", **changed}
@@ -142,9 +161,16 @@ def test_differences_tolerate_rounding_but_not_nulls(spark):
 
 def test_components_follow_long_chains_and_hubs(spark, pick):
     chain = pick.sample(range(200), 200)
-    edges = [*pairwise(chain), *((999, spoke) for spoke in range(500, 700)), (-7, -3), (-3, -7), (800, 800)]
+    edges = [
+        *pairwise(chain),
+        *((999, spoke) for spoke in range(500, 700)),
+        (-7, -3),
+        (-3, -7),
+        (800, 800),
+    ]
     found = connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges))
-    expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 700), 999], 500) | {-3: -7}
+    around_hub = dict.fromkeys([*range(501, 700), 999], 500)
+    expected = dict.fromkeys(range(1, 200), 0) | around_hub | {-3: -7}
     assert values(found, "node", "component") == sorted(expected.items())
 
 
@@ -165,20 +191,30 @@ def test_partner_counts_equal_the_union_of_groups(spark, pick, small_group):
 @pytest.mark.parametrize("max_cells", [30, 10**6])
 def test_pair_sums_equal_a_loop_over_pairs(spark, pick, max_cells):
     names = ["a", "B", " ", "😀", "\N{FULLWIDTH COMMA}", "long"]
-    baskets = [{n: pick.randrange(4) for n in pick.sample(names, pick.randrange(6))} for _ in range(200)]
+    baskets = [
+        {n: pick.randrange(4) for n in pick.sample(names, pick.randrange(6))} for _ in range(200)
+    ]
     expected = defaultdict(lambda: np.zeros(4))
     for basket in baskets:
         for a, b in combinations_with_replacement(sorted(basket), 2):
             expected[a, b] += (1, basket[a], basket[b], basket[a] * basket[b])
     rows = [(list(basket), list(basket.values())) for basket in baskets]
-    found = pair_sums(frame(spark, {"items": "array<string>", "values": "array<double>"}, rows), max_cells)
-    assert values(found, *found.columns) == sorted((*pair, *sums) for pair, sums in expected.items())
+    found = pair_sums(
+        frame(spark, {"items": "array<string>", "values": "array<double>"}, rows), max_cells
+    )
+    assert values(found, *found.columns) == sorted(
+        (*pair, *sums) for pair, sums in expected.items()
+    )
 
 
 @pytest.mark.parametrize("max_direct_items", [100, 2], ids=["direct", "iterative"])
 def test_effects_equal_a_dense_ridge_regression(spark, pick, max_direct_items):
     groups, items, penalty = 25, 5, 0.7
-    cells = [(g, i, pick.gauss(i, 1)) for g in range(groups) for i in pick.sample(range(items), g % 4 + 1)]
+    cells = [
+        (g, i, pick.gauss(i, 1))
+        for g in range(groups)
+        for i in pick.sample(range(items), g % 4 + 1)
+    ]
     design = np.zeros((len(cells), groups + items))
     for row, (group, item, _) in enumerate(cells):
         design[row, [group, groups + item]] = 1

@@ -19,7 +19,9 @@ def results(request, spark):
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

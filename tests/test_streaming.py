@@ -20,7 +20,15 @@ from keycadence.streaming.imports import ExportImport, LiveRefresh
 from keycadence.streaming.missed_keys import MissedKeyLog
 from keycadence.streaming.reports import FeedMonitor, LiveDailyReport, LiveSessions, LiveWeakKeys
 from tests.awkward import awkward_tables
-from tests.support import NOW, arrow_table, assert_matches_sql, assert_same_rows, run_sql, stop, values
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    stop,
+    values,
+)
 
 TABLES = awkward_tables()
 MESSAGES = sorted(TABLES["lesson_feed"], key=lambda row: (row["received_at"], row["message_id"]))
@@ -114,7 +122,9 @@ def test_a_late_lesson_joins_two_sessions(spark, tmp_path):
     landing.receive([message(1, "10:00"), message(2, "11:00")])
     assert values(job.run(landing.stream), "lessons") == [1, 1]
     landing.receive([message(3, "10:30"), message(4, "09:45")])
-    assert values(job.run(landing.stream), "first_stamp", "lessons") == [("2024-10-01T09:45:00.000Z", 4)]
+    assert values(job.run(landing.stream), "first_stamp", "lessons") == [
+        ("2024-10-01T09:45:00.000Z", 4)
+    ]
 
 
 def test_a_live_list_can_become_empty(spark, tmp_path):
@@ -150,7 +160,8 @@ def test_each_export_is_imported_once(spark, awkward, tmp_path, sabotage):
     expected = run_sql(awkward.folder, statement("stream_export_import"))
     assert_same_rows(log.select(*expected.column_names), expected)
     assert store.lessons().count() == len(TABLES["lessons_raw"]) + sum(values(log, "new_lessons"))
-    assert store.keystats().count() == len(TABLES["keystats_raw"]) + sum(values(log, "new_key_rows"))
+    new_key_rows = sum(values(log, "new_key_rows"))
+    assert store.keystats().count() == len(TABLES["keystats_raw"]) + new_key_rows
 
 
 def test_reports_catch_up_after_a_stop_before_publication(spark, awkward, folders, tmp_path):
