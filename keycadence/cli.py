@@ -82,7 +82,7 @@ def _init(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("copy", "tables", "store", "--shallow")
 def _copy(spark: SparkSession, args: Namespace) -> None:
-    """Start a new store from existing raw tables, or compact a store into a new one."""
+    """Start a new store from existing raw tables."""
     tables, store = Tables(spark, args.tables), Store(spark, args.store)
     if args.shallow:
         store.clone_from(tables.path("lessons_raw"), tables.path("keystats_raw"))
@@ -152,6 +152,12 @@ def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.restore_lessons(Store(spark, args.store), _exports(spark, args))
 
 
+@_command("compact", "store")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the raw tables as one batch, to speed up reading after many imports or merges."""
+    Store(spark, args.store).compact()
+
+
 @_command("deduplicate", "tables", "target", "--output")
 def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the raw tables into a new store without their exact repeats."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keycadence.functions import measures
 from keycadence.functions.measures import mean_of, sums
 from keycadence.functions.stamps import date_of, day_of
+from keycadence.operators.ordered import gathered
 from keycadence.schemas import DAY_MEASURES, LATENCY_TOTALS, TYPIST
 
 # Each rolling column, with the daily measure that it averages and the number of rows it spans.
@@ -117,9 +118,10 @@ def add_rolling_metrics(
 
 
 def daily_metrics(lessons: DataFrame, keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
-    """The daily report: one row per typist and day that occurs in either table."""
+    """The daily report: one row per typist and day of either table, each typist's in order."""
     totals = day_totals(stamp_totals(lessons, keystats, by), by)
-    return add_rolling_metrics(day_measures(totals, by), by)
+    report = add_rolling_metrics(gathered(day_measures(totals, by), by), by)
+    return report.sortWithinPartitions(*by, F.asc_nulls_last("date"), F.asc_nulls_last("day"))
 
 
 def pooled_daily_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from keycadence.functions import measures
 from keycadence.functions.measures import clip, sums
 from keycadence.functions.stamps import instant_of, stamp_at
 from keycadence.functions.text import keyed
-from keycadence.operators.ordered import top_rows
+from keycadence.operators.ordered import gathered, top_rows
 from keycadence.schemas import KEY_MEASURES, LATENCY_TOTALS, TYPIST
 
 MIN_ATTEMPTS = 200
@@ -68,8 +68,7 @@ def key_totals(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     )
     last = F.when(F.col("is_odd"), F.col("odd_stamp")).otherwise(stamp_at("instant"))
     # Gathering the parts by typist serves both this merge and the scoring that usually follows.
-    gathered = parts.repartition(*by) if by else parts
-    return merge_key_totals(gathered.withColumn("last_timestamp", last), by)
+    return merge_key_totals(gathered(parts.withColumn("last_timestamp", last), by), by)
 
 
 def merge_key_totals(totals: DataFrame, by: Sequence[str] = TYPIST, *more: Column) -> DataFrame:
@@ -119,9 +118,9 @@ def scored_keys(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
 def key_metrics(
     keystats: DataFrame, by: Sequence[str] = TYPIST, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
-    """The key report: one row per typist and key."""
+    """The key report: one row per typist and key, each typist's in code point order."""
     scored = with_scores(with_rates(key_totals(keystats, by)), by, scoring)
-    return scored.select(*by, "key", *KEY_MEASURES)
+    return scored.select(*by, "key", *KEY_MEASURES).sortWithinPartitions(*by, "key")
 
 
 def _weakest_first() -> list[Column]:

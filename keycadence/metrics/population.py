@@ -96,8 +96,12 @@ def speed_standing(lessons: DataFrame) -> DataFrame:
     return placed.select("id", "user_id", "text_type", wpm().alias("wpm"), "peers", standing)
 
 
-def store_typist_sketches(lessons: DataFrame, path: str) -> DataFrame:
-    """Store and return each date's `lessons` count and a HyperLogLog `sketch` of its typists."""
+def store_typist_sketches(lessons: DataFrame, location: str) -> DataFrame:
+    """Each date's `lessons` count and a HyperLogLog `sketch` of its typists.
+
+    They are stored as the table `typist_sketches` under `location`, and returned from there.
+    """
+    path = f"{location}/typist_sketches"
     sketch = F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch")
     visits = dated(lessons).groupBy("date", "user_id").count()
     sketches = visits.groupBy("date").agg(F.sum("count").alias("lessons"), sketch)

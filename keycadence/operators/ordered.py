@@ -179,3 +179,8 @@ def top_rows(
 def first_row(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_rows(rows, by, order, 1, "_rank").drop("_rank")
+
+
+def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each group into one partition. Only for groups that the calendar or alphabet bounds."""
+    return rows.repartition(*by) if by else rows.repartition(1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keycadence.functions.stamps import day_of
 from keycadence.metrics import daily, keys
 from keycadence.operators.joins import lookup, only, without
-from keycadence.sources.batches import NO_BATCH, Kind
+from keycadence.sources.batches import NO_BATCH, BatchTable, Kind
 from keycadence.sources.store import Store
 from keycadence.workspace import stage
 
@@ -26,6 +26,12 @@ def _actions(touched: DataFrame, before: DataFrame, key: Sequence[str]) -> DataF
     return lookup(touched.select(*key), existing, key).fillna({"action": "inserted"})
 
 
+def _cannot_catch_up(store: Store, report: BatchTable) -> bool:
+    """Whether the report is missing, or the raw batches it lacks have been compacted away."""
+    known = report.last_batch()
+    return known == NO_BATCH or Kind.FULL in store.batches_since(store.lessons_raw, known).values()
+
+
 def rebuild_days(store: Store) -> None:
     """Compute the daily report from all raw rows."""
     report = daily.daily_metrics(store.lessons(), store.keystats())
@@ -40,10 +46,10 @@ def rebuild_keys(store: Store) -> None:
 def update_days(store: Store) -> DataFrame:
     """Upsert the days that gained or lost raw rows, and the later days whose means they shift.
 
-    Returns the former, each with its `action`: `inserted` or `updated`. A report that does not
-    exist yet is built in full, and nothing is returned for it.
+    Returns the former, each with its `action`: `inserted` or `updated`. A report that cannot
+    catch up is built in full, and nothing is returned for it.
     """
-    if store.daily_state.last_batch() == NO_BATCH:
+    if _cannot_catch_up(store, store.daily_state):
         rebuild_days(store)
     known, version = store.daily_state.last_batch(), store.version()
     days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
@@ -67,7 +73,7 @@ def update_keys(store: Store) -> DataFrame:
     Old key rows are not read, unless lessons were replaced: a minimum cannot be taken back, so
     those typists are totalled anew. Returns the keys that gained rows, as `update_days` does.
     """
-    if store.key_state.last_batch() == NO_BATCH:
+    if _cannot_catch_up(store, store.key_state):
         rebuild_keys(store)
     known, version = store.key_state.last_batch(), store.version()
     batches = store.batches_since(store.keystats_raw, known)

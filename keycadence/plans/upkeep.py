@@ -127,7 +127,7 @@ def key_row_rules() -> dict[str, Column]:
 def _check_table(name: str, rows: DataFrame, rules: Mapping[str, Column], folder: str) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
     offenders = rows.where(F.greatest(*rules.values())).withColumn("broken_rules", broken)
-    path = f"{folder}/{name}"
+    path = f"{folder}/{name}_quarantine"
     offenders.write.mode("overwrite").parquet(path)
 
     violations = (
@@ -150,7 +150,8 @@ def _check_table(name: str, rows: DataFrame, rules: Mapping[str, Column], folder
 def check_quality(lessons: DataFrame, keystats: DataFrame, quarantine: str) -> DataFrame:
     """Count the violations of each rule, and copy the offending rows to a quarantine folder.
 
-    The quarantine has one table per raw table, with the `broken_rules` of each row.
+    It gets the tables `lessons_raw_quarantine` and `keystats_raw_quarantine`, which list the
+    `broken_rules` of each row.
     """
     reports = concurrently(
         lessons.sparkSession,

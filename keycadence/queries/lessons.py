@@ -104,8 +104,8 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_typists(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and monthly counts of active typists, from stored daily sketches."""
-    path = scratch_folder(spark, "sketches")
-    sketches = population.store_typist_sketches(Tables(spark, folder).lessons(), path)
+    location = scratch_folder(spark, "sketches")
+    sketches = population.store_typist_sketches(Tables(spark, folder).lessons(), location)
     return population.active_typists(sketches)
 
 

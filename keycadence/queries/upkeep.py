@@ -74,6 +74,6 @@ def lesson_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_lesson_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the stored lessons as nested JSON by month, and return them as read back."""
-    path = scratch_folder(spark, "archive")
-    archive.write_archive(archive.nest_lessons(*Tables(spark, folder).raw()), path)
-    return archive.read_archive(spark, path)
+    location = scratch_folder(spark, "archive")
+    archive.write_archive(archive.nest_lessons(*Tables(spark, folder).raw()), location)
+    return archive.read_archive(spark, location)

@@ -24,6 +24,7 @@ def _as_exported(schema: schemas.Schema) -> schemas.Schema:
     return {EXPORT_NAMES.get(name, name): kind for name, kind in schema.items()}
 
 
+_FOLDER = "lesson_archive"
 _LESSON = {"user_id": "bigint", "month": "string", **schemas.NESTED_LESSON}
 _ARCHIVED = {
     **_as_exported(_LESSON),
@@ -45,15 +46,15 @@ def nest_lessons(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     return joined.groupBy(*firsts.columns).agg(histogram.alias("histogram"))
 
 
-def write_archive(nested: DataFrame, path: str) -> None:
-    """Replace the archive at `path` with the given nested lessons."""
+def write_archive(nested: DataFrame, location: str) -> None:
+    """Replace the folder `lesson_archive` under `location` with the given nested lessons."""
     renamed = nested.withColumn("month", month_of()).withColumnsRenamed(EXPORT_NAMES)
     writer = conform(renamed, _ARCHIVED).write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy("month").json(path)
+    writer.mode("overwrite").partitionBy("month").json(f"{location}/{_FOLDER}")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The archived lessons under the tables' column names. A filter on `month` skips folders."""
-    archived = spark.read.schema(ddl(_ARCHIVED)).option("mode", "FAILFAST").json(path)
+    archived = spark.read.json(f"{location}/{_FOLDER}", ddl(_ARCHIVED), mode="FAILFAST")
     table_names = {exported: name for name, exported in EXPORT_NAMES.items()}
     return conform(archived.withColumnsRenamed(table_names), _LESSON)

@@ -120,6 +120,10 @@ class BatchTable:
         added = rows if removing is None else rows.where("_removed IS NULL").drop("_removed")
         self._write(kept.unionByName(added), batch, Kind.FULL)
 
+    def compact(self, batch: int) -> None:
+        """Write the rows of all earlier batches as one, which readers then open instead."""
+        self._write(self.read(batch - 1), batch, Kind.FULL)
+
     def rebuild(self, rows: DataFrame, batch: int) -> None:
         """Overwrite a derived table, history and all. If this stops, the table reads as absent."""
         numbered = conform(rows, self.schema).withColumn("batch", F.lit(batch))

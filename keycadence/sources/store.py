@@ -138,6 +138,17 @@ class Store:
         """Like `append`, but a lesson replaces all rows of its typist and stamp in both tables."""
         self._commit(lessons, keystats, logs, replacing=lessons.select(*LESSON_KEY))
 
+    def compact(self) -> None:
+        """Rewrite the raw tables and their logs as one batch, without changing any row.
+
+        This spares readers the many small batches of a stream and the filtering of merged lessons,
+        and makes a shallow copy independent of its source.
+        """
+        batch = self.version() + 1
+        tables = [table for table in (self.keystats_raw, *self._logs.values()) if table.batches()]
+        concurrently(self.spark, *(partial(table.compact, batch) for table in tables))
+        self.lessons_raw.compact(batch)
+
     def write_key_rows(self, rows: DataFrame, batch: int, replacing: DataFrame | None) -> None:
         """The first half of a write. Nobody sees these rows until `write_lessons` follows."""
         _write_numbered(self.keystats_raw, rows, batch, replacing)

@@ -1,7 +1,7 @@
 """Uploaded files as they lie in storage, turned into the `export_files` and `history_files` tables.
 
 Files of many typists lie in folders named `user_id=<number>`. For one typist's files, pass the
-`user_id` instead.
+`user_id` instead. Spark does not list files of zero bytes, so they count as not uploaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -150,6 +150,21 @@ def test_keys_of_a_replaced_lesson_leave_the_metrics(spark, store):
     assert store.key_metrics.read().isEmpty()
 
 
+def test_compaction_changes_no_row_and_counts_none_twice(spark, store):
+    syncing.merge_lessons(store, feed(spark, (1, STAMPS[0], "xy"), (2, STAMPS[1], "x")))
+    building.update_metrics(store)
+    correction = feed(spark, (3, STAMPS[0], "z"))
+    syncing.merge_lessons(store, correction)
+    lessons, keystats = store.lessons(), store.keystats()
+    store.compact()
+    assert len(store.lessons_raw.batches()) == len(store.keystats_raw.batches()) == 1
+    assert_same_rows(store.lessons(), lessons)
+    assert_same_rows(store.keystats(), keystats)
+    assert syncing.merge_lessons(store, correction).isEmpty()
+    building.update_metrics(store)
+    assert values(store.key_metrics.read(), "key", "attempts") == [("x", 1), ("z", 1)]
+
+
 def test_deduplication_splits_the_rows_and_leaves_no_copies(spark, awkward, tmp_path):
     cleaned = Store(spark, str(tmp_path))
     removed = upkeep.deduplicate(*awkward.raw(), cleaned)
@@ -195,7 +210,7 @@ def test_offending_rows_are_quarantined_with_their_rules(spark, tmp_path):
     )
 
     def quarantined(name: str) -> list:
-        return values(spark.read.parquet(str(tmp_path / name)), "id", "broken_rules")
+        return values(spark.read.parquet(f"{tmp_path}/{name}_quarantine"), "id", "broken_rules")
 
     broken = ["malformed_stamp", "missing_number", "negative_number", "errors_over_length"]
     assert quarantined("lessons_raw") == [(2, broken)]

@@ -55,6 +55,13 @@ def test_key_metrics_of_the_sample(lessons):
     assert keys["weak_score"] == approx([0.126316, 0.281579, 0.272842, 0.430151, 0.7], abs=1e-6)
 
 
+def test_reports_come_in_date_and_key_order(awkward):
+    days = daily_metrics(*awkward.raw(), by=()).select("date", "day").collect()
+    assert days == sorted(days, key=lambda row: (row.date is None, row.day is None, row.day))
+    keys = key_metrics(awkward.keystats(), by=()).select("key").collect()
+    assert keys == sorted(keys)
+
+
 def test_weak_keys_need_enough_attempts_but_keep_their_scores(lessons):
     keys = key_metrics(key_rows(lessons))
     assert columns(weak_keys(keys), "weak_rank")["key"] == ["a", " "]

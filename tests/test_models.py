@@ -59,7 +59,7 @@ def test_stored_sketches_count_any_range_of_dates(spark, tmp_path):
         (5, 4, ""),
     ]
     population.store_typist_sketches(frame(spark, schemas.LESSONS_RAW, days), str(tmp_path))
-    sketches = spark.read.parquet(str(tmp_path))
+    sketches = spark.read.parquet(f"{tmp_path}/typist_sketches")
     assert population.typists_between(sketches, "2024-01-01", "2024-03-01") == 2
     assert population.typists_between(sketches, "2025-01-01", "2025-12-31") == 0
 
@@ -113,7 +113,7 @@ def test_clusters_are_settled_and_as_tight_as_many_restarts(spark, large, profil
     assert len(found) == len(points)
     assert centres.index.tolist() == sorted(clusters.index.to_series().groupby(clusters).min())
     assert len(centres) == 5
-    stored = values(spark.read.parquet(str(tmp_path)), "cluster_id", "centre")
+    stored = values(spark.read.parquet(f"{tmp_path}/style_centres"), "cluster_id", "centre")
     assert np.array([centre for _, centre in stored]) == approx(centres.to_numpy(), abs=1e-9)
 
     def distances_to(some_centres: np.ndarray) -> np.ndarray:

@@ -145,10 +145,12 @@ def test_refreshing_empties_a_shard_that_lost_its_rows(spark, folders):
 
 def test_the_archive_uses_export_names_and_replaces_earlier_months(awkward, tmp_path):
     nested = stage(archive.nest_lessons(*awkward.raw()))
+    (tmp_path / "unrelated.txt").touch()
     archive.write_archive(nested, str(tmp_path))
     archive.write_archive(nested.where("time_stamp LIKE '2024-03%'"), str(tmp_path))
-    assert [path.name for path in tmp_path.glob("month=*")] == ["month=2024-03"]
-    lines = [line for path in tmp_path.glob("*/*.json") for line in path.read_text().splitlines()]
+    assert [path.name for path in tmp_path.glob("*/month=*")] == ["month=2024-03"]
+    assert (tmp_path / "unrelated.txt").exists()
+    lines = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
     lessons = [json.loads(line) for line in lines]
     entries = [entry for lesson in lessons for entry in lesson["histogram"]]
     assert set().union(*entries) == {"codePoint", "hitCount", "missCount", "timeToType"}
