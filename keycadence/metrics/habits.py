@@ -16,10 +16,11 @@ from keycadence.functions.stamps import (
     month_of,
     stamp_at,
 )
-from keycadence.metrics.progress import number_lessons, timed_lessons
-from keycadence.operators.joins import lookup
+from keycadence.metrics.progress import timed_lessons
+from keycadence.operators.ordered import top_rows
 from keycadence.operators.sessions import slot_of, with_session_no
 from keycadence.schemas import TYPIST
+from keycadence.workspace import stage
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -79,34 +80,46 @@ def session_fatigue(
 ) -> DataFrame:
     """Speed relative to the sitting's mean, and error rate, by a lesson's place in its sitting.
 
-    Sittings of one lesson are left out. Later places are reported together as `last_position`.
+    Sittings of one lesson are left out. Later places are reported together as `last_position`, so
+    only the first few lessons of each time slot are put in order. The last position gets the totals
+    of the slots that reach it, less those of their lessons that come earlier.
     """
-    rows = lessons.where("speed > 0")
+    rows = timed_lessons(lessons)
     session = Window.partitionBy("user_id", "session_no")
-    before_slot = F.sum("lessons").over(Window.partitionBy("user_id").orderBy("slot"))
-    slots = (
+    in_session = {
+        "reached": F.sum("lessons").over(session.orderBy("slot")),
+        "session_count": F.sum("lessons").over(session),
+        "session_sum": F.sum("wpm_sum").over(session),
+    }
+    slots = stage(
         with_session_no(lesson_spans(rows, gap), TYPIST, gap)
-        .withColumn("before_slot", before_slot - F.col("lessons"))
-        .select(
-            "user_id",
-            "slot",
-            F.min("before_slot").over(session).alias("before_session"),
-            F.sum("lessons").over(session).alias("session_count"),
-            F.sum("wpm_sum").over(session).alias("session_sum"),
-        )
-    )
-    numbered = number_lessons(timed_lessons(rows))
-    position = F.least(F.col("lesson_no") - F.col("before_session"), F.lit(last_position))
-    return (
-        lookup(_slotted(numbered, gap), slots, ["user_id", "slot"])
+        .withColumns(in_session)
+        .withColumns({"before": F.expr("reached - lessons"), "usual": mean_of("session")})
         .where("session_count > 1")
-        .withColumn("position", position)
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("lessons"),
-            F.avg(F.try_divide(wpm(), mean_of("session"))).alias("relative_speed"),
-            lesson_error_rate().alias("error_rate"),
-        )
+    )
+    slot = ["user_id", "slot"]
+    early = (
+        top_rows(_slotted(rows, gap), slot, ["instant", "id"], last_position - 1, "place")
+        .join(slots.select(*slot, "before", "reached", "usual"), slot)
+        .withColumn("position", F.expr("before + place"))
+        .where(F.col("position") < last_position)
+    )
+    reaches_end = F.col("reached") >= last_position
+    own = F.create_map("position", F.lit(1))
+    moved = F.create_map("position", F.lit(1), F.lit(last_position), F.lit(-1))
+    signs = F.explode(F.when(reaches_end, moved).otherwise(own)).alias("position", "sign")
+    singly = early.select(signs, "wpm", "usual", "length", "errors").selectExpr(
+        "position", "sign", "sign * wpm / usual", "sign * length", "sign * errors"
+    )
+    in_bulk = slots.where(reaches_end).selectExpr(
+        f"{last_position}L AS position", "lessons", "wpm_sum / usual AS ratios", "length", "errors"
+    )
+    totals = in_bulk.union(singly).groupBy("position").agg(*sums(*in_bulk.columns[1:]))
+    return totals.where("lessons > 0").select(
+        "position",
+        "lessons",
+        F.expr("ratios / lessons").alias("relative_speed"),
+        error_rate(F.col("errors"), F.col("length")).alias("error_rate"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keycadence.functions.measures import miss_rate, total
 from keycadence.functions.text import CHARACTER_CLASSES, character_class, tidy_label
 from keycadence.metrics import keys
-from keycadence.operators.joins import lookup
+from keycadence.operators.joins import salted_lookup
 from keycadence.schemas import LESSON_KEY
 
 _RATES = ("attempts", "errors", "avg_latency", "miss_rate")
@@ -21,7 +21,7 @@ def _lesson_layouts(lessons: DataFrame) -> DataFrame:
 def layout_weak_keys(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """The weakest keys of each layout, over all who type on it."""
     layouts = _lesson_layouts(lessons).where("layout IS NOT NULL")
-    scored = keys.scored_keys(lookup(keystats, layouts, LESSON_KEY, "inner"), ["layout"])
+    scored = keys.scored_keys(salted_lookup(keystats, layouts, LESSON_KEY, "id"), ["layout"])
     weakest = keys.weak_keys(scored, ["layout"])
     return weakest.select("layout", "key", "weak_rank", *_RATES, "weak_score")
 
@@ -32,7 +32,7 @@ def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFra
     Key rows without a lesson or without a known position are counted under nulls.
     """
     layouts = _lesson_layouts(lessons).withColumn("layout", tidy_label("layout"))
-    with_layout = lookup(keystats, layouts, LESSON_KEY)
+    with_layout = salted_lookup(keystats, layouts, LESSON_KEY, "id", "left")
     placed = with_layout.join(layout_keys, ["layout", "code_point"], "left")
     position = ("user_id", "hand", "finger", "key_row")
     totals = placed.groupBy(*position).agg(F.count("*").alias("entries"), *keys.counts())

@@ -42,6 +42,12 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -52,11 +58,15 @@ def salted_lookup(
 ) -> DataFrame:
     """An inner or left `lookup` that spreads the rows of a heavy key over many tasks.
 
-    Heavy keys get one salt per `rows_per_salt` rows, drawn from the column `spread_by`, and only
-    their `table` rows are replicated. The broadcast list of heavy keys has at most
-    `MAX_SALTED_KEYS` rows; a key that misses it holds less than that fraction of the rows and is
-    joined unsalted. `rows` is read twice, so pass a scan or a staged frame.
+    Adaptive execution sees skew in shuffled bytes only, and a heap of copies compresses to almost
+    nothing; this counts rows. Heavy keys get one salt per `rows_per_salt` rows, drawn from the
+    column `spread_by`, and only their `table` rows are replicated. The broadcast list of heavy keys
+    has at most `MAX_SALTED_KEYS` rows; a key that misses it holds less than that fraction of the
+    rows and is joined unsalted. `rows` is read twice, so pass a scan or a staged frame. A `table`
+    that is small enough to broadcast needs none of this.
     """
+    if _fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), on, how)
     heavy = F.broadcast(
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

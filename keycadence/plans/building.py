@@ -132,7 +132,7 @@ def preview_changes(lessons: DataFrame, keystats: DataFrame, exports: DataFrame)
 
     def daily_versions() -> DataFrame:
         added = daily.stamp_totals(new_lessons, new_keystats)
-        stamps = versions(daily.stamp_totals(lessons, keystats), added)
+        stamps = versions(daily.merge_stamp_totals(daily.stamp_totals(lessons, keystats)), added)
         days = daily.day_totals(daily.merge_stamp_totals(stamps, by), by)
         return stage(daily.add_rolling_metrics(daily.day_measures(days, by), by))
 

@@ -55,8 +55,8 @@ def update_days(store: Store) -> DataFrame:
     days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
     stored = store.daily_state.read(among=days.select("user_id").distinct())
     if known < version:
-        totals = daily.stamp_totals(store.lessons(), store.keystats()).withColumn("day", day_of())
-        fresh = daily.day_measures(daily.day_totals(only(totals, days)))
+        totals = daily.day_totals(daily.stamp_totals(store.lessons(), store.keystats()))
+        fresh = daily.day_measures(only(totals, days))
         timeline = without(stored, days).unionByName(
             fresh.withColumn("fresh", F.lit(1)), allowMissingColumns=True
         )

@@ -34,7 +34,7 @@ def _lessons_with_repeats(rows: DataFrame) -> DataFrame:
 def surplus_copies(rows: DataFrame) -> DataFrame:
     """The raw rows that equal one with a lesser `id` in all other columns, with that `kept_id`."""
     content = [name for name in rows.columns if name != "id"]
-    suspects = stage(only(rows, stage(_lessons_with_repeats(rows))))
+    suspects = stage(salted_lookup(rows, stage(_lessons_with_repeats(rows)), LESSON_KEY, "id"))
     kept = suspects.groupBy(*content).agg(F.min("id").alias("kept_id"))
     matched = salted_lookup(suspects, kept, content, "id", "left")
     return stage(matched.where("id != kept_id").select("id", "user_id", "kept_id"))

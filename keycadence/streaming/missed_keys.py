@@ -1,6 +1,6 @@
 """A live log of missed keys, each with the context of its lesson."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,11 +24,12 @@ _MISSED_KEY = {
 }
 
 
-def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
+def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame, salts: int = 1) -> DataFrame:
     """Each missed key joined to the lessons with its typist and well-formed stamp.
 
     Takes tables or streams. Both sides are cut to the rows and columns of the result first, since
-    a stream has to remember whatever enters the join.
+    a stream has to remember whatever enters the join. The key rows of one lesson are spread over
+    `salts` partitions, at the price of remembering each lesson that many times.
     """
     contexts = lessons.where(is_well_formed()).select(
         *LESSON_KEY, F.col("id").alias("lesson_id"), "layout", "text_type", wpm().alias("wpm")
@@ -37,14 +38,23 @@ def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame) -> DataFrame
     misses = missed.selectExpr(
         *LESSON_KEY, "id AS keystat_id", "key", "miss_count", "time_to_type_ms"
     )
-    return misses.join(contexts, list(LESSON_KEY)).select(*_MISSED_KEY)
+    spread = misses.withColumn("salt", F.pmod(F.hash("keystat_id"), F.lit(salts)))
+    repeated = contexts.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return spread.join(repeated, [*LESSON_KEY, "salt"]).select(*_MISSED_KEY)
 
 
 class MissedKeyLog(StreamJob):
-    """Joins a stream of lessons to one of key rows, whichever comes first and by however much."""
+    """Joins a stream of lessons to one of key rows, whichever comes first and by however much.
+
+    Raise `salts` if single lessons come with floods of key rows. It cannot change on a restart.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, salts: int = 1):
+        super().__init__(spark, location)
+        self.salts = salts
 
     def writer(self, lessons: DataFrame, keystats: DataFrame) -> DataStreamWriter:
-        joined = missed_keys_in_context(lessons, keystats)
+        joined = missed_keys_in_context(lessons, keystats, self.salts)
         return joined.writeStream.format("parquet").option("path", f"{self.location}/missed_keys")
 
     def result(self) -> DataFrame:

@@ -6,10 +6,11 @@ import pytest
 from pytest import approx
 
 from keycadence import Scoring, add_rolling_metrics, daily_metrics, key_metrics, schemas, weak_keys
+from keycadence.metrics.habits import session_fatigue
 from keycadence.sources.exports import key_rows, lesson_rows, parse_exports
 from tests import sample
 from tests.awkward import CLASSROOM
-from tests.support import assert_same_rows, frame, uploads, values
+from tests.support import NOW, assert_same_rows, frame, stamp, uploads, values
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +129,18 @@ def test_a_typist_alone_gets_the_same_figures_as_among_others(awkward):
         daily_metrics(own(lessons), own(keys), by=()), own(daily_metrics(lessons, keys))
     )
     assert_same_rows(key_metrics(own(keys), by=()), own(key_metrics(keys)))
+
+
+def test_late_places_of_a_sitting_are_reported_together(spark):
+    minutes = [0, 5, 31, 32, 33, 34, 61, 200]
+    rows = [
+        (-n, 1, stamp(NOW + timedelta(minutes=minute)), None, None, 10, None, n, 100.0 * n)
+        for n, minute in enumerate(minutes, 1)
+    ]
+    places = session_fatigue(frame(spark, schemas.LESSONS_RAW, rows), last_position=4)
+    assert columns(places, "position") == {
+        "position": [1, 2, 3, 4],
+        "lessons": [1, 1, 1, 4],
+        "relative_speed": approx([1 / 4, 2 / 4, 3 / 4, 5.5 / 4]),
+        "error_rate": approx([0.1, 0.2, 0.3, 0.55]),
+    }

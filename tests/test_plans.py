@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from keycadence.metrics import keyboard
-from keycadence.queries import catalog, ingest, lessons, reports
+from keycadence.operators.joins import lookup
+from keycadence.queries import catalog, ingest, keys, lessons, reports
 
 
 def plan_of(rows) -> str:
@@ -58,7 +58,13 @@ def test_first_and_last_lessons_are_limited_before_the_shuffle(spark, typical):
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
 
 
-def test_key_rows_of_one_huge_lesson_are_joined_in_several_tasks(typical, configure):
+def test_key_rows_meet_their_lessons_by_broadcast_or_else_with_salt(spark, typical, configure):
+    assert "_salt" not in plan_of(keys.layout_weak_keys(spark, typical.folder))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert "_salt" in plan_of(keys.layout_weak_keys(spark, typical.folder))
+
+
+def test_a_lookup_in_an_aggregate_can_be_split_at_run_time(typical, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,11 +73,8 @@ def test_key_rows_of_one_huge_lesson_are_joined_in_several_tasks(typical, config
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    keystats = typical.keystats().repartition(8).selectExpr(
-        "* EXCEPT (user_id, time_stamp)",
-        "IF(id % 3 = 0, 1001, user_id) AS user_id",
-        "IF(id % 3 = 0, NULL, time_stamp) AS time_stamp",
-    )
-    fingers = keyboard.finger_metrics(typical.lessons(), keystats, typical.read("layout_keys"))
-    assert sum(row.entries for row in fingers.collect()) == keystats.count()
-    assert re.search(r"skew=true\) \[coalesce\(user_id", plan_of(fingers))
+    rows = typical.keystats().repartition(8)
+    skewed = rows.selectExpr("id", "hit_count", "IF(id % 3 = 0, NULL, time_stamp) AS stamp")
+    joined = lookup(skewed, skewed.groupBy("stamp").count(), ["stamp"])
+    assert len(joined.collect()) == rows.count()
+    assert "skew=true" in plan_of(joined)

@@ -14,20 +14,22 @@ ROWS_WITHOUT_DATA = {"create_store_tables": 33, "raw_quality_report": 12}
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle.
 
-    def run(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow()
+    The awkward tables are treated as too large to broadcast, so that salted joins are covered too.
+    """
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    cases = [
-        item.callspec.params for item in request.session.items if "results" in item.fixturenames
-    ]
+    def run(name: str, tables: str, folder: str):
+        return QUERIES[name](shuffling if tables == "awkward" else spark, folder).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["tables"]).folder
-            )
-            for case in cases
+            (name, tables): pool.submit(run, name, tables, request.getfixturevalue(tables).folder)
+            for name, tables in cases
         }
         pool.shutdown(cancel_futures=True)
 

@@ -140,7 +140,7 @@ def test_either_side_of_the_join_may_come_first(spark, awkward, tmp_path):
     for number in range(3):
         for side in sides:
             side.receive(thirds(shuffled(TABLES[side.name]))[number])
-        log = MissedKeyLog(spark, str(tmp_path)).run(*(side.stream for side in sides))
+        log = MissedKeyLog(spark, str(tmp_path), salts=3).run(*(side.stream for side in sides))
     assert_matches_sql(log, "stream_lesson_key_join", awkward.folder)
 
 
