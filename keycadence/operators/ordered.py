@@ -1,10 +1,10 @@
 """Running totals, row numbers and sliding frames over groups that are too large for one task.
 
 A plain window sorts a whole group in one task, which fails for an account that a whole school
-shares. Here a fixed number of rows, picked by hash, serve as cuts, as in a sample sort. The larger
-a group, the more cuts fall into it, so all blocks come out small whatever the data looks like. Rows
-are sorted only within their block, and the rest of the group reaches them as one summary per block.
-Where the cuts fall has no effect on the result.
+shares. Here a bounded number of rows, picked by hash, serve as cuts, as in a sample sort. The
+larger a group, the more cuts fall into it, so all blocks come out small whatever the data looks
+like. Rows are sorted only within their block, and the rest of the group reaches them as one summary
+per block. Where the cuts fall has no effect on the result.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ MAX_BLOCKS = 2**17
 CHUNK_ROWS = 4096
 
 _BLOCKS_PER_TASK = 16
+_FEWEST_ROWS_PER_BLOCK = 64
 
 Fold = Literal["sum", "min", "max"]
 
@@ -89,12 +90,9 @@ def _with_block(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS) - 1
     place = F.struct(*order)
-    cuts = (
-        sample_of.select(*by, *order)
-        .orderBy(F.xxhash64(*by, *order), *by, *order)
-        .limit(count)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"), F.lit(True).alias("_is_cut"))
+    sample = hash_sample(sample_of.select(*by, *order), count, one_in=_FEWEST_ROWS_PER_BLOCK)
+    cuts = sample.groupBy(*by).agg(
+        F.sort_array(F.collect_list(place)).alias("_cuts"), F.lit(True).alias("_is_cut")
     )
     placed = lookup(rows, F.broadcast(cuts), by).withColumn("_place", place)
     return with_cuts_passed(placed, F.col("_place"), "_cuts", count, "_block").drop("_place")
@@ -181,6 +179,18 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return top_rows(rows, by, order, 1, "_rank").drop("_rank")
 
 
+def hash_sample(rows: DataFrame, count: int, one_in: int = 1) -> DataFrame:
+    """At most `count` evenly drawn rows, the same ones on every read.
+
+    About one row in `one_in` enters the draw, and each of `count` lots goes to its least hash.
+    Sorting by hash with a limit would instead send `count` rows from every task to a single one.
+    """
+    draw = F.xxhash64(*rows.columns)
+    entrants = rows.where(F.shiftrightunsigned(draw, 32) < 2**32 // one_in)
+    with_lots = entrants.withColumn("_lot", F.pmod(draw, F.lit(count)))
+    return first_row(with_lots, ["_lot"], [draw, *rows.columns]).drop("_lot")
+
+
 def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each group into one partition. Only for groups that the calendar or alphabet bounds."""
     return rows.repartition(*by) if by else rows.repartition(1)

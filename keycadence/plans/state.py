@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keycadence.functions.stamps import day_of
 from keycadence.metrics import daily, keys
 from keycadence.operators.joins import lookup, only, without
-from keycadence.sources.batches import NO_BATCH, BatchTable, Kind
+from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
 from keycadence.workspace import stage
 
@@ -27,9 +27,9 @@ def _actions(touched: DataFrame, before: DataFrame, key: Sequence[str]) -> DataF
 
 
 def _cannot_catch_up(store: Store, report: BatchTable) -> bool:
-    """Whether the report is missing, or the raw batches it lacks have been compacted away."""
-    known = report.last_batch()
-    return known == NO_BATCH or Kind.FULL in store.batches_since(store.lessons_raw, known).values()
+    """Whether the report is incomplete, or the raw batches it lacks have been compacted away."""
+    lacking = store.batches_since(store.lessons_raw, report.last_batch())
+    return Kind.FULL not in report.batches().values() or Kind.FULL in lacking.values()
 
 
 def rebuild_days(store: Store) -> None:

@@ -64,7 +64,7 @@ class BatchTable:
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows as of batch `through`. The frame does not change when batches are added.
 
-        `among` keeps the rows that match it, and must consist of key columns.
+        `among` keeps the rows that match it. If there are upserts, it must consist of key columns.
         """
 
         def scan(batches: Mapping[int, Kind]) -> DataFrame:
@@ -94,8 +94,6 @@ class BatchTable:
 
     def link(self, source: str) -> None:
         """Start the table from an existing Parquet table, which is read in place from then on."""
-        if self.batches():
-            raise FileExistsError(f"there already is a table at {self.path}")
         if not filesystem.exists(self.spark, source):
             raise FileNotFoundError(source)
         system, location = filesystem.resolve(self.spark, source)
@@ -125,7 +123,7 @@ class BatchTable:
         self._write(self.read(batch - 1), batch, Kind.FULL)
 
     def rebuild(self, rows: DataFrame, batch: int) -> None:
-        """Overwrite a derived table, history and all. If this stops, the table reads as absent."""
+        """Overwrite a derived table, history and all."""
         numbered = conform(rows, self.schema).withColumn("batch", F.lit(batch))
         writer = numbered.write.option("partitionOverwriteMode", "static").partitionBy("batch")
         writer.mode("overwrite").parquet(self.path)

@@ -15,7 +15,14 @@ from keycadence.operators.graphs import connected_components, count_partners
 from keycadence.operators.joins import lookup, salted_lookup
 from keycadence.operators.kmeans import fit_centres
 from keycadence.operators.neighbors import nearest_neighbors
-from keycadence.operators.ordered import earlier, later, overall, overlapping_chunks, with_position
+from keycadence.operators.ordered import (
+    earlier,
+    hash_sample,
+    later,
+    overall,
+    overlapping_chunks,
+    with_position,
+)
 from keycadence.operators.pairs import pair_sums
 from keycadence.operators.quantiles import exact_quantiles
 from keycadence.operators.segmentation import steady_run_lengths
@@ -86,6 +93,14 @@ def test_numbering_plans_quickly_at_the_size_of_a_large_cluster(spark, configure
     assert numbered.where("position != id div 2 + 1").count() == 0
 
 
+def test_a_hash_sample_is_bounded_even_and_independent_of_partitions(spark):
+    samples = [hash_sample(spark.range(0, 90_000, 1, parts), 300, one_in=8) for parts in (1, 7)]
+    drawn = values(samples[0], "id")
+    assert drawn == values(samples[1], "id")
+    assert len(drawn) == 300
+    assert all(75 < size < 125 for size in Counter(n // 30_000 for n in drawn).values())
+
+
 def test_chunks_hold_the_whole_frame_of_their_own_rows(spark):
     chunks = records(overlapping_chunks(spark.range(1, 30), "id", before=6, after=1, size=4))
     own = [row for row in chunks if not row["is_context"]]
