@@ -48,6 +48,8 @@ _ARGUMENTS = {
     "--top-n": {"type": int, "default": TOP_N, "help": "length of a weak-key list"},
     "--interval": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most so many files into a batch"},
+    "--max-disorder": {"help": "drop and forget messages received longer ago, such as '2 days'"},
+    "--salts": {"type": int, "default": 1, "help": "partitions to spread one lesson's keys over"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
 }
 
@@ -198,19 +200,21 @@ def _stream_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(exports, interval=args.interval)
 
 
-@_command("stream-feed", "job", "feed", "location", *_STREAM_OPTIONS)
+@_command("stream-feed", "job", "feed", "location", "--max-disorder", *_STREAM_OPTIONS)
 def _stream_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the lesson feed with one of the live jobs."""
     feed = stream_table(spark, args.feed, "lesson_feed", args.files_per_batch)
-    return _FEED_JOBS[args.job](spark, args.location).run(feed, interval=args.interval)
+    job = _FEED_JOBS[args.job](spark, args.location, max_disorder=args.max_disorder)
+    return job.run(feed, interval=args.interval)
 
 
-@_command("stream-missed-keys", "lessons", "keystats", "location", *_STREAM_OPTIONS)
+@_command("stream-missed-keys", "lessons", "keystats", "location", "--salts", *_STREAM_OPTIONS)
 def _stream_missed_keys(spark: SparkSession, args: Namespace) -> DataFrame:
     """Join lessons and key rows that arrive separately into a log of missed keys."""
     lessons = stream_table(spark, args.lessons, "lessons_raw", args.files_per_batch)
     keystats = stream_table(spark, args.keystats, "keystats_raw", args.files_per_batch)
-    return MissedKeyLog(spark, args.location).run(lessons, keystats, interval=args.interval)
+    job = MissedKeyLog(spark, args.location, args.salts)
+    return job.run(lessons, keystats, interval=args.interval)
 
 
 @_command("query", "name", "tables", "--output")

@@ -54,8 +54,8 @@ def lesson_spans(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def join_spans(spans: DataFrame, gap: timedelta = SESSION_GAP, *more: Column) -> DataFrame:
-    """Merge spans into one per typist and `session_no`. A session is itself a span."""
+def join_spans(spans: DataFrame, gap: timedelta, *more: Column) -> DataFrame:
+    """Merge spans into one span per typist and `session_no`, with `more` aggregates."""
     bounds = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     numbered = with_session_no(spans, TYPIST, gap)
     return numbered.groupBy("user_id", "session_no").agg(*bounds, *sums(*SPAN_TOTALS), *more)

@@ -71,10 +71,12 @@ def key_totals(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     return merge_key_totals(gathered(parts.withColumn("last_timestamp", last), by), by)
 
 
-def merge_key_totals(totals: DataFrame, by: Sequence[str] = TYPIST, *more: Column) -> DataFrame:
-    """Combine `key_totals` that were computed from different rows."""
+def merge_key_totals(
+    totals: DataFrame, by: Sequence[str] = TYPIST, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Combine `key_totals` that were computed from different rows, `also` adding aggregates."""
     extremes = (F.max("last_timestamp").alias("last_timestamp"), F.min("ttke").alias("ttke"))
-    return totals.groupBy(*by, "key").agg(*sums(*COUNTS), *extremes, *more)
+    return totals.groupBy(*by, "key").agg(*sums(*COUNTS), *extremes, *also)
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def pooled_key_metrics(
     keystats: DataFrame, min_attempts: int = MIN_ATTEMPTS, top_n: int = TOP_N
 ) -> DataFrame:
     """The key report of all typists together, with `typists` and the weakest keys' `weak_rank`."""
-    pooled = merge_key_totals(key_totals(keystats), (), F.count("*").alias("typists"))
+    pooled = merge_key_totals(key_totals(keystats), by=(), also=[F.count("*").alias("typists")])
     eligible = F.coalesce(F.col("attempts") >= min_attempts, F.lit(False))
     place = F.row_number().over(Window.orderBy(eligible.desc(), *_weakest_first()))
     ranked = with_scores(with_rates(pooled), by=()).withColumn("place", place.cast("bigint"))

@@ -10,7 +10,7 @@ per block. Where the cuts fall has no effect on the result.
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.operators.joins import lookup
@@ -24,48 +24,54 @@ _FEWEST_ROWS_PER_BLOCK = 64
 
 Fold = Literal["sum", "min", "max"]
 
-_AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
-_COMBINE = {
-    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
-    "min": F.least,
-    "max": F.greatest,
-}
-
 
 class Running(NamedTuple):
-    """An aggregate over a part of each row's group."""
+    """An aggregate of `value` over a part of each row's group."""
 
     reach: Literal["earlier", "later", "overall"]
     fold: Fold
-    value: Column | str
+    value: Column
+
+    def aggregate(self, column: str) -> Column:
+        """The fold of a column."""
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.fold](column)
+
+    def over(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The fold of a column over the rows within reach in a window."""
+        window = Window.partitionBy(*partition)
+        if self.reach != "overall":
+            # Spark recomputes a frame up to UNBOUNDED FOLLOWING for each row, so sort backwards.
+            direction = F.asc if self.reach == "earlier" else F.desc
+            ordered = window.orderBy(*map(direction, order))
+            window = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(column).over(window)
+
+    def combine(self, over_blocks: str, within_block: str) -> Column:
+        """The result from its two parts. An overall fold of blocks includes the row's own."""
+        if self.reach == "overall":
+            return F.coalesce(over_blocks, within_block)
+        if self.fold == "sum":
+            return F.zeroifnull(over_blocks) + F.zeroifnull(within_block)
+        return (F.least if self.fold == "min" else F.greatest)(over_blocks, within_block)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def earlier(fold: Fold, value: Column | str) -> Running:
     """The aggregate over the rows before this one. A sum of nothing is 0."""
-    return Running("earlier", fold, value)
+    return Running("earlier", fold, _column(value))
 
 
 def later(fold: Fold, value: Column | str) -> Running:
     """The aggregate over the rows after this one. A sum of nothing is 0."""
-    return Running("later", fold, value)
+    return Running("later", fold, _column(value))
 
 
 def overall(fold: Fold, value: Column | str) -> Running:
     """The aggregate over the whole group."""
-    return Running("overall", fold, value)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def _frame(reach: str, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    window = Window.partitionBy(*partition)
-    if reach == "overall":
-        return window
-    # Spark recomputes a frame that ends at UNBOUNDED FOLLOWING for each row, so sort backwards.
-    direction = F.asc if reach == "earlier" else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return Running("overall", fold, _column(value))
 
 
 def with_cuts_passed(rows: DataFrame, value: Column, cuts: str, most: int, name: str) -> DataFrame:
@@ -111,28 +117,23 @@ def with_running(
     must not be null: it has one row per group, with a start value under the name of each column.
     `rows` is read three times but shuffled only once, so pass a scan or a staged frame.
     """
-    values = rows.withColumns({name: _column(c.value) for name, c in columns.items()})
+    values = rows.withColumns({name: c.value for name, c in columns.items()})
     if carry_in is not None:
         starts = carry_in.withColumn("_is_start", F.lit(True))
         values = values.unionByName(starts, allowMissingColumns=True)
     blocked = _with_block(values, rows, by, order)
-
     block = [*by, "_block"]
-    of_block, inside, outside, combined = [], {}, [], {}
-    for name, (reach, fold, _) in columns.items():
-        aggregate, beyond = _AGGREGATE[fold], f"_beyond_{name}"
-        combine = F.coalesce if reach == "overall" else _COMBINE[fold]
-        of_block.append(aggregate(name).alias(name))
-        inside[name] = aggregate(name).over(_frame(reach, block, order))
-        outside.append(aggregate(name).over(_frame(reach, by, ["_block"])).alias(beyond))
-        combined[name] = combine(F.col(beyond), F.col(name))
+    within = blocked.withColumns({name: c.over(name, block, order) for name, c in columns.items()})
 
+    totals = (c.aggregate(name).alias(name) for name, c in columns.items())
+    beyond = (c.over(name, by, ["_block"]).alias(f"_beyond_{name}") for name, c in columns.items())
+    summaries = blocked.where("_is_cut").groupBy(*block).agg(*totals).select(*block, *beyond)
     # Each cut adds one block to at most one more group, so there are under 2 * MAX_BLOCKS rows.
-    summaries = blocked.where("_is_cut").groupBy(*block).agg(*of_block).select(*block, *outside)
-    result = lookup(blocked.withColumns(inside), F.broadcast(summaries), block)
+    joined = lookup(within, F.broadcast(summaries), block)
     if carry_in is not None:
-        result = result.where("_is_start IS NULL")
-    return result.withColumns(combined).select(*rows.columns, *columns)
+        joined = joined.where("_is_start IS NULL")
+    results = (c.combine(f"_beyond_{name}", name).alias(name) for name, c in columns.items())
+    return joined.select(*rows.columns, *results)
 
 
 def with_position(

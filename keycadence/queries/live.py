@@ -6,13 +6,13 @@ from keycadence.schemas import KEY_MEASURES
 from keycadence.sources.tables import Tables, scratch_reports
 from keycadence.streaming.arrivals import LessonTriage, SlumpAlerts
 from keycadence.streaming.imports import ExportImport, LiveRefresh
-from keycadence.streaming.job import StreamJob
+from keycadence.streaming.job import FeedJob
 from keycadence.streaming.missed_keys import MissedKeyLog
 from keycadence.streaming.reports import FeedMonitor, LiveDailyReport, LiveSessions, LiveWeakKeys
 from keycadence.workspace import scratch_folder, stage
 
 
-def _follow_feed(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+def _follow_feed(job: type[FeedJob], spark: SparkSession, folder: str) -> DataFrame:
     feed = Tables(spark, folder).stream("lesson_feed")
     return job(spark, scratch_folder(spark, "stream")).run(feed)
 

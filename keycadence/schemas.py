@@ -109,6 +109,7 @@ WEAK_KEYS_REPORT = {"user_id": "bigint", "weak_rank": "bigint", "key": "string",
 
 # What it takes to fold further rows into a mean latency.
 LATENCY_TOTALS = {"latency_sum": "double", "latency_count": "bigint"}
+KEY_STATE = {**KEY_REPORT, **LATENCY_TOTALS}
 
 DAILY_METRICS = {
     "user_id": "bigint",

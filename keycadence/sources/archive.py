@@ -35,15 +35,15 @@ _ARCHIVED = {
 def nest_lessons(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """One nested lesson per typist and well-formed stamp, with its key rows in id order.
 
-    Of lessons that share a stamp the first one loaded stands for all. Key rows are joined before
-    they are gathered, so those without a lesson never pile up in an array.
+    Of lessons that share a stamp the first one loaded stands for all. Key rows are packed before
+    the shuffle, which then moves one row per lesson.
     """
     firsts = first_row(lessons.where(is_well_formed()), LESSON_KEY, ["id"]).drop("id")
-    entry = F.struct("id", F.struct(*schemas.HISTOGRAM_ENTRY).alias("values")).alias("entry")
-    entries = keystats.select(*LESSON_KEY, entry).hint("merge")
-    joined = firsts.join(entries, list(LESSON_KEY), "left")
-    histogram = F.sort_array(F.collect_list("entry"))["values"]
-    return joined.groupBy(*firsts.columns).agg(histogram.alias("histogram"))
+    entry = F.struct("id", F.struct(*schemas.HISTOGRAM_ENTRY).alias("values"))
+    histogram = F.sort_array(F.collect_list(entry))["values"].alias("histogram")
+    histograms = keystats.where(is_well_formed()).groupBy(*LESSON_KEY).agg(histogram)
+    joined = firsts.join(histograms.hint("merge"), list(LESSON_KEY), "left")
+    return joined.withColumn("histogram", F.coalesce("histogram", F.array()))
 
 
 def write_archive(nested: DataFrame, location: str) -> None:

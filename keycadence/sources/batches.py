@@ -19,6 +19,7 @@ from keycadence.operators.joins import lookup, only
 from keycadence.schemas import Schema, conform, ddl, empty
 
 NO_BATCH = -1
+COMPACT_AFTER = 32
 
 
 class Kind(StrEnum):

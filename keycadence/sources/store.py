@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import schemas
-from keycadence.schemas import LESSON_KEY, TYPIST, empty
-from keycadence.sources.batches import NO_BATCH, BatchTable, Kind
+from keycadence.schemas import LESSON_KEY, Schema, empty
+from keycadence.sources.batches import COMPACT_AFTER, NO_BATCH, BatchTable, Kind
 from keycadence.sources.outputs import ShardedOutput
 from keycadence.workspace import concurrently
 
-COMPACT_AFTER = 32
-
 _LOGS = {
     "import_log": schemas.IMPORT_LOG,
     "merge_log": schemas.MERGE_LOG,
@@ -35,24 +33,26 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        def table(name: str, *layout) -> BatchTable:
-            return BatchTable(spark, f"{location}/{name}", *layout)
+        def raw(name: str, schema: Schema) -> BatchTable:
+            return BatchTable(spark, f"{location}/{name}", schema, LESSON_KEY)
+
+        def state(name: str, schema: Schema, *key: str) -> BatchTable:
+            return BatchTable(spark, f"{location}/{name}", schema, key, COMPACT_AFTER)
 
-        def output(name: str, schema: schemas.Schema, order: str) -> ShardedOutput:
+        def output(name: str, schema: Schema, order: str) -> ShardedOutput:
             return ShardedOutput(spark, f"{location}/{name}", schema, [order], "parquet")
 
-        key_state = {**schemas.KEY_REPORT, **schemas.LATENCY_TOTALS}
         self.spark = spark
         self.location = location
-        self.lessons_raw = table("lessons_raw", schemas.LESSONS_RAW, LESSON_KEY)
-        self.keystats_raw = table("keystats_raw", schemas.KEYSTATS_RAW, LESSON_KEY)
+        self.lessons_raw = raw("lessons_raw", schemas.LESSONS_RAW)
+        self.keystats_raw = raw("keystats_raw", schemas.KEYSTATS_RAW)
         self.daily_metrics = output("daily_metrics", schemas.DAILY_METRICS, "date")
         self.key_metrics = output("key_metrics", schemas.KEY_METRICS, "key")
-        self.daily_state = table(
-            "daily_state", schemas.DAILY_REPORT, (*TYPIST, "day"), COMPACT_AFTER
-        )
-        self.key_state = table("key_state", key_state, TYPIST, COMPACT_AFTER)
-        self._logs = {name: table(name, schema) for name, schema in _LOGS.items()}
+        self.daily_state = state("daily_state", schemas.DAILY_REPORT, "user_id", "day")
+        self.key_state = state("key_state", schemas.KEY_STATE, "user_id")
+        self._logs = {
+            name: BatchTable(spark, f"{location}/{name}", schema) for name, schema in _LOGS.items()
+        }
 
     def create(self) -> Self:
         """Create each of the four tables that is absent. Existing tables keep their rows."""

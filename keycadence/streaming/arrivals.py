@@ -5,9 +5,10 @@ need not. Each typist's state lies in a table and not in a per-key state functio
 all messages of a shared account through one task.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import wpm
@@ -22,7 +23,7 @@ from keycadence.operators.ordered import (
     with_running,
 )
 from keycadence.schemas import LESSON_FEED, LESSON_KEY, TYPIST
-from keycadence.streaming.job import TableJob, each_message_once
+from keycadence.streaming.job import FeedJob
 from keycadence.workspace import concurrently, stage
 
 _ARRIVAL = ("received_at", "message_id")
@@ -30,7 +31,8 @@ _MESSAGE = {"message_id": "bigint", "user_id": "bigint", "time_stamp": "string"}
 _TOLERANCE = 1e-9
 
 
-class LessonTriage(TableJob):
+@dataclass
+class LessonTriage(FeedJob):
     """Gives each message a verdict against the typist's mark, their greatest stamp before it.
 
     A message is `unusable` without a well-formed stamp, a `repeat` if the typist has sent that
@@ -38,8 +40,7 @@ class LessonTriage(TableJob):
     whole, in one table per verdict.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __post_init__(self):
         self.verdicts = self.table("verdicts", {**_MESSAGE, "mark": "string", "verdict": "string"})
         self.marks = self.table("marks", {"user_id": "bigint", "mark": "string"}, "user_id")
         self.messages = {
@@ -51,17 +52,17 @@ class LessonTriage(TableJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         # A second branch adds a row without a message for each stamp that is seen the first time.
         debuts = source.where(is_well_formed()).select(*LESSON_KEY).dropDuplicates()
-        return each_message_once(source).unionByName(debuts, allowMissingColumns=True)
+        return self.each_message_once(source).unionByName(debuts, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sorted_out = stage(self._with_verdicts(self.hold(rows), batch - 1))
-        advances = sorted_out.where("verdict = 'new'").groupBy("user_id")
+        triaged = stage(self._with_verdicts(self.hold(rows), batch - 1))
+        advances = triaged.where("verdict = 'new'").groupBy("user_id")
         concurrently(
             self.spark,
-            partial(self.verdicts.append, sorted_out, batch),
+            partial(self.verdicts.append, triaged, batch),
             partial(self.marks.upsert, advances.agg(F.max("time_stamp").alias("mark")), batch),
             *(
-                partial(table.append, sorted_out.where(F.col("verdict") == verdict), batch)
+                partial(table.append, triaged.where(F.col("verdict") == verdict), batch)
                 for verdict, table in self.messages.items()
             ),
         )
@@ -90,22 +91,19 @@ class LessonTriage(TableJob):
         return self.verdicts.read()
 
 
-class SlumpAlerts(TableJob):
+@dataclass
+class SlumpAlerts(FeedJob):
     """Alerts once when a typist's `recent` lessons fall below a `share` of the `usual` before them.
 
     Only each typist's last `recent + usual` speeds are carried from batch to batch.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        recent: int = 3,
-        usual: int = 10,
-        share: float = 0.9,
-    ):
-        super().__init__(spark, location)
-        self.recent, self.span, self.share = recent, recent + usual, share
+    recent: int = 3
+    usual: int = 10
+    share: float = 0.9
+
+    def __post_init__(self):
+        self.span = self.recent + self.usual
         alert = {**_MESSAGE, "recent_wpm": "double", "usual_wpm": "double"}
         self.alerts = self.table("alerts", alert)
         speeds = {"user_id": "bigint", "lesson_no": "bigint", "wpm": "double"}
@@ -113,7 +111,7 @@ class SlumpAlerts(TableJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         timed = source.where("speed > 0").select(*_MESSAGE, "received_at", wpm().alias("wpm"))
-        return each_message_once(timed)
+        return self.each_message_once(timed)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         messages = self.hold(rows)

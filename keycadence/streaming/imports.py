@@ -1,6 +1,8 @@
 """Importing exports as they land, and keeping metrics and reports current behind the import."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from keycadence import filesystem
 from keycadence.plans import building, importing
@@ -12,12 +14,11 @@ from keycadence.streaming.job import TableJob
 from keycadence.workspace import stage
 
 
+@dataclass
 class ExportImport(TableJob):
     """Imports a stream of exports into a store. The result is the store's import log."""
 
-    def __init__(self, spark: SparkSession, location: str, store: Store):
-        super().__init__(spark, location)
-        self.store = store
+    store: Store
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         importing.import_in_order(self.store, spread_files(rows))
@@ -26,6 +27,7 @@ class ExportImport(TableJob):
         return self.store.log("import_log")
 
 
+@dataclass
 class LiveRefresh(ExportImport):
     """Imports, updates the metric tables and publishes. The result is the published weak keys.
 
@@ -33,11 +35,7 @@ class LiveRefresh(ExportImport):
     publication only delays the reports.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, store: Store, folders: Reports[ShardedOutput]
-    ):
-        super().__init__(spark, location, store)
-        self.folders = folders
+    folders: Reports[ShardedOutput]
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)

@@ -4,21 +4,23 @@ After a stop Spark runs the last micro-batch again under the same number. Jobs r
 of the batch before and overwrite that batch's own folder, so the second run has the same effect
 as the first.
 
-Lessons may arrive months late and must still count, so no job sets a watermark. State is kept in
-RocksDB, where it can outgrow the executors' memory.
+Lessons may arrive months after they were typed and must still count, so there is no watermark on
+their stamps. State is kept in RocksDB, where it can outgrow the executors' memory.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keycadence.functions.stamps import epoch_ms
 from keycadence.schemas import Schema
-from keycadence.sources.batches import BatchTable
-from keycadence.sources.store import COMPACT_AFTER
+from keycadence.sources.batches import COMPACT_AFTER, BatchTable
 from keycadence.workspace import scratch_scope, stage
 
 _STATE_DEFAULTS = {
@@ -28,6 +30,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so a batch without data would only write empty tables.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _starting = Lock()
 
@@ -49,12 +53,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables under `location`, and resumes from there."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
+    spark: SparkSession
+    location: str
 
     @abstractmethod
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
@@ -107,6 +111,21 @@ class TableJob(StreamJob):
         return stage(rows, self.spark)
 
 
-def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop further deliveries of a message, however much later they come."""
-    return feed.dropDuplicates(["message_id"])
+@dataclass
+class FeedJob(TableJob):
+    """A job on the lesson feed, which delivers some messages more than once.
+
+    By default all message ids are remembered. A copy carries the `received_at` of its original, so
+    if first deliveries are never more than `max_disorder` (such as "2 days") out of that order,
+    everything older is a copy and can be dropped and forgotten.
+    """
+
+    max_disorder: str | None = field(default=None, kw_only=True)
+
+    def each_message_once(self, feed: DataFrame) -> DataFrame:
+        """Drop further deliveries of a message, however much later they come."""
+        if self.max_disorder is None:
+            return feed.dropDuplicates(["message_id"])
+        timed = feed.withColumn("arrival", F.timestamp_millis(epoch_ms(F.col("received_at"))))
+        recent = timed.withWatermark("arrival", self.max_disorder)
+        return recent.dropDuplicates(["message_id", "arrival"]).drop("arrival")

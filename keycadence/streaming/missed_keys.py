@@ -1,6 +1,8 @@
 """A live log of missed keys, each with the context of its lesson."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,15 +45,14 @@ def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame, salts: int =
     return spread.join(repeated, [*LESSON_KEY, "salt"]).select(*_MISSED_KEY)
 
 
+@dataclass
 class MissedKeyLog(StreamJob):
     """Joins a stream of lessons to one of key rows, whichever comes first and by however much.
 
     Raise `salts` if single lessons come with floods of key rows. It cannot change on a restart.
     """
 
-    def __init__(self, spark: SparkSession, location: str, salts: int = 1):
-        super().__init__(spark, location)
-        self.salts = salts
+    salts: int = 1
 
     def writer(self, lessons: DataFrame, keystats: DataFrame) -> DataStreamWriter:
         joined = missed_keys_in_context(lessons, keystats, self.salts)

@@ -1,8 +1,9 @@
 """Live reports from the lesson feed. Messages may arrive in any order."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keycadence import schemas
@@ -10,7 +11,7 @@ from keycadence.functions.measures import mean_of, wpm
 from keycadence.functions.stamps import day_of, instant_of, is_well_formed, stamp_at
 from keycadence.metrics import daily, habits, keys
 from keycadence.sources.exports import key_rows
-from keycadence.streaming.job import TableJob, each_message_once
+from keycadence.streaming.job import FeedJob
 from keycadence.workspace import stage
 
 _DAY = {"user_id": "bigint", "day": "string"}
@@ -41,20 +42,20 @@ _WINDOW = {
 }
 
 
-class LiveDailyReport(TableJob):
+@dataclass
+class LiveDailyReport(FeedJob):
     """Each typist's daily metrics. A late lesson corrects its own day.
 
     Time to first error is a mean of minimums, which one streaming aggregation cannot hold. So the
     totals of each stamp are logged, and the days that a batch touches are added up from the log.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __post_init__(self):
         self.stamps = self.table("stamp_totals", _STAMP_TOTALS)
         self.days = self.table("days", {**_DAY, **schemas.DAY_MEASURES}, *_DAY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return each_message_once(source)
+        return self.each_message_once(source)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         lessons = self.hold(rows)
@@ -68,7 +69,8 @@ class LiveDailyReport(TableJob):
         return self.days.read()
 
 
-class LiveWeakKeys(TableJob):
+@dataclass
+class LiveWeakKeys(FeedJob):
     """Each typist's weak-key list.
 
     Spark keeps the counts per key and emits those that a batch changed. One changed key can move
@@ -77,13 +79,12 @@ class LiveWeakKeys(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __post_init__(self):
         self.counts = self.table("key_counts", {**_KEY, **keys.COUNTS}, *_KEY)
         self.lists = self.table("weak_keys", _WEAK_KEY, "user_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return keys.key_counts(key_rows(each_message_once(source)))
+        return keys.key_counts(key_rows(self.each_message_once(source)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         changed = self.hold(rows)
@@ -96,20 +97,21 @@ class LiveWeakKeys(TableJob):
         return self.lists.read()
 
 
-class LiveSessions(TableJob):
+@dataclass
+class LiveSessions(FeedJob):
     """Each typist's sittings. A late lesson may extend one or join two.
 
     Spark's own session windows emit a session only once a watermark has closed it. Here stored
     sessions are merged with the spans of the new lessons, and only those that changed are written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, gap: timedelta = habits.SESSION_GAP):
-        super().__init__(spark, location)
-        self.gap = gap
+    gap: timedelta = habits.SESSION_GAP
+
+    def __post_init__(self):
         self.sessions = self.table("sessions", _SESSION, "user_id", "first_at")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return each_message_once(source.where(is_well_formed()).drop("histogram"))
+        return self.each_message_once(source.where(is_well_formed()).drop("histogram"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         new = self.hold(habits.lesson_spans(rows, self.gap))
@@ -136,7 +138,8 @@ class LiveSessions(TableJob):
         )
 
 
-class FeedMonitor(TableJob):
+@dataclass
+class FeedMonitor(FeedJob):
     """Messages, typists, speed and late arrivals in each hour, sliding by a quarter of an hour.
 
     A stream cannot count distinct values, so a typist's first message in each window is counted
@@ -145,8 +148,7 @@ class FeedMonitor(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __post_init__(self):
         self.windows = self.table("windows", _WINDOW, "window_start")
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ class FeedMonitor(TableJob):
             return windowed.withColumn("window_start", start).drop("window")
 
         is_late = F.col("received_at") > instant_of() + timedelta(minutes=60)
-        messages = each_message_once(
+        messages = self.each_message_once(
             source.select("message_id", "received_at", "time_stamp", "speed")
         )
         typists = in_windows(source).select("window_start", "user_id").dropDuplicates()

@@ -1,6 +1,7 @@
 """Estimates against exact values, fits against NumPy, and forecasts against what then happened."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 from string import ascii_lowercase
 
 import numpy as np
@@ -180,6 +181,30 @@ def test_phases_follow_the_daily_median(spark):
     ]
 
 
+def cheapest_boundaries(levels: np.ndarray) -> list[int]:
+    """The ends of the best phases, found from the front and with each variance taken afresh."""
+    best = {0: (0.0, [])}
+    for end in range(min(5, len(levels)), len(levels) + 1):
+        options = (
+            (cost + levels[start:end].var() * (end - start) + 0.05, [*ends, end])
+            for start, (cost, ends) in best.items()
+            if start == 0 or end - start >= 5
+        )
+        best[end] = min(options, key=lambda split: (round(split[0], 9), len(split[1]), split[1]))
+    return best[len(levels)][1]
+
+
+def test_phases_are_the_cheapest_split(spark, folder):
+    expected = []
+    for user_id, days in exact(folder, "daily_speed_levels").sort_values("date").groupby("user_id"):
+        dates, levels = days.date.tolist(), days.level.to_numpy()
+        for number, (start, end) in enumerate(pairwise([0, *cheapest_boundaries(levels)]), 1):
+            level = approx(np.exp(levels[start:end].mean()))
+            expected.append((user_id, number, dates[start], dates[end - 1], end - start, level))
+    phases = lesson_queries.progress_phases(spark, folder)
+    assert values(phases, *phases.columns) == expected
+
+
 FORECASTS = {
     "wpm": (speed.forecast_wpm, "lessons_raw", CUTOFF, "speed_forecast_cases", 0.98),
     "lapse": (lapses.predict_lapses, "lessons_raw", LAPSE_CUTOFF, "lapse_cases", 0.9),

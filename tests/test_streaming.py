@@ -107,6 +107,20 @@ def test_slumps_are_followed_across_batches(spark, awkward, tmp_path):
     assert_matches_sql(alerts, "stream_slump_alerts", awkward.folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "query"), [(FeedMonitor, "stream_sliding_activity"), (LiveWeakKeys, "stream_weak_keys")]
+)
+def test_copies_of_forgotten_messages_are_still_dropped(spark, awkward, tmp_path, job, query):
+    landing = Landing(spark, tmp_path, "lesson_feed")
+    forgetful = job(spark, str(tmp_path), max_disorder="20 minutes")
+    for piece in thirds(MESSAGES + MESSAGES[:30]):
+        landing.receive(piece)
+        running = forgetful.start(landing.stream)
+        running.awaitTermination()
+    assert sum(state.numRowsRemoved for state in running.lastProgress.stateOperators) > 0
+    assert_matches_sql(forgetful.result(), query, awkward.folder)
+
+
 def message(message_id: int, time: str, hits: int = 0) -> dict:
     return {
         "message_id": message_id,
