@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from keycadence.functions.stamps import day_of
 from keycadence.metrics import daily, keys
 from keycadence.operators.joins import lookup, only, without
+from keycadence.operators.ordered import gathered
+from keycadence.schemas import TYPIST
 from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
 from keycadence.workspace import stage
@@ -62,8 +64,9 @@ def update_days(store: Store) -> DataFrame:
         )
         reach = max(rows for _, rows in daily.ROLLING_MEANS.values())
         means = {**daily.ROLLING_MEANS, "near_fresh": ("fresh", reach)}
-        shifted = daily.add_rolling_metrics(timeline, means=means).where("near_fresh IS NOT NULL")
-        store.daily_state.upsert(shifted, version)
+        rolled = daily.add_rolling_metrics(timeline, means=means)
+        shifted = stage(rolled.where("near_fresh IS NOT NULL"))
+        store.daily_state.upsert(shifted, version, replacing=shifted)
     return _actions(days, stored, ["user_id", "day"])
 
 
@@ -78,12 +81,12 @@ def update_keys(store: Store) -> DataFrame:
     known, version = store.key_state.last_batch(), store.version()
     batches = store.batches_since(store.keystats_raw, known)
     added = stage(keys.key_totals(store.keystats_raw.written_in(batches)))
-    stored = store.key_state.read(among=added.select("user_id").distinct())
+    typists = stage(store.touched_since(known).select("user_id").distinct())
+    stored = store.key_state.read(among=typists)
     if Kind.UPSERT in batches.values():
-        typists = stage(store.touched_since(known).select("user_id").distinct())
         totals = keys.key_totals(store.keystats_raw.read(version, among=typists))
-        store.key_state.upsert(_scored(totals), version, removing=typists)
-    elif batches:
-        totals = keys.merge_key_totals(stored.select(*added.columns).unionByName(added))
-        store.key_state.upsert(_scored(totals), version)
+    else:
+        totals = keys.merge_key_totals(gathered(stored.select(*added.columns).union(added), TYPIST))
+    if batches:
+        store.key_state.upsert(_scored(totals), version, replacing=typists)
     return _actions(added, stored, ["user_id", "key"])

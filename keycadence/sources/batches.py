@@ -1,8 +1,9 @@
 """A Parquet table that grows by numbered batches, so that a write can safely be repeated.
 
 Each batch is a folder `batch=N`, written by Spark and then closed with a marker file. Readers see
-closed batches only, and writing a batch again replaces just that batch. An upsert stores only the
-rows that it brings; the rows they supersede are filtered out on reading. One job writes at a time.
+closed batches only, and writing a batch again replaces just that batch. An upsert stores the rows
+that it brings and, under `_replaced`, the keys whose earlier rows readers must leave out. One job
+writes at a time.
 """
 
 import re
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import filesystem
-from keycadence.operators.joins import lookup, only
+from keycadence.operators.joins import lookup, only, without
 from keycadence.schemas import Schema, conform, ddl, empty
 
 NO_BATCH = -1
@@ -67,21 +68,18 @@ class BatchTable:
 
         `among` keeps the rows that match it. If there are upserts, it must consist of key columns.
         """
-
-        def scan(batches: Mapping[int, Kind]) -> DataFrame:
-            return self._scan(batches) if among is None else only(self._scan(batches), among)
-
         live = self.batches(through)
-        rows = scan(live).where("_removed IS NULL")
-        upserts = {number: kind for number, kind in list(live.items())[1:] if kind == Kind.UPSERT}
-        if upserts:
-            newest = scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left_anti", F.expr("batch < _newest"))
-        return rows.select(*self.schema)
+        rows = self._scan(live) if among is None else only(self._scan(live), among)
+        if upserts := [number for number in list(live)[1:] if live[number] == Kind.UPSERT]:
+            keys = {name: self.schema[name] for name in self.key}
+            replaced = self._read_folders(f"{self.path}/_replaced", upserts, keys)
+            replaced = replaced.withColumnRenamed("batch", "replaced_in")
+            rows = lookup(rows, replaced, self.key, "left_anti", F.expr("batch < replaced_in"))
+        return rows.drop("batch")
 
     def written_in(self, batches: Mapping[int, Kind]) -> DataFrame:
         """The rows that some of the `batches()` brought, superseded or not."""
-        return self._scan(batches).where("_removed IS NULL").select(*self.schema)
+        return self._scan(batches).drop("batch")
 
     def first_files(self) -> str:
         """Where the files of the oldest batch lie, which for a linked table is elsewhere."""
@@ -106,18 +104,14 @@ class BatchTable:
         """Add rows."""
         self._write(conform(rows, self.schema), batch, Kind.APPEND)
 
-    def upsert(self, rows: DataFrame, batch: int, removing: DataFrame | None = None) -> None:
-        """Add rows in place of all earlier rows with their keys or with the keys in `removing`."""
-        rows = conform(rows, self.schema)
-        if removing is not None:
-            tombstones = removing.select(*self.key).withColumn("_removed", F.lit(True))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        if self.compact_after is None or len(self.batches(batch - 1)) < self.compact_after:
+    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame) -> None:
+        """Add `rows` in place of all earlier rows whose key occurs in `replacing`."""
+        rows, keys = conform(rows, self.schema), replacing.select(*self.key)
+        if self.compact_after and len(self.batches(batch - 1)) >= self.compact_after:
+            self._write(without(self.read(batch - 1), keys).unionByName(rows), batch, Kind.FULL)
+        else:
+            keys.write.mode("overwrite").parquet(f"{self.path}/_replaced/batch={batch}")
             self._write(rows, batch, Kind.UPSERT)
-            return
-        kept = lookup(self.read(batch - 1), rows.select(*self.key), self.key, "left_anti")
-        added = rows if removing is None else rows.where("_removed IS NULL").drop("_removed")
-        self._write(kept.unionByName(added), batch, Kind.FULL)
 
     def compact(self, batch: int) -> None:
         """Write the rows of all earlier batches as one, which readers then open instead."""
@@ -143,13 +137,17 @@ class BatchTable:
     def _close(self, batch: int, kind: Kind) -> None:
         filesystem.write_text(self.spark, f"{self._folder(batch)}/{kind}")
 
+    def _read_folders(self, parent: str, batches: Sequence[int], schema: Schema) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**schema, "batch": "int"})).option("basePath", parent)
+        return reader.parquet(*(f"{parent}/batch={number}" for number in batches))
+
     def _scan(self, batches: Mapping[int, Kind]) -> DataFrame:
-        stored = {**self.schema, "_removed": "boolean", "batch": "bigint"}
         parts = []
-        if folders := [self._folder(n) for n, kind in batches.items() if kind != Kind.LINK]:
-            reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
-            parts.append(reader.parquet(*folders))
+        if own := [number for number, kind in batches.items() if kind != Kind.LINK]:
+            parts.append(self._read_folders(self.path, own, self.schema))
         if batches.get(0) == Kind.LINK:
             linked = self.spark.read.schema(ddl(self.schema)).parquet(self._linked_source())
-            parts.append(conform(linked.withColumn("batch", F.lit(0)), stored))
-        return reduce(DataFrame.unionByName, parts) if parts else empty(self.spark, stored)
+            parts.append(linked.withColumn("batch", F.lit(0)))
+        if not parts:
+            return empty(self.spark, {**self.schema, "batch": "int"})
+        return reduce(DataFrame.unionByName, parts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keycadence.functions.measures import wpm
 from keycadence.functions.stamps import is_well_formed
+from keycadence.metrics.audits import marks
 from keycadence.operators.joins import only
 from keycadence.operators.ordered import (
     earlier,
@@ -56,11 +57,11 @@ class LessonTriage(FeedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         triaged = stage(self._with_verdicts(self.hold(rows), batch - 1))
-        advances = triaged.where("verdict = 'new'").groupBy("user_id")
+        advanced = marks(triaged.where("verdict = 'new'"))
         concurrently(
             self.spark,
             partial(self.verdicts.append, triaged, batch),
-            partial(self.marks.upsert, advances.agg(F.max("time_stamp").alias("mark")), batch),
+            partial(self.marks.upsert, advanced, batch, replacing=advanced),
             *(
                 partial(table.append, triaged.where(F.col("verdict") == verdict), batch)
                 for verdict, table in self.messages.items()
@@ -115,7 +116,8 @@ class SlumpAlerts(FeedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         messages = self.hold(rows)
-        history = self.last_speeds.read(batch - 1, among=messages.select("user_id").distinct())
+        typists = messages.select("user_id").distinct()
+        history = self.last_speeds.read(batch - 1, among=typists)
         counts = history.groupBy("user_id").agg(F.max("lesson_no").alias("lesson_no"))
         numbered = with_position(messages, TYPIST, _ARRIVAL, "lesson_no", counts)
         series = stage(numbered.unionByName(history, allowMissingColumns=True))
@@ -123,7 +125,7 @@ class SlumpAlerts(FeedJob):
         concurrently(
             self.spark,
             partial(self.alerts.append, self._slump_starts(series), batch),
-            partial(self.last_speeds.upsert, last_speeds, batch),
+            partial(self.last_speeds.upsert, last_speeds, batch, replacing=typists),
         )
 
     def _slump_starts(self, series: DataFrame) -> DataFrame:

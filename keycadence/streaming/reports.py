@@ -63,7 +63,7 @@ class LiveDailyReport(FeedJob):
         self.stamps.append(totals.withColumn("day", day_of()), batch)
         touched = lessons.select("user_id", day_of().alias("day")).distinct()
         logged = daily.merge_stamp_totals(self.stamps.read(batch, among=touched))
-        self.days.upsert(daily.day_measures(daily.day_totals(logged)), batch)
+        self.days.upsert(daily.day_measures(daily.day_totals(logged)), batch, replacing=touched)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -88,10 +88,10 @@ class LiveWeakKeys(FeedJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         changed = self.hold(rows)
-        self.counts.upsert(changed, batch)
+        self.counts.upsert(changed, batch, replacing=changed)
         typists = changed.select("user_id").distinct()
         scored = keys.with_scores(keys.with_rates(self.counts.read(batch, among=typists)))
-        self.lists.upsert(keys.weak_keys(scored), batch, removing=typists)
+        self.lists.upsert(keys.weak_keys(scored), batch, replacing=typists)
 
     def result(self) -> DataFrame:
         return self.lists.read()
@@ -125,7 +125,7 @@ class LiveSessions(FeedJob):
         )
         changed = stage(joined.where("changed"))
         absorbed = changed.select("user_id", F.explode("absorbed").alias("first_at"))
-        self.sessions.upsert(changed, batch, removing=absorbed)
+        self.sessions.upsert(changed, batch, replacing=absorbed)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(
@@ -173,7 +173,8 @@ class FeedMonitor(FeedJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.windows.upsert(rows, batch)
+        changed = self.hold(rows)
+        self.windows.upsert(changed, batch, replacing=changed)
 
     def result(self) -> DataFrame:
         return self.windows.read()

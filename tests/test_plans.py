@@ -55,7 +55,7 @@ def test_files_are_parsed_once(spark, typical):
 
 def test_first_and_last_lessons_are_limited_before_the_shuffle(spark, typical):
     plan = plan_of(lessons.typist_summary(spark, typical.folder))
-    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
+    assert len(re.findall(r"WindowGroupLimit \[user_id.*, 10, Partial", plan)) == 2
 
 
 def test_key_rows_meet_their_lessons_by_broadcast_or_else_with_salt(spark, typical, configure):

@@ -9,7 +9,7 @@ from keycadence.queries.sql import has_statement
 from tests.support import assert_matches_sql
 
 QUERIES = catalog()
-ROWS_WITHOUT_DATA = {"create_store_tables": 33, "raw_quality_report": 12}
+ROWS_WITHOUT_DATA = {"create_store_tables": 33, "raw_quality_report": 12, "forecast_scorecard": 10}
 
 
 @pytest.fixture(scope="module")

@@ -36,8 +36,9 @@ def csv_files(folder: str) -> list[list[list[str]]]:
 def test_upserts_replace_and_remove_by_key(spark, tmp_path, compact_after):
     table = BatchTable(spark, str(tmp_path), PAIR, ["name"], compact_after)
     table.append(frame(spark, PAIR, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]), 0)
-    table.upsert(frame(spark, PAIR, [("a", 6), (None, 7)]), 1)
-    table.upsert(frame(spark, PAIR, [("a", 8)]), 2, removing=frame(spark, PAIR, [("a",), ("b",)]))
+    newer = frame(spark, PAIR, [("a", 6), (None, 7)])
+    table.upsert(newer, 1, replacing=newer)
+    table.upsert(frame(spark, PAIR, [("a", 8)]), 2, replacing=frame(spark, PAIR, [("a",), ("b",)]))
     table.append(frame(spark, PAIR, [("a", 9)]), 3)
     assert values(table.read(), "value") == [4, 7, 8, 9]
     assert values(table.read(through=1), "value") == [3, 4, 6, 7]
