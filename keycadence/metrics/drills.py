@@ -7,7 +7,7 @@ from keycadence.functions.measures import keystrokes
 from keycadence.functions.stamps import date_at, day_number, is_dated
 from keycadence.functions.text import keyed
 from keycadence.metrics import keys
-from keycadence.operators.joins import lookup, only, salted_lookup
+from keycadence.operators.joins import lookup, salted_lookup
 from keycadence.operators.pairs import pair_sums
 from keycadence.operators.quantiles import distribution, interpolated
 from keycadence.schemas import LESSON_KEY
@@ -86,7 +86,7 @@ def co_missed_key_pairs(keystats: DataFrame, min_lessons: int = 5) -> DataFrame:
     missed_key = F.when(F.col("miss_count") > 0, F.col("key"))
     flags = "concat(array_repeat(1D, size(missed)), array_repeat(0D, size(held) - size(missed)))"
     baskets = (
-        only(rows, candidates)
+        salted_lookup(rows, candidates, ["key"], "id")
         .groupBy(*LESSON_KEY)
         .agg(F.collect_set("key").alias("held"), F.collect_set(missed_key).alias("missed"))
         .selectExpr("array_union(missed, held) AS items", f"{flags} AS values")

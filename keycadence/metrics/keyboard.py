@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import miss_rate, total
+from keycadence.functions.measures import miss_rate, sums, total
 from keycadence.functions.text import CHARACTER_CLASSES, character_class, tidy_label
 from keycadence.metrics import keys
 from keycadence.operators.joins import salted_lookup
@@ -31,11 +31,15 @@ def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFra
 
     Key rows without a lesson or without a known position are counted under nulls.
     """
-    layouts = _lesson_layouts(lessons).withColumn("layout", tidy_label("layout"))
-    with_layout = salted_lookup(keystats, layouts, LESSON_KEY, "id", "left")
-    placed = with_layout.join(layout_keys, ["layout", "code_point"], "left")
+    placed = (
+        salted_lookup(keystats, _lesson_layouts(lessons), LESSON_KEY, "id", "left")
+        .groupBy("user_id", "layout", "code_point")
+        .agg(F.count("*").alias("entries"), *keys.counts())
+        .withColumn("layout", tidy_label("layout"))
+        .join(layout_keys, ["layout", "code_point"], "left")
+    )
     position = ("user_id", "hand", "finger", "key_row")
-    totals = placed.groupBy(*position).agg(F.count("*").alias("entries"), *keys.counts())
+    totals = placed.groupBy(*position).agg(*sums("entries", *keys.COUNTS))
     measures = ("entries", "attempts", "errors", "miss_rate", "avg_latency")
     return keys.with_rates(totals).select(*position, *measures)
 

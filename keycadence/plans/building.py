@@ -82,8 +82,8 @@ def update_metrics(store: Store, typists: DataFrame | None = None) -> None:
     concurrently(store.spark, partial(state.update_days, store), partial(state.update_keys, store))
     concurrently(
         store.spark,
-        partial(store.daily_metrics.refresh, store.daily_state.read(), typists),
-        partial(store.key_metrics.refresh, store.key_state.read(), typists),
+        partial(store.daily_metrics.replace, store.daily_state.read(), typists),
+        partial(store.key_metrics.replace, store.key_state.read(), typists),
     )
 
 

@@ -42,7 +42,7 @@ def publish_weak_keys(lists: DataFrame, folder: ShardedOutput) -> DataFrame:
     if folder.exists():
         kept = stage(kept)
         log.info("kept the previous list of %d typists", kept.where("weak_rank = 1").count())
-    folder.refresh(lists.unionByName(kept))
+    folder.replace(lists.unionByName(kept))
     return kept.select("user_id").distinct()
 
 
@@ -76,7 +76,7 @@ def publish_changes(
     count = changed.count()
     if count:
         targets = zip(folders, reports, strict=True)
-        writes = (partial(folder.refresh, rows, changed) for folder, rows in targets)
+        writes = (partial(folder.replace, rows, changed) for folder, rows in targets)
         concurrently(changed.sparkSession, *writes)
     log.info("published new reports for %d typists", count)
     return changed

@@ -58,46 +58,38 @@ class ShardedOutput:
         if not self.exists():
             self._write_empty(0)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole folder with `rows`, conformed to the schema."""
-        count = self._shard_count()
-        self._write(self._sharded(rows, count), "static")
-        if not self._files():
-            self._write_empty(0)
-        self._record_shard_count(count)
+    def replace(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """Make the folder hold exactly `rows`, conformed to the schema.
 
-    def refresh(self, rows: DataFrame, typists: DataFrame | None = None) -> None:
-        """Rewrite the shards that hold `typists` (by default all) from everybody's `rows`.
-
-        Shards are swapped in only once all are written, so `rows` may read from this folder.
+        If only the typists in `changed` can differ, only their shards are rewritten. Shards are
+        swapped in once all are written, so a failed write leaves the old ones standing, and `rows`
+        may read from this very folder.
         """
         count = self._shard_count()
-        sharded, shards = self._sharded(rows, count), set(range(count))
-        if typists is not None:
-            shards = {row[0] for row in typists.select(_shard(count)).distinct().collect()}
+        sharded = conform(rows, self.schema).withColumn("shard", _shard(count))
+        shards = set(range(count))
+        if changed is not None:
+            shards = {row[0] for row in changed.select(_shard(count)).distinct().collect()}
             if not shards:
                 return
             sharded = sharded.where(f"shard IN ({', '.join(map(str, shards))})")
-        self._record_shard_count(count)
+        order = ["shard", "user_id", *map(F.asc_nulls_last, self.order)]
+        writer = self._writer(sharded.repartitionById(count, "shard").sortWithinPartitions(*order))
+
+        filesystem.write_text(self.spark, f"{self.path}/_SHARDS_{count}")
         before = self._files()
-        self._write(sharded, "dynamic")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("shard").save(self.path)
+        after = self._files()
         # Spark leaves a shard alone if it has no rows for it, which shows in a surviving file.
-        for shard in shards & {before[path] for path in self._files() if path in before}:
+        for shard in shards & {before[path] for path in after if path in before}:
             self._write_empty(shard)
-
-    def _sharded(self, rows: DataFrame, count: int) -> DataFrame:
-        sharded = conform(rows, self.schema).withColumn("shard", _shard(count))
-        return sharded.repartitionById(count, "shard")
+        if not after:
+            self._write_empty(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
         return writer.options(**CSV_DIALECT) if self.file_format == "csv" else writer
 
-    def _write(self, sharded: DataFrame, overwrite_mode: str) -> None:
-        order = ["shard", "user_id", *map(F.asc_nulls_last, self.order)]
-        writer = self._writer(sharded.sortWithinPartitions(*order))
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy("shard").save(self.path)
-
     def _write_empty(self, shard: int) -> None:
         self._writer(empty(self.spark, self.schema)).save(f"{self.path}/shard={shard}")
 
@@ -111,9 +103,6 @@ class ShardedOutput:
         configured = self.spark.conf.get(SHARDS_SETTING, None)
         return int(configured or self.spark.sparkContext.defaultParallelism)
 
-    def _record_shard_count(self, count: int) -> None:
-        filesystem.write_text(self.spark, f"{self.path}/_SHARDS_{count}")
-
 
 def _shard(count: int) -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(count)).cast("int")

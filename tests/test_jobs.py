@@ -76,7 +76,7 @@ def test_a_second_refresh_writes_no_report(awkward, folders, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Store, "write_lessons"), (state, "rebuild_keys"), (ShardedOutput, "refresh")],
+    [(Store, "write_lessons"), (state, "rebuild_keys"), (ShardedOutput, "replace")],
 )
 def test_a_stopped_refresh_publishes_on_the_next_run(spark, store, folders, tmp_path, owner, step):
     exports = uploads(spark, (1, LESSONS))
@@ -90,6 +90,20 @@ def test_a_stopped_refresh_publishes_on_the_next_run(spark, store, folders, tmp_
     assert values(folders.weak.read(), "weak_rank", "key") == [(1, "a"), (2, " ")]
 
 
+def test_a_publication_that_stopped_halfway_is_completed(spark, store, folders):
+    exports, replace = uploads(spark, (1, LESSONS)), ShardedOutput.replace
+
+    def stop_at_weak_keys(output: ShardedOutput, *rows) -> None:
+        (stop if output == folders.weak else replace)(output, *rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ShardedOutput, "replace", stop_at_weak_keys)
+        building.refresh(store, exports, folders)
+    assert folders.daily.exists() and not folders.weak.exists()
+    assert values(building.refresh(store, exports, folders), "status") == ["published"]
+    assert values(folders.weak.read(), "key") == [" ", "a"]
+
+
 def test_a_typist_whose_export_is_rejected_keeps_the_old_reports(spark, store, folders, configure):
     configure({"spark.keycadence.shards": "1"})
     building.refresh(store, uploads(spark, (1, LESSONS[:1])), folders)

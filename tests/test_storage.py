@@ -124,26 +124,34 @@ def test_replacing_leaves_nothing_behind(spark, store):
     assert spark.read.parquet(store.key_metrics.path).isEmpty()
 
 
-def test_refreshing_rewrites_only_the_typists_shard(spark, folders, configure):
+def test_a_change_rewrites_only_the_typists_shard(spark, folders, configure):
     everybody = [(user_id, key) for user_id in range(20) for key in "ba"]
     folders.key.replace(key_report(spark, *everybody))
     before = set(Path(folders.key.path).rglob("*.csv"))
     configure({"spark.keycadence.shards": "3"})
     changed = key_report(spark, *everybody, (5, "A"))
-    folders.key.refresh(changed, changed.where("key = 'A'"))
+    folders.key.replace(changed, changed.where("key = 'A'"))
     assert_same_rows(folders.key.read(), changed)
     assert len(before - set(Path(folders.key.path).rglob("*.csv"))) == 1
     own = [line[1] for lines in csv_files(folders.key.path) for line in lines if line[0] == "5"]
     assert own == ["A", "a", "b"]
 
 
-def test_refreshing_empties_a_shard_that_lost_its_rows(spark, folders):
+def test_a_change_empties_a_shard_that_lost_its_rows(spark, folders):
     only_row = key_report(spark, (1, "a"))
     folders.key.replace(only_row)
-    folders.key.refresh(key_report(spark), only_row)
+    folders.key.replace(key_report(spark), only_row)
     assert folders.key.read().isEmpty()
 
 
+def test_a_failed_write_leaves_the_old_report_standing(spark, folders):
+    folders.key.replace(key_report(spark, (1, "old")))
+    failing = spark.range(9).selectExpr("id AS user_id", "raise_error('stopped') AS key")
+    with pytest.raises(Exception, match="stopped"):
+        folders.key.replace(failing)
+    assert values(folders.key.read(), "key") == ["old"]
+
+
 def test_the_archive_uses_export_names_and_replaces_earlier_months(awkward, tmp_path):
     nested = stage(archive.nest_lessons(*awkward.raw()))
     (tmp_path / "unrelated.txt").touch()
