@@ -62,6 +62,7 @@ def update_days(store: Store) -> DataFrame:
         timeline = without(stored, days).unionByName(
             fresh.withColumn("fresh", F.lit(1)), allowMissingColumns=True
         )
+        # The rolling mean of the flag is null exactly where no fresh day is within reach.
         reach = max(rows for _, rows in daily.ROLLING_MEANS.values())
         means = {**daily.ROLLING_MEANS, "near_fresh": ("fresh", reach)}
         rolled = daily.add_rolling_metrics(timeline, means=means)

@@ -117,7 +117,8 @@ class FeedJob(TableJob):
 
     By default all message ids are remembered. A copy carries the `received_at` of its original, so
     if first deliveries are never more than `max_disorder` (such as "2 days") out of that order,
-    everything older is a copy and can be dropped and forgotten.
+    everything older is a copy and can be dropped and forgotten. A job that was started without
+    this bound cannot resume with one, nor the other way around.
     """
 
     max_disorder: str | None = field(default=None, kw_only=True)

@@ -62,6 +62,9 @@ def test_upkeep_of_a_copied_store(spark, run, awkward, tmp_path):
     run(f"add-feed {awkward.path('lesson_feed')} @store")
     store = Store(spark, f"{tmp_path}/store")
     assert store.version() == store.daily_state.last_batch() == 2
+    run(f"recover {awkward.path('export_files')} @store")
+    run("compact @store")
+    assert list(store.lessons_raw.batches()) == [4]
 
 
 def test_a_feed_job_returns_its_table(spark, run, awkward, tmp_path):
@@ -71,6 +74,13 @@ def test_a_feed_job_returns_its_table(spark, run, awkward, tmp_path):
     )
 
 
+def test_two_streams_are_joined(spark, run, awkward, tmp_path):
+    sides = f"{awkward.path('lessons_raw')} {awkward.path('keystats_raw')}"
+    run(f"stream-missed-keys {sides} @job --salts 2 --output @missed")
+    missed = spark.read.parquet(f"{tmp_path}/missed")
+    assert_matches_sql(missed, "stream_lesson_key_join", awkward.folder)
+
+
 def test_an_unknown_query_lists_the_known_ones(run, capsys):
     with pytest.raises(SystemExit):
         run("query no_such_report @tables")

@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -174,3 +175,11 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert lasting.is_dir()
     assert not passing.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "stage")

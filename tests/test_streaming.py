@@ -141,6 +141,25 @@ def test_a_late_lesson_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_running_job_compacts_its_table_and_frees_its_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keycadence.streaming.job.COMPACT_AFTER", 2)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    job, landing = LiveSessions(spark, str(tmp_path)), Landing(spark, tmp_path, "lesson_feed")
+    for number, time in enumerate(["10:00", "11:00", "10:30", "15:00"]):
+        landing.receive([message(number, time)])
+    singly = stream_table(spark, str(landing.folder), landing.name, files_per_batch=1)
+    running = job.start(singly, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert values(job.result(), "lessons") == [1, 3]
+    assert list(job.sessions.batches()) == [2, 3]
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_live_list_can_become_empty(spark, tmp_path):
     job, landing = LiveWeakKeys(spark, str(tmp_path)), Landing(spark, tmp_path, "lesson_feed")
     landing.receive([message(1, "10:00", hits=200)])
