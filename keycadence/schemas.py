@@ -25,7 +25,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame with the schema and no rows, which the optimizer removes from any plan."""
-    return conform(spark.range(0), schema).limit(0)
+    return conform(spark.range(1), schema).where("false")
 
 
 LESSON = {
