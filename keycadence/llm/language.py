@@ -122,7 +122,8 @@ class _Classifier:
         bits = np.zeros((max(len(self.parsers), 1), len(texts)))
         for row, parser in zip(bits, self.parsers):
             phrases = np.diff(offsets_of(parser.phrases(columns))[offsets_of(lanes)])
-            row[:] = phrases * parser.bits_per_phrase
+            # The last phrase ends with the text and not with a mismatch, so it counts half.
+            row[:] = (phrases - 0.5) * parser.bits_per_phrase
 
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         decided = has_letter.to_numpy(zero_copy_only=False) & bool(self.parsers)
