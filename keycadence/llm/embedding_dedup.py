@@ -6,12 +6,13 @@ in a task where one queries the other's graph. Cosine is symmetric, so every vec
 searched for in every shard. A task returns counts and a spanning forest, never its pairs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keycadence.llm.arrays import list_array, offsets_of
@@ -96,7 +97,9 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, search: S
     return beam
 
 
-def _candidates(graph: SmallWorld, queries: np.ndarray, least: float, search: Search, own: bool):
+def _candidates(
+    graph: SmallWorld, queries: np.ndarray, least: float, search: Search, own: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pairs of query and node."""
     beam = audited_beam(graph, queries, least, search)
     if beam < len(graph.vectors):
@@ -172,7 +175,7 @@ def _links(distinct: DataFrame, threshold: float, search: Search) -> DataFrame:
     return _spread(meetings, "space", "asking", "searched").applyInArrow(link, _LINKED)
 
 
-def _spread(rows: DataFrame, *keys: str):
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows that are few bytes but much work, which Spark would pack into a few tasks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys).groupBy(*keys)

@@ -8,6 +8,7 @@ first nodes of the layer below. A row of links is padded with -1.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -24,7 +25,9 @@ def _chunks(count: int, cells_each: int, cells: int = _GATHERED_CELLS) -> Iterat
     return (slice(start, min(start + step, count)) for start in range(0, count, step))
 
 
-def paired_dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray):
+def paired_dots(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The dot product of `left[rows[i]]` and `right[others[i]]` for each i, in bounded memory."""
     dots = np.empty(len(rows), left.dtype)
     for at in _chunks(len(rows), left.shape[1], cells=2**17):
@@ -68,29 +71,46 @@ class SmallWorld:
         The beam finds the first such nodes, and the links between them lead to the rest, so a
         query may have any number. If the queries `are_nodes`, each also starts from itself.
         """
-        links = self.layers[0]
-        for at in _chunks(len(queries), len(links), _SEEN_CELLS):
-            own = queries[at]
-            entries = self._descend(own)
+        for at in _chunks(len(queries), len(self.vectors), _SEEN_CELLS):
+            entries = self._descend(queries[at])
             if are_nodes:
                 selves = np.arange(at.start, at.stop)[:, None]
                 entries = np.hstack([selves, np.where(entries == selves, -1, entries)])
-            nodes, scores = self._search(links, own, entries, beam)
-            rows, nodes = np.nonzero(scores >= least)[0], nodes[scores >= least]
-            seen = np.zeros((len(own), len(links) + 1), bool)
-            seen[:, -1] = seen[rows, nodes] = True
-            pending = [(rows, nodes)]
-            while pending:
-                rows, nodes = pending.pop()
+            nodes, scores = self._search(self.layers[0], queries[at], entries, beam)
+            first = np.nonzero(scores >= least)[0], nodes[scores >= least]
+            for rows, nodes in self._flood(queries[at], *first, least):
                 yield rows + at.start, nodes
-                for part in _chunks(len(rows), links.shape[1]):
-                    reached = links[nodes[part]]
-                    cells = rows[part, None] * len(links) + reached
-                    fresh = np.sort(cells[~seen[rows[part, None], reached]])
-                    asking, found = np.divmod(fresh[run_offsets(fresh)[:-1]], len(links))
-                    seen[asking, found] = True
-                    close = paired_dots(own, asking, self.vectors, found) >= least
-                    pending.append((asking[close], found[close]))
+
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest layer with its links reversed too. In a dense cloud, many nodes get none."""
+        count, (sources, places) = len(self.vectors), np.nonzero(self.layers[0] >= 0)
+        targets = self.layers[0][sources, places].astype(np.int64)
+        pairs = np.sort(np.concatenate([sources * count + targets, targets * count + sources]))
+        sources, targets = np.divmod(pairs[run_offsets(pairs)[:-1]], count)
+        return np.searchsorted(sources, np.arange(count + 1)), targets
+
+    def _flood(
+        self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, least: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The given pairs, and all that links reach from them without leaving the radius."""
+        count, (offsets, targets) = len(self.vectors), self._both_ways
+        seen = np.zeros(len(queries) * count, bool)
+        seen[rows * count + nodes] = True
+        pending = [(rows, nodes)]
+        while pending:
+            rows, nodes = pending.pop()
+            yield rows, nodes
+            degrees = offsets[nodes + 1] - offsets[nodes]
+            cuts = run_offsets(np.cumsum(degrees) // _GATHERED_CELLS)
+            for at in map(slice, cuts[:-1], cuts[1:]):
+                cells = targets[ranges(offsets[nodes[at]], degrees[at])]
+                cells += np.repeat(rows[at] * count, degrees[at])
+                fresh = np.sort(cells[~seen[cells]])
+                seen[fresh] = True
+                asking, found = np.divmod(fresh[run_offsets(fresh)[:-1]], count)
+                close = paired_dots(queries, asking, self.vectors, found) >= least
+                pending.append((asking[close], found[close]))
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         scores = np.full(nodes.shape, -np.inf, np.float32)
