@@ -7,6 +7,7 @@ from "version 3", so each winner is then aligned word by word and judged by its
 
 import difflib
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -33,6 +34,7 @@ TOLERANCE = 0.2
 
 _WINNING_SHARE = 0.25
 _LEVEL = 9
+_WORD_BYTES = 4
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _FINDINGS = pa.list_(
     pa.struct(
@@ -62,6 +64,16 @@ def _fold(word: str) -> str:
     return word.lower().removesuffix(".0").replace("licenc", "licens")
 
 
+def _coded(words: Sequence[str], margin: bytes) -> bytes:
+    """Words as codes of equal length, so that a saving measures shared phrases and nothing else.
+
+    The cost of spelled-out words would vary by more than a short notice can save. The margins keep
+    Zstandard from storing a block as it is, which would hide a small saving.
+    """
+    codes = b"".join(zlib.crc32(word.encode()).to_bytes(_WORD_BYTES) for word in words)
+    return margin * 64 + codes + margin * 64
+
+
 class _Dictionary:
     """One template, ready to compress against and to align with."""
 
@@ -69,11 +81,10 @@ class _Dictionary:
         self.template = template
         self.words = [_fold(word) for word in _WORD.findall(template.text)]
         self.allowed_edits = int(tolerance * len(self.words))
-        content = " ".join(self.words).encode()
-        raw = zstandard.ZstdCompressionDict(b" %b " % content, zstandard.DICT_TYPE_RAWCONTENT)
+        content = _coded(self.words, b"+")
+        raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(_LEVEL, raw)
-        # Prose takes about four bits a character, which is what a whole occurrence can save.
-        self.full_saving = len(content) / 2
+        self.full_saving = _WORD_BYTES * len(self.words)
 
     def confirm(self, words: Sequence[str], saved_bytes: int) -> _Match | None:
         """The closest occurrence, unless it is too far off or names another license."""
@@ -157,10 +168,9 @@ class _Scanner:
 
     def _matches(self, words: tuple[str, ...]) -> list[_Match]:
         """The best confirmed winner in a block, then those on either side of it."""
-        block = " ".join(words)
-        if not self.cues.search(block):
+        if not self.cues.search(" ".join(words)):
             return []
-        confirmed = (d.confirm(words, saved) for d, saved in self._winners(f" {block} ".encode()))
+        confirmed = (d.confirm(words, saved) for d, saved in self._winners(_coded(words, b"-")))
         best = max(filter(None, confirmed), key=lambda match: match.merit, default=None)
         if best is None:
             return []
