@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keycadence.metrics.keys import MIN_ATTEMPTS, TOP_N
-from keycadence.plans import bootstrap, building, importing, syncing, upkeep
+from keycadence.plans import bootstrap, building, importing, publishing, purging, syncing, upkeep
 from keycadence.queries import catalog
 from keycadence.session import build_session
 from keycadence.sources import archive, uploads
@@ -16,7 +16,7 @@ from keycadence.sources.store import Store
 from keycadence.sources.tables import Tables, read_table, stream_table
 from keycadence.streaming.arrivals import LessonTriage, SlumpAlerts
 from keycadence.streaming.imports import ExportImport, LiveRefresh
-from keycadence.streaming.missed_keys import MissedKeyLog
+from keycadence.streaming.missed_keys import SALTS, MissedKeyLog
 from keycadence.streaming.reports import FeedMonitor, LiveDailyReport, LiveSessions, LiveWeakKeys
 
 _FEED_JOBS = {
@@ -39,6 +39,9 @@ _ARGUMENTS = {
     "lessons": {"help": "Parquet files of lessons"},
     "keystats": {"help": "Parquet files of key rows"},
     "location": {"help": "folder for the stream's checkpoint and tables"},
+    "user_ids": {"type": int, "nargs": "+", "help": "the typists"},
+    "cutoff": {"help": "erase typists whose last practice was before this date, as yyyy-MM-dd"},
+    "statement": {"help": "a query that may name lessons_raw and keystats_raw"},
     "job": {"choices": _FEED_JOBS},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
     "--reports": {"help": "also keep the metric tables current and publish to this folder"},
@@ -48,8 +51,7 @@ _ARGUMENTS = {
     "--top-n": {"type": int, "default": TOP_N, "help": "length of a weak-key list"},
     "--interval": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most so many files into a batch"},
-    "--max-disorder": {"help": "drop and forget messages received longer ago, such as '2 days'"},
-    "--salts": {"type": int, "default": 1, "help": "partitions to spread one lesson's keys over"},
+    "--salts": {"type": int, "default": SALTS, "help": "partitions for one lesson's key rows"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
 }
 
@@ -156,10 +158,31 @@ def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the raw tables as one batch, to speed up reading after many imports or merges."""
+    """Rewrite the raw tables as one batch, freeing the space of rows that merges replaced."""
     Store(spark, args.store).compact()
 
 
+@_command("purge", "store", "reports", "cutoff", "--output")
+def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase long-inactive typists from the store and the reports."""
+    store, folders = Store(spark, args.store), report_folders(spark, args.reports)
+    return purging.purge_inactive(store, folders, args.cutoff).where("purged")
+
+
+@_command("fetch", "reports", "user_ids", "--output")
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Get the three published reports of some typists."""
+    folders = report_folders(spark, args.reports)
+    return publishing.as_one_table(publishing.fetch_reports(folders, args.user_ids))
+
+
+@_command("sql", "store", "statement", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the raw tables in plain SQL."""
+    Store(spark, args.store).register_views()
+    return spark.sql(args.statement)
+
+
 @_command("deduplicate", "tables", "target", "--output")
 def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the raw tables into a new store without their exact repeats."""
@@ -200,12 +223,11 @@ def _stream_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(exports, interval=args.interval)
 
 
-@_command("stream-feed", "job", "feed", "location", "--max-disorder", *_STREAM_OPTIONS)
+@_command("stream-feed", "job", "feed", "location", *_STREAM_OPTIONS)
 def _stream_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the lesson feed with one of the live jobs."""
     feed = stream_table(spark, args.feed, "lesson_feed", args.files_per_batch)
-    job = _FEED_JOBS[args.job](spark, args.location, max_disorder=args.max_disorder)
-    return job.run(feed, interval=args.interval)
+    return _FEED_JOBS[args.job](spark, args.location).run(feed, interval=args.interval)
 
 
 @_command("stream-missed-keys", "lessons", "keystats", "location", "--salts", *_STREAM_OPTIONS)

@@ -1,6 +1,7 @@
 """Listing and marker files on whatever storage Spark is configured for (HDFS, S3, local)."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,29 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def empty_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The files of zero bytes at or under a path or glob, with their time of change in ms."""
+    system, location = resolve(spark, path)
+    for root in system.globStatus(location) or []:
+        listing = system.listFiles(root.getPath(), True)
+        while listing.hasNext():
+            if not (status := listing.next()).getLen():
+                yield status.getPath().toString(), status.getModificationTime()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that the caller itself has written in this run."""
+    system, location = resolve(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file."""
     system, location = resolve(spark, path)

@@ -1,19 +1,48 @@
 """The arithmetic of typing measures. A missing value is null, never NaN or an error."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keycadence.schemas import EXACT
+
 CHARS_PER_WORD = 5.0
 
+_HALF = 2**32
+
 
 def wpm(speed: str = "speed") -> Column:
     """Words per minute, from a speed in characters per minute."""
     return F.col(speed) / CHARS_PER_WORD
 
 
+def exact_sum(*terms: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers, over the rows that have all `terms`, as an `EXACT`.
+
+    One absurd upload must not stop a job by overflow. Adding decimals row by row is slow, so the
+    upper and lower halves of the numbers are added up apart and put together once per group.
+    """
+    numbers = [F.col(term) if isinstance(term, str) else term for term in terms]
+    upper = F.sum(reduce(add, (F.call_function("div", n, F.lit(_HALF)) for n in numbers)))
+    lower = F.sum(reduce(add, (number % _HALF for number in numbers)))
+    return (upper.cast("decimal(19, 0)") * _HALF + lower).cast(EXACT)
+
+
+def exact_sums(*names: str) -> list[Column]:
+    """Aggregates: the `exact_sum` of each column under its own name."""
+    return [exact_sum(name).alias(name) for name in names]
+
+
 def keystrokes() -> Column:
-    """Hits plus misses of a key row; null unless both are known."""
-    return F.col("hit_count") + F.col("miss_count")
+    """Aggregate: the `exact_sum` of hits and misses, over the key rows that have both."""
+    return exact_sum("hit_count", "miss_count")
+
+
+def narrowed(value: Column | str) -> Column:
+    """An exact total as the bigint that reports show; null if it does not fit."""
+    return (F.col(value) if isinstance(value, str) else value).try_cast("bigint")
 
 
 def latency_of_miss() -> Column:
@@ -23,12 +52,12 @@ def latency_of_miss() -> Column:
 
 def error_rate(errors: Column, chars: Column) -> Column:
     """Errors per character, where unknown errors are none; null unless characters were typed."""
-    return F.when(chars > 0, F.coalesce(errors, F.lit(0)) / chars)
+    return F.when(chars > 0, F.zeroifnull(errors.cast("double")) / chars)
 
 
 def miss_rate(errors: Column, attempts: Column) -> Column:
     """Misses per attempt; 0 without attempts. It exceeds 1 if misses lack their hit counts."""
-    return F.when(attempts > 0, errors / attempts).otherwise(0.0)
+    return F.when(attempts > 0, errors.cast("double") / attempts).otherwise(0.0)
 
 
 def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
@@ -42,18 +71,19 @@ def length_of(items: Column) -> Column:
 
 
 def sum_of(numbers: Column) -> Column:
-    """The sum of an array of whole numbers, skipping nulls; null only for a null array."""
-    return F.aggregate(F.array_compact(numbers), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    """The sum of an array of whole numbers, skipping nulls; null for no array or on overflow."""
+    return F.aggregate(F.array_compact(numbers), F.lit(0).cast("bigint"), F.try_add)
 
 
 def total(value: Column | str) -> Column:
-    """Aggregate: the sum, or 0 without values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    """Aggregate over counts or totals: their `narrowed` sum, or 0 without values."""
+    exact = (F.col(value) if isinstance(value, str) else value).cast(EXACT)
+    return narrowed(F.zeroifnull(F.sum(exact)))
 
 
 def lesson_error_rate() -> Column:
     """Aggregate: the error rate of a group of lessons, as a ratio of sums."""
-    return error_rate(F.sum("errors"), F.sum("length"))
+    return error_rate(*(F.sum(F.col(name).cast(EXACT)) for name in ("errors", "length")))
 
 
 def latency_totals() -> list[Column]:

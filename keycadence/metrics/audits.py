@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import total
+from keycadence.functions.measures import exact_sum, total
 from keycadence.functions.stamps import is_well_formed
 from keycadence.operators.joins import salted_lookup, without
 from keycadence.schemas import LESSON_KEY, TYPIST
@@ -64,13 +64,13 @@ def side_by_side(lessons: DataFrame, keystats: DataFrame, *by: Column | str) ->
     """Row counts and totals of both raw tables, per typist and `by`; 0 where a table has none."""
     from_lessons = lessons.groupBy("user_id", *by).agg(
         F.count("*").alias("lesson_rows"),
-        F.sum("length").alias("chars"),
-        F.sum("errors").alias("errors"),
+        exact_sum("length").alias("chars"),
+        exact_sum("errors").alias("errors"),
     )
     from_keys = keystats.groupBy("user_id", *by).agg(
         F.count("*").alias("key_rows"),
-        F.sum("hit_count").alias("hits"),
-        F.sum("miss_count").alias("misses"),
+        exact_sum("hit_count").alias("hits"),
+        exact_sum("miss_count").alias("misses"),
     )
     measures = ("lesson_rows", "key_rows", "chars", "errors", "hits", "misses")
     both = from_lessons.unionByName(from_keys, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from keycadence.functions import measures
 from keycadence.functions.measures import mean_of, sums
 from keycadence.functions.stamps import date_of, day_of
 from keycadence.operators.ordered import gathered
-from keycadence.schemas import DAY_MEASURES, LATENCY_TOTALS, TYPIST
+from keycadence.schemas import DAY_MEASURES, DAY_TOTALS, TYPIST
 
 # Each rolling column, with the daily measure that it averages and the number of rows it spans.
 ROLLING_MEANS = {
@@ -25,16 +25,6 @@ ROLLING_MEANS = {
     "rolling_7d_latency": ("avg_latency", 7),
 }
 
-TOTALS = {
-    "num_lessons": "bigint",
-    "total_chars": "bigint",
-    "total_errors": "bigint",
-    "wpm_sum": "double",
-    "wpm_count": "bigint",
-    "total_keystrokes": "bigint",
-    **LATENCY_TOTALS,
-}
-
 
 def lesson_ttfe(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Time to first error of each lesson with a miss: the least latency among its missed keys."""
@@ -46,7 +36,7 @@ def lesson_ttfe(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
 
 
 def lesson_totals(lessons: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
-    """What each lesson adds to the `TOTALS`."""
+    """What each lesson adds to the `DAY_TOTALS`."""
     return lessons.select(
         *by,
         "time_stamp",
@@ -59,9 +49,9 @@ def lesson_totals(lessons: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
 
 
 def stamp_totals(lessons: DataFrame, keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
-    """Rows that add up to each stamp's `TOTALS`. At most one of them has its `ttfe_lesson`."""
+    """Rows that add up to each stamp's `DAY_TOTALS`. At most one of them has its `ttfe_lesson`."""
     from_keys = keystats.groupBy(*by, "time_stamp").agg(
-        F.sum(measures.keystrokes()).alias("total_keystrokes"),
+        measures.keystrokes().alias("total_keystrokes"),
         *measures.latency_totals(),
         F.min(measures.latency_of_miss()).alias("ttfe_lesson"),
     )
@@ -71,21 +61,26 @@ def stamp_totals(lessons: DataFrame, keystats: DataFrame, by: Sequence[str] = TY
 def merge_stamp_totals(totals: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Combine `stamp_totals` that were computed from different rows."""
     least = F.min("ttfe_lesson").alias("ttfe_lesson")
-    return totals.groupBy(*by, "time_stamp").agg(*sums(*TOTALS), least)
+    return totals.groupBy(*by, "time_stamp").agg(*sums(*DAY_TOTALS), least)
 
 
 def day_totals(totals: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Add up `stamp_totals` by `day`. Key rows without a stamp belong to no lesson's TTFE."""
     ttfe = F.when(F.isnotnull("time_stamp"), F.col("ttfe_lesson").cast("double"))
     return totals.groupBy(*by, day_of().alias("day")).agg(
-        *sums(*TOTALS), F.sum(ttfe).alias("ttfe_sum"), F.count(ttfe).alias("ttfe_count")
+        *sums(*DAY_TOTALS), F.sum(ttfe).alias("ttfe_sum"), F.count(ttfe).alias("ttfe_count")
     )
 
 
 def day_measures(totals: DataFrame, keep: Sequence[str] = TYPIST) -> DataFrame:
-    """Turn `day_totals` into means and rates. `date` is the day if that is a real date."""
+    """Turn `day_totals` into means and rates. `date` is the day if that is a real date.
+
+    A total beyond 64 bits is null, for that row alone.
+    """
     error_rate = measures.error_rate(F.col("total_errors"), F.col("total_chars"))
+    counts = ("total_chars", "total_errors", "total_keystrokes")
     derived = {
+        **{name: measures.narrowed(F.zeroifnull(name)) for name in counts},
         "date": date_of("day"),
         "avg_wpm": mean_of("wpm"),
         "avg_latency": mean_of("latency"),
@@ -93,8 +88,7 @@ def day_measures(totals: DataFrame, keep: Sequence[str] = TYPIST) -> DataFrame:
         "error_rate": error_rate,
         "avg_accuracy": 1.0 - error_rate,
     }
-    filled = totals.fillna(0, ["total_chars", "total_errors", "total_keystrokes"])
-    return filled.withColumns(derived).select(*keep, "day", "date", *DAY_MEASURES)
+    return totals.withColumns(derived).select(*keep, "day", "date", *DAY_MEASURES)
 
 
 def add_rolling_metrics(
@@ -117,11 +111,15 @@ def add_rolling_metrics(
     )
 
 
+def report_of(totals: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+    """The daily report that `stamp_totals` add up to, each typist's days in order."""
+    report = add_rolling_metrics(gathered(day_measures(day_totals(totals, by), by), by), by)
+    return report.sortWithinPartitions(*by, F.asc_nulls_last("date"), F.asc_nulls_last("day"))
+
+
 def daily_metrics(lessons: DataFrame, keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """The daily report: one row per typist and day of either table, each typist's in order."""
-    totals = day_totals(stamp_totals(lessons, keystats, by), by)
-    report = add_rolling_metrics(gathered(day_measures(totals, by), by), by)
-    return report.sortWithinPartitions(*by, F.asc_nulls_last("date"), F.asc_nulls_last("day"))
+    return report_of(stamp_totals(lessons, keystats, by), by)
 
 
 def pooled_daily_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def pooled_daily_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     pooled = (
         day_totals(stamp_totals(lessons, keystats))
         .groupBy("day")
-        .agg(F.count("*").alias("typists"), *sums(*TOTALS, "ttfe_sum", "ttfe_count"))
+        .agg(F.count("*").alias("typists"), *sums(*DAY_TOTALS, "ttfe_sum", "ttfe_count"))
     )
     daily = day_measures(pooled, ["typists"]).select("day", "date", "typists", *DAY_MEASURES)
     return add_rolling_metrics(daily, by=())

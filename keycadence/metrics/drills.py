@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import keystrokes
+from keycadence.functions.measures import keystrokes, narrowed
 from keycadence.functions.stamps import date_at, day_number, is_dated
 from keycadence.functions.text import keyed
 from keycadence.metrics import keys
@@ -25,7 +25,7 @@ def stale_keys(keystats: DataFrame, min_idle_days: int = 14) -> DataFrame:
     rows = keyed(keystats).where(is_dated())
     day = day_number("time_stamp")
     last_seen = rows.groupBy("user_id", "key").agg(
-        F.sum(keystrokes()).alias("attempts"), F.max(day).alias("day")
+        narrowed(keystrokes()).alias("attempts"), F.max(day).alias("day")
     )
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("day"))
     since = {

@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import error_rate, lesson_error_rate, mean_of, sums, wpm
+from keycadence.functions.measures import (
+    error_rate,
+    exact_sums,
+    lesson_error_rate,
+    mean_of,
+    narrowed,
+    sums,
+    wpm,
+)
 from keycadence.functions.stamps import (
     date_at,
     dated,
@@ -19,16 +27,16 @@ from keycadence.functions.stamps import (
 from keycadence.metrics.progress import timed_lessons
 from keycadence.operators.ordered import top_rows
 from keycadence.operators.sessions import slot_of, with_session_no
-from keycadence.schemas import TYPIST
+from keycadence.schemas import EXACT, TYPIST
 from keycadence.workspace import stage
 
 SESSION_GAP = timedelta(minutes=30)
 
 SPAN_TOTALS = {
     "lessons": "bigint",
-    "time_ms": "bigint",
-    "length": "bigint",
-    "errors": "bigint",
+    "time_ms": EXACT,
+    "length": EXACT,
+    "errors": EXACT,
     "wpm_sum": "double",
     "wpm_count": "bigint",
 }
@@ -47,7 +55,7 @@ def lesson_spans(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
             F.min("instant").alias("first_at"),
             F.max("instant").alias("last_at"),
             F.count("*").alias("lessons"),
-            *sums("time_ms", "length", "errors"),
+            *exact_sums("time_ms", "length", "errors"),
             F.sum(wpm()).alias("wpm_sum"),
             F.count("speed").alias("wpm_count"),
         )
@@ -69,7 +77,7 @@ def practice_sessions(lessons: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
         stamp_at("first_at").alias("first_stamp"),
         stamp_at("last_at").alias("last_stamp"),
         "lessons",
-        F.col("time_ms").alias("practice_ms"),
+        narrowed("time_ms").alias("practice_ms"),
         mean_of("wpm").alias("avg_wpm"),
         error_rate(F.col("errors"), F.col("length")).alias("error_rate"),
     )
@@ -158,7 +166,7 @@ def hour_of_week_profile(lessons: DataFrame) -> DataFrame:
     return (
         timed_lessons(lessons)
         .groupBy("user_id", weekday, hour)
-        .agg(F.count("*").alias("lessons"), *sums("wpm", "length", "errors"))
+        .agg(F.count("*").alias("lessons"), *sums("wpm"), *exact_sums("length", "errors"))
         .withColumn("relative", F.try_divide("wpm", usual_wpm))
         .groupBy("weekday", "hour")
         .agg(

@@ -7,7 +7,7 @@ from keycadence.functions.measures import miss_rate, sums, total
 from keycadence.functions.text import CHARACTER_CLASSES, character_class, tidy_label
 from keycadence.metrics import keys
 from keycadence.operators.joins import salted_lookup
-from keycadence.schemas import LESSON_KEY
+from keycadence.schemas import KEY_TOTALS, LESSON_KEY
 
 _RATES = ("attempts", "errors", "avg_latency", "miss_rate")
 
@@ -39,7 +39,7 @@ def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFra
         .join(layout_keys, ["layout", "code_point"], "left")
     )
     position = ("user_id", "hand", "finger", "key_row")
-    totals = placed.groupBy(*position).agg(*sums("entries", *keys.COUNTS))
+    totals = placed.groupBy(*position).agg(*sums("entries", *KEY_TOTALS))
     measures = ("entries", "attempts", "errors", "miss_rate", "avg_latency")
     return keys.with_rates(totals).select(*position, *measures)
 
@@ -49,8 +49,8 @@ def character_class_metrics(keystats: DataFrame) -> DataFrame:
     columns = []
     for name in CHARACTER_CLASSES:
         in_class = F.col("class") == name
-        attempts = total(F.when(in_class, F.col("attempts")))
-        rate = miss_rate(F.sum(F.when(in_class, F.col("errors"))), attempts)
-        columns += [attempts.alias(f"{name}_attempts"), rate.alias(f"{name}_miss_rate")]
+        attempts, errors = (F.when(in_class, F.col(n)) for n in ("attempts_sum", "errors_sum"))
+        rate = miss_rate(F.sum(errors), F.sum(attempts))
+        columns += [total(attempts).alias(f"{name}_attempts"), rate.alias(f"{name}_miss_rate")]
     classified = keys.key_counts(keystats).withColumn("class", character_class())
     return classified.groupBy("user_id").agg(*columns)

@@ -16,13 +16,11 @@ from keycadence.functions.measures import clip, sums
 from keycadence.functions.stamps import instant_of, stamp_at
 from keycadence.functions.text import keyed
 from keycadence.operators.ordered import gathered, top_rows
-from keycadence.schemas import KEY_MEASURES, LATENCY_TOTALS, TYPIST
+from keycadence.schemas import KEY_MEASURES, KEY_TOTALS, TYPIST
 
 MIN_ATTEMPTS = 200
 TOP_N = 20
 
-COUNTS = {"attempts": "bigint", "errors": "bigint", **LATENCY_TOTALS}
-
 
 @dataclass(frozen=True)
 class Scoring:
@@ -39,16 +37,16 @@ DEFAULT_SCORING = Scoring()
 
 
 def counts() -> list[Column]:
-    """Aggregates: the `COUNTS` of a group of key rows."""
+    """Aggregates: the `KEY_TOTALS` of a group of key rows."""
     return [
-        F.sum(measures.keystrokes()).alias("attempts"),
-        F.sum("miss_count").alias("errors"),
+        measures.keystrokes().alias("attempts_sum"),
+        measures.exact_sum("miss_count").alias("errors_sum"),
         *measures.latency_totals(),
     ]
 
 
 def key_counts(keystats: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
-    """The `COUNTS` of each key, which are all that a score needs."""
+    """The `KEY_TOTALS` of each key, which are all that a score needs."""
     return keyed(keystats).groupBy(*by, "key").agg(*counts())
 
 
@@ -76,13 +74,22 @@ def merge_key_totals(
 ) -> DataFrame:
     """Combine `key_totals` that were computed from different rows, `also` adding aggregates."""
     extremes = (F.max("last_timestamp").alias("last_timestamp"), F.min("ttke").alias("ttke"))
-    return totals.groupBy(*by, "key").agg(*sums(*COUNTS), *extremes, *also)
+    return totals.groupBy(*by, "key").agg(*sums(*KEY_TOTALS), *extremes, *also)
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
-    """Add `avg_latency` and `miss_rate` to rows of `COUNTS`."""
-    miss_rate = measures.miss_rate(F.col("errors"), F.col("attempts"))
-    return totals.withColumns({"avg_latency": measures.mean_of("latency"), "miss_rate": miss_rate})
+    """Add `attempts`, `errors`, `avg_latency` and `miss_rate` to rows of `KEY_TOTALS`.
+
+    A count beyond 64 bits is null, for that row alone.
+    """
+    return totals.withColumns(
+        {
+            "attempts": measures.narrowed("attempts_sum"),
+            "errors": measures.narrowed("errors_sum"),
+            "avg_latency": measures.mean_of("latency"),
+            "miss_rate": measures.miss_rate(F.col("errors_sum"), F.col("attempts_sum")),
+        }
+    )
 
 
 def with_scores(

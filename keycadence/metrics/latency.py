@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keycadence.functions.measures import total
 from keycadence.functions.stamps import is_dated, month_of
 from keycadence.functions.text import keyed
 from keycadence.operators.quantiles import least_reaching, weight_histogram
@@ -19,7 +20,7 @@ def key_latency_percentiles(keystats: DataFrame) -> DataFrame:
     histogram = weight_histogram(rows, ["user_id", "key"], _LATENCY, F.col("hit_count"))
     time_spent = F.sum(F.col(_LATENCY).cast("double") * F.col("count"))
     return histogram.groupBy("user_id", "key").agg(
-        F.sum("count").alias("hits"),
+        total("count").alias("hits"),
         (time_spent / F.sum("count")).alias("weighted_latency"),
         *(least_reaching(_LATENCY, percent).alias(f"p{percent}_latency") for percent in (50, 95)),
     )
@@ -36,4 +37,4 @@ def key_latency_quantiles(keystats: DataFrame) -> DataFrame:
     periods = monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
     histogram = weight_histogram(periods, ["key", "period"], _LATENCY, F.col("count"))
     quantiles = (least_reaching(_LATENCY, p).alias(f"p{p}_latency") for p in (50, 95, 99))
-    return histogram.groupBy("key", "period").agg(F.sum("count").alias("entries"), *quantiles)
+    return histogram.groupBy("key", "period").agg(total("count").alias("entries"), *quantiles)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import lesson_error_rate, sums, total, wpm
+from keycadence.functions.measures import exact_sums, lesson_error_rate, total, wpm
 from keycadence.functions.stamps import HOUR_MS, date_at, dated, day_number, period_start
 from keycadence.functions.text import tidy_label
 from keycadence.metrics.progress import number_lessons, timed_lessons
@@ -28,7 +28,7 @@ def layout_text_type_totals(lessons: DataFrame) -> DataFrame:
             F.count("*").alias("lessons"),
             F.sum(wpm()).alias("wpm_sum"),
             F.count("speed").alias("wpm_count"),
-            *sums("length", "errors"),
+            *exact_sums("length", "errors"),
         )
         .withColumns({label: tidy_label(label) for label in ("layout", "text_type")})
     )

@@ -50,7 +50,7 @@ def typist_summary(lessons: DataFrame, edge_lessons: int = 10) -> DataFrame:
         F.count("*").alias("lessons"),
         F.sum("wpm").alias("wpm_sum"),
         F.count("wpm").alias("wpm_count"),
-        *sums(*additive),
+        *measures.exact_sums(*additive),
     )
     summary = days.groupBy("user_id").agg(
         F.count("*").alias("active_days"),
@@ -71,7 +71,7 @@ def typist_summary(lessons: DataFrame, edge_lessons: int = 10) -> DataFrame:
         "active_days",
         "first_date",
         "last_date",
-        F.col("time_ms").alias("practice_ms"),
+        measures.narrowed("time_ms").alias("practice_ms"),
         mean_of("wpm").alias("avg_wpm"),
         "median_wpm",
         (1 - measures.error_rate(F.col("errors"), F.col("length"))).alias("accuracy"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keycadence.functions import measures
-from keycadence.functions.measures import mean_of, sums, wpm
+from keycadence.functions.measures import mean_of, narrowed, sums, wpm
 from keycadence.functions.stamps import (
     date_at,
     date_of,
@@ -20,7 +20,7 @@ from keycadence.functions.stamps import (
     period_start,
 )
 from keycadence.metrics import daily, keys
-from keycadence.schemas import TYPIST
+from keycadence.schemas import DAY_TOTALS, KEY_TOTALS, TYPIST
 
 GRAINS = ("week", "month", "year")
 
@@ -45,10 +45,10 @@ def value_just_before(value: str, period: str, expected: Column, window: WindowS
 def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """Each typist's metrics by week, month and year, beside the speed of the period before."""
     from_keys = keystats.groupBy("user_id", day_of().alias("time_stamp")).agg(
-        F.sum(measures.keystrokes()).alias("total_keystrokes"), *measures.latency_totals()
+        measures.keystrokes().alias("total_keystrokes"), *measures.latency_totals()
     )
     both = daily.lesson_totals(lessons).unionByName(from_keys, allowMissingColumns=True)
-    days = both.groupBy("user_id", date_of().alias("date")).agg(*sums(*daily.TOTALS))
+    days = both.groupBy("user_id", date_of().alias("date")).agg(*sums(*DAY_TOTALS))
 
     def period(grain: str) -> Column:
         start = period_start("date", grain)
@@ -61,8 +61,8 @@ def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
         days.select("*", F.inline(F.array(*map(period, GRAINS))))
         .where("period_start IS NOT NULL")
         .groupBy("user_id", "grain", "period_start", "before")
-        .agg(F.count("num_lessons").alias("active_days"), *sums(*daily.TOTALS))
-        .fillna(0, ["num_lessons", "total_keystrokes"])
+        .agg(F.count("num_lessons").alias("active_days"), *sums(*DAY_TOTALS))
+        .fillna(0, "num_lessons")
         .withColumn("avg_wpm", mean_of("wpm"))
     )
     in_order = Window.partitionBy("user_id", "grain").orderBy("period_start")
@@ -75,7 +75,7 @@ def period_metrics(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
         "active_days",
         "avg_wpm",
         measures.error_rate(F.col("total_errors"), F.col("total_chars")).alias("error_rate"),
-        "total_keystrokes",
+        narrowed(F.zeroifnull("total_keystrokes")).alias("total_keystrokes"),
         mean_of("latency").alias("avg_latency"),
         previous_wpm.alias("previous_wpm"),
     )
@@ -160,7 +160,7 @@ def key_daily_trends(keystats: DataFrame) -> DataFrame:
         "avg_latency",
         F.avg("miss_rate").over(recent).alias("rolling_7d_miss_rate"),
         F.avg("avg_latency").over(recent).alias("rolling_7d_latency"),
-        F.coalesce(F.sum("attempts").over(so_far), F.lit(0)).alias("attempts_so_far"),
+        narrowed(F.zeroifnull(F.sum("attempts_sum").over(so_far))).alias("attempts_so_far"),
     )
 
 
@@ -179,7 +179,7 @@ def weak_key_history(keystats: DataFrame) -> DataFrame:
         keys.key_counts(rows, ["user_id", "month"])
         .withColumn("month_no", F.dense_rank().over(months))
         .withColumn("until", F.coalesce(F.lead("month_no").over(of_key) - 1, last_month))
-        .withColumns({name: F.sum(name).over(of_key) for name in keys.COUNTS})
+        .withColumns({name: F.sum(name).over(of_key) for name in KEY_TOTALS})
         .withColumn("month_no", F.explode(F.sequence("month_no", "until")))
         .withColumn("month", F.max("month").over(Window.partitionBy(*snapshot)))
     )

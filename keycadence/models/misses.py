@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import clip, keystrokes, total
+from keycadence.functions.measures import clip, exact_sum, narrowed
 from keycadence.functions.stamps import dated
 from keycadence.functions.text import keyed
 from keycadence.models.evaluation import Backtest, backtest
@@ -61,21 +61,23 @@ def forecast_miss_rates(keystats: DataFrame, cutoff: str) -> Backtest:
         "future": date >= cutoff,
     }
     totals = (
-        total(F.when(within, value)).alias(f"{period}_{name}")
+        F.zeroifnull(exact_sum(F.when(within, F.col("miss_count")), *hits)).alias(f"{period}_{name}")
         for period, within in periods.items()
-        for name, value in (("attempts", keystrokes()), ("misses", F.col("miss_count")))
+        for name, hits in (("attempts", ["hit_count"]), ("misses", []))
     )
     rows = dated(keyed(keystats).where("hit_count >= 0 AND miss_count >= 0"))
     rates = {f"{name}_rate": F.try_divide(f"{name}_misses", f"{name}_attempts") for name in periods}
-    cells = stage(rows.groupBy("user_id", "key").agg(*totals)).withColumns(rates)
+    exact = stage(rows.groupBy("user_id", "key").agg(*totals))
+    shown = F.struct(*(narrowed(n).alias(n) for n in ("past_attempts", "future_attempts")))
+    as_doubles = {name: F.col(name).cast("double") for name in exact.columns[2:]}
+    cells = exact.withColumns({"shown": shown, **as_doubles}).withColumns(rates)
     predictions = (
         _with_expectation(cells, "past")
         .where("future_attempts > 0")
         .select(
             "user_id",
             "key",
-            "past_attempts",
-            "future_attempts",
+            "shown.*",
             "past_rate",
             "pooled_rate",
             "future_rate",

@@ -1,12 +1,14 @@
-"""Equi-joins in which null matches null, and a salted one for keys that hold many rows."""
+"""Equi-joins in which null matches null, with variants for hot keys and for wide rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 10_000
+FILTER_WORDS = 2**22
 
 
 def lookup(
@@ -48,6 +50,42 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _with_screening(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add `_may_match`, which is true for all rows that agree with one of `keys`, and few others.
+
+    This is a Bloom filter, held as a table of at most `FILTER_WORDS` words and broadcast.
+    """
+    code = F.xxhash64(*on)
+    word = F.pmod(code, F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    screened = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return screened.select(*rows.columns, may_match.alias("_may_match"))
+
+
+def pick(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup` of wide rows in a staged table, which shuffles hardly any unmatched row."""
+    if _fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), on, "inner")
+    likely = _with_screening(rows, table, on).where("_may_match").drop("_may_match")
+    # The hint keeps the wide rows, which may look small on disk, from becoming the broadcast side.
+    return lookup(likely, table.hint("shuffle_hash"), on, "inner")
+
+
+def without_few(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """An anti-`lookup` that few rows match. The others pass it unshuffled, hot keys and all."""
+    if _fits_broadcast(keys):
+        return lookup(rows, F.broadcast(keys), on, "left_anti", where)
+    screened = _with_screening(rows, keys, on)
+    checked = lookup(screened.where("_may_match"), keys, on, "left_anti", where)
+    return screened.where("NOT _may_match").union(checked).drop("_may_match")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

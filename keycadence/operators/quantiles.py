@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keycadence.functions.measures import exact_sum
 from keycadence.operators.ordered import earlier, overall, with_running
 from keycadence.workspace import stage
 
@@ -47,7 +48,7 @@ def weight_histogram(rows: DataFrame, by: Sequence[str], value: str, weight: Col
     group = Window.partitionBy(*by).orderBy(value)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = rows.groupBy(*by, value).agg(F.sum(weight).alias("count"))
+    counts = rows.groupBy(*by, value).agg(exact_sum(weight).alias("count"))
     return counts.withColumns(
         {
             "below": F.sum("count").over(so_far) - F.col("count"),

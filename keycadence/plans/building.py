@@ -28,12 +28,15 @@ class Build(NamedTuple):
 
 
 def stored_reports(
-    store: Store, min_attempts: int = MIN_ATTEMPTS, top_n: int = TOP_N
+    store: Store,
+    min_attempts: int = MIN_ATTEMPTS,
+    top_n: int = TOP_N,
+    among: DataFrame | None = None,
 ) -> Reports[DataFrame]:
-    """The three reports as of the store's last build or update."""
-    key_report = store.key_state.read().select(*KEY_REPORT)
+    """The three reports as of the store's last build or update, of all typists or `among` some."""
+    key_report = store.key_state.read(among=among).select(*KEY_REPORT)
     weak = keys.weak_keys(key_report, min_attempts=min_attempts, top_n=top_n)
-    return Reports(store.daily_state.read(), key_report, weak)
+    return Reports(store.daily_state.read(among=among), key_report, weak)
 
 
 def _rebuild_reports(store: Store) -> None:
@@ -42,11 +45,13 @@ def _rebuild_reports(store: Store) -> None:
     )
 
 
-def _table_writes(store: Store, reports: Reports[DataFrame]) -> list:
-    return [
-        partial(store.daily_metrics.replace, reports.daily),
-        partial(store.key_metrics.replace, reports.key),
-    ]
+def _table_writes(
+    store: Store, reports: Reports[DataFrame], typists: DataFrame | None = None
+) -> list:
+    contents = ((store.daily_metrics, reports.daily), (store.key_metrics, reports.key))
+    if typists is None:
+        return [partial(table.replace, rows) for table, rows in contents]
+    return [partial(table.update, rows, typists) for table, rows in contents]
 
 
 def build_metrics(
@@ -77,14 +82,11 @@ def build_metrics(
 def update_metrics(store: Store, typists: DataFrame | None = None) -> None:
     """Bring both metric tables up to date from the raw batches that they do not include yet.
 
-    If only some `typists` can have changed, only their shards of the tables are rewritten.
+    If only some `typists` can have changed, only their shards are read and rewritten.
     """
     concurrently(store.spark, partial(state.update_days, store), partial(state.update_keys, store))
-    concurrently(
-        store.spark,
-        partial(store.daily_metrics.replace, store.daily_state.read(), typists),
-        partial(store.key_metrics.replace, store.key_state.read(), typists),
-    )
+    reports = stored_reports(store, among=typists)
+    concurrently(store.spark, *_table_writes(store, reports, typists))
 
 
 def refresh(

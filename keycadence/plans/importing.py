@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from keycadence.functions.measures import length_of, sum_of, total
 from keycadence.metrics.audits import marks
-from keycadence.operators.joins import only, without
+from keycadence.operators.joins import lookup, pick, without
 from keycadence.operators.ordered import earlier, first_row, with_running
+from keycadence.plans import state
 from keycadence.schemas import IMPORT_LOG, TYPIST
 from keycadence.sources.exports import OK, key_rows, lesson_rows, parse_exports
 from keycadence.sources.store import Store
@@ -22,6 +23,14 @@ from keycadence.workspace import stage
 log = logging.getLogger(__name__)
 
 
+def _parse(exports: DataFrame) -> DataFrame:
+    """Parse and count the lessons, and drop the repeated history before it is moved anywhere."""
+    mark = F.col("mark")
+    undecided = F.filter("lessons", lambda lesson: ~(lesson["time_stamp"] <= mark).eqNullSafe(True))
+    counted = {"total_lessons": length_of(F.col("lessons")), "lessons": undecided}
+    return parse_exports(exports).withColumns(counted)
+
+
 def _beyond_mark(parsed: DataFrame) -> DataFrame:
     """Cut each parsed export down to its new `lessons`, and add the columns of the import log."""
     mark = F.col("mark")
@@ -33,7 +42,6 @@ def _beyond_mark(parsed: DataFrame) -> DataFrame:
         .otherwise("imported")
     )
     counts = {
-        "total_lessons": length_of(F.col("lessons")),
         "new_lessons": length_of(F.col("new")),
         "new_key_rows": F.coalesce(sum_of(F.transform("new.histogram", length_of)), F.lit(0)),
         "skipped_lessons": length_of(skipped),
@@ -42,30 +50,36 @@ def _beyond_mark(parsed: DataFrame) -> DataFrame:
     return stage(decided.select(*IMPORT_LOG, F.col("new").alias("lessons")))
 
 
-def plan_latest(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
-    """What each typist's latest export would add. Older exports are not even parsed."""
+def latest_exports(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
+    """Each typist's latest export with their `mark`. Older bodies are dropped as they are read."""
     newest_first = [F.desc("uploaded_at"), F.desc("export_id")]
     latest = first_row(exports.drop("body"), TYPIST, newest_first)
     chosen = latest.join(marks(stored_lessons), "user_id", "left").select("export_id", "mark")
-    # The hint keeps the bodies, which look small on disk, from becoming the broadcast side.
-    return _beyond_mark(parse_exports(exports.join(chosen.hint("shuffle_hash"), "export_id")))
+    return pick(exports, stage(chosen), ["export_id"])
+
+
+def plan_latest(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
+    """What each typist's latest export would add."""
+    return _beyond_mark(_parse(latest_exports(exports, stored_lessons)))
 
 
-def plan_in_order(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
-    """What each export would add if they were imported one by one, in order of upload.
+def plan_in_order(exports: DataFrame, stored_marks: DataFrame) -> DataFrame:
+    """What the exports would add if they were imported one by one, in order of upload.
 
-    An import raises the mark to the export's last stamp. So each export's mark is a running
-    maximum over those before it, and all exports can be handled at once.
+    `stored_marks` is a staged table of the `export_id`s to take, each with its typist's `mark`. An
+    import raises the mark to the export's last stamp. So each export's mark is a running maximum
+    over those before it, and all exports can be handled at once.
     """
-    parsed = stage(parse_exports(exports).withColumn("last", F.array_max("lessons.time_stamp")))
-    marked = with_running(
+    parsed = _parse(pick(exports, stored_marks, ["export_id"]))
+    parsed = stage(parsed.withColumn("last", F.array_max("lessons.time_stamp")))
+    raised = with_running(
         parsed.select("export_id", "user_id", "uploaded_at", "last"),
         TYPIST,
         ["uploaded_at", "export_id"],
-        carry_in=only(marks(stored_lessons), parsed.select("user_id").distinct()),
-        mark=earlier("max", "last"),
+        raised=earlier("max", "last"),
     )
-    return _beyond_mark(parsed.join(marked.select("export_id", "mark"), "export_id", "left"))
+    marked = parsed.join(raised.select("export_id", "raised"), "export_id", "left")
+    return _beyond_mark(marked.withColumn("mark", F.greatest("mark", "raised")))
 
 
 def new_rows(plan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,8 +114,11 @@ def import_in_order(store: Store, exports: DataFrame) -> DataFrame:
 
     The log is written in the same batch as the lessons, so no export is ever imported twice.
     """
-    unseen = without(exports, store.log("import_log").select("export_id"))
-    plan = plan_in_order(unseen, store.lessons())
+    arrivals = stage(exports.select("export_id", "user_id"), store.spark)
+    typists = arrivals.select("user_id")
+    unseen = without(arrivals, store.log("import_log", among=typists).select("export_id"))
+    stored_marks = lookup(unseen, state.marks_of(store, typists), TYPIST)
+    plan = plan_in_order(exports, stage(stored_marks.drop("user_id")))
     if _report(plan)["exports"]:
         store.append(*new_rows(plan), import_log=plan)
     return plan.drop("lessons")

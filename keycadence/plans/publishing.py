@@ -1,9 +1,11 @@
-"""Publishing the three dashboard reports, in full or only where they changed."""
+"""Publishing the three dashboard reports, in full or only where they changed, and fetching them."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.operators.differences import changed_rows
@@ -55,11 +57,12 @@ def publish_changes(
 ) -> DataFrame:
     """Publish the reports of typists for whom they differ from the published files.
 
-    Only typists in `among` are compared, if it is given, and those in `withheld` keep what they
-    have. Since the files themselves are compared, a run that stopped halfway is completed by the
-    next one. Returns the typists that changed; if there are none, nothing is written.
+    If the reports are only those `among` some typists, only their shards are opened. Typists in
+    `withheld` keep what they have. Since the files themselves are compared, a run that stopped
+    halfway is completed by the next one. Returns the typists that changed; if there are none,
+    nothing is written.
     """
-    published = Reports(*(folder.read() for folder in folders))
+    published = Reports(*(folder.read(among) for folder in folders))
     if keep_previous_lists:
         standing = _lists_left_standing(published.weak, reports.weak)
         reports = reports._replace(weak=reports.weak.unionByName(standing))
@@ -67,16 +70,47 @@ def publish_changes(
         versions = zip(published, reports, strict=True)
         mixed = (without(new, withheld).unionByName(only(old, withheld)) for old, new in versions)
         reports = Reports(*mixed)
+    changed = stage(report_changes(published, reports).select("user_id").distinct())
 
-    def compared(version: Reports[DataFrame]) -> Reports[DataFrame]:
-        return version if among is None else Reports(*(only(rows, among) for rows in version))
+    def publish(folder: ShardedOutput, rows: DataFrame) -> None:
+        if among is None:
+            folder.replace(rows, changed)
+        else:
+            folder.update(only(rows, changed), changed)
 
-    changes = report_changes(compared(published), compared(reports))
-    changed = stage(changes.select("user_id").distinct())
     count = changed.count()
     if count:
-        targets = zip(folders, reports, strict=True)
-        writes = (partial(folder.replace, rows, changed) for folder, rows in targets)
+        writes = (partial(publish, *target) for target in zip(folders, reports, strict=True))
         concurrently(changed.sparkSession, *writes)
     log.info("published new reports for %d typists", count)
     return changed
+
+
+def fetch_reports(
+    folders: Reports[ShardedOutput], typists: DataFrame | Iterable[int]
+) -> Reports[DataFrame]:
+    """The published reports of some typists, read from only the shards that can hold them.
+
+    Each gains `row_no`, which numbers a typist's rows from 1 in the order of the report. Naming a
+    typist twice changes nothing, and one without reports has no rows.
+    """
+    if not isinstance(typists, DataFrame):
+        named = pa.table({"user_id": pa.array(list(typists), pa.int64())})
+        typists = folders.daily.spark.createDataFrame(named)
+    typists = stage(typists.select(F.col("user_id").cast("bigint")).distinct())
+
+    def numbered(folder: ShardedOutput) -> DataFrame:
+        in_order = Window.partitionBy("user_id").orderBy(*map(F.asc_nulls_last, folder.order))
+        row_no = F.row_number().over(in_order).cast("bigint").alias("row_no")
+        return folder.read(typists).select("user_id", row_no, *list(folder.schema)[1:])
+
+    return Reports(*map(numbered, folders))
+
+
+def as_one_table(reports: Reports[DataFrame]) -> DataFrame:
+    """The rows of all three reports, each named in `report`; columns that one lacks are null."""
+    named = (
+        rows.select("user_id", F.lit(report).alias("report"), *rows.columns[1:])
+        for report, rows in reports._asdict().items()
+    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)

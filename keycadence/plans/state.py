@@ -1,7 +1,8 @@
-"""Keeping the store's full daily and key reports in step with its raw tables.
+"""Keeping the store's reports, lesson totals and marks in step with its raw tables.
 
-Each report table is numbered by the raw batch that it includes. An update works from the batches
-in between, so it catches up after a stop and never counts a lesson twice.
+Each of these tables is numbered by the raw batch that it includes. An update reads only the raw
+batches in between and the shards that they touch. So it costs what it adds, catches up after a
+stop, and never counts a lesson twice.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 
 from keycadence.functions.stamps import day_of
 from keycadence.metrics import daily, keys
-from keycadence.operators.joins import lookup, only, without
+from keycadence.metrics.audits import marks
+from keycadence.operators.joins import lookup, without
 from keycadence.operators.ordered import gathered
-from keycadence.schemas import TYPIST
+from keycadence.schemas import TYPIST, TYPIST_DAY
 from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
-from keycadence.workspace import stage
+from keycadence.workspace import scanned_bytes, stage
+
+
+def _stamp_totals(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
+    return daily.stamp_totals(lessons, keystats).withColumn("day", day_of())
 
 
 def _scored(totals: DataFrame) -> DataFrame:
@@ -34,31 +40,61 @@ def _cannot_catch_up(store: Store, report: BatchTable) -> bool:
     return Kind.FULL not in report.batches().values() or Kind.FULL in lacking.values()
 
 
+def _rebuild(store: Store, table: BatchTable, rows: DataFrame) -> None:
+    """All these tables are within a small factor of the size of the raw lessons."""
+    table.rebuild(rows, store.version(), size=2 * scanned_bytes(store.lessons()))
+
+
+def _replaced_lessons(store: Store, known: int) -> DataFrame | None:
+    """The typists and stamps that merges have replaced after a version, if there were any."""
+    if Kind.UPSERT not in store.batches_since(store.lessons_raw, known).values():
+        return None
+    replaced = store.lessons_raw.replaced_since(known, store.version())
+    return None if replaced.isEmpty() else replaced
+
+
+def marks_of(store: Store, typists: DataFrame) -> DataFrame:
+    """The present marks of some typists. No write but a compaction can lower a mark."""
+    table, version = store.mark_state, store.version()
+    if _cannot_catch_up(store, table):
+        _rebuild(store, table, marks(store.lessons()))
+    elif (known := table.last_batch()) < version:
+        added = stage(marks(store.lessons_raw.written_since(known, version)))
+        both = table.read(among=added.select("user_id")).union(added)
+        raised = both.groupBy("user_id").agg(F.max("mark").alias("mark"))
+        table.upsert(raised, version, replacing=added)
+    return table.read(among=typists)
+
+
 def rebuild_days(store: Store) -> None:
-    """Compute the daily report from all raw rows."""
-    report = daily.daily_metrics(store.lessons(), store.keystats())
-    store.daily_state.rebuild(report, store.version())
+    """Compute each lesson's totals from all raw rows, and the daily report from those."""
+    _rebuild(store, store.stamp_state, _stamp_totals(store.lessons(), store.keystats()))
+    _rebuild(store, store.daily_state, daily.report_of(store.stamp_state.read()))
 
 
 def rebuild_keys(store: Store) -> None:
     """Compute the key report from all raw rows."""
-    store.key_state.rebuild(_scored(keys.key_totals(store.keystats())), store.version())
+    _rebuild(store, store.key_state, _scored(keys.key_totals(store.keystats())))
 
 
 def update_days(store: Store) -> DataFrame:
     """Upsert the days that gained or lost raw rows, and the later days whose means they shift.
 
-    Returns the former, each with its `action`: `inserted` or `updated`. A report that cannot
-    catch up is built in full, and nothing is returned for it.
+    Those days are added up again from their lessons' stored totals; no old raw row is read.
+    Returns them, each with its `action`: `inserted` or `updated`. A report that cannot catch up is
+    built in full, and nothing is returned for it.
     """
-    if _cannot_catch_up(store, store.daily_state):
+    if _cannot_catch_up(store, store.daily_state) or _cannot_catch_up(store, store.stamp_state):
         rebuild_days(store)
     known, version = store.daily_state.last_batch(), store.version()
+    if (totalled := store.stamp_state.last_batch()) < version:
+        added = _stamp_totals(*store.written_since(totalled))
+        store.stamp_state.upsert(added, version, replacing=_replaced_lessons(store, totalled))
     days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
-    stored = store.daily_state.read(among=days.select("user_id").distinct())
+    stored = store.daily_state.read(among=days.select("user_id"))
     if known < version:
-        totals = daily.day_totals(daily.stamp_totals(store.lessons(), store.keystats()))
-        fresh = daily.day_measures(only(totals, days))
+        totals = daily.merge_stamp_totals(store.stamp_state.read(among=days))
+        fresh = daily.day_measures(daily.day_totals(totals))
         timeline = without(stored, days).unionByName(
             fresh.withColumn("fresh", F.lit(1)), allowMissingColumns=True
         )
@@ -68,7 +104,7 @@ def update_days(store: Store) -> DataFrame:
         rolled = daily.add_rolling_metrics(timeline, means=means)
         shifted = stage(rolled.where("near_fresh IS NOT NULL"))
         store.daily_state.upsert(shifted, version, replacing=shifted)
-    return _actions(days, stored, ["user_id", "day"])
+    return _actions(days, stored, TYPIST_DAY)
 
 
 def update_keys(store: Store) -> DataFrame:
@@ -80,14 +116,15 @@ def update_keys(store: Store) -> DataFrame:
     if _cannot_catch_up(store, store.key_state):
         rebuild_keys(store)
     known, version = store.key_state.last_batch(), store.version()
-    batches = store.batches_since(store.keystats_raw, known)
-    added = stage(keys.key_totals(store.keystats_raw.written_in(batches)))
-    typists = stage(store.touched_since(known).select("user_id").distinct())
-    stored = store.key_state.read(among=typists)
-    if Kind.UPSERT in batches.values():
-        totals = keys.key_totals(store.keystats_raw.read(version, among=typists))
-    else:
+    added = stage(keys.key_totals(store.keystats_raw.written_since(known, version)))
+    if _replaced_lessons(store, known) is None:
+        typists = added.select("user_id").distinct()
+        stored = store.key_state.read(among=typists)
         totals = keys.merge_key_totals(gathered(stored.select(*added.columns).union(added), TYPIST))
-    if batches:
+    else:
+        typists = stage(store.touched_since(known).select("user_id").distinct())
+        stored = store.key_state.read(among=typists)
+        totals = keys.key_totals(store.keystats_raw.read(version, among=typists))
+    if known < version:
         store.key_state.upsert(_scored(totals), version, replacing=typists)
     return _actions(added, stored, ["user_id", "key"])

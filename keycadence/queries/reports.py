@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from keycadence.functions.measures import total
 from keycadence.metrics import daily, keys
-from keycadence.plans import building
-from keycadence.plans.publishing import publish_weak_keys
+from keycadence.plans import building, purging
+from keycadence.plans.publishing import as_one_table, fetch_reports, publish_weak_keys
 from keycadence.sources.outputs import ShardedOutput
 from keycadence.sources.tables import Tables, scratch_reports, scratch_store
 from keycadence.workspace import stage
@@ -148,3 +148,30 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     ).fillna({"status": "unchanged"})
     counts = ("daily_rows", "key_rows", "weak_rows")
     return published.select(*outcome.columns, *counts, *latest, "weakest_key")
+
+
+def fetch_typist_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish everybody's reports, then fetch those of the typists who uploaded on the last day."""
+    tables, reports = Tables(spark, folder), scratch_reports(spark)
+    building.build_metrics(tables.working_copy(), reports)
+    uploads = tables.read("export_files").withColumn("date", F.col("uploaded_at").cast("date"))
+    last_date = uploads.agg(F.max("date")).first()[0]
+    typists = uploads.where(F.col("date") == F.lit(last_date))
+    return as_one_table(fetch_reports(reports, typists)).drop("weak_rank")
+
+
+def inactive_typist_purge(spark: SparkSession, folder: str, cutoff: str = "2024-04-01") -> DataFrame:
+    """Erase long-inactive typists from a built store and its reports, and count what remains."""
+    store, reports = Tables(spark, folder).working_copy(), scratch_reports(spark)
+    building.build_metrics(store, reports)
+    outcome = purging.purge_inactive(store, reports, cutoff)
+    places = {
+        "lesson_rows": store.lessons(),
+        "key_rows": store.keystats(),
+        "daily_table_rows": store.daily_metrics.read(),
+        "key_table_rows": store.key_metrics.read(),
+        **{f"{name}_csv_rows": report.read() for name, report in reports._asdict().items()},
+    }
+    tagged = (rows.select("user_id", F.lit(name).alias("place")) for name, rows in places.items())
+    counts = reduce(DataFrame.union, tagged).groupBy("user_id").pivot("place", list(places)).count()
+    return _side_by_side(outcome, counts)

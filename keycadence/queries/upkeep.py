@@ -1,6 +1,7 @@
 """Keeping a store right and current: merges, upserts, repairs, checks and the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keycadence.metrics import audits
 from keycadence.operators.joins import lookup
@@ -8,7 +9,26 @@ from keycadence.plans import state, syncing, upkeep
 from keycadence.schemas import DAILY_REPORT, KEY_MEASURES, LESSON_KEY
 from keycadence.sources import archive
 from keycadence.sources.tables import Tables, scratch_store
-from keycadence.workspace import scratch_folder
+from keycadence.workspace import scratch_folder, stage
+
+_TYPIST_TOTALS = """
+WITH both_tables AS (
+    SELECT user_id, time_stamp, 1 AS lesson_row, 0 AS key_row, errors, NULL AS miss_count
+    FROM lessons_raw
+    UNION ALL
+    SELECT user_id, time_stamp, 0, 1, NULL, miss_count FROM keystats_raw
+), stamps AS (
+    SELECT user_id, time_stamp, sum(lesson_row) AS lesson_rows, sum(key_row) AS key_rows,
+           sum(CAST(errors AS decimal(20))) AS errors, sum(CAST(miss_count AS decimal(20))) AS misses
+    FROM both_tables GROUP BY user_id, time_stamp
+)
+SELECT user_id, sum(lesson_rows) AS lesson_rows, sum(key_rows) AS key_rows,
+       try_cast(zeroifnull(sum(errors)) AS bigint) AS errors,
+       try_cast(zeroifnull(sum(misses)) AS bigint) AS misses,
+       sum(IF(lesson_rows = 0 OR time_stamp IS NULL, key_rows, 0)) AS orphan_key_rows,
+       max(IF(lesson_rows > 0, time_stamp, NULL)) AS mark
+FROM stamps GROUP BY user_id
+"""
 
 
 def late_lesson_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +42,21 @@ def late_lesson_merge(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select(*LESSON_KEY, "action", "message_id", *totals)
 
 
+def store_sql_access(spark: SparkSession, folder: str) -> DataFrame:
+    """What plain SQL finds of each typist in a store as loaded, after a merge, and compacted."""
+    tables = Tables(spark, folder)
+    store = tables.working_copy().register_views()
+
+    def totals(name: str) -> DataFrame:
+        return stage(spark.sql(_TYPIST_TOTALS).select(F.lit(name).alias("stage"), "*"))
+
+    loaded = totals("loaded")
+    syncing.merge_lessons(store, tables.read("lesson_feed"))
+    merged = totals("merged")
+    store.compact()
+    return loaded.union(merged).union(totals("compacted"))
+
+
 def daily_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's unseen lessons, update the stored daily report in place, and return it."""
     tables = Tables(spark, folder)

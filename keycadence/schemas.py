@@ -8,6 +8,10 @@ Schema = Mapping[str, str]
 
 TYPIST = ("user_id",)
 LESSON_KEY = ("user_id", "time_stamp")
+TYPIST_DAY = ("user_id", "day")
+
+# The type of totals that are still to be added up. No sum of 64-bit numbers can overflow it.
+EXACT = "decimal(38,0)"
 
 
 def ddl(schema: Schema) -> str:
@@ -109,7 +113,25 @@ WEAK_KEYS_REPORT = {"user_id": "bigint", "weak_rank": "bigint", "key": "string",
 
 # What it takes to fold further rows into a mean latency.
 LATENCY_TOTALS = {"latency_sum": "double", "latency_count": "bigint"}
-KEY_STATE = {**KEY_REPORT, **LATENCY_TOTALS}
+KEY_TOTALS = {"attempts_sum": EXACT, "errors_sum": EXACT, **LATENCY_TOTALS}
+KEY_STATE = {**KEY_REPORT, **KEY_TOTALS}
+DAY_TOTALS = {
+    "num_lessons": "bigint",
+    "total_chars": EXACT,
+    "total_errors": EXACT,
+    "wpm_sum": "double",
+    "wpm_count": "bigint",
+    "total_keystrokes": EXACT,
+    **LATENCY_TOTALS,
+}
+STAMP_TOTALS = {
+    "user_id": "bigint",
+    "day": "string",
+    "time_stamp": "string",
+    **DAY_TOTALS,
+    "ttfe_lesson": "bigint",
+}
+MARKS = {"user_id": "bigint", "mark": "string"}
 
 DAILY_METRICS = {
     "user_id": "bigint",

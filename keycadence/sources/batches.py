@@ -8,23 +8,25 @@ writes at a time.
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import filesystem
-from keycadence.operators.joins import lookup, only, without
+from keycadence.operators.joins import only, without_few
 from keycadence.schemas import Schema, conform, ddl, empty
+from keycadence.sources.shards import shard_of, shards_for, shards_holding
 
 NO_BATCH = -1
 COMPACT_AFTER = 32
 
 
 class Kind(StrEnum):
-    """What a batch does to the batches before it. The value is the name of its marker file."""
+    """What a batch does to the batches before it. The value starts the name of its marker file."""
 
     APPEND = "_APPEND"
     UPSERT = "_UPSERT"
@@ -32,12 +34,21 @@ class Kind(StrEnum):
     LINK = "_LINK"
 
 
+class _Folder(NamedTuple):
+    """A closed batch. It stands for all batches from `first` on, and is split into `shards`."""
+
+    kind: Kind
+    first: int
+    shards: int
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """The table at `path`. An upsert replaces all rows that share the columns `key`.
 
-    With `compact_after`, an upsert that finds so many batches writes the whole table as one, which
-    bounds the number of folders that a reader opens.
+    A write that finds `compact_after` folders takes in the rows of the recent, small ones, which
+    keep their batch number as `_origin`. Folders that this object wrote are removed once they are
+    superseded. A large folder is partitioned by a hash of `shard_by`, which `key` must determine.
     """
 
     spark: SparkSession
@@ -45,51 +56,46 @@ class BatchTable:
     schema: Schema
     key: Sequence[str] = ()
     compact_after: int | None = None
+    shard_by: Sequence[str] = ()
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def batches(self, through: int | None = None) -> dict[int, Kind]:
         """The closed batches that make up the table as of batch `through`, oldest first."""
-        markers = filesystem.find(self.spark, self.path, f"batch=*/{{{','.join(Kind)}}}")
-        found = (re.search(r"batch=(\d+)/(\w+)$", marker).groups() for marker in markers)
-        live: dict[int, Kind] = {}
-        for number, kind in sorted((int(number), Kind(kind)) for number, kind in found):
-            if through is not None and number > through:
-                break
-            if kind == Kind.FULL:
-                live.clear()
-            live[number] = kind
-        return live
+        return {number: folder.kind for number, folder in self._folders(through).items()}
 
     def last_batch(self) -> int:
         """The number of the newest closed batch, or `NO_BATCH`."""
-        return max(self.batches(), default=NO_BATCH)
+        return max(self._folders(), default=NO_BATCH)
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of batch `through`. The frame does not change when batches are added.
+        """The rows as of batch `through`. The frame stays valid across at least one more write.
 
-        `among` keeps the rows that match it. If there are upserts, it must consist of key columns.
+        `among` keeps the rows that match it, and opens only the shards that can hold them.
         """
-        live = self.batches(through)
-        rows = self._scan(live) if among is None else only(self._scan(live), among)
-        if upserts := [number for number in list(live)[1:] if live[number] == Kind.UPSERT]:
-            keys = {name: self.schema[name] for name in self.key}
-            replaced = self._read_folders(f"{self.path}/_replaced", upserts, keys)
-            replaced = replaced.withColumnRenamed("batch", "replaced_in")
-            rows = lookup(rows, replaced, self.key, "left_anti", F.expr("batch < replaced_in"))
-        return rows.drop("batch")
-
-    def written_in(self, batches: Mapping[int, Kind]) -> DataFrame:
-        """The rows that some of the `batches()` brought, superseded or not."""
-        return self._scan(batches).drop("batch")
+        return self._current(self._folders(through), among).drop("_origin")
+
+    def written_since(self, known: int, through: int | None = None) -> DataFrame:
+        """The rows of `read` that came after batch `known`. No older folder is opened."""
+        newer = {n: folder for n, folder in self._folders(through).items() if n > known}
+        return self._current(newer).where(F.col("_origin") > known).drop("_origin")
+
+    def replaced_since(self, known: int, through: int | None = None) -> DataFrame:
+        """The keys that upserts after batch `known`, and after the last full one, have replaced."""
+        newer = {n: folder for n, folder in self._folders(through).items() if n > known}
+        return self._replaced(newer).where(F.col("replaced_in") > known).drop("replaced_in")
 
     def first_files(self) -> str:
         """Where the files of the oldest batch lie, which for a linked table is elsewhere."""
-        number, kind = next(iter(self.batches().items()))
-        return self._linked_source() if kind == Kind.LINK else self._folder(number)
+        return self._files(*next(iter(self._folders().items())))
+
+    def folder(self, batch: int) -> str:
+        """Where a batch is written."""
+        return f"{self.path}/batch={batch}"
 
     def create(self) -> None:
         """Store the schema as an empty first batch, unless the table exists."""
-        if not self.batches():
-            self._write(empty(self.spark, self.schema), 0, Kind.FULL)
+        if not self._folders():
+            self._write(empty(self.spark, self.schema), 0, _Folder(Kind.FULL, 0, 1))
 
     def link(self, source: str) -> None:
         """Start the table from an existing Parquet table, which is read in place from then on."""
@@ -97,57 +103,140 @@ class BatchTable:
             raise FileNotFoundError(source)
         system, location = filesystem.resolve(self.spark, source)
         qualified = system.makeQualified(location).toString()
-        filesystem.write_text(self.spark, f"{self._folder(0)}/_source", qualified)
-        self._close(0, Kind.LINK)
+        filesystem.write_text(self.spark, f"{self.folder(0)}/_source", qualified)
+        self._close(0, _Folder(Kind.LINK, 0, 1))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows."""
-        self._write(conform(rows, self.schema), batch, Kind.APPEND)
+        self.upsert(rows, batch, replacing=None)
 
-    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None) -> None:
         """Add `rows` in place of all earlier rows whose key occurs in `replacing`."""
-        rows, keys = conform(rows, self.schema), replacing.select(*self.key)
-        if self.compact_after and len(self.batches(batch - 1)) >= self.compact_after:
-            self._write(without(self.read(batch - 1), keys).unionByName(rows), batch, Kind.FULL)
-        else:
-            keys.write.mode("overwrite").parquet(f"{self.path}/_replaced/batch={batch}")
-            self._write(rows, batch, Kind.UPSERT)
-
-    def compact(self, batch: int) -> None:
-        """Write the rows of all earlier batches as one, which readers then open instead."""
-        self._write(self.read(batch - 1), batch, Kind.FULL)
-
-    def rebuild(self, rows: DataFrame, batch: int) -> None:
-        """Overwrite a derived table, history and all."""
+        earlier = self._folders(batch - 1)
+        self._free_own_folders(keep={*earlier, batch})
+        rows, replaced = conform(rows, self.schema), []
+        if replacing is not None:
+            replaced.append(replacing.select(*self.key, F.lit(batch).alias("replaced_in")))
+        taken, size = self._due_for_merging(earlier)
+        if taken:
+            old = reduce(self._without_replaced, replaced, self._current(taken))
+            rows = old.unionByName(rows.withColumn("_origin", F.lit(batch)))
+            if any(folder.kind == Kind.UPSERT for folder in taken.values()):
+                replaced.append(self._replaced(taken))
+        is_full = bool(taken) and taken == earlier
+        kind = Kind.FULL if is_full else Kind.UPSERT if replaced else Kind.APPEND
+        keys = reduce(DataFrame.unionByName, replaced) if kind == Kind.UPSERT else None
+        self._write(rows, batch, _Folder(kind, min(taken, default=batch), self._shards(size)), keys)
+
+    def rebuild(self, rows: DataFrame, batch: int, size: int = 0) -> None:
+        """Overwrite the table, history and all, with rows that take about `size` bytes."""
+        folder = _Folder(Kind.FULL, 0, self._shards(size))
         numbered = conform(rows, self.schema).withColumn("batch", F.lit(batch))
-        writer = numbered.write.option("partitionOverwriteMode", "static").partitionBy("batch")
-        writer.mode("overwrite").parquet(self.path)
-        self._close(batch, Kind.FULL)
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def _linked_source(self) -> str:
-        return filesystem.read_text(self.spark, f"{self._folder(0)}/_source")
-
-    def _write(self, rows: DataFrame, batch: int, kind: Kind) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(batch))
-        self._close(batch, kind)
-
-    def _close(self, batch: int, kind: Kind) -> None:
-        filesystem.write_text(self.spark, f"{self._folder(batch)}/{kind}")
-
-    def _read_folders(self, parent: str, batches: Sequence[int], schema: Schema) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**schema, "batch": "int"})).option("basePath", parent)
-        return reader.parquet(*(f"{parent}/batch={number}" for number in batches))
-
-    def _scan(self, batches: Mapping[int, Kind]) -> DataFrame:
-        parts = []
-        if own := [number for number, kind in batches.items() if kind != Kind.LINK]:
-            parts.append(self._read_folders(self.path, own, self.schema))
-        if batches.get(0) == Kind.LINK:
-            linked = self.spark.read.schema(ddl(self.schema)).parquet(self._linked_source())
-            parts.append(linked.withColumn("batch", F.lit(0)))
-        if not parts:
-            return empty(self.spark, {**self.schema, "batch": "int"})
-        return reduce(DataFrame.unionByName, parts)
+        self._overwrite(numbered, self.path, folder.shards, "batch")
+        self._written.clear()
+        if filesystem.exists(self.spark, self.folder(batch)):
+            self._close(batch, folder)
+        else:
+            self._write(empty(self.spark, self.schema), batch, folder._replace(shards=1))
+
+    def _folders(self, through: int | None = None) -> dict[int, _Folder]:
+        closed = {}
+        for marker in filesystem.find(self.spark, self.path, f"batch=*/{{{','.join(Kind)}}}*"):
+            number, kind, *layout = re.split("[/-]", marker.rpartition("batch=")[2])
+            first, shards = layout or (0 if kind == Kind.FULL else number, 1)
+            closed[int(number)] = _Folder(Kind(kind), int(first), int(shards))
+        live = {}
+        for number in sorted(closed, reverse=True):
+            if through is None or number <= through:
+                live[number], through = closed[number], closed[number].first - 1
+        return dict(reversed(live.items()))
+
+    def _due_for_merging(self, folders: Mapping[int, _Folder]) -> tuple[dict[int, _Folder], int]:
+        """The newest folders and their bytes, back to one that outweighs all that follow it.
+
+        So a large folder is rewritten only when the table has doubled since.
+        """
+        taken, size = {}, 0
+        if self.compact_after and len(folders) >= self.compact_after:
+            for number, folder in reversed(folders.items()):
+                own_size = filesystem.size(self.spark, self._files(number, folder))
+                if own_size > size and len(taken) > len(folders) // 2:
+                    break
+                taken, size = {number: folder, **taken}, size + own_size
+        return taken, size
+
+    def _free_own_folders(self, keep: set[int]) -> None:
+        for number in self._written - keep:
+            filesystem.remove(self.spark, self.folder(number))
+            self._written.remove(number)
+
+    def _shards(self, size: int) -> int:
+        return shards_for(self.spark, size) if self.shard_by else 1
+
+    def _files(self, batch: int, folder: _Folder) -> str:
+        if folder.kind == Kind.LINK:
+            return filesystem.read_text(self.spark, f"{self.folder(batch)}/_source")
+        return self.folder(batch)
+
+    def _overwrite(self, rows: DataFrame, path: str, shards: int, *partitions: str) -> None:
+        if shards > 1:
+            rows = rows.withColumn("shard", shard_of(shards, self.shard_by)).hint("rebalance", "shard")
+            partitions += ("shard",)
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partitions)
+        writer.mode("overwrite").parquet(path)
+
+    def _write(
+        self, rows: DataFrame, batch: int, folder: _Folder, replaced: DataFrame | None = None
+    ) -> None:
+        self._overwrite(rows, self.folder(batch), folder.shards)
+        if replaced is not None:
+            replaced.write.parquet(f"{self.folder(batch)}/_replaced/keys")
+        self._close(batch, folder)
+
+    def _close(self, batch: int, folder: _Folder) -> None:
+        filesystem.write_text(self.spark, f"{self.folder(batch)}/{'-'.join(map(str, folder))}")
+        self._written.add(batch)
+
+    def _current(self, folders: Mapping[int, _Folder], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders, among)
+        later = dict(list(folders.items())[1:])
+        if any(folder.kind == Kind.UPSERT for folder in later.values()):
+            return self._without_replaced(rows, self._replaced(later))
+        return rows
+
+    def _without_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return without_few(rows, keys, self.key, F.expr("_origin < replaced_in"))
+
+    def _replaced(self, folders: Mapping[int, _Folder]) -> DataFrame:
+        schema = {**{name: self.schema[name] for name in self.key}, "replaced_in": "int"}
+        upserts = (number for number, folder in folders.items() if folder.kind == Kind.UPSERT)
+        return self._read([f"{self.folder(number)}/_replaced/keys" for number in upserts], schema)
+
+    def _read(self, paths: Sequence[str], schema: Schema, **options: str) -> DataFrame:
+        if not paths:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
+
+    def _scan(self, folders: Mapping[int, _Folder], among: DataFrame | None) -> DataFrame:
+        """The rows of the folders, superseded or not, each with the batch that brought it."""
+        most = max((folder.shards for folder in folders.values()), default=1)
+        can_prune = among is not None and set(self.shard_by) <= set(among.columns)
+        wanted = shards_holding(among, most, self.shard_by) if can_prune else None
+        linked, whole, sharded = [], [], []
+        for number, folder in folders.items():
+            files = self._files(number, folder)
+            if folder.shards == 1:
+                (linked if folder.kind == Kind.LINK else whole).append(files)
+            elif wanted is None:
+                sharded.append(files)
+            else:
+                paths = {f"{files}/shard={shard % folder.shards}" for shard in wanted}
+                sharded += [path for path in paths if filesystem.exists(self.spark, path)]
+
+        stored = {**self.schema, "_origin": "int", "batch": "int"}
+        parts = [self._read(paths, stored, basePath=self.path) for paths in (whole, sharded) if paths]
+        if linked or not parts:
+            parts.append(self._read(linked, stored))
+        columns = [*(f"`{name}`" for name in self.schema), "coalesce(_origin, batch, 0) AS _origin"]
+        rows = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+        return rows if among is None else only(rows, among)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keycadence.functions.measures import sum_of
 from keycadence.functions.text import key_of
 from keycadence.operators.projection import with_columns_once
+from keycadence.sources.uploads import spread_files
 
 OK = "ok"
 
@@ -38,7 +39,7 @@ _AS_NESTED_LESSONS = """transform(_exported, lesson -> struct(
     lesson.length AS length,
     lesson.time AS time_ms,
     lesson.errors AS errors,
-    CAST(lesson.speed AS double) AS speed,
+    nullif(nullif(CAST(lesson.speed AS double), double('inf')), double('-inf')) AS speed,
     transform(lesson.histogram, entry -> struct(
         CASE WHEN schema_of_variant(entry.codePoint) = 'BIGINT'
              THEN CAST(entry.codePoint AS bigint) END AS code_point,
@@ -69,7 +70,9 @@ def _is_one_json_value() -> Column:
 def _with_exported_lessons(exports: DataFrame) -> DataFrame:
     """Add `_exported`: the lessons as the reader took them, or null if it refused the body."""
     seal = F.concat(F.lit('[{"length":'), _seal().cast("string"), F.lit("}]"))
-    document = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
+    # A variant refuses an object with a repeated field, so nested code points get an unknown name.
+    body = F.regexp_replace("body", r'"codePoint"(?=\s*:\s*[\[{])', '"nested"')
+    document = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
     parsed = F.from_json(
         document,
         f"parts array<array<{_EXPORTED_LESSON}>>, refused string",
@@ -89,7 +92,7 @@ def _read(exports: DataFrame, as_lessons: str) -> DataFrame:
         .when(~F.col("body").rlike(r"\A\s*\["), "not_array")
         .otherwise("mistyped")
     )
-    checked = _with_exported_lessons(exports).withColumn("_validity", validity)
+    checked = _with_exported_lessons(spread_files(exports)).withColumn("_validity", validity)
     lessons = F.when(F.col("_validity") == OK, F.expr(as_lessons))
     parsed = with_columns_once(checked, validity=F.col("_validity"), lessons=lessons)
     return parsed.drop("body", "_parsed", "_exported", "_validity")
@@ -100,7 +103,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     The other validities are `missing`, `malformed` (not exactly one strict JSON value),
     `not_array` and `mistyped`. Absent, null and unknown fields are fine. A code point that is no
-    integer does not spoil the file; it becomes null.
+    integer does not spoil the file, nor does a speed beyond the range of doubles; they become null.
     """
     return _read(exports, _AS_NESTED_LESSONS)
 

@@ -1,18 +1,22 @@
 """What dashboards read: plain CSV or Parquet folders, split into shards of typists.
 
-All rows of a typist lie in one file, in order. A change for some typists rewrites only their
-shards. The number of shards is fixed when a folder is first written and recorded in it.
+All rows of a typist lie in one file, in order. Reading or changing some typists opens only their
+shards. The number of shards is recorded in the folder, and grows with the data when all is written.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence import filesystem, schemas
+from keycadence.operators.joins import only, without
 from keycadence.schemas import Schema, conform, ddl, empty
+from keycadence.sources.shards import shard_of, shards_for, shards_holding
+from keycadence.workspace import scanned_bytes
 
 SHARDS_SETTING = "spark.keycadence.shards"
 
@@ -25,9 +29,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# An empty field is always read as null. Naming a run of noncharacters as the null text keeps a
-# quoted empty field, such as the day of an empty stamp, from becoming null as well.
-_CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": chr(0xFFFF) * 3}
+# An empty field is always read as null. Naming a random text as the null text keeps a quoted empty
+# field, such as the day of an empty stamp, from becoming null as well.
+_CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,11 @@ class ShardedOutput:
         """Whether the folder has been written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The stored rows with their declared types; none if the folder is absent."""
-        if not self.exists():
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format)
-        if self.file_format == "csv":
-            reader = reader.options(**_CSV_READING)
-        return reader.schema(ddl({**self.schema, "shard": "int"})).load(self.path).drop("shard")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows, of all typists or those `among` some; none if the folder is absent."""
+        if among is None:
+            return self._read_shards(None)
+        return only(self._read_shards(self._shards_of(among)), among)
 
     def create(self) -> None:
         """Store the schema without rows, unless the folder exists."""
@@ -65,25 +66,67 @@ class ShardedOutput:
         swapped in once all are written, so a failed write leaves the old ones standing, and `rows`
         may read from this very folder.
         """
+        recorded = self._shard_count()
+        least = self.spark.conf.get(SHARDS_SETTING, str(self.spark.sparkContext.defaultParallelism))
+        count = max(recorded or int(least), shards_for(self.spark, scanned_bytes(rows)))
+        if count == recorded:
+            self._write_shards(rows, count, None if changed is None else self._shards_of(changed))
+            return
+        # While the rows are dealt anew, nobody may rely on either number.
+        filesystem.write_text(self.spark, self._count_file())
+        self._write_shards(rows, count, None)
+        filesystem.write_text(self.spark, self._count_file(), str(count))
+
+    def update(self, rows: DataFrame, typists: DataFrame) -> None:
+        """Make `rows` all that the folder holds of these typists. The others stay as they are."""
+        shards = self._shards_of(typists)
+        rows = without(self._read_shards(shards), typists).union(conform(rows, self.schema))
+        if shards is None:
+            self.replace(rows)
+        else:
+            self._write_shards(rows, self._shard_count(), shards)
+
+    def _count_file(self) -> str:
+        return f"{self.path}/_SHARDS"
+
+    def _shard_count(self) -> int:
+        """The recorded number of shards, or 0 if it is unknown."""
+        if not filesystem.exists(self.spark, self._count_file()):
+            return 0
+        return int(filesystem.read_text(self.spark, self._count_file()) or 0)
+
+    def _shards_of(self, typists: DataFrame) -> set[int] | None:
+        """The shards that can hold the typists. Here and below, None stands for all."""
         count = self._shard_count()
-        sharded = conform(rows, self.schema).withColumn("shard", _shard(count))
-        shards = set(range(count))
-        if changed is not None:
-            shards = {row[0] for row in changed.select(_shard(count)).distinct().collect()}
+        return shards_holding(typists, count) if count else None
+
+    def _read_shards(self, shards: Collection[int] | None) -> DataFrame:
+        paths = [self.path] if shards is None else [f"{self.path}/shard={n}" for n in shards]
+        paths = [path for path in paths if filesystem.exists(self.spark, path)]
+        if not paths:
+            return empty(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).option("recursiveFileLookup", "true")
+        if self.file_format == "csv":
+            reader = reader.options(**_CSV_READING)
+        return reader.schema(ddl(self.schema)).load(paths)
+
+    def _write_shards(self, rows: DataFrame, count: int, shards: Collection[int] | None) -> None:
+        sharded = conform(rows, self.schema).withColumn("shard", shard_of(count))
+        if shards is not None:
             if not shards:
                 return
-            sharded = sharded.where(f"shard IN ({', '.join(map(str, shards))})")
+            listed = ", ".join(map(str, shards))
+            sharded, count = sharded.where(f"shard IN ({listed})"), len(shards)
         order = ["shard", "user_id", *map(F.asc_nulls_last, self.order)]
         writer = self._writer(sharded.repartitionById(count, "shard").sortWithinPartitions(*order))
 
-        filesystem.write_text(self.spark, f"{self.path}/_SHARDS_{count}")
-        before = self._files()
+        before = self._files(shards)
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("shard").save(self.path)
-        after = self._files()
+        after = self._files(shards)
         # Spark leaves a shard alone if it has no rows for it, which shows in a surviving file.
-        for shard in shards & {before[path] for path in after if path in before}:
+        for shard in {before[path] for path in after if path in before}:
             self._write_empty(shard)
-        if not after:
+        if shards is None and not after:
             self._write_empty(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -93,20 +136,11 @@ class ShardedOutput:
     def _write_empty(self, shard: int) -> None:
         self._writer(empty(self.spark, self.schema)).save(f"{self.path}/shard={shard}")
 
-    def _files(self) -> dict[str, int]:
-        paths = filesystem.find(self.spark, self.path, "shard=*/part-*")
+    def _files(self, shards: Collection[int] | None) -> dict[str, int]:
+        patterns = (f"shard={shard}/part-*" for shard in (["*"] if shards is None else shards))
+        paths = (path for each in patterns for path in filesystem.find(self.spark, self.path, each))
         return {path: int(path.split("/")[-2].removeprefix("shard=")) for path in paths}
 
-    def _shard_count(self) -> int:
-        if recorded := filesystem.find(self.spark, self.path, "_SHARDS_*"):
-            return int(recorded[0].rpartition("_")[2])
-        configured = self.spark.conf.get(SHARDS_SETTING, None)
-        return int(configured or self.spark.sparkContext.defaultParallelism)
-
-
-def _shard(count: int) -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(count)).cast("int")
-
 
 class Reports[T](NamedTuple):
     """One thing for each of the three dashboard reports, such as its rows or its folder."""

@@ -12,32 +12,36 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycadence import schemas
-from keycadence.schemas import LESSON_KEY, Schema, empty
+from keycadence import filesystem, schemas
+from keycadence.operators.joins import without_few
+from keycadence.schemas import LESSON_KEY, TYPIST, TYPIST_DAY, Schema, ddl, empty
 from keycadence.sources.batches import COMPACT_AFTER, NO_BATCH, BatchTable, Kind
 from keycadence.sources.outputs import ShardedOutput
-from keycadence.workspace import concurrently
+from keycadence.workspace import concurrently, scanned_bytes
 
 _LOGS = {
     "import_log": schemas.IMPORT_LOG,
     "merge_log": schemas.MERGE_LOG,
     "quarantined_messages": schemas.LESSON_FEED,
 }
+_VIEWS_SETTING = "spark.keycadence.viewsOf"
+_LAST_ID = "_LAST_ID"
 
 
 class Store:
     """The tables under one location.
 
     `lessons_raw`, `keystats_raw`, `daily_metrics` and `key_metrics` are the four public tables.
-    `daily_state` and `key_state` hold the full reports, numbered by the raw batch they include.
+    `daily_state` and `key_state` hold the full reports, `stamp_state` the totals of each lesson and
+    `mark_state` each typist's mark. These are numbered by the raw batch that they include.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         def raw(name: str, schema: Schema) -> BatchTable:
-            return BatchTable(spark, f"{location}/{name}", schema, LESSON_KEY)
+            return BatchTable(spark, f"{location}/{name}", schema, LESSON_KEY, COMPACT_AFTER)
 
-        def state(name: str, schema: Schema, *key: str) -> BatchTable:
-            return BatchTable(spark, f"{location}/{name}", schema, key, COMPACT_AFTER)
+        def sharded(name: str, schema: Schema, key=(), by=TYPIST) -> BatchTable:
+            return BatchTable(spark, f"{location}/{name}", schema, key, COMPACT_AFTER, by)
 
         def output(name: str, schema: Schema, order: str) -> ShardedOutput:
             return ShardedOutput(spark, f"{location}/{name}", schema, [order], "parquet")
@@ -48,11 +52,11 @@ class Store:
         self.keystats_raw = raw("keystats_raw", schemas.KEYSTATS_RAW)
         self.daily_metrics = output("daily_metrics", schemas.DAILY_METRICS, "date")
         self.key_metrics = output("key_metrics", schemas.KEY_METRICS, "key")
-        self.daily_state = state("daily_state", schemas.DAILY_REPORT, "user_id", "day")
-        self.key_state = state("key_state", schemas.KEY_STATE, "user_id")
-        self._logs = {
-            name: BatchTable(spark, f"{location}/{name}", schema) for name, schema in _LOGS.items()
-        }
+        self.daily_state = sharded("daily_state", schemas.DAILY_REPORT, TYPIST_DAY)
+        self.key_state = sharded("key_state", schemas.KEY_STATE, TYPIST)
+        self.stamp_state = sharded("stamp_state", schemas.STAMP_TOTALS, LESSON_KEY, TYPIST_DAY)
+        self.mark_state = sharded("mark_state", schemas.MARKS, TYPIST)
+        self._logs = {name: sharded(name, schema) for name, schema in _LOGS.items()}
 
     def create(self) -> Self:
         """Create each of the four tables that is absent. Existing tables keep their rows."""
@@ -79,33 +83,50 @@ class Store:
             raise FileExistsError(f"the store at {self.location} is already in use")
         self.keystats_raw.append(keystats, len(batches))
         self.lessons_raw.append(lessons, len(batches))
+        self._refresh_views()
         return self
 
     def version(self) -> int:
         """The number of the newest batch that counts."""
+        if self._half_compacted():
+            raise RuntimeError(f"compaction of {self.location} was stopped; compact it again")
         version = self.lessons_raw.last_batch()
         if version == NO_BATCH:
             raise FileNotFoundError(f"there is no store at {self.location}; create it first")
         return version
 
     def lessons(self) -> DataFrame:
-        """The lessons stored now. Later writes do not change the frame."""
+        """The lessons stored now. The next write does not change the frame."""
         return self.lessons_raw.read(self.version())
 
     def keystats(self) -> DataFrame:
-        """The key rows stored now. Later writes do not change the frame."""
+        """The key rows stored now. The next write does not change the frame."""
         return self.keystats_raw.read(self.version())
 
-    def log(self, name: str) -> DataFrame:
-        """The rows of `import_log`, `merge_log` or `quarantined_messages`."""
-        return self._logs[name].read(self.version())
+    def log(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows of `import_log`, `merge_log` or `quarantined_messages`, `among` some typists."""
+        return self._logs[name].read(self.version(), among)
+
+    def register_views(self) -> Self:
+        """Let SQL in this session name `lessons_raw` and `keystats_raw`.
+
+        The views follow every write that this session makes to the store. Register them again to
+        see those of another application.
+        """
+        self.lessons().createOrReplaceTempView("lessons_raw")
+        self.keystats().createOrReplaceTempView("keystats_raw")
+        self.spark.conf.set(_VIEWS_SETTING, self.location)
+        return self
+
+    def written_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The lessons and the key rows that came after a version and still count."""
+        now = self.version()
+        tables = (self.lessons_raw, self.keystats_raw)
+        return tuple(table.written_since(version, now) for table in tables)
 
     def touched_since(self, version: int) -> DataFrame:
         """The typist and stamp of every raw row that was written after a version, with repeats."""
-        lessons, keystats = (
-            table.written_in(self.batches_since(table, version)).select(*LESSON_KEY)
-            for table in (self.lessons_raw, self.keystats_raw)
-        )
+        lessons, keystats = (rows.select(*LESSON_KEY) for rows in self.written_since(version))
         return lessons.union(keystats)
 
     def batches_since(self, table: BatchTable, version: int) -> dict[int, Kind]:
@@ -116,7 +137,7 @@ class Store:
         """The columns and types that the four tables' files hold, with each table's `row_count`."""
 
         def columns(name: str, files: str, rows: DataFrame) -> DataFrame:
-            stored = self.spark.read.parquet(files).drop("id", "shard").dtypes
+            stored = self.spark.read.parquet(files).drop("id", "shard", "_origin").dtypes
             pairs = ", ".join(f"'{column}', '{kind}'" for column, kind in stored)
             return rows.agg(F.count("*").alias("row_count")).selectExpr(
                 f"'{name}' AS table_name",
@@ -140,16 +161,33 @@ class Store:
         """Like `append`, but a lesson replaces all rows of its typist and stamp in both tables."""
         self._commit(lessons, keystats, logs, replacing=lessons.select(*LESSON_KEY))
 
-    def compact(self) -> None:
-        """Rewrite the raw tables and their logs as one batch, without changing any row.
+    def compact(self, erasing: DataFrame | None = None) -> None:
+        """Overwrite the raw tables and their logs with just the rows that count, as one batch.
 
-        This spares readers the many small batches of a stream and the filtering of merged lessons,
-        and makes a shallow copy independent of its source.
+        This frees the space of replaced rows, and makes a shallow copy independent of its source.
+        The typists in `erasing` are left out. The new tables are first written beside the old ones,
+        so a stop loses nothing: the store refuses to be read until it is compacted again.
         """
-        batch = self.version() + 1
-        tables = [table for table in (self.keystats_raw, *self._logs.values()) if table.batches()]
-        concurrently(self.spark, *(partial(table.compact, batch) for table in tables))
-        self.lessons_raw.compact(batch)
+        self._finish_compaction()
+        version = self.version()
+        tables = {name: table for name, table in self._compacted().items() if table.batches()}
+
+        def copy(name: str, table: BatchTable) -> None:
+            rows, target = table.read(version), self._compaction_path(name)
+            if erasing is not None:
+                rows = without_few(rows, erasing, TYPIST)
+            rows.write.mode("overwrite").parquet(target)
+            if "id" in table.schema:
+                last_id = str(_greatest_id(table, version))
+                filesystem.write_text(self.spark, f"{target}/{_LAST_ID}", last_id)
+
+        concurrently(self.spark, *(partial(copy, *entry) for entry in tables.items()))
+        plan = " ".join([str(version + 1), *tables])
+        filesystem.write_text(self.spark, self._compaction_path("_PENDING"), plan)
+        self._finish_compaction()
+        for name in tables:
+            filesystem.remove(self.spark, self._compaction_path(name))
+        self._refresh_views()
 
     def write_key_rows(self, rows: DataFrame, batch: int, replacing: DataFrame | None) -> None:
         """The first half of a write. Nobody sees these rows until `write_lessons` follows."""
@@ -159,6 +197,38 @@ class Store:
         """The second half of a write, which makes the whole batch count."""
         _write_numbered(self.lessons_raw, rows, batch, replacing)
 
+    def _refresh_views(self) -> None:
+        if self.spark.conf.get(_VIEWS_SETTING, None) == self.location:
+            self.register_views()
+
+    def _compacted(self) -> dict[str, BatchTable]:
+        return {"lessons_raw": self.lessons_raw, "keystats_raw": self.keystats_raw, **self._logs}
+
+    def _compaction_path(self, name: str) -> str:
+        return f"{self.location}/compaction/{name}"
+
+    def _half_compacted(self) -> list[str]:
+        """The batch number and the tables of a compaction whose copies are not yet all in place."""
+        path = self._compaction_path("_PENDING")
+        exists = filesystem.exists(self.spark, path)
+        return filesystem.read_text(self.spark, path).split() if exists else []
+
+    def _finish_compaction(self) -> None:
+        if not (pending := self._half_compacted()):
+            return
+        batch = int(pending[0])
+
+        def overwrite(name: str) -> None:
+            table, source = self._compacted()[name], self._compaction_path(name)
+            rows = self.spark.read.schema(ddl(table.schema)).parquet(source)
+            table.rebuild(rows, batch, scanned_bytes(rows))
+            if "id" in table.schema:
+                last_id = filesystem.read_text(self.spark, f"{source}/{_LAST_ID}")
+                filesystem.write_text(self.spark, f"{table.folder(batch)}/{_LAST_ID}", last_id)
+
+        concurrently(self.spark, *(partial(overwrite, name) for name in pending[1:]))
+        filesystem.write_text(self.spark, self._compaction_path("_PENDING"))
+
     def _commit(
         self,
         lessons: DataFrame,
@@ -175,23 +245,34 @@ class Store:
             *(partial(self._logs[name].append, rows, batch) for name, rows in logs.items()),
         )
         self.write_lessons(lessons, batch, replacing)
+        self._refresh_views()
 
 
 def _write_numbered(
     table: BatchTable, rows: DataFrame, batch: int, replacing: DataFrame | None
 ) -> None:
-    first_id = _greatest_id(table, batch - 1) + 1
-    numbered = rows.withColumn("id", F.monotonically_increasing_id() + first_id)
-    if replacing is None:
-        table.append(numbered, batch)
-    else:
-        table.upsert(numbered, batch, replacing)
+    """The tasks take ids in turn, so a batch uses up about as many as it has rows."""
+    spark = table.spark
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffled, spark.sparkContext.defaultParallelism)
+    # The lower 33 bits of this number count the rows of a task.
+    turn = F.monotonically_increasing_id() % 2**33
+    new_id = turn * tasks + F.spark_partition_id() + (_greatest_id(table, batch - 1) + 1)
+    table.upsert(rows.coalesce(tasks).withColumn("id", new_id), batch, replacing)
 
 
 def _greatest_id(table: BatchTable, through: int) -> int:
-    """Ids rise from batch to batch, so only the newest batch with rows has to be read."""
-    for number, kind in reversed(table.batches(through).items()):
-        greatest = table.written_in({number: kind}).agg(F.max("id")).first()[0]
-        if greatest is not None:
-            return greatest
-    return 0
+    """Ids rise from batch to batch. So only the newest one is read, and that only once."""
+    batches = table.batches(through)
+    if not batches:
+        return 0
+    newest = max(batches)
+    record = f"{table.folder(newest)}/{_LAST_ID}"
+    if filesystem.exists(table.spark, record) and (text := filesystem.read_text(table.spark, record)):
+        return int(text)
+    older = max((number for number in batches if number < newest), default=NO_BATCH)
+    greatest = table.written_since(older, newest).agg(F.max("id")).first()[0]
+    if greatest is None:
+        greatest = _greatest_id(table, older)
+    filesystem.write_text(table.spark, record, str(greatest))
+    return greatest

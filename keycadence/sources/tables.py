@@ -8,21 +8,14 @@ from keycadence import filesystem
 from keycadence.schemas import INPUT_TABLES, ddl
 from keycadence.sources.outputs import Reports, ShardedOutput, report_folders
 from keycadence.sources.store import Store
+from keycadence.sources.uploads import spread_files
 from keycadence.workspace import scratch_folder
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet file or folder at `path`, as the input table `name`."""
     rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
-    return spread_files(rows) if "body" in INPUT_TABLES[name] else rows
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """File bodies compress so well that few splits hold much parsing work; use every core."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, files.columns[0])
+    return spread_files(rows) if name == "history_files" else rows
 
 
 def stream_table(

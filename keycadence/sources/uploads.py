@@ -1,19 +1,32 @@
 """Uploaded files as they lie in storage, turned into the `export_files` and `history_files` tables.
 
 Files of many typists lie in folders named `user_id=<number>`. For one typist's files, pass the
-`user_id` instead. Spark does not list files of zero bytes, so they count as not uploaded.
+`user_id` instead.
 """
 
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keycadence import schemas
+from keycadence import filesystem, schemas
 from keycadence.functions.stamps import instant_at
 from keycadence.schemas import conform
+from keycadence.workspace import scanned_bytes
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """File bodies compress so well that few splits hold much parsing work; use every core."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if scanned_bytes(files) >= cores * spark._jconf.filesOpenCostInBytes():
+        return files
+    return files.repartition(cores, files.columns[0])
+
+
 def _describe(files: DataFrame, id_column: str, user_id: int | None) -> DataFrame:
     from_folder = F.regexp_extract("path", r".*/user_id=(-?\d+)/", 1).try_cast("bigint")
     unowned = F.raise_error(F.concat(F.lit("no user_id=<number> folder in "), "path"))
@@ -34,16 +47,33 @@ def _load(reader, path: str, pattern: str) -> DataFrame:
     return reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(path)
 
 
+def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Spark skips files of zero bytes, but an empty upload must be rejected like any bad one."""
+    files = _load(spark.read, path, pattern)
+    blanks = [
+        {"path": file, "ms": modified}
+        for file, modified in filesystem.empty_files(spark, path)
+        if fnmatchcase(file.rpartition("/")[2], f"[!._]{pattern}")
+    ]
+    if not blanks:
+        return files
+    listed = spark.createDataFrame(pa.Table.from_pylist(blanks))
+    return files.union(listed.selectExpr("path", "timestamp_millis(ms)", "0L", "binary('')"))
+
+
 def read_export_files(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
     """The `*.json` files at or under `path`. A file's modification time is its time of upload."""
-    files = _load(spark.read, path, "*.json")
+    files = _read_files(spark, path, "*.json")
     return conform(_describe(files, "export_id", user_id), schemas.EXPORT_FILES)
 
 
 def stream_export_files(
     spark: SparkSession, path: str, user_id: int | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_export_files` as a stream. Each upload needs a file name of its own."""
+    """`read_export_files` as a stream. Each upload needs a file name of its own.
+
+    A file of zero bytes, which would add nothing, does not appear.
+    """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -53,5 +83,5 @@ def stream_export_files(
 
 def read_history_files(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
     """The `*.csv` files at or under `path`."""
-    files = _load(spark.read, path, "*.csv")
+    files = _read_files(spark, path, "*.csv")
     return conform(_describe(files, "file_id", user_id), schemas.HISTORY_FILES)

@@ -23,7 +23,7 @@ from keycadence.operators.ordered import (
     with_position,
     with_running,
 )
-from keycadence.schemas import LESSON_FEED, LESSON_KEY, TYPIST
+from keycadence.schemas import LESSON_FEED, LESSON_KEY, MARKS, TYPIST
 from keycadence.streaming.job import FeedJob
 from keycadence.workspace import concurrently, stage
 
@@ -43,7 +43,7 @@ class LessonTriage(FeedJob):
 
     def __post_init__(self):
         self.verdicts = self.table("verdicts", {**_MESSAGE, "mark": "string", "verdict": "string"})
-        self.marks = self.table("marks", {"user_id": "bigint", "mark": "string"}, "user_id")
+        self.marks = self.table("marks", MARKS, "user_id", by=TYPIST)
         self.messages = {
             "new": self.table("new_lessons", LESSON_FEED),
             "late": self.table("late_lessons", LESSON_FEED),
@@ -108,7 +108,7 @@ class SlumpAlerts(FeedJob):
         alert = {**_MESSAGE, "recent_wpm": "double", "usual_wpm": "double"}
         self.alerts = self.table("alerts", alert)
         speeds = {"user_id": "bigint", "lesson_no": "bigint", "wpm": "double"}
-        self.last_speeds = self.table("last_speeds", speeds, "user_id")
+        self.last_speeds = self.table("last_speeds", speeds, "user_id", by=TYPIST)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         timed = source.where("speed > 0").select(*_MESSAGE, "received_at", wpm().alias("wpm"))

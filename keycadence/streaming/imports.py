@@ -9,7 +9,6 @@ from keycadence.plans import building, importing
 from keycadence.plans.publishing import publish_changes
 from keycadence.sources.outputs import Reports, ShardedOutput
 from keycadence.sources.store import Store
-from keycadence.sources.tables import spread_files
 from keycadence.streaming.job import TableJob
 from keycadence.workspace import stage
 
@@ -21,7 +20,7 @@ class ExportImport(TableJob):
     store: Store
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        importing.import_in_order(self.store, spread_files(rows))
+        importing.import_in_order(self.store, rows)
 
     def result(self) -> DataFrame:
         return self.store.log("import_log")
@@ -43,8 +42,9 @@ class LiveRefresh(ExportImport):
 
     def catch_up(self) -> None:
         """Publish what the store has gained since the last publication, or at first everything."""
-        markers = filesystem.find(self.spark, self.location, "published/[0-9]*")
-        published = max((int(path.rpartition("/")[2]) for path in markers), default=None)
+        record = f"{self.location}/published_version"
+        text = filesystem.exists(self.spark, record) and filesystem.read_text(self.spark, record)
+        published = int(text) if text else None
         version = self.store.version()
         if published == version:
             return
@@ -53,9 +53,9 @@ class LiveRefresh(ExportImport):
         else:
             typists = stage(self.store.touched_since(published).select("user_id").distinct())
             building.update_metrics(self.store, typists)
-            reports = building.stored_reports(self.store)
+            reports = building.stored_reports(self.store, among=typists)
             publish_changes(reports, self.folders, among=typists, keep_previous_lists=False)
-        filesystem.write_text(self.spark, f"{self.location}/published/{version}")
+        filesystem.write_text(self.spark, record, str(version))
 
     def result(self) -> DataFrame:
         return self.folders.weak.read()

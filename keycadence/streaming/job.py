@@ -9,16 +9,14 @@ their stamps. State is kept in RocksDB, where it can outgrow the executors' memo
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keycadence.functions.stamps import epoch_ms
 from keycadence.schemas import Schema
 from keycadence.sources.batches import COMPACT_AFTER, BatchTable
 from keycadence.workspace import scratch_scope, stage
@@ -102,31 +100,18 @@ class TableJob(StreamJob):
         stream = self.prepare(source).writeStream
         return stream.outputMode(self.output_mode).foreachBatch(apply_in_scope)
 
-    def table(self, name: str, schema: Schema, *key: str) -> BatchTable:
-        """One of the job's own tables."""
-        return BatchTable(self.spark, f"{self.location}/{name}", schema, key, COMPACT_AFTER)
+    def table(self, name: str, schema: Schema, *key: str, by: Sequence[str] = ()) -> BatchTable:
+        """One of the job's own tables. If batches look up rows in it, `by` names their columns."""
+        return BatchTable(self.spark, f"{self.location}/{name}", schema, key, COMPACT_AFTER, by)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Run the stateful plan once, and carry on in the job's session, which plans adaptively."""
         return stage(rows, self.spark)
 
 
-@dataclass
 class FeedJob(TableJob):
-    """A job on the lesson feed, which delivers some messages more than once.
-
-    By default all message ids are remembered. A copy carries the `received_at` of its original, so
-    if first deliveries are never more than `max_disorder` (such as "2 days") out of that order,
-    everything older is a copy and can be dropped and forgotten. A job that was started without
-    this bound cannot resume with one, nor the other way around.
-    """
-
-    max_disorder: str | None = field(default=None, kw_only=True)
+    """A job on the lesson feed, which delivers some messages more than once."""
 
     def each_message_once(self, feed: DataFrame) -> DataFrame:
-        """Drop further deliveries of a message, however much later they come."""
-        if self.max_disorder is None:
-            return feed.dropDuplicates(["message_id"])
-        timed = feed.withColumn("arrival", F.timestamp_millis(epoch_ms(F.col("received_at"))))
-        recent = timed.withWatermark("arrival", self.max_disorder)
-        return recent.dropDuplicates(["message_id", "arrival"]).drop("arrival")
+        """Keep the first delivery of each message and drop all others, however late they come."""
+        return feed.dropDuplicates(["message_id"])

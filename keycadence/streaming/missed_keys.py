@@ -12,6 +12,8 @@ from keycadence.functions.text import keyed
 from keycadence.schemas import LESSON_KEY, ddl
 from keycadence.streaming.job import StreamJob
 
+SALTS = 8
+
 _MISSED_KEY = {
     "keystat_id": "bigint",
     "lesson_id": "bigint",
@@ -26,7 +28,9 @@ _MISSED_KEY = {
 }
 
 
-def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame, salts: int = 1) -> DataFrame:
+def missed_keys_in_context(
+    lessons: DataFrame, keystats: DataFrame, salts: int = SALTS
+) -> DataFrame:
     """Each missed key joined to the lessons with its typist and well-formed stamp.
 
     Takes tables or streams. Both sides are cut to the rows and columns of the result first, since
@@ -49,10 +53,10 @@ def missed_keys_in_context(lessons: DataFrame, keystats: DataFrame, salts: int =
 class MissedKeyLog(StreamJob):
     """Joins a stream of lessons to one of key rows, whichever comes first and by however much.
 
-    Raise `salts` if single lessons come with floods of key rows. It cannot change on a restart.
+    One lesson's key rows are spread over `salts` partitions. That cannot change on a restart.
     """
 
-    salts: int = 1
+    salts: int = SALTS
 
     def writer(self, lessons: DataFrame, keystats: DataFrame) -> DataStreamWriter:
         joined = missed_keys_in_context(lessons, keystats, self.salts)

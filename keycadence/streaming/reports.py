@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keycadence import schemas
-from keycadence.functions.measures import mean_of, wpm
+from keycadence.functions.measures import mean_of, narrowed, wpm
 from keycadence.functions.stamps import day_of, instant_of, is_well_formed, stamp_at
 from keycadence.metrics import daily, habits, keys
 from keycadence.sources.exports import key_rows
@@ -15,7 +15,6 @@ from keycadence.streaming.job import FeedJob
 from keycadence.workspace import stage
 
 _DAY = {"user_id": "bigint", "day": "string"}
-_STAMP_TOTALS = {**_DAY, "time_stamp": "string", **daily.TOTALS, "ttfe_lesson": "bigint"}
 _KEY = {"user_id": "bigint", "key": "string"}
 _WEAK_KEY = {
     **_KEY,
@@ -48,10 +47,11 @@ class LiveDailyReport(FeedJob):
 
     Time to first error is a mean of minimums, which one streaming aggregation cannot hold. So the
     totals of each stamp are logged, and the days that a batch touches are added up from the log.
+    The log is sharded by typist and day, so a shared account's history is not read along with them.
     """
 
     def __post_init__(self):
-        self.stamps = self.table("stamp_totals", _STAMP_TOTALS)
+        self.stamps = self.table("stamp_totals", schemas.STAMP_TOTALS, by=schemas.TYPIST_DAY)
         self.days = self.table("days", {**_DAY, **schemas.DAY_MEASURES}, *_DAY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ class LiveWeakKeys(FeedJob):
     output_mode = "update"
 
     def __post_init__(self):
-        self.counts = self.table("key_counts", {**_KEY, **keys.COUNTS}, *_KEY)
+        counts = {**_KEY, **schemas.KEY_TOTALS}
+        self.counts = self.table("key_counts", counts, *_KEY, by=schemas.TYPIST)
         self.lists = self.table("weak_keys", _WEAK_KEY, "user_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ class LiveSessions(FeedJob):
     gap: timedelta = habits.SESSION_GAP
 
     def __post_init__(self):
-        self.sessions = self.table("sessions", _SESSION, "user_id", "first_at")
+        self.sessions = self.table("sessions", _SESSION, "user_id", "first_at", by=schemas.TYPIST)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return self.each_message_once(source.where(is_well_formed()).drop("histogram"))
@@ -133,7 +134,7 @@ class LiveSessions(FeedJob):
             stamp_at("first_at").alias("first_stamp"),
             stamp_at("last_at").alias("last_stamp"),
             "lessons",
-            F.coalesce("length", F.lit(0)).alias("total_chars"),
+            narrowed(F.zeroifnull("length")).alias("total_chars"),
             mean_of("wpm").alias("avg_wpm"),
         )
 

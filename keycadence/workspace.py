@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from keycadence import filesystem
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_creating_root = Lock()
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="keycadence-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a folder that ends with the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +35,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keycadence-"))
-    return context.getCheckpointDir()
+    with _creating_root:
+        return Path(_local_root().name).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -50,9 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, location = filesystem.resolve(spark, own_folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        filesystem.remove(spark, own_folder)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -67,6 +74,14 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that a frame reads, or 0 if the planner knows of none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return max((size for size in sizes if size < unknown), default=0)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

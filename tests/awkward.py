@@ -13,6 +13,7 @@ from keycadence.sources.archive import EXPORT_NAMES
 from tests.support import stamp
 
 CLASSROOM = 1
+ABSURD = 99
 ODD_STAMPS = (
     None,
     "",
@@ -169,3 +170,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             ("de-de", ord("ß"), "right", "little", "number"),
         ],
     }
+
+
+def absurd_tables() -> dict[str, list]:
+    """The awkward tables, plus a typist whose counts overflow 64 bits as soon as they are added."""
+    tables, most = awkward_tables(), 2**63 - 1
+    counts = dict.fromkeys(("length", "time_ms", "errors", "hit_count", "miss_count"), most)
+    for name in ("lessons_raw", "keystats_raw"):
+        rows = tables[name]
+        rows += [row | counts | {"user_id": ABSURD, "id": -row["id"]} for row in rows[:200]]
+    return tables

@@ -7,7 +7,7 @@ from keycadence.session import build_session
 from keycadence.sources.outputs import report_folders
 from keycadence.sources.store import Store
 from keycadence.sources.tables import Tables
-from tests.awkward import awkward_tables
+from tests.awkward import absurd_tables, awkward_tables
 from tests.support import write_tables
 
 
@@ -49,6 +49,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,6 +69,11 @@ def awkward(spark, tmp_path_factory) -> Tables:
     return Tables(spark, write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()))
 
 
+@pytest.fixture(scope="session")
+def absurd(spark, tmp_path_factory) -> Tables:
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("absurd"), **absurd_tables()))
+
+
 @pytest.fixture(scope="session")
 def blank(spark, tmp_path_factory) -> Tables:
     return Tables(spark, write_tables(tmp_path_factory.mktemp("blank")))

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -87,6 +88,20 @@ def files_under(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill the files with zeros for a while, so that any job that reads them fails."""
+    originals = {path: path.read_bytes() for path in paths}
+    assert originals
+    for path, content in originals.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            path.write_bytes(content)
+
+
 def _sort_key(row: Iterable) -> list:
     return [(value is None, str(value) if isinstance(value, list) else value) for value in row]
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from keycadence.plans.importing import import_latest
 from keycadence.sources.exports import check_exports, key_rows, lesson_rows, parse_exports
 from keycadence.sources.uploads import read_export_files
 from tests import sample
@@ -53,6 +54,7 @@ VALIDITY = {
         '[{"timeStamp": null, "speed": null, "histogram": null}]',
         '[{"Length": "x", "client": {"refused": 1}, "speed": 2e2}]',
         '[{"histogram": [{"codePoint": {"any": "thing"}}]}]',
+        '[{"histogram": [{"codePoint": {"a": 1, "a": 2}}, {"codePoint" : [{"a": 1, "a": 2}]}]}]',
     ],
 }
 
@@ -135,6 +137,16 @@ def test_files_are_read_from_typists_folders(spark, tmp_path):
     assert {str(time) for time in values(files, "uploaded_at")} == {"1970-01-02 00:00:00"}
 
 
+def test_an_empty_latest_upload_is_rejected_and_no_older_one_steps_in(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for modified, text in enumerate([json.dumps(sample.LESSONS), ""], 1):
+        (tmp_path / f"inbox/{modified}.json").write_text(text)
+        os.utime(tmp_path / f"inbox/{modified}.json", (0, modified))
+    outcome = import_latest(store, read_export_files(spark, f"{tmp_path}/inbox", user_id=7))
+    assert values(outcome, "status", "validity") == [("rejected", "malformed")]
+    assert store.lessons().isEmpty()
+
+
 def test_a_file_needs_to_exist_and_to_have_a_typist(spark, tmp_path):
     path = tmp_path / "export.json"
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -1,15 +1,26 @@
 """What the batch jobs leave in the store, and what happens when they stop or run twice."""
 
+import json
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from keycadence import daily_metrics, key_metrics, schemas
-from keycadence.plans import building, importing, publishing, state, syncing, upkeep
+from keycadence.plans import building, importing, publishing, purging, state, syncing, upkeep
 from keycadence.sources.outputs import ShardedOutput
 from keycadence.sources.store import Store
 from tests.sample import LESSONS, STAMPS, entry, lesson
-from tests.support import NOW, assert_same_rows, files_under, frame, stop, uploads, values
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    files_under,
+    frame,
+    stop,
+    unreadable,
+    uploads,
+    values,
+)
 
 
 def feed(spark, *messages: tuple):
@@ -113,6 +124,61 @@ def test_a_typist_whose_export_is_rejected_keeps_the_old_reports(spark, store, f
     assert values(folders.daily.read(), "user_id") == [1, 2, 2, 2]
 
 
+def test_absurd_numbers_spoil_only_their_own_totals(spark, store, folders):
+    most = 2**63 - 1
+    absurd = [
+        lesson(STAMPS[0], entry(97, most, 1), entry(97, 5, 0), entry(98, 7, 0), length=most),
+        lesson(STAMPS[1], length=most, speed="too fast"),
+    ]
+    body = json.dumps(absurd).replace('"too fast"', "1e999")
+    outcome = building.refresh(store, uploads(spark, (1, LESSONS), (2, body)), folders)
+    assert values(outcome, "status") == ["published"] * 2
+    own = [rows.where("user_id = 1") for rows in (store.lessons(), store.keystats())]
+    assert_same_rows(folders.daily.read().where("user_id = 1"), daily_metrics(*own))
+    days = folders.daily.read().where("user_id = 2")
+    assert values(days, "total_chars", "total_keystrokes", "avg_wpm") == [(None, None, 40)]
+
+    importing.import_latest(store, uploads(spark, (2, [lesson(STAMPS[2], entry(97, 1, 1))])))
+    state.update_keys(store)
+    keys = store.key_state.read().where("user_id = 2")
+    assert values(keys, "key", "attempts", "errors") == [("a", None, 2), ("b", 7, 0)]
+
+
+def test_fetching_opens_only_the_named_typists_shards(spark, store, folders, tmp_path):
+    building.refresh(store, uploads(spark, *((n, LESSONS) for n in range(20))), folders)
+    files = (tmp_path / "reports").rglob("*.csv")
+    with unreadable(path for path in files if "\n7," not in path.read_text()):
+        daily, key, weak = publishing.fetch_reports(folders, [7, 7])
+        assert values(daily, "row_no", "num_lessons") == [(1, 2), (2, 1), (3, 1)]
+        assert values(key, "user_id") == [7] * 5
+        assert values(weak, "row_no", "key") == [(1, "a"), (2, " ")]
+        assert publishing.fetch_reports(folders, []).daily.isEmpty()
+    assert publishing.fetch_reports(folders, [99]).key.isEmpty()
+
+
+def test_a_purge_leaves_the_typist_in_no_file_even_after_a_stop(spark, store, folders, tmp_path):
+    def typists_in_files() -> set[int]:
+        tables = (pq.ParquetFile(path).read() for path in tmp_path.rglob("*.parquet"))
+        lines = (line for path in tmp_path.rglob("*.csv") for line in path.open().readlines()[1:])
+        found = {user_id for table in tables for user_id in table["user_id"].to_pylist()}
+        return found | {int(line.partition(",")[0]) for line in lines}
+
+    exports = uploads(spark, (1, LESSONS[:3]), (2, LESSONS), (3, [lesson("Invalid Date")]))
+    importing.import_in_order(store, exports)
+    building.build_metrics(store, folders)
+    syncing.merge_lessons(store, feed(spark, (1, STAMPS[0], "x"), (2, None, "y")))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "compact", stop)
+        purging.purge_inactive(store, folders, "2025-02-15")
+    outcome = purging.purge_inactive(store, folders, "2025-02-15")
+    assert values(outcome.where("purged"), "user_id", "removed_lessons") == [(1, 3)]
+    assert typists_in_files() == {2, 3}
+
+    before = files_under(tmp_path)
+    assert values(purging.purge_inactive(store, folders, "2025-02-15"), "purged") == [False] * 2
+    assert files_under(tmp_path) == before
+
+
 def test_an_empty_list_leaves_the_previous_one(spark, store, folders):
     busy = lesson(STAMPS[0], entry(ord("x"), 900, 1, 90), entry(ord("y"), 300, 9, 90))
     importing.import_latest(store, uploads(spark, (1, LESSONS), (2, [busy])))
@@ -169,7 +235,7 @@ def test_compaction_changes_no_row_and_counts_none_twice(spark, store):
     building.update_metrics(store)
     correction = feed(spark, (3, STAMPS[0], "z"))
     syncing.merge_lessons(store, correction)
-    lessons, keystats = store.lessons(), store.keystats()
+    lessons, keystats = store.lessons().toArrow(), store.keystats().toArrow()
     store.compact()
     assert len(store.lessons_raw.batches()) == len(store.keystats_raw.batches()) == 1
     assert_same_rows(store.lessons(), lessons)

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from keycadence.operators.joins import lookup
+from keycadence.plans import importing
 from keycadence.queries import catalog, ingest, keys, lessons, reports
+from keycadence.sources.exports import parse_exports
 
 
 def plan_of(rows) -> str:
@@ -53,6 +55,16 @@ def test_files_are_parsed_once(spark, typical):
     assert history.count(r"(?!\r?\n|\z)") == 1
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "screened"])
+def test_superseded_bodies_are_dropped_before_any_shuffle(typical, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    exports = typical.read("export_files")
+    latest = importing.latest_exports(exports, typical.lessons())
+    above_the_bodies = plan_of(parse_exports(latest)).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_bodies.rpartition("Exchange")[2]
+    assert latest.count() == exports.select("user_id").distinct().count()
+
+
 def test_first_and_last_lessons_are_limited_before_the_shuffle(spark, typical):
     plan = plan_of(lessons.typist_summary(spark, typical.folder))
     assert len(re.findall(r"WindowGroupLimit \[user_id.*, 10, Partial", plan)) == 2

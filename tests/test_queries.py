@@ -2,14 +2,21 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.compute as pc
 import pytest
 
 from keycadence.queries import catalog
 from keycadence.queries.sql import has_statement
+from tests.awkward import ABSURD
 from tests.support import assert_matches_sql
 
 QUERIES = catalog()
 ROWS_WITHOUT_DATA = {"create_store_tables": 33, "raw_quality_report": 12, "forecast_scorecard": 10}
+ADDING_UP = """character_class_metrics daily_report finger_metrics hour_of_week_profile
+key_daily_trends key_latency_percentiles key_miss_forecast key_report layout_text_type_totals
+lesson_key_reconciliation period_metrics pooled_daily_report pooled_key_report practice_plan
+practice_sessions session_fatigue stale_keys text_type_rolling_metrics typist_summary
+weak_key_history""".split()
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +51,11 @@ def test_query_equals_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["blank"])
 def test_query_runs_on_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ADDING_UP)
+@pytest.mark.parametrize("tables", ["absurd"])
+def test_absurd_counts_stop_no_query_and_change_no_other_typist(results, awkward, name, tables):
+    found = results[name, tables].result()
+    if "user_id" in found.column_names and has_statement(name):
+        assert_matches_sql(found.filter(pc.field("user_id") != ABSURD), name, awkward.folder)

@@ -11,7 +11,7 @@ from keycadence import schemas
 from keycadence.sources import archive
 from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
-from keycadence.workspace import concurrently, scratch_folder, scratch_scope, stage
+from keycadence.workspace import concurrently, scanned_bytes, scratch_folder, scratch_scope, stage
 from tests.support import assert_same_rows, files_under, frame, stop, values
 
 PAIR = {"name": "string", "value": "bigint"}
@@ -40,13 +40,28 @@ def test_upserts_replace_and_remove_by_key(spark, tmp_path, compact_after):
     newer = frame(spark, PAIR, [("a", 6), (None, 7)])
     table.upsert(newer, 1, replacing=newer)
     table.upsert(frame(spark, PAIR, [("a", 8)]), 2, replacing=frame(spark, PAIR, [("a",), ("b",)]))
+    assert values(table.read(through=1), "value") == [3, 4, 6, 7]
     table.append(frame(spark, PAIR, [("a", 9)]), 3)
     assert values(table.read(), "value") == [4, 7, 8, 9]
-    assert values(table.read(through=1), "value") == [3, 4, 6, 7]
     assert values(table.read(among=frame(spark, {"name": "string"}, [(None,)])), "value") == [7]
     assert (table.batches() == {2: Kind.FULL, 3: Kind.APPEND}) == bool(compact_after)
 
 
+def test_a_long_run_keeps_few_folders_and_leaves_a_large_one_alone(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = BatchTable(spark, str(tmp_path), PAIR, ["name"], compact_after=3)
+    table.append(spark.range(20_000).selectExpr("string(id) AS name", "-1 AS value"), 0)
+    large = files_under(tmp_path / "batch=0")
+    for batch in range(1, 9):
+        row = frame(spark, PAIR, [(str(batch % 3), batch)])
+        table.upsert(row, batch, replacing=row if batch < 7 else None)
+        assert len(list(tmp_path.glob("batch=*"))) <= 4
+    assert files_under(tmp_path / "batch=0") == large
+    assert values(table.read().where("name IN ('0', '1', '2')"), "value") == [4, 5, 6, 7, 8]
+    assert values(table.written_since(5), "value") == [6, 7, 8]
+    assert values(table.replaced_since(4), "name") == ["0", "2"]
+
+
 def test_a_batch_can_be_written_again_and_counts_only_once_closed(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIR)
     for value in (1, 2):
@@ -80,6 +95,30 @@ def test_a_shallow_copy_leaves_its_source_alone_and_continues_its_ids(spark, awk
     assert files_under(awkward.folder) == before
 
 
+def test_ids_rise_with_the_rows_and_are_never_used_twice(spark, store):
+    for _ in range(2):
+        store.append(spark.range(0, 400, 1, 40).toDF("user_id"), stamped(spark))
+    ids = values(store.lessons(), "id")
+    assert len(set(ids)) == 800 and ids[-1] < 2000
+    store.compact(erasing=spark.range(400).toDF("user_id"))
+    store.append(stamped(spark, "later"), stamped(spark))
+    assert values(store.lessons(), "id")[0] > ids[-1]
+
+
+def test_a_stopped_compaction_loses_nothing_and_views_follow(spark, store):
+    store.register_views().append(stamped(spark, "a", "b"), stamped(spark, "a", "b"))
+    Store(spark, store.location).upsert(stamped(spark, "a"), stamped(spark))
+    assert values(spark.table("keystats_raw"), "time_stamp") == ["b"]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "_close", stop)
+        store.compact()
+    with pytest.raises(RuntimeError, match="compact it again"):
+        store.lessons()
+    store.compact()
+    assert values(spark.table("lessons_raw"), "time_stamp") == ["a", "b"]
+    assert values(spark.read.parquet(store.keystats_raw.path), "time_stamp") == ["b"]
+
+
 def test_a_store_is_never_started_over_another(awkward, store):
     with pytest.raises(FileExistsError):
         store.fill_from(*awkward.raw())
@@ -104,6 +143,7 @@ def test_an_unfinished_write_stays_invisible_whatever_follows(spark, store, monk
 
 def test_csv_keeps_hard_keys_for_spreadsheets_and_for_reading_back(spark, folders):
     keys = [" ", "\t", "\n", "\r", "\r\n", '"', ",", "\\", '\\"', "#", "null", "ß", "😀", ' "a" ']
+    keys.append(chr(0xFFFF) * 3)
     rows = key_report(spark, *((n % 2, key, 1, None, 1 / 3, "") for n, key in enumerate(keys)))
     folders.key.replace(rows)
     assert_same_rows(folders.key.read(), rows)
@@ -138,6 +178,15 @@ def test_a_change_rewrites_only_the_typists_shard(spark, folders, configure):
     assert own == ["A", "a", "b"]
 
 
+def test_shards_multiply_as_the_data_grows(spark, folders, configure):
+    rows = stage(key_report(spark, *((user_id, "a") for user_id in range(300))).coalesce(1))
+    folders.key.replace(rows)
+    configure({"spark.keycadence.shardBytes": str(scanned_bytes(rows) // 12)})
+    folders.key.replace(rows, changed=rows.limit(1))
+    assert len(csv_files(folders.key.path)) == 16
+    assert_same_rows(folders.key.read(), rows)
+
+
 def test_a_change_empties_a_shard_that_lost_its_rows(spark, folders):
     only_row = key_report(spark, (1, "a"))
     folders.key.replace(only_row)

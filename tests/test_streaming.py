@@ -8,25 +8,31 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from keycadence import schemas
+from keycadence import daily_metrics, key_metrics, schemas
 from keycadence.plans import building
 from keycadence.queries.sql import statement
+from keycadence.sources.exports import key_rows, lesson_rows, parse_exports
 from keycadence.sources.store import Store
 from keycadence.sources.tables import stream_table
-from keycadence.streaming import imports
+from keycadence.streaming import imports, missed_keys
 from keycadence.streaming.arrivals import LessonTriage, SlumpAlerts
 from keycadence.streaming.imports import ExportImport, LiveRefresh
-from keycadence.streaming.missed_keys import MissedKeyLog
+from keycadence.streaming.missed_keys import MissedKeyLog, missed_keys_in_context
 from keycadence.streaming.reports import FeedMonitor, LiveDailyReport, LiveSessions, LiveWeakKeys
 from tests.awkward import awkward_tables
+from tests.sample import LESSONS, STAMPS
 from tests.support import (
     NOW,
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     run_sql,
     stop,
+    unreadable,
+    uploads,
     values,
 )
 
@@ -107,20 +113,6 @@ def test_slumps_are_followed_across_batches(spark, awkward, tmp_path):
     assert_matches_sql(alerts, "stream_slump_alerts", awkward.folder)
 
 
-@pytest.mark.parametrize(
-    ("job", "query"), [(FeedMonitor, "stream_sliding_activity"), (LiveWeakKeys, "stream_weak_keys")]
-)
-def test_copies_of_forgotten_messages_are_still_dropped(spark, awkward, tmp_path, job, query):
-    landing = Landing(spark, tmp_path, "lesson_feed")
-    forgetful = job(spark, str(tmp_path), max_disorder="20 minutes")
-    for piece in thirds(MESSAGES + MESSAGES[:30]):
-        landing.receive(piece)
-        running = forgetful.start(landing.stream)
-        running.awaitTermination()
-    assert sum(state.numRowsRemoved for state in running.lastProgress.stateOperators) > 0
-    assert_matches_sql(forgetful.result(), query, awkward.folder)
-
-
 def message(message_id: int, time: str, hits: int = 0) -> dict:
     return {
         "message_id": message_id,
@@ -131,6 +123,60 @@ def message(message_id: int, time: str, hits: int = 0) -> dict:
     }
 
 
+def test_a_first_delivery_counts_however_late_it_comes(spark, tmp_path):
+    job, landing = LiveSessions(spark, str(tmp_path)), Landing(spark, tmp_path, "lesson_feed")
+    landing.receive([message(1, "10:00")])
+    job.run(landing.stream)
+    landing.receive([message(1, "10:00"), message(2, "10:10") | {"received_at": NOW.replace(2020)}])
+    assert values(job.run(landing.stream), "lessons") == [2]
+
+
+def others_shards(folder: Path, user_id: int) -> list[Path]:
+    """The files of all shards, in any table under the folder, that hold nothing of the typist."""
+
+    def holds_typist(path: Path) -> bool:
+        if path.suffix == ".csv":
+            return f"\n{user_id}," in path.read_text()
+        return user_id in pq.ParquetFile(path).read()["user_id"].to_pylist()
+
+    files = list(folder.rglob("shard=*/part-*"))
+    own = {path.parent for path in files if holds_typist(path)}
+    return [path for path in files if path.parent not in own]
+
+
+@pytest.mark.parametrize("job_type", [LiveDailyReport, LiveWeakKeys, LiveSessions])
+def test_a_batch_reads_only_its_own_shards(spark, configure, monkeypatch, tmp_path, job_type):
+    configure({"spark.keycadence.shardBytes": "2000"})
+    landing = Landing(spark, tmp_path, "lesson_feed")
+    for time, first_id in (("10:00", 0), ("10:10", 100)):
+        landing.receive([message(first_id + n, time, 200) | {"user_id": n} for n in range(30)])
+        with monkeypatch.context() as patch:
+            patch.setattr("keycadence.streaming.job.COMPACT_AFTER", 1)
+            job_type(spark, str(tmp_path)).run(landing.stream)
+    job = job_type(spark, str(tmp_path))
+    before = job.result().toArrow()
+    landing.receive([message(999, "10:20", hits=5)])
+    with unreadable(others_shards(tmp_path, user_id=1)):
+        job.run(landing.stream)
+    assert values(job.result().subtract(spark.createDataFrame(before)), "user_id") == [1]
+
+
+def test_one_more_lesson_reads_no_old_raw_row_and_no_other_shard(
+    spark, configure, store, folders, tmp_path
+):
+    configure({"spark.keycadence.shardBytes": "1500"})
+    history = lesson_rows(parse_exports(uploads(spark, *((n, LESSONS[:1]) for n in range(30)))))
+    store.append(history.coalesce(1), key_rows(history))
+    job = LiveRefresh(spark, str(tmp_path), store, folders)
+    job.apply(uploads(spark, (7, [])), 0)
+    old_rows = list(tmp_path.glob("store/*_raw/batch=1/*.parquet"))
+    with unreadable(old_rows + others_shards(tmp_path, user_id=7)):
+        job.apply(uploads(spark, (7, []), (7, LESSONS[:2])), 1)
+    assert store.lessons().count() == 31
+    assert_same_rows(folders.daily.read(), daily_metrics(store.lessons(), store.keystats()))
+    assert_same_rows(folders.key.read(), key_metrics(store.keystats()))
+
+
 def test_a_late_lesson_joins_two_sessions(spark, tmp_path):
     job, landing = LiveSessions(spark, str(tmp_path)), Landing(spark, tmp_path, "lesson_feed")
     landing.receive([message(1, "10:00"), message(2, "11:00")])
@@ -157,6 +203,7 @@ def test_a_running_job_compacts_its_table_and_frees_its_scratch(spark, tmp_path,
         running.stop()
     assert values(job.result(), "lessons") == [1, 3]
     assert list(job.sessions.batches()) == [2, 3]
+    assert len(list(Path(job.sessions.path).glob("batch=*"))) == 2
     assert set(scratch.iterdir()) == before
 
 
@@ -168,12 +215,32 @@ def test_a_live_list_can_become_empty(spark, tmp_path):
     assert job.run(landing.stream).isEmpty()
 
 
-def test_either_side_of_the_join_may_come_first(spark, awkward, tmp_path):
+def test_one_lessons_misses_are_spread_over_partitions(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lessons = frame(spark, schemas.LESSONS_RAW, [(1, 1, STAMPS[0])])
+    flood = frame(spark, schemas.KEYSTATS_RAW, [(n, 1, STAMPS[0], 97, "a", 0, 1) for n in range(800)])
+    joined = missed_keys_in_context(lessons, flood)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400
+
+
+def join_that_dies(*arguments):
+    """Fails in the last state partition, when the others may have committed their state."""
+    is_fine = F.assert_true(F.spark_partition_id() < 7, "stopped by the test").isNull()
+    return missed_keys_in_context(*arguments).where(is_fine)
+
+
+def test_either_side_of_the_join_may_come_first_and_it_may_die(spark, awkward, tmp_path):
     sides = [Landing(spark, tmp_path, name) for name in ("lessons_raw", "keystats_raw")]
     for number in range(3):
         for side in sides:
             side.receive(thirds(shuffled(TABLES[side.name]))[number])
-        log = MissedKeyLog(spark, str(tmp_path), salts=3).run(*(side.stream for side in sides))
+        job, (lessons, keystats) = MissedKeyLog(spark, str(tmp_path)), (s.stream for s in sides)
+        if number == 1:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(missed_keys, "missed_keys_in_context", join_that_dies)
+                with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                    job.run(lessons, keystats)
+        log = job.run(lessons, keystats)
     assert_matches_sql(log, "stream_lesson_key_join", awkward.folder)
 
 
