@@ -4,10 +4,12 @@ Plain means flatter the rare keys, since mostly skilled typists meet them. Fitti
 together on log latency separates the two.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.stamps import dated
+from keycadence.functions.stamps import dated, day_number
 from keycadence.functions.text import keyed
 from keycadence.models.evaluation import Backtest, backtest
 from keycadence.operators.effects import item_effects
@@ -17,6 +19,11 @@ from keycadence.workspace import stage
 _PENALTY = 1.0
 # A key that was typed in so many lessons counts half towards its typist's pace.
 _HALF_WEIGHT_LESSONS = 5
+# The share of a typist's plain mean in the estimate from their own history.
+_PLAIN_MEAN_SHARE = 0.2
+# That history is trusted half as much after a break of so many days, and hardly at all after two.
+_HALF_TRUST_DAYS = 90
+_DOUBT_LESSONS = 0.3
 
 
 def _timed_keys(keystats: DataFrame) -> DataFrame:
@@ -24,9 +31,9 @@ def _timed_keys(keystats: DataFrame) -> DataFrame:
 
 
 def _fit_keys(latencies: DataFrame) -> tuple[float, DataFrame]:
-    """The mean log `latency` of all pairs of typist and key, and each key's figures against it."""
-    mean = latencies.agg(F.avg(F.log("latency"))).first()[0] or 0.0
-    excess = F.log("latency") - mean
+    """The mean `level` (a log latency) of all typists' keys, and each key's figures against it."""
+    mean = latencies.agg(F.avg("level")).first()[0] or 0.0
+    excess = F.col("level") - mean
     cells = latencies.select("user_id", "key", excess).toDF("group", "item", "value")
     effects = item_effects(cells, _PENALTY).withColumnRenamed("item", "key")
     plain = latencies.groupBy("key").agg(
@@ -43,13 +50,16 @@ def key_difficulty(keystats: DataFrame) -> DataFrame:
     Both are factors on the usual latency, so above 1 is slow.
     """
     pairs = _timed_keys(keystats).groupBy("user_id", "key")
-    _, keys = _fit_keys(stage(pairs.agg(F.avg("time_to_type_ms").alias("latency"))))
+    latencies = stage(pairs.agg(F.avg("time_to_type_ms").alias("latency")))
+    _, keys = _fit_keys(latencies.withColumn("level", F.log("latency")))
     return keys.select("key", "typists", "raw_factor", F.exp("effect").alias("difficulty"))
 
 
 def predict_new_key_latency(keystats: DataFrame, cutoff: str) -> Backtest:
     """Predict each typist's latency on the keys that they first type from `cutoff` on.
 
+    The fit is on mean log latencies, which a pause moves little. It is blended, in log space, with
+    the baselines: a typist with few lessons or back from a long break is expected to be ordinary.
     The baselines are the typist's mean over their known keys and the key's mean over its typists.
     """
     is_past, latency = F.col("date") < cutoff, F.col("time_to_type_ms")
@@ -59,6 +69,8 @@ def predict_new_key_latency(keystats: DataFrame, cutoff: str) -> Backtest:
         .agg(
             F.avg(F.when(is_past, latency)).alias("latency"),
             F.avg(F.when(~is_past, latency)).alias("actual_latency"),
+            F.avg(F.when(is_past, F.log(latency))).alias("level"),
+            F.max(F.when(is_past, day_number())).alias("last_day"),
             F.count_if(is_past).alias("lessons"),
         )
     )
@@ -66,16 +78,21 @@ def predict_new_key_latency(keystats: DataFrame, cutoff: str) -> Backtest:
     mean, keys = _fit_keys(known)
     keys = stage(keys)
     weight = F.col("lessons") / (F.col("lessons") + _HALF_WEIGHT_LESSONS)
-    seen_pace = F.sum(weight * (F.log("latency") - mean - F.col("effect"))) / (F.sum(weight) + 1)
+    pace = F.sum(weight * (F.col("level") - mean - F.col("effect"))) / (F.sum(weight) + 1)
+    idle_days = (date.fromisoformat(cutoff) - date(1970, 1, 1)).days - F.max("last_day")
+    freshness = F.pow(0.5, (idle_days / _HALF_TRUST_DAYS) ** 2)
     # All keys of a lesson share that day's form, so few lessons say little however many keys.
-    pace = seen_pace * F.max("lessons") / (F.max("lessons") + 1)
+    trust = freshness * F.max("lessons") / (F.max("lessons") + _DOUBT_LESSONS)
     typists = (
         lookup(known, keys, ["key"])
         .groupBy("user_id")
-        .agg(pace.alias("pace"), F.avg("latency").alias("typist_baseline"))
+        .agg(pace.alias("pace"), trust.alias("trust"), F.avg("latency").alias("typist_baseline"))
     )
     unknown = lookup(pairs.where("latency IS NULL"), keys, ["key"], "inner")
-    predicted = F.exp(mean + F.col("pace") + F.col("effect")).alias("predicted_latency")
+    fitted = mean + F.col("pace") + F.col("effect")
+    own = fitted + _PLAIN_MEAN_SHARE * (F.log("typist_baseline") - fitted)
+    blend = F.col("trust") * own + (1 - F.col("trust")) * F.log("key_baseline")
+    predicted = F.exp(blend).alias("predicted_latency")
     predictions = unknown.join(typists, "user_id").select(
         "user_id", "key", "actual_latency", "typist_baseline", "key_baseline", predicted
     )

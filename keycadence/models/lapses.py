@@ -11,13 +11,21 @@ from keycadence.functions.stamps import dated, day_number
 from keycadence.models.evaluation import Backtest, backtest
 from keycadence.workspace import stage
 
-_TRAINING_CUTOFFS = 12
 _CUTOFF_SPACING_DAYS = 14
-_MIN_EXAMPLES_PER_OUTCOME = 10
 _FEATURES = ("log_idle", "last_quarter", "last_half", "recent", "before_that", "overdue")
 
 
-def _examples(lessons: DataFrame, cutoffs: list[int], recent_days: int, horizon: int) -> DataFrame:
+def _cutoffs_near(today: int, recent_days: int, horizon: int) -> Column:
+    """`today`, and those earlier cut-offs to whose features or outcome a practice `day` belongs."""
+    since = today - horizon - F.col("day")
+    newest = F.greatest(F.ceil((since - 2 * recent_days) / _CUTOFF_SPACING_DAYS), F.lit(0))
+    oldest = F.greatest(F.floor((since + horizon) / _CUTOFF_SPACING_DAYS), newest)
+    steps = F.sequence(newest, oldest)
+    earlier = F.transform(steps, lambda step: today - horizon - step * _CUTOFF_SPACING_DAYS)
+    return F.array_append(earlier, F.lit(today).cast("bigint"))
+
+
+def _examples(lessons: DataFrame, today: int, recent_days: int, horizon: int) -> DataFrame:
     """For each cut-off day, the typists active shortly before, their features and their outcome."""
     days = dated(lessons).select("user_id", day_number().alias("day")).distinct()
     age = F.col("cutoff") - F.col("day")
@@ -28,7 +36,7 @@ def _examples(lessons: DataFrame, cutoffs: list[int], recent_days: int, horizon:
     idle_days = F.min(F.when(age > 0, age))
     usual_gap = (F.max(age) - idle_days + horizon / 4) / active_days(2 * recent_days)
     return (
-        days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        days.withColumn("cutoff", F.explode(_cutoffs_near(today, recent_days, horizon)))
         .where(age.between(1 - horizon, 2 * recent_days))
         .groupBy("user_id", "cutoff")
         .agg(
@@ -46,13 +54,21 @@ def _examples(lessons: DataFrame, cutoffs: list[int], recent_days: int, horizon:
 
 
 def _fit(training: DataFrame, horizon: int) -> Column:
-    """The probability of a lapse. Without enough history it just rises with the idle days."""
-    lapsed, stayed = training.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
-    if min(lapsed, stayed) < _MIN_EXAMPLES_PER_OUTCOME:
-        return F.col("idle_days") / (F.col("idle_days") + horizon)
+    """The probability of a lapse.
+
+    The prior, that the odds are idle days to `horizon`, enters as three weighted examples. So the
+    same regression is defined for any history, even one without both outcomes.
+    """
+    idle = training.sparkSession.range(1).select(F.explode(F.lit([1, 7, 56])).alias("idle"))
+    prior = idle.select("idle", F.explode(F.lit([True, False])).alias("lapsed")).selectExpr(
+        "lapsed",
+        "ln(idle) AS log_idle",
+        f"IF(lapsed, idle, {horizon}) / (idle + {horizon}) AS weight",
+    )
+    examples = training.withColumn("weight", F.lit(1.0)).unionByName(prior, True).fillna(0)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    labelled = assembler.transform(training.withColumn("label", F.col("lapsed").cast("double")))
-    model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
+    labelled = assembler.transform(examples.withColumn("label", F.col("lapsed").cast("double")))
+    model = LogisticRegression(regParam=0.01, tol=1e-5, weightCol="weight").fit(labelled)
     terms = (F.col(n) * float(w) for n, w in zip(_FEATURES, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -62,12 +78,11 @@ def predict_lapses(
 ) -> Backtest:
     """For typists active in the `recent_days` before `cutoff`, the chance of `horizon` idle days.
 
-    A logistic regression learns from the same question asked at earlier cut-offs, each far enough
-    back that its answer was known by `cutoff`. The baseline is the best constant in hindsight.
+    A logistic regression learns from the same question asked every two weeks of the whole history,
+    as long as its answer was known by `cutoff`. The baseline is the best constant in hindsight.
     """
     today = (date.fromisoformat(cutoff) - date(1970, 1, 1)).days
-    earlier = [today - horizon - n * _CUTOFF_SPACING_DAYS for n in range(_TRAINING_CUTOFFS)]
-    examples = stage(_examples(lessons, [today, *earlier], recent_days, horizon))
+    examples = stage(_examples(lessons, today, recent_days, horizon))
     probability = _fit(examples.where(F.col("cutoff") < today), horizon)
     predictions = examples.where(F.col("cutoff") == today).select(
         "user_id", "idle_days", "lapsed", probability.alias("lapse_probability")

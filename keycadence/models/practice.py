@@ -10,48 +10,55 @@ follows from running sums over the typist's keys.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import CHARS_PER_WORD, clip, total
+from keycadence.functions.measures import CHARS_PER_WORD, clip, mean_of
 from keycadence.functions.stamps import MINUTE_MS, dated, day_number
 from keycadence.functions.text import keyed
 from keycadence.models.speed import learning_curves
 
-_HABIT_WEEKS = 4
-_USUAL_EXPONENT = 0.08
-_EXPONENT_RANGE = (0.02, 0.3)
-# A longer latency is a pause, not a slow key.
-_LONGEST_STROKE_MS = 2000
 # A miss costs the wrong stroke and the backspace.
 _STROKES_PER_MISS = 2
 # The typist's mean cost counts as this many strokes of every key, which steadies the rare ones.
 _PRIOR_STROKES = 20
 
 
-def _weekly_budgets(lessons: DataFrame) -> DataFrame:
+def _weekly_budgets(lessons: DataFrame, weeks: int) -> DataFrame:
     """The time that each typist practised per week in the weeks up to their last lesson."""
     days = dated(lessons.where("time_ms > 0")).groupBy("user_id", day_number().alias("day"))
     age = F.max("day").over(Window.partitionBy("user_id")) - F.col("day")
     return (
         days.agg(F.sum(F.col("time_ms").cast("double")).alias("time_ms"))
         .withColumn("age", age)
-        .where(F.col("age") < 7 * _HABIT_WEEKS)
+        .where(F.col("age") < 7 * weeks)
         .groupBy("user_id")
-        .agg((F.sum("time_ms") / _HABIT_WEEKS).alias("budget_ms"))
+        .agg((F.sum("time_ms") / weeks).alias("budget_ms"))
     )
 
 
 def _key_costs(keystats: DataFrame) -> DataFrame:
-    """Per key: the time per correct stroke, its share of all strokes, and the time spent so far."""
-    strokes = F.col("hit_count") + _STROKES_PER_MISS * F.greatest("miss_count", F.lit(0))
-    time_taken = F.least("time_to_type_ms", F.lit(_LONGEST_STROKE_MS)).cast("double") * strokes
+    """Per key: the time per correct stroke, its share of all strokes, and the time spent so far.
+
+    Every keyed row counts. Latency is a geometric mean, which a pause moves little, and a key
+    without any takes its typist's. A key that was never hit has no share, and so nothing to gain.
+    """
+    hits, misses = (F.greatest(name, F.lit(0.0)) for name in ("hit_count", "miss_count"))
+    strokes = hits + _STROKES_PER_MISS * misses
+    log_latency = F.log(F.when(F.col("time_to_type_ms") > 0, F.col("time_to_type_ms")))
     typist = Window.partitionBy("user_id")
+    usual = F.try_divide(F.sum("log_sum").over(typist), F.sum("log_count").over(typist))
     all_hits = F.sum("hits").over(typist)
     mean_cost = F.sum("spent_ms").over(typist) / all_hits
     stroke_ms = (F.col("spent_ms") + _PRIOR_STROKES * mean_cost) / (F.col("hits") + _PRIOR_STROKES)
     return (
         keyed(keystats)
-        .where("hit_count > 0 AND time_to_type_ms > 0 AND length(key) = 1")
         .groupBy("user_id", "key")
-        .agg(total("hit_count").alias("hits"), total(time_taken).alias("spent_ms"))
+        .agg(
+            F.sum(hits).alias("hits"),
+            F.sum(strokes).alias("strokes"),
+            F.sum(strokes * log_latency).alias("log_sum"),
+            F.sum(F.when(log_latency.isNotNull(), strokes)).alias("log_count"),
+        )
+        .withColumn("spent_ms", F.col("strokes") * F.exp(F.coalesce(mean_of("log"), usual)))
+        .where("hits > 0 AND spent_ms > 0")
         .withColumns({"stroke_ms": stroke_ms, "frequency": F.col("hits") / all_hits})
     )
 
@@ -76,16 +83,25 @@ def allocate(costs: DataFrame) -> DataFrame:
     )
 
 
-def practice_plan(lessons: DataFrame, keystats: DataFrame, min_minutes: float = 10) -> DataFrame:
+def practice_plan(
+    lessons: DataFrame,
+    keystats: DataFrame,
+    min_minutes: float = 10,
+    habit_weeks: int = 4,
+    usual_exponent: float = 0.08,
+    exponent_range: tuple[float, float] = (0.02, 0.3),
+) -> DataFrame:
     """The keys that each typist should drill next week, for how long, and the speed to be gained.
 
-    The week is as long as the typist's recent weeks were, and at least `min_minutes`.
+    The week is as long as the typist's last `habit_weeks` were on average, and at least
+    `min_minutes`. A typist without a learning curve gets `usual_exponent`. A fitted exponent is
+    held within `exponent_range`, which must be positive, since practice makes nobody slower.
     """
-    exponent = clip(F.coalesce("exponent", F.lit(_USUAL_EXPONENT)), *_EXPONENT_RANGE)
+    exponent = clip(F.coalesce("exponent", F.lit(usual_exponent)), *exponent_range)
     budget = F.greatest("budget_ms", F.lit(min_minutes * MINUTE_MS))
     costs = (
         _key_costs(keystats)
-        .join(_weekly_budgets(lessons), "user_id", "left")
+        .join(_weekly_budgets(lessons, habit_weeks), "user_id", "left")
         .join(learning_curves(lessons).select("user_id", "exponent"), "user_id", "left")
         .withColumns({"exponent": exponent, "budget_ms": budget})
     )

@@ -1,5 +1,7 @@
 """Models of a typist's speed: the long-run learning curve and a forecast of the next day."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +14,13 @@ from keycadence.models.evaluation import Backtest, backtest
 from keycadence.workspace import stage
 
 _MIN_HISTORY_DAYS = 3
-_MIN_TRAINING_DAYS = 50
 # A day that is further than this from the recent level, in log speed, is pasted text or a fault.
 _LARGEST_SWING = 0.25
-_FEATURES = ("last_3", "last_7", "last_20", "median_15", "best_7", "inexperience")
+# Each feature's ridge penalty. The swings are a few hundredths in size, the other two near 1.
+_PENALTIES = {
+    **dict.fromkeys(("last_3", "last_7", "last_20", "median_15", "best_7"), 0.1),
+    **dict.fromkeys(("inexperience", "constant"), 5.0),
+}
 
 
 def learning_curves(lessons: DataFrame, min_lessons: int = 10) -> DataFrame:
@@ -87,6 +92,20 @@ def _days_with_history(lessons: DataFrame) -> DataFrame:
     )
 
 
+def _correction(training: DataFrame) -> Column:
+    """A ridge regression of a day's swing. The less there is to learn from, the nearer it is to 0.
+
+    Each penalty enters as one more row, so it weighs the same however many days there are.
+    """
+    penalties = training.sparkSession.createDataFrame(
+        pa.table(list(np.diag(np.sqrt(list(_PENALTIES.values())))), list(_PENALTIES))
+    )
+    rows = training.select(*_PENALTIES, "label").union(penalties.withColumn("label", F.lit(0.0)))
+    assembler = VectorAssembler(inputCols=list(_PENALTIES), outputCol="features")
+    model = LinearRegression(fitIntercept=False, solver="normal").fit(assembler.transform(rows))
+    return sum(F.col(n) * float(w) for n, w in zip(_PENALTIES, model.coefficients, strict=True))
+
+
 def forecast_wpm(lessons: DataFrame, cutoff: str) -> Backtest:
     """Predict each typist's speed on every practice day from `cutoff` on, one day ahead.
 
@@ -94,14 +113,8 @@ def forecast_wpm(lessons: DataFrame, cutoff: str) -> Backtest:
     One regression for all typists, trained on the days before `cutoff`, corrects it for recent
     form and for how quickly newcomers improve. The baseline is the seven-day rolling mean.
     """
-    days = stage(_days_with_history(lessons))
-    training = days.where(F.col("date") < cutoff)
-    level = F.col("anchor")
-    if training.count() >= _MIN_TRAINING_DAYS:
-        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        model = LinearRegression(regParam=0.001, solver="normal").fit(assembler.transform(training))
-        terms = (F.col(n) * float(w) for n, w in zip(_FEATURES, model.coefficients, strict=True))
-        level = sum(terms, level + model.intercept)
+    days = stage(_days_with_history(lessons)).withColumn("constant", F.lit(1.0))
+    level = F.col("anchor") + _correction(days.where(F.col("date") < cutoff))
     predictions = days.where(F.col("date") >= cutoff).select(
         "user_id", "date", "actual_wpm", "baseline_wpm", F.exp(level).alias("predicted_wpm")
     )

@@ -13,6 +13,7 @@ from keycadence.workspace import stage
 MAX_DIRECT_ITEMS = 1024
 
 _RELATIVE_RESIDUAL = 1e-12
+_MAX_STEPS = 1000
 
 
 def item_effects(
@@ -23,7 +24,7 @@ def item_effects(
     `cells` has one `value` per `group` and `item`, and is read several times. A group's effect a
     follows from the item effects in closed form, which leaves one linear equation per item. Up to
     `max_direct_items`, Spark sums up that small system in one pass and NumPy solves it. Beyond
-    that it is solved on the cluster by conjugate gradients.
+    that it is solved on the cluster by conjugate gradients, which raise RuntimeError if they stall.
     """
     group = Window.partitionBy("group")
     weighted = cells.withColumn("share", 1 / (F.count("*").over(group) + penalty))
@@ -62,7 +63,9 @@ def _solve_iteratively(weighted: DataFrame, equations: DataFrame) -> DataFrame:
         "item", "diagonal", "0D AS effect", "target AS residual", "target / diagonal AS direction"
     )
     error = initial_error = total(state, "residual * residual / diagonal")
-    while error > initial_error * _RELATIVE_RESIDUAL**2:
+    for _ in range(_MAX_STEPS):
+        if error <= initial_error * _RELATIVE_RESIDUAL**2:
+            return state.select("item", "effect")
         pull = F.col("share") * F.sum("direction").over(Window.partitionBy("group"))
         directed = lookup(weighted, state.select("item", "direction"), ["item"])
         pulls = directed.withColumn("pull", pull)
@@ -77,4 +80,4 @@ def _solve_iteratively(weighted: DataFrame, equations: DataFrame) -> DataFrame:
         previous_error, error = error, total(state, "residual * residual / diagonal")
         direction = F.expr("residual / diagonal") + error / previous_error * F.col("direction")
         state = state.withColumn("direction", direction)
-    return state.select("item", "effect")
+    raise RuntimeError(f"the item effects did not converge in {_MAX_STEPS} steps")

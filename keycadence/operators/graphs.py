@@ -56,7 +56,8 @@ def count_partners(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
 
     `memberships` has distinct rows of `group`, `member` and `group_size`, and is read several
     times. Only members of small groups are listed against each other. Members with the same set
-    of larger groups are of one kind, and are counted kind by kind.
+    of larger groups are of one kind. A kind's largest group, its home, counts by its size alone;
+    only in its other groups is it paired with the kinds there.
     """
     circles = (
         memberships.where(F.col("group_size") <= small_group)
@@ -76,15 +77,25 @@ def count_partners(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Da
         return listed.groupBy("member").agg(F.count("*").alias("partners"))
 
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "group")).alias(f"h{n}") for n in (1, 2)))
-    kinds = stage(large.groupBy("member").agg(signature.alias("kind")))
-    present = lookup(large, kinds, ["member"]).groupBy("group", "kind").count()
-    others = present.withColumnRenamed("kind", "partner_kind")
-    meetings = stage(lookup(present.drop("count"), others, ["group"]).drop("group").distinct())
-    reach = meetings.groupBy("kind").agg((F.sum("count") - 1).alias("partners"))
-    counted = lookup(kinds, reach, ["kind"]).select("member", "partners")
+    home = F.max(F.struct("group_size", "group")).alias("home")
+    kinds = stage(large.groupBy("member").agg(signature.alias("kind"), home))
+    present = stage(lookup(large, kinds, ["member"]).groupBy("group", "kind", "home").count())
+    others = present.select("group", F.col("kind").alias("partner_kind"), "count")
+
+    def away_from_home(pairs: DataFrame) -> DataFrame:
+        at_home = pairs.withColumn("group", F.col("home.group"))
+        return lookup(at_home, others.drop("count"), ["group", "partner_kind"], "left_anti")
+
+    visits = present.where("group != home.group").drop("count")
+    met = lookup(visits, others, ["group"]).drop("group").distinct()
+    meetings = stage(away_from_home(met).select("kind", "partner_kind", "count"))
+    reach = meetings.groupBy("kind").agg(F.sum("count").alias("abroad"))
+    partners = F.col("home.group_size") - 1 + F.zeroifnull("abroad")
+    counted = lookup(kinds, reach, ["kind"]).select("member", partners.alias("partners"))
 
     with_kinds = lookup(listed, kinds, ["member"])
-    with_kinds = lookup(with_kinds, kinds.toDF("partner", "partner_kind"), ["partner"])
+    partner_kinds = kinds.drop("home").toDF("partner", "partner_kind")
+    with_kinds = away_from_home(lookup(with_kinds, partner_kinds, ["partner"]))
     uncounted = lookup(with_kinds, meetings, ["kind", "partner_kind"], "left_anti")
     both = counted.union(uncounted.select("member", F.lit(1)))
     return both.groupBy("member").agg(F.sum("partners").alias("partners"))

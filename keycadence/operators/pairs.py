@@ -33,10 +33,14 @@ def _multiply_out(batch: pa.RecordBatch, max_cells: int) -> Iterator[pa.RecordBa
     held[basket, item] = 1
     values[basket, item] = batch.column("values").flatten().to_numpy()
 
-    together, beside = held.T @ held, values.T @ held
-    a, b = np.nonzero(np.triu(together))
-    sums = (together[a, b].astype(np.int64), beside[a, b], beside[b, a], (values.T @ values)[a, b])
-    yield pa.record_batch([names.take(a), names.take(b), *sums], ["item_a", "item_b", *_SUMS])
+    step = max(max_cells // max(len(names), 1), 1)
+    for first in range(0, len(names), step):
+        held_a, values_a = held[:, first : first + step].T, values[:, first : first + step].T
+        together = held_a @ held
+        a, b = np.nonzero(np.triu(together, first))
+        sums = (together.astype(np.int64), values_a @ held, held_a @ values, values_a @ values)
+        columns = [names.take(a + first), names.take(b), *(matrix[a, b] for matrix in sums)]
+        yield pa.record_batch(columns, ["item_a", "item_b", *_SUMS])
 
 
 def pair_sums(baskets: DataFrame, max_cells: int = MAX_MATRIX_CELLS) -> DataFrame:
@@ -44,7 +48,7 @@ def pair_sums(baskets: DataFrame, max_cells: int = MAX_MATRIX_CELLS) -> DataFram
 
     A basket is a row with distinct text `items` and one number for each in `values`. The totals
     are the number of `baskets`, each item's values (`sum_a`, `sum_b`) and their products
-    (`sum_ab`). Batches are halved until their matrices have at most `max_cells` cells.
+    (`sum_ab`). Batches are halved, and a lone basket is tiled, to keep a matrix within `max_cells`.
     """
 
     def multiply_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

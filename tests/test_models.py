@@ -221,6 +221,56 @@ def test_forecasts_beat_their_baselines(large, name):
     assert errors.pop("model") <= margin * min(errors.values())
 
 
+def log_error(rows: pd.DataFrame, column: str) -> float:
+    return np.abs(np.log(rows[column] / rows.actual_latency)).mean()
+
+
+@pytest.mark.parametrize(
+    ("typists", "margin"),
+    [("true", 0.95), *((f"user_id % {m} = {r}", 1.05) for m, r in [(14, 4), (19, 6), (13, 12)])],
+)
+def test_new_key_latency_keeps_its_bound_on_few_typists(spark, large, tmp_path, typists, margin):
+    large.keystats().where(typists).write.parquet(f"{tmp_path}/keystats_raw.parquet")
+    rows = pandas(forecasts.new_key_latency_prediction(spark, str(tmp_path)))
+    baseline = min(log_error(rows, name) for name in ("typist_baseline", "key_baseline"))
+    assert len(rows) >= 100 and log_error(rows, "predicted_latency") <= margin * baseline
+
+
+def test_speed_and_lapses_keep_their_bounds_on_a_small_table(spark, typical):
+    days = pandas(forecasts.wpm_forecast(spark, typical.folder))
+    errors = days[["predicted_wpm", "baseline_wpm"]].sub(days.actual_wpm, axis=0).abs().mean()
+    assert len(days) >= 100 and errors.predicted_wpm <= 1.05 * errors.baseline_wpm
+    typists = pandas(forecasts.lapse_prediction(spark, typical.folder))
+    assert typists.groupby("lapsed").lapse_probability.mean().is_monotonic_increasing
+
+
+def test_a_short_history_is_learned_from_too(spark):
+    rising = frame(spark, schemas.LESSONS_RAW, daily_lessons(1, [100 * 1.03**n for n in range(15)]))
+    median_of_last_week = 20 * 1.03**10
+    (learned,) = values(speed.forecast_wpm(rising, "2024-01-29").predictions, "predicted_wpm")
+    untrained = values(speed.forecast_wpm(rising, "2020-01-01").predictions, "predicted_wpm")
+    assert learned > 1.05 * median_of_last_week and untrained[-1] == approx(median_of_last_week)
+
+
+def test_lapses_are_learned_from_few_examples_of_any_age(spark):
+    def chance(*history: dict) -> float:
+        recent = {"user_id": 9, "time_stamp": "2026-08-25"}
+        lessons = frame(spark, schemas.LESSONS_RAW, [recent, *history])
+        return lapses.predict_lapses(lessons, "2026-09-01").predictions.first().lapse_probability
+
+    assert chance() == approx(7 / (7 + 28), abs=0.03)
+    assert chance(*daily_lessons(1, [200.0]), *daily_lessons(2, [200.0])) > 0.7
+
+
+def test_a_plan_covers_long_key_names_and_very_slow_keys(spark):
+    rows = [(0, 1, None, None, key, 50, 0, ms) for key, ms in (("a", 2000), ("Space", 8000))]
+    rows.append((0, 1, None, None, "b", 50, 20, None))
+    keystats = frame(spark, schemas.KEYSTATS_RAW, rows)
+    plan = practice.practice_plan(frame(spark, schemas.LESSONS_RAW, []), keystats, min_minutes=60)
+    costs = dict(values(plan, "key", "stroke_ms"))
+    assert costs["Space"] > 1.5 * costs["a"] and "b" in costs
+
+
 def test_the_scorecard_shows_each_model_ahead(spark, typical):
     scores = pandas(forecasts.forecast_scorecard(spark, typical.folder))
     best = scores.sort_values("error").groupby("measure").predictor.first()

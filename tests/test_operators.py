@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from keycadence.operators import graphs, neighbors, pairs
 from keycadence.operators.differences import changed_rows
 from keycadence.operators.effects import item_effects
 from keycadence.operators.graphs import connected_components, count_partners
@@ -203,7 +205,22 @@ def test_partner_counts_equal_the_union_of_groups(spark, pick, small_group):
     assert found == sorted((member, len(circle) - 1) for member, circle in circles.items())
 
 
-@pytest.mark.parametrize("max_cells", [30, 10**6])
+def test_the_members_of_one_huge_group_are_not_paired(spark, monkeypatch):
+    staged, stage = [], graphs.stage
+    monkeypatch.setattr(graphs, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    rows = [row for member in range(1200) for row in ((-1, member, 1200), (member // 3, member, 3))]
+    memberships = frame(spark, dict.fromkeys(["group", "member", "group_size"], "bigint"), rows)
+    assert values(count_partners(memberships, small_group=2), "partners") == [1199] * 1200
+    assert max(rows.count() for rows in staged) <= 1200
+
+
+def test_a_lone_wide_basket_is_multiplied_out_in_tiles():
+    basket = pa.record_batch({"items": [list(map(str, range(300)))], "values": [[1.0] * 300]})
+    tiles = [tile.num_rows for tile in pairs._multiply_out(basket, max_cells=3000)]
+    assert max(tiles) <= 3000 and sum(tiles) == 300 * 301 // 2
+
+
+@pytest.mark.parametrize("max_cells", [7, 30, 10**6])
 def test_pair_sums_equal_a_loop_over_pairs(spark, pick, max_cells):
     names = ["a", "B", " ", "😀", "\N{FULLWIDTH COMMA}", "long"]
     baskets = [
@@ -273,6 +290,22 @@ def test_kmeans_gives_one_centre_per_distinct_point_if_they_are_few(spark):
     assert sorted(fit_centres(points, 5).tolist()) == [[0, 1], [2, 2]]
 
 
+def test_kmeans_does_not_return_unsettled_centres(spark):
+    points = frame(spark, POINTS, enumerate(np.random.default_rng(1).normal(size=(2000, 8))))
+    with pytest.raises(RuntimeError, match="settle"):
+        fit_centres(points, 5, starts=1, max_steps=1, seed_sample=20)
+
+
+def test_neighbors_in_clustered_data_cost_few_comparisons_per_point(spark, monkeypatch):
+    rng, sides, tiles = np.random.default_rng(3), [], neighbors._tiles
+    monkeypatch.setattr(neighbors, "_tiles", lambda *given: sides.extend(tiles(*given)) or sides)
+    vectors = np.repeat(20 * rng.normal(size=(400, 8)), 10, axis=0) + rng.normal(size=(4000, 8))
+    found = nearest_neighbors(frame(spark, POINTS, enumerate(vectors)), 5, cell_points=40)
+    assert np.mean([a // 10 == b // 10 for a, b in values(found, "id", "neighbor_id")]) >= 0.9
+    queries, members = (Counter(values(side, "cell")) for side in sides)
+    assert sum(queries[cell] * members[cell] for cell in queries) < 200 * len(vectors)
+
+
 def test_neighbors_have_the_wanted_recall_with_small_tiles_and_many_copies(spark):
     vectors = np.vstack([np.random.default_rng(2).normal(size=(1400, 12)), np.zeros((700, 12))])
     found = records(nearest_neighbors(frame(spark, POINTS, enumerate(vectors)), 5, tile_points=150))
