@@ -7,7 +7,7 @@ different length compare fairly, and the language with the fewest bits per byte
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from keycadence.operators.ordered import top_rows
 UNDETERMINED = "und"
 SAMPLE_BYTES = 2**18
 SAMPLE_ROWS = 256
+MIN_SCORE = 0.65
 MAX_ENTROPY = 6.0
 
 _LETTER = r"\p{L}"
@@ -204,12 +205,22 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> Da
 
 
 def keep_known_languages(
-    documents: DataFrame, samples: Mapping[str, bytes], max_entropy: float = MAX_ENTROPY
+    documents: DataFrame,
+    samples: Mapping[str, bytes],
+    wanted: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    max_entropy: float = MAX_ENTROPY,
 ) -> DataFrame:
-    """The rows, unchanged, whose text some learned language explains in `max_entropy` bits a byte.
+    """The rows, unchanged, that are clearly in a `wanted` language, by default any learned one.
 
-    Texts without a letter go. If nothing was learned, there is no reason to reject any other.
+    A text goes if it has no letter, if its winner has less than `min_score`, or if even the winner
+    needs over `max_entropy` bits a byte. If nothing was learned, only the first rule applies.
     """
     if not samples:
         return documents.where(F.col("text").rlike(_LETTER))
-    return documents.where(_prediction(documents, samples)["entropy"] <= max_entropy)
+    prediction = _prediction(documents, samples)
+    return documents.where(
+        prediction["lang_pred"].isin(list(samples if wanted is None else wanted))
+        & (prediction["score"] >= min_score)
+        & (prediction["entropy"] <= max_entropy)
+    )
