@@ -29,9 +29,11 @@ def sliced_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF that sees each batch in `slices` of its first column, to bound its memory."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[at] for column in columns)) for at in slices(columns[0], size))
-        return pa.concat_arrays(list(parts))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for at in slices(columns[0], size):
+                yield function(*(column[at] for column in columns))
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)

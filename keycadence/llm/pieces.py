@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from keycadence.llm import word_cache
 from keycadence.llm.arrays import binary_array, offsets_of, unpack_binary
-from keycadence.llm.execution import once_per_worker, sliced_udf
+from keycadence.llm.execution import once_per_worker, sliced_udf, struct_array
+from keycadence.llm.word_cache import WordCache
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -55,7 +55,7 @@ class PieceModel:
         self.prefixes = {piece[:end] for piece in self.scores for end in range(len(piece) + 1)}
         self._advance = lru_cache(_CACHED_STEPS)(self._advance)
         self._gain = lru_cache(_CACHED_STEPS)(self._gain)
-        self.cache = word_cache.WordCache(self._encode_words)
+        self.cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The library only normalises it and marks its spaces."""
@@ -172,21 +172,25 @@ class _Surfaces:
 def encode_pieces(
     rows: DataFrame, model_file: str, text: str = "text", ids: str = "ids"
 ) -> DataFrame:
-    """All rows with the piece ids of their whole `text` in the column `ids`, which is replaced.
+    """All rows with the `ids` of their whole `text`, and `round_trip`: whether they decode to it.
 
     `model_file` is a local SentencePiece model; see `PieceModel`. No control ids are added. An
     unknown character becomes its bytes if the model has byte pieces, and else the unknown id. Of
-    equally good paths, the one with the longer last piece wins. A null or empty text has no ids.
-    Each row is encoded on its own and nothing is shuffled.
+    equally good paths, the one with the longer last piece wins. A null text counts as empty, and
+    has no ids. Each row is encoded on its own, nothing is shuffled, and columns that bear the two
+    new names are replaced.
     """
-    model = once_per_worker(rows.sparkSession, PieceModel, Path(model_file).read_bytes())
+    serialized = Path(model_file).read_bytes()
+    model = once_per_worker(rows.sparkSession, PieceModel, serialized)
+    surfaces = once_per_worker(rows.sparkSession, _Surfaces, serialized)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return model().encode(texts)
+        id_lists = model().encode(texts)
+        is_same = pc.equal(surfaces().decode(id_lists), texts.fill_null(""))
+        return struct_array(ids=id_lists, round_trip=is_same)
 
-    # Without this mark, Spark would copy the call into each expression that uses its result.
-    function = sliced_udf(encode, "array<int>", word_cache.SLICE_BYTES).asNondeterministic()
-    return rows.withColumn(ids, function(text))
+    result = sliced_udf(encode, "ids array<int>, round_trip boolean")(text)
+    return rows.withColumns({ids: result["ids"], "round_trip": result["round_trip"]})
 
 
 def decode_pieces(

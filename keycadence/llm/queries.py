@@ -14,7 +14,7 @@ from keycadence.llm.embedding_dedup import embedding_classes
 from keycadence.llm.jaccard import near_duplicate_classes
 from keycadence.llm.language import identify_languages, learn_languages
 from keycadence.llm.licenses import scan_licenses
-from keycadence.llm.pieces import decode_pieces, encode_pieces
+from keycadence.llm.pieces import encode_pieces
 from keycadence.llm.repeats import remove_repeats
 from keycadence.llm.secret_scan import BASE_RULES, OWNED_RULE, find_secrets
 from keycadence.llm.sharding import assign_shards, shard_of
@@ -129,11 +129,6 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text."""
-    model = tokenizer_file(PIECE_MODEL)
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(documents, model), model, text="decoded").select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_pieces"),
-        "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+    n_pieces = F.size("ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "ids", "round_trip")

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keycadence.llm import range_coder, word_cache
+from keycadence.llm import range_coder
 from keycadence.llm.arrays import binary_array, list_array, offsets_of, unpack_binary
 from keycadence.llm.execution import once_per_worker, slices
+from keycadence.llm.word_cache import WordCache
 from keycadence.llm.words import byte_class
 
 BLOCK_IDS = 2**22
 
+_SLICE_BYTES = 2**23
 _WORDS_PER_CALL = 256
 # The bytes that begin a character which is certainly no white space, in any script.
 _SOLID = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
@@ -67,7 +69,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_spaces(json.loads(definition))
-        self.cache = word_cache.WordCache(self._encode_words)
+        self.cache = WordCache(self._encode_words)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -139,7 +141,7 @@ def write_token_files(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            for at in slices(batch["text"], word_cache.SLICE_BYTES):
+            for at in slices(batch["text"], _SLICE_BYTES):
                 ids = encoder().encode(batch["text"][at])
                 lengths = ids.value_lengths().to_numpy().astype(np.int64) + 1
                 yield pa.table({"doc_id": batch["doc_id"][at], "ids": ids, "length": lengths})

@@ -7,7 +7,6 @@ import pyarrow as pa
 
 from keycadence.llm.arrays import binary_array, list_array
 
-SLICE_BYTES = 2**23
 CAPACITY = 750_000
 
 
