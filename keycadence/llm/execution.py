@@ -63,12 +63,13 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments)
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to a table in the shared folder, and free the shuffle files that led to it."""
     settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return stage(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return stage(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, previous)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def fingerprint(*columns: Column | str) -> Column:

@@ -132,3 +132,17 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_pieces(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
     n_pieces = F.size("ids").cast("bigint").alias("n_pieces")
     return encoded.select("doc_id", n_pieces, "ids", "round_trip")
+
+
+QUERIES = (
+    secret_ownership,
+    benchmark_contamination,
+    jaccard_classes,
+    language_predictions,
+    jump_shards,
+    repeated_passages,
+    range_coded_tokens,
+    license_statements,
+    embedding_duplicates,
+    sentence_pieces,
+)
