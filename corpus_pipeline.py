@@ -5,6 +5,8 @@ tables. All but the last return their input's columns, extra ones included, and
 gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from keycadence.llm.language import keep_known_languages, learn_languages
 from keycadence.llm.pieces import encode_pieces
 from keycadence.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from keycadence.llm.secret_scan import redact_secrets
+from keycadence.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+    """Drop texts that are null, have no letter, or are not clearly in a labelled language.
 
     A row with a null `lang` teaches nothing but is judged like any other.
     """
@@ -41,9 +44,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: `doc_id`, `n_pieces` and `ids`, none for a null or empty text."""
+    """Per input row: `doc_id`, `n_pieces`, `ids` and whether they decode to the text.
+
+    A null or empty text has no ids.
+    """
     encoded = encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids")
+    n_pieces = F.size("ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "ids", "round_trip")
 
 
 STAGES = [
@@ -61,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = staged(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into training ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
