@@ -78,7 +78,7 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def rewrite_texts(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack the struct column `document` with a new text, keeping `n_chars` true if it is there."""
+    """Unpack the struct column `document` with a new text, and any `n_chars` to match."""
     document = F.col("document").withField("text", F.col("text"))
     fields = rows.schema["document"].dataType
     if "n_chars" in fields.names:

@@ -158,7 +158,9 @@ def learn_languages(
     and the order of rows has no effect. Raises ValueError if a language would get under 64 bytes.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
+    usable = usable.selectExpr(
+        "string(lang) AS lang", "make_valid_utf8(text) AS text", "xxhash64(text) AS draw"
+    )
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     most_languages = sample_bytes // _LEAST_SAMPLE_BYTES
     languages = sizes.limit(most_languages + 1).toArrow()
@@ -189,7 +191,7 @@ def _prediction(documents: DataFrame, samples: Mapping[str, bytes]) -> Column:
     def cross_parse(texts: pa.Array) -> pa.Array:
         return classifier().predict(texts)
 
-    return sliced_udf(cross_parse, _PREDICTION)("text")
+    return sliced_udf(cross_parse, _PREDICTION)(F.make_valid_utf8("text"))
 
 
 def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:

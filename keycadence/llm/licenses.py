@@ -216,7 +216,8 @@ def scan_licenses(
             F.when(finding["wording"] == "altered", CATEGORIES.index("restricted") + 1),
         ),
     )
-    return documents.select("doc_id", find_statements("text").alias("findings")).select(
+    findings = find_statements(F.make_valid_utf8("text")).alias("findings")
+    return documents.select("doc_id", findings).select(
         "doc_id",
         F.sort_array(F.array_distinct("findings.license")).alias("licenses"),
         F.get(categories, (F.array_max(levels) - 1).cast("int")).alias("category"),

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from keycadence.llm.arrays import binary_array, offsets_of, unpack_binary
@@ -189,7 +190,7 @@ def encode_pieces(
         is_same = pc.equal(surfaces().decode(id_lists), texts.fill_null(""))
         return struct_array(ids=id_lists, round_trip=is_same)
 
-    result = sliced_udf(encode, "ids array<int>, round_trip boolean")(text)
+    result = sliced_udf(encode, "ids array<int>, round_trip boolean")(F.make_valid_utf8(text))
     return rows.withColumns({ids: result["ids"], "round_trip": result["round_trip"]})
 
 

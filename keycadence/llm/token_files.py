@@ -166,7 +166,7 @@ def write_token_files(
             offset += len(ids)
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(compress, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(path)
 

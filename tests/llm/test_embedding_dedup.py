@@ -12,8 +12,9 @@ from tests.support import frame, values
 def planted_vectors(count: int) -> np.ndarray:
     """A third lie in one cloud whose cosines straddle 0.98; most others have a close partner."""
     rng = np.random.default_rng(1)
-    centres = rng.normal(size=(count // 3, 48))
-    owners = np.concatenate([np.zeros(count // 3, int), rng.integers(0, count // 3, count // 3 * 2)])
+    third = count // 3
+    centres = rng.normal(size=(third, 48))
+    owners = np.concatenate([np.zeros(third, int), rng.integers(0, third, 2 * third)])
     noise = rng.normal(size=(len(owners), 48)) * rng.choice([0, 0.05, 0.15], (len(owners), 1))
     return rng.permutation((centres[owners] + noise) * rng.choice([1, 1, 30], (len(owners), 1)))
 

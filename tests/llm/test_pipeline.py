@@ -3,6 +3,8 @@
 import random
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -47,14 +49,26 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, odd_folder):
     assert found == [(21, True), (21, True), (33, True), (33, True), (33, False)]
 
 
-def test_empty_tables_give_no_rows(spark, empty_folder):
-    def count(query) -> int:
-        return query(spark, empty_folder).toArrow().num_rows
+def count_rows(spark, folder: str, query) -> int:
+    return query(spark, folder).toArrow().num_rows
+
 
-    counts = (partial(count, query) for query in (*QUERIES, corpus_pipeline.run))
+def test_empty_tables_give_no_rows(spark, empty_folder):
+    queries = (*QUERIES, corpus_pipeline.run)
+    counts = (partial(count_rows, spark, empty_folder, query) for query in queries)
     assert concurrently(spark, *counts) == [0] * 11
 
 
+def test_bytes_that_are_no_utf8_stop_no_query(spark, tmp_path):
+    folder = write_corpus(tmp_path, benchmark=[(1, "rights reserved")])
+    # The damage is made up for this test.
+    text = pa.array([b"caf\xe9 All rights reserved \xff " * 9] * 2).view(pa.string())
+    labels = {"doc_id": [1, 2], "lang": ["en", "en"], "source": ["a", "b"]}
+    pq.write_table(pa.table({**labels, "text": text}), f"{folder}/documents.parquet")
+    counts = concurrently(spark, *(partial(count_rows, spark, folder, query) for query in QUERIES))
+    assert sorted(counts) == [0] + [2] * 9
+
+
 def test_the_command_line_writes_a_query(spark, odd_folder, tmp_path):
     main(["license_statements", odd_folder, f"{tmp_path}/found"])
     assert set(values(spark.read.parquet(f"{tmp_path}/found"), "category")) == {"permissive", None}

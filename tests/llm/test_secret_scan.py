@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from keycadence.llm import queries, secret_scan
 from keycadence.llm.secret_scan import Ownership, find_secrets, redact_secrets
@@ -82,7 +83,7 @@ def test_redaction_masks_each_run_of_findings_and_nothing_else(spark):
     redacted = redact_secrets(given)
     expected = [(row[0], edits[row[1]], len(edits[row[1]] or "")) for row in rows + rows[:1]]
     assert redacted.dtypes == given.dtypes
-    assert sorted(values(redacted, "doc_id", "text", "n_chars"), key=str) == sorted(expected, key=str)
+    assert Counter(values(redacted, "doc_id", "text", "n_chars")) == Counter(expected)
 
 
 def test_no_step_leaves_the_jvm(spark, odd_folder, monkeypatch):
