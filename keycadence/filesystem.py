@@ -63,8 +63,10 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+    """Read a small UTF-8 file. One that is absent reads as empty."""
     system, location = resolve(spark, path)
+    if not system.exists(location):
+        return ""
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -14,7 +14,7 @@ from keycadence.functions import measures
 from keycadence.functions.measures import mean_of, sums
 from keycadence.functions.stamps import date_of, day_of
 from keycadence.operators.ordered import gathered
-from keycadence.schemas import DAY_MEASURES, DAY_TOTALS, TYPIST
+from keycadence.schemas import DAY_MEASURES, DAY_TOTALS, EXACT, TYPIST
 
 # Each rolling column, with the daily measure that it averages and the number of rows it spans.
 ROLLING_MEANS = {
@@ -41,8 +41,8 @@ def lesson_totals(lessons: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
         *by,
         "time_stamp",
         F.lit(1).cast("bigint").alias("num_lessons"),
-        F.col("length").alias("total_chars"),
-        F.col("errors").alias("total_errors"),
+        F.col("length").cast(EXACT).alias("total_chars"),
+        F.col("errors").cast(EXACT).alias("total_errors"),
         measures.wpm().alias("wpm_sum"),
         F.isnotnull("speed").cast("bigint").alias("wpm_count"),
     )

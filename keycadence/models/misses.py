@@ -60,8 +60,9 @@ def forecast_miss_rates(keystats: DataFrame, cutoff: str) -> Backtest:
         "past": date < cutoff,
         "future": date >= cutoff,
     }
+    misses = F.col("miss_count")
     totals = (
-        F.zeroifnull(exact_sum(F.when(within, F.col("miss_count")), *hits)).alias(f"{period}_{name}")
+        F.zeroifnull(exact_sum(F.when(within, misses), *hits)).alias(f"{period}_{name}")
         for period, within in periods.items()
         for name, hits in (("attempts", ["hit_count"]), ("misses", []))
     )

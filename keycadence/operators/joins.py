@@ -1,7 +1,6 @@
 """Equi-joins in which null matches null, with variants for hot keys and for wide rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +57,8 @@ def _with_screening(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Data
     code = F.xxhash64(*on)
     word = F.pmod(code, F.lit(FILTER_WORDS)).alias("_word")
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
-    one = F.lit(1).cast("bigint")
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     screened = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)

@@ -15,7 +15,7 @@ from keycadence.metrics import daily, keys
 from keycadence.metrics.audits import marks
 from keycadence.operators.joins import lookup, without
 from keycadence.operators.ordered import gathered
-from keycadence.schemas import TYPIST, TYPIST_DAY
+from keycadence.schemas import LESSON_KEY, TYPIST, TYPIST_DAY
 from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
 from keycadence.workspace import scanned_bytes, stage
@@ -66,6 +66,16 @@ def marks_of(store: Store, typists: DataFrame) -> DataFrame:
     return table.read(among=typists)
 
 
+def stored_stamps(store: Store, near: DataFrame) -> DataFrame:
+    """The typists and stamps of the stored lessons, at least on the days of the lessons `near`."""
+    table, lessons = store.stamp_state, store.lessons()
+    if not _cannot_catch_up(store, table):
+        totals = table.read(among=near.select("user_id", day_of().alias("day")).distinct())
+        newer = store.lessons_raw.written_since(table.last_batch(), store.version())
+        lessons = totals.where("num_lessons > 0").unionByName(newer, allowMissingColumns=True)
+    return lessons.select(*LESSON_KEY).distinct()
+
+
 def rebuild_days(store: Store) -> None:
     """Compute each lesson's totals from all raw rows, and the daily report from those."""
     _rebuild(store, store.stamp_state, _stamp_totals(store.lessons(), store.keystats()))
@@ -91,7 +101,7 @@ def update_days(store: Store) -> DataFrame:
         added = _stamp_totals(*store.written_since(totalled))
         store.stamp_state.upsert(added, version, replacing=_replaced_lessons(store, totalled))
     days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
-    stored = store.daily_state.read(among=days.select("user_id"))
+    stored = store.daily_state.read(among=days.select("user_id").distinct())
     if known < version:
         totals = daily.merge_stamp_totals(store.stamp_state.read(among=days))
         fresh = daily.day_measures(daily.day_totals(totals))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keycadence.operators.joins import lookup, without
 from keycadence.operators.ordered import first_row
+from keycadence.plans.state import stored_stamps
 from keycadence.schemas import LESSON_KEY
 from keycadence.sources.exports import key_rows
 from keycadence.sources.store import Store
@@ -19,7 +20,7 @@ def add_unseen_lessons(store: Store, feed: DataFrame) -> DataFrame:
     Returns the messages that were added. Stored rows are never changed.
     """
     firsts = first_row(feed.where("time_stamp IS NOT NULL"), LESSON_KEY, _ARRIVAL)
-    added = stage(without(firsts, store.lessons().select(*LESSON_KEY).distinct()))
+    added = stage(without(firsts, stored_stamps(store, near=feed)))
     if not added.isEmpty():
         store.append(added, key_rows(added))
     return added
@@ -34,9 +35,10 @@ def merge_lessons(store: Store, feed: DataFrame) -> DataFrame:
     """
     latest = first_row(feed.where("time_stamp IS NOT NULL"), LESSON_KEY, [*map(F.desc, _ARRIVAL)])
     arrival = F.struct(*_ARRIVAL)
-    applied = store.log("merge_log").select(*LESSON_KEY, arrival.alias("applied"))
+    logged = store.log("merge_log", among=feed.select("user_id").distinct())
+    applied = logged.select(*LESSON_KEY, arrival.alias("applied"))
     pending = lookup(latest, applied, LESSON_KEY, "left_anti", F.col("applied") >= arrival)
-    stored = store.lessons().select(*LESSON_KEY, F.lit("replaced").alias("action")).distinct()
+    stored = stored_stamps(store, near=feed).withColumn("action", F.lit("replaced"))
     winners = stage(lookup(pending, stored, LESSON_KEY).fillna({"action": "inserted"}))
 
     set_aside = store.log("quarantined_messages").select("message_id")

@@ -157,10 +157,13 @@ def fetch_typist_reports(spark: SparkSession, folder: str) -> DataFrame:
     uploads = tables.read("export_files").withColumn("date", F.col("uploaded_at").cast("date"))
     last_date = uploads.agg(F.max("date")).first()[0]
     typists = uploads.where(F.col("date") == F.lit(last_date))
-    return as_one_table(fetch_reports(reports, typists)).drop("weak_rank")
+    fetched = as_one_table(fetch_reports(reports, typists)).drop("day", "weak_rank")
+    return fetched.withColumn("last_timestamp", F.nullif("last_timestamp", F.lit("")))
 
 
-def inactive_typist_purge(spark: SparkSession, folder: str, cutoff: str = "2024-04-01") -> DataFrame:
+def inactive_typist_purge(
+    spark: SparkSession, folder: str, cutoff: str = "2024-04-01"
+) -> DataFrame:
     """Erase long-inactive typists from a built store and its reports, and count what remains."""
     store, reports = Tables(spark, folder).working_copy(), scratch_reports(spark)
     building.build_metrics(store, reports)

@@ -6,7 +6,7 @@ WITH typists AS (
           UNION ALL SELECT user_id, time_stamp, false FROM keystats_raw)
     GROUP BY user_id
 )
-SELECT user_id, last_date, purged,
+SELECT user_id, typists.last_date, purged,
        if(purged, lessons, 0) AS removed_lessons, if(purged, entries, 0) AS removed_key_rows,
        if(purged, 0, lessons) AS lesson_rows, if(purged, 0, entries) AS key_rows,
        if(purged, 0, p.daily_rows) AS daily_table_rows, if(purged, 0, p.key_rows) AS key_table_rows,

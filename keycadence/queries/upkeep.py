@@ -19,7 +19,8 @@ WITH both_tables AS (
     SELECT user_id, time_stamp, 0, 1, NULL, miss_count FROM keystats_raw
 ), stamps AS (
     SELECT user_id, time_stamp, sum(lesson_row) AS lesson_rows, sum(key_row) AS key_rows,
-           sum(CAST(errors AS decimal(20))) AS errors, sum(CAST(miss_count AS decimal(20))) AS misses
+           sum(CAST(errors AS decimal(20))) AS errors,
+           sum(CAST(miss_count AS decimal(20))) AS misses
     FROM both_tables GROUP BY user_id, time_stamp
 )
 SELECT user_id, sum(lesson_rows) AS lesson_rows, sum(key_rows) AS key_rows,

@@ -180,8 +180,8 @@ class BatchTable:
 
     def _overwrite(self, rows: DataFrame, path: str, shards: int, *partitions: str) -> None:
         if shards > 1:
-            rows = rows.withColumn("shard", shard_of(shards, self.shard_by)).hint("rebalance", "shard")
-            partitions += ("shard",)
+            sharded = rows.withColumn("shard", shard_of(shards, self.shard_by))
+            rows, partitions = sharded.hint("rebalance", "shard"), (*partitions, "shard")
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partitions)
         writer.mode("overwrite").parquet(path)
 
@@ -234,7 +234,7 @@ class BatchTable:
                 sharded += [path for path in paths if filesystem.exists(self.spark, path)]
 
         stored = {**self.schema, "_origin": "int", "batch": "int"}
-        parts = [self._read(paths, stored, basePath=self.path) for paths in (whole, sharded) if paths]
+        parts = [self._read(own, stored, basePath=self.path) for own in (whole, sharded) if own]
         if linked or not parts:
             parts.append(self._read(linked, stored))
         columns = [*(f"`{name}`" for name in self.schema), "coalesce(_origin, batch, 0) AS _origin"]

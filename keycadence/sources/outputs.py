@@ -91,8 +91,6 @@ class ShardedOutput:
 
     def _shard_count(self) -> int:
         """The recorded number of shards, or 0 if it is unknown."""
-        if not filesystem.exists(self.spark, self._count_file()):
-            return 0
         return int(filesystem.read_text(self.spark, self._count_file()) or 0)
 
     def _shards_of(self, typists: DataFrame) -> set[int] | None:

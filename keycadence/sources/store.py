@@ -209,9 +209,7 @@ class Store:
 
     def _half_compacted(self) -> list[str]:
         """The batch number and the tables of a compaction whose copies are not yet all in place."""
-        path = self._compaction_path("_PENDING")
-        exists = filesystem.exists(self.spark, path)
-        return filesystem.read_text(self.spark, path).split() if exists else []
+        return filesystem.read_text(self.spark, self._compaction_path("_PENDING")).split()
 
     def _finish_compaction(self) -> None:
         if not (pending := self._half_compacted()):
@@ -268,7 +266,7 @@ def _greatest_id(table: BatchTable, through: int) -> int:
         return 0
     newest = max(batches)
     record = f"{table.folder(newest)}/{_LAST_ID}"
-    if filesystem.exists(table.spark, record) and (text := filesystem.read_text(table.spark, record)):
+    if text := filesystem.read_text(table.spark, record):
         return int(text)
     older = max((number for number in batches if number < newest), default=NO_BATCH)
     greatest = table.written_since(older, newest).agg(F.max("id")).first()[0]

@@ -43,7 +43,7 @@ class LiveRefresh(ExportImport):
     def catch_up(self) -> None:
         """Publish what the store has gained since the last publication, or at first everything."""
         record = f"{self.location}/published_version"
-        text = filesystem.exists(self.spark, record) and filesystem.read_text(self.spark, record)
+        text = filesystem.read_text(self.spark, record)
         published = int(text) if text else None
         version = self.store.version()
         if published == version:

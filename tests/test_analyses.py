@@ -25,7 +25,8 @@ def key_row(time_stamp: str | None, key: str, hits, misses, latency=None, **more
 
 
 def tables(folder, lessons=(), keystats=(), **more) -> str:
-    return write_tables(folder, lessons_raw=numbered(lessons), keystats_raw=numbered(keystats), **more)
+    raw = {"lessons_raw": numbered(lessons), "keystats_raw": numbered(keystats)}
+    return write_tables(folder, **raw, **more)
 
 
 def test_weak_key_history_scores_each_month_as_it_stood(spark, tmp_path):
@@ -92,8 +93,9 @@ def test_peers_with_equal_rates_share_a_rank(spark, tmp_path):
     rows = [key_row(None, "a", *counts, user_id=n) for n, counts in enumerate(typists)]
     rows.append(key_row(None, "a", 500, 0, user_id=9))
     found = key_queries.key_peer_ranks(spark, tables(tmp_path, keystats=rows))
-    ranks = values(found, "user_id", *found.columns[5:])
-    assert ranks == [(n, 4, *own, 0.1, 250) for n, own in enumerate([(2, 3), (2, 1), (4, 2), (1, 4)])]
+    ranks = enumerate([(2, 3), (2, 1), (4, 2), (1, 4)])
+    expected = [(typist, 4, *own, 0.1, 250) for typist, own in ranks]
+    assert values(found, "user_id", *found.columns[5:]) == expected
 
 
 def test_outliers_do_not_depend_on_the_scale_of_speeds(spark, tmp_path):
@@ -144,7 +146,8 @@ def test_a_key_goes_stale_after_exactly_two_weeks(spark, tmp_path):
 
 def test_cohorts_weigh_typists_and_skip_idle_months(spark, tmp_path):
     lessons = [*[lesson(at("01-31"), 10)] * 3, lesson(at("01-01"), 30, user_id=2)]
-    found = lesson_queries.cohort_retention(spark, tables(tmp_path, [*lessons, lesson(at("03-01"))]))
+    lessons.append(lesson(at("03-01")))
+    found = lesson_queries.cohort_retention(spark, tables(tmp_path, lessons))
     assert values(found, *found.columns) == [
         ("2024-01", 0, 2, 2, 1, 20),
         ("2024-01", 2, 2, 1, 0.5, None),

@@ -41,6 +41,12 @@ def test_from_files_to_reports(spark, run, tmp_path):
     run("query practice_streaks @cleaned --output @streaks")
     assert values(spark.read.parquet(f"{tmp_path}/streaks"), "days") == [1, 1, 2]
 
+    run("fetch @reports 7 8 --output @fetched")
+    assert spark.read.parquet(f"{tmp_path}/fetched").count() == 4 + 5 + 2
+    run("purge @cleaned @reports 2026-01-01")
+    main(["sql", f"{tmp_path}/cleaned", "TABLE lessons_raw", "--output", f"{tmp_path}/rest"])
+    assert spark.read.parquet(f"{tmp_path}/rest").isEmpty() and reports.weak.read().isEmpty()
+
 
 def test_json_files_are_imported_as_they_land(run, store, tmp_path):
     inbox = tmp_path / "inbox/user_id=7"

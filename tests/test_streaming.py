@@ -218,8 +218,8 @@ def test_a_live_list_can_become_empty(spark, tmp_path):
 def test_one_lessons_misses_are_spread_over_partitions(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     lessons = frame(spark, schemas.LESSONS_RAW, [(1, 1, STAMPS[0])])
-    flood = frame(spark, schemas.KEYSTATS_RAW, [(n, 1, STAMPS[0], 97, "a", 0, 1) for n in range(800)])
-    joined = missed_keys_in_context(lessons, flood)
+    flood = [(number, 1, STAMPS[0], 97, "a", 0, 1) for number in range(800)]
+    joined = missed_keys_in_context(lessons, frame(spark, schemas.KEYSTATS_RAW, flood))
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400
 
 
