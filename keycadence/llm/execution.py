@@ -1,6 +1,7 @@
 """How the operators run: Arrow batches of bounded size, state per worker, and staged tables."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -60,16 +61,23 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments)
     return get
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query in the block remove its shuffle files when it ends."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write `rows` to a table in the shared folder, and free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES) == "true":
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return stage(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, "false")
 
 
 def fingerprint(*columns: Column | str) -> Column:

@@ -11,6 +11,7 @@ The second tries every remaining pair that would join two classes, which makes t
 
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,13 @@ def _as_other(rows: DataFrame, *names: str, keep: tuple[str, ...] = ()) -> DataF
     return rows.select(*keep, *(F.col(name).alias(f"other_{name}") for name in names))
 
 
+def _shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    return staged(map_with_counts(texts, lambda rows: _ShingleSets(rows, width, threshold), _SETS))
+
+
 def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One member, with its group, for each distinct set that can link; and links to the others."""
     own_part = F.when(F.col("size") > F.size("shared"), F.col("doc_id"))
@@ -100,12 +108,24 @@ def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, copies.select("doc_id", "other_doc_id")
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """One row per distinct prefix and size, with its heaviest member as its head."""
+    summaries = members.select("group", "size", "room", "prefix", "weight", "doc_id")
+    return staged(first_row(summaries, ["group"], [F.desc("weight"), F.desc("doc_id")]))
+
+
 def _postings(groups: DataFrame) -> DataFrame:
     """A row per prefix shingle. `room` bounds the overlap of a pair that shares no earlier one."""
     exploded = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
     return exploded.withColumn("room", F.expr("room - position")).drop("prefix", "position")
 
 
+def _meetings(postings: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings of one shingle that leave room for a link. A hot shingle is salted."""
+    met = salted_lookup(postings, others, ["shingle"], "group", rows_per_salt=_POSTINGS_PER_SALT)
+    return met.where(_reaches(threshold, F.least("room", "other_room")))
+
+
 def _pairs_with_leaders(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Each member with its group's head, and with the heaviest head under each prefix shingle."""
     postings = _postings(groups)
@@ -156,9 +176,8 @@ def _pairs_across_classes(labels: DataFrame, groups: DataFrame, threshold: Fract
     others = _as_other(outside, "group", "component", "size", "room", keep=("shingle",))
     part, other_part = ["group", "component"], ["other_group", "other_component"]
     group_pairs = (
-        salted_lookup(open_postings, others, ["shingle"], "group", rows_per_salt=_POSTINGS_PER_SALT)
+        _meetings(open_postings, others, threshold)
         .where("component = commonest OR component < other_component")
-        .where(_reaches(threshold, F.least("room", "other_room")))
         .select(*part, *other_part)
         .distinct()
     )
@@ -172,7 +191,8 @@ def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> Data
     sets = members.select("doc_id", "size", "shared")
     pairs = lookup(pairs, sets, ["doc_id"], "inner")
     pairs = lookup(pairs, _as_other(sets, *sets.columns), ["other_doc_id"], "inner")
-    return pairs.where(_reaches(threshold, F.size(F.array_intersect("shared", "other_shared"))))
+    overlap = F.size(F.array_intersect("shared", "other_shared"))
+    return pairs.withColumn("overlap", overlap).where(_reaches(threshold, F.col("overlap")))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -195,16 +215,10 @@ def near_duplicate_classes(
     class is null. Rows that share an id are one document, which links through any of their texts.
     Other columns are ignored, texts count whole, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    sets = staged(
-        map_with_counts(texts, lambda block: _ShingleSets(block, shingle_words, ratio), _SETS)
-    )
+    sets = _shingle_sets(documents, shingle_words, ratio)
     members, copies = _collapse_copies(sets)
-    summaries = members.select("group", "size", "room", "prefix", "weight", "doc_id")
-    groups = staged(first_row(summaries, ["group"], [F.desc("weight"), F.desc("doc_id")]))
+    groups = _groups(members)
 
     links = _verified(_pairs_with_leaders(members, groups, ratio), members, ratio)
     classes = connected_components(links.select("doc_id", "other_doc_id").union(copies))
@@ -218,6 +232,37 @@ def near_duplicate_classes(
     return result.toDF("doc_id", "n_shingles", "component_id")
 
 
+class Links(NamedTuple):
+    """`pairs` of originals with their `similarity`, and each of the `copies` with its original."""
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def near_duplicate_links(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> Links:
+    """Every link behind `near_duplicate_classes`, as `doc_id` and the lesser `other_doc_id`.
+
+    Of documents with equal sets, the least id is the original and stands for the others. The pairs
+    grow with the square of a heap of near copies, so prefer the classes where they will do.
+    """
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    members, copies = _collapse_copies(_shingle_sets(documents, shingle_words, ratio))
+    postings = _postings(_groups(members))
+    others = _as_other(postings, "group", "size", "room", keep=("shingle",))
+    group_pairs = _meetings(postings, others, ratio).select("group", "other_group").distinct()
+    names = members.select("group", "doc_id")
+    pairs = lookup(names, group_pairs, ["group"], "inner")
+    pairs = lookup(pairs, _as_other(names, *names.columns), ["other_group"], "inner")
+    links = _verified(pairs.where("doc_id > other_doc_id"), members, ratio)
+    similarity = "overlap / (size + other_size - overlap) AS similarity"
+    return Links(
+        links.selectExpr("doc_id", "other_doc_id", similarity).distinct(),
+        copies.where("doc_id > other_doc_id").distinct(),
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -43,6 +43,20 @@ def test_small_sets_with_ties_and_chains_that_no_leader_finds(spark, configure,
     assert values(found, *found.columns) == expected
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    pick = random.Random(4)
+    sets = [frozenset(pick.choices("abcdefghijkl", k=pick.randint(1, 9))) for _ in range(150)]
+    given = documents(spark, enumerate(map(" ".join, sets)))
+    pairs, copies = jaccard.near_duplicate_links(given, shingle_words=1)
+    originals = [sets.index(own) for own in sets]
+    similarities = (
+        (b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(originals)), 2)
+    )
+    assert values(pairs, *pairs.columns) == sorted(row for row in similarities if row[2] >= 0.75)
+    assert values(copies, *copies.columns) == [(n, o) for n, o in enumerate(originals) if n != o]
+
+
 def test_a_heap_of_near_copies_takes_linear_work(spark, monkeypatch):
     pick, verified, verify = random.Random(2), [], jaccard._verified
 
