@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence.llm.decontamination import drop_contaminated
-from keycadence.llm.execution import staged
+from keycadence.llm.execution import freeing_shuffles
 from keycadence.llm.jaccard import drop_near_duplicates
 from keycadence.llm.language import keep_known_languages, learn_languages
 from keycadence.llm.pieces import encode_pieces
 from keycadence.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from keycadence.llm.secret_scan import redact_secrets
 from keycadence.session import build_session
+from keycadence.workspace import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result to the shared folder."""
+    """Apply the stages to the folder's `documents`, writing each result to the shared folder.
+
+    What else a stage has written there is freed as soon as its result stands.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = staged(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark), freeing_shuffles(spark):
+            apply(spark, docs, sf_dir).write.mode("append").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
