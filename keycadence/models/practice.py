@@ -1,26 +1,66 @@
 """A week's practice, shared out among keys so that it gains the most speed.
 
-The time that a key takes falls as a power of the time spent on it, with the exponent of the
-typist's own learning curve. Drilling a key therefore saves more the slower the key is, the more
-often it comes up, and the less it has been practised. Returns diminish, so the best plan gives
-every drilled key the same gain from one more minute. That is a water-filling problem, whose level
-follows from running sums over the typist's keys.
+Past drills show how much of each key's time drilling can remove, and how soon returns diminish:
+m minutes remove the share m / (m + h) of it. Drilling a key therefore saves more the better the key
+responds, the slower it is and the more often it comes up. The best plan gives every drilled key the
+same gain from one more minute. That is a water-filling problem, whose level follows from running
+sums over the typist's keys.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import CHARS_PER_WORD, clip, mean_of
 from keycadence.functions.stamps import MINUTE_MS, dated, day_number
 from keycadence.functions.text import keyed
-from keycadence.models.speed import learning_curves
+from keycadence.operators.joins import salted_lookup
+from keycadence.workspace import stage
 
+# The values of h to choose from. The first, with this removable share, stands without any drills.
+_HALF_MINUTES = (6.0, 1.5, 3.0, 4.0, 8.0, 12.0, 24.0, 48.0, 96.0)
+_PRIOR_SHARE = 0.15
+# The usual share counts as this many very long drills of every key, which steadies the rare ones.
+_PRIOR_DRILLS = 2
 # A miss costs the wrong stroke and the backspace.
 _STROKES_PER_MISS = 2
 # The typist's mean cost counts as this many strokes of every key, which steadies the rare ones.
 _PRIOR_STROKES = 20
 
 
+class DrillResponse(NamedTuple):
+    """The `removable` share of each drilled `key`, that of any other key, and the minutes h."""
+
+    keys: DataFrame
+    usual_share: float
+    half_minutes: float
+
+
+def drill_response(drills: DataFrame) -> DrillResponse:
+    """Fit the share of latency that drills saved, by least squares.
+
+    A drill needs positive minutes and latencies. One that more than doubled the latency counts as
+    doubling it, since none can save more than all.
+    """
+    saving = F.greatest(1 - F.col("after_ms") / F.col("before_ms"), F.lit(-1.0))
+    effort = F.col("drill_minutes") / (F.col("drill_minutes") + F.col("half"))
+    sums = stage(
+        keyed(drills)
+        .where("drill_minutes > 0 AND before_ms > 0 AND after_ms > 0")
+        .withColumn("half", F.explode(F.lit(list(_HALF_MINUTES))))
+        .groupBy("half", "key")
+        .agg(F.sum(effort * saving).alias("saved"), F.sum(effort * effort).alias("weight"))
+    )
+    usual = (F.sum("saved") + _PRIOR_DRILLS * _PRIOR_SHARE) / (F.sum("weight") + _PRIOR_DRILLS)
+    fits = sums.groupBy("half").agg(usual, F.expr("sum(saved * saved / weight) AS explained"))
+    best = fits.orderBy(F.desc("explained"), "half").first()
+    half, usual_share, *_ = best or (_HALF_MINUTES[0], _PRIOR_SHARE)
+    share = (F.col("saved") + _PRIOR_DRILLS * usual_share) / (F.col("weight") + _PRIOR_DRILLS)
+    keys = sums.where(F.col("half") == half).select("key", share.alias("removable"))
+    return DrillResponse(keys, usual_share, half)
+
+
 def _weekly_budgets(lessons: DataFrame, weeks: int) -> DataFrame:
     """The time that each typist practised per week in the weeks up to their last lesson."""
     days = dated(lessons.where("time_ms > 0")).groupBy("user_id", day_number().alias("day"))
@@ -35,7 +75,7 @@ def _weekly_budgets(lessons: DataFrame, weeks: int) -> DataFrame:
 
 
 def _key_costs(keystats: DataFrame) -> DataFrame:
-    """Per key: the time per correct stroke, its share of all strokes, and the time spent so far.
+    """Per key: the time per correct stroke, and its `frequency` among all of them.
 
     Every keyed row counts. Latency is a geometric mean, which a pause moves little, and a key
     without any takes its typist's. A key that was never hit has no share, and so nothing to gain.
@@ -63,53 +103,51 @@ def _key_costs(keystats: DataFrame) -> DataFrame:
     )
 
 
-def allocate(costs: DataFrame) -> DataFrame:
+def allocate(costs: DataFrame, half_ms: float) -> DataFrame:
     """Add each key's `drill_ms` and the `saved_ms` per typed character that this is to bring.
 
-    Needs `stroke_ms`, `frequency` and `spent_ms` per key, `budget_ms` and `exponent` per typist.
+    Needs the typist's `budget_ms`, and per key the `potential_ms` that endless drilling would save.
+    A drill of `half_ms` saves half of that.
     """
-    pull = "pow(frequency * stroke_ms * pow(spent_ms, exponent), 1 / (1 + exponent))"
-    best_first = Window.partitionBy("user_id").orderBy(F.expr("spent_ms / pull"), "key")
-    volume = F.col("budget_ms") + F.sum("spent_ms").over(best_first)
-    level = volume / F.sum("pull").over(best_first)
-    saved = "frequency * stroke_ms * (1 - pow(1 + drill_ms / spent_ms, -exponent))"
+    typist = Window.partitionBy("user_id")
+    best_first = typist.orderBy(F.desc("potential_ms"), "key")
+    pull = F.sqrt("potential_ms")
+    volume = F.col("budget_ms") + half_ms * F.count("*").over(best_first)
     return (
-        costs.withColumn("pull", F.expr(pull))
-        .withColumn("level", level)
-        .withColumn("level", F.min("level").over(Window.partitionBy("user_id")))
-        .withColumn("drill_ms", F.expr("greatest(pull * level - spent_ms, 0)"))
-        .withColumn("saved_ms", F.expr(saved))
-        .drop("pull", "level")
+        costs.withColumn("level", F.try_divide(volume, F.sum(pull).over(best_first)))
+        .withColumn("drill_ms", F.greatest(pull * F.min("level").over(typist) - half_ms, F.lit(0)))
+        .withColumn("saved_ms", F.expr(f"potential_ms * drill_ms / (drill_ms + {half_ms})"))
+        .drop("level")
     )
 
 
 def practice_plan(
     lessons: DataFrame,
     keystats: DataFrame,
+    drills: DataFrame,
     min_minutes: float = 10,
     habit_weeks: int = 4,
-    usual_exponent: float = 0.08,
-    exponent_range: tuple[float, float] = (0.02, 0.3),
 ) -> DataFrame:
     """The keys that each typist should drill next week, for how long, and the speed to be gained.
 
     The week is as long as the typist's last `habit_weeks` were on average, and at least
-    `min_minutes`. A typist without a learning curve gets `usual_exponent`. A fitted exponent is
-    held within `exponent_range`, which must be positive, since practice makes nobody slower.
+    `min_minutes`. Without any `drills`, all keys are taken to respond alike.
     """
-    exponent = clip(F.coalesce("exponent", F.lit(usual_exponent)), *exponent_range)
+    response = drill_response(drills)
+    removable = clip(F.coalesce("removable", F.lit(response.usual_share)))
+    potential = F.col("frequency") * F.col("stroke_ms") * removable
     budget = F.greatest("budget_ms", F.lit(min_minutes * MINUTE_MS))
     costs = (
-        _key_costs(keystats)
+        salted_lookup(stage(_key_costs(keystats)), response.keys, ["key"], "user_id", "left")
         .join(_weekly_budgets(lessons, habit_weeks), "user_id", "left")
-        .join(learning_curves(lessons).select("user_id", "exponent"), "user_id", "left")
-        .withColumns({"exponent": exponent, "budget_ms": budget})
+        .withColumns({"potential_ms": potential, "budget_ms": budget})
     )
     typist = Window.partitionBy("user_id")
     char_ms = F.sum(F.col("frequency") * F.col("stroke_ms")).over(typist)
     faster_char_ms = char_ms - F.sum("saved_ms").over(typist)
     gain = F.col("saved_ms") * (MINUTE_MS / CHARS_PER_WORD) / (char_ms * faster_char_ms)
-    drilled = allocate(costs).withColumn("expected_wpm_gain", gain).where("drill_ms > 0")
+    allocated = allocate(costs, response.half_minutes * MINUTE_MS)
+    drilled = allocated.withColumn("expected_wpm_gain", gain).where("drill_ms > 0")
     priority = F.row_number().over(typist.orderBy(F.desc("expected_wpm_gain"), "key"))
     return drilled.select(
         "user_id",

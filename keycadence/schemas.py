@@ -61,6 +61,15 @@ LESSON_FEED = {
     "received_at": "timestamp_ntz",
     **NESTED_LESSON,
 }
+KEY_DRILLS = {
+    "drill_id": "bigint",
+    "user_id": "bigint",
+    "started_at": "timestamp_ntz",
+    "key_char": "string",
+    "drill_minutes": "bigint",
+    "before_ms": "bigint",
+    "after_ms": "bigint",
+}
 LAYOUT_KEYS = {
     "layout": "string",
     "code_point": "bigint",
@@ -74,6 +83,7 @@ INPUT_TABLES = {
     "export_files": EXPORT_FILES,
     "history_files": HISTORY_FILES,
     "lesson_feed": LESSON_FEED,
+    "key_drills": KEY_DRILLS,
     "layout_keys": LAYOUT_KEYS,
 }
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keycadence import filesystem
-from keycadence.schemas import INPUT_TABLES, ddl
+from keycadence.schemas import INPUT_TABLES, ddl, empty
 from keycadence.sources.outputs import Reports, ShardedOutput, report_folders
 from keycadence.sources.store import Store
 from keycadence.sources.uploads import spread_files
@@ -70,6 +70,12 @@ class Tables:
         """One row per stored lesson and key."""
         return self._store().keystats() if self._is_store() else self.read("keystats_raw")
 
+    def drills(self) -> DataFrame:
+        """One row per past drill of a key; none if the folder has no such table."""
+        if filesystem.exists(self.spark, self.path("key_drills")):
+            return self.read("key_drills")
+        return empty(self.spark, INPUT_TABLES["key_drills"])
+
     def raw(self) -> tuple[DataFrame, DataFrame]:
         """The lessons and their key rows."""
         return self.lessons(), self.keystats()

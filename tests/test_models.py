@@ -266,7 +266,8 @@ def test_a_plan_covers_long_key_names_and_very_slow_keys(spark):
     rows = [(0, 1, None, None, key, 50, 0, ms) for key, ms in (("a", 2000), ("Space", 8000))]
     rows.append((0, 1, None, None, "b", 50, 20, None))
     keystats = frame(spark, schemas.KEYSTATS_RAW, rows)
-    plan = practice.practice_plan(frame(spark, schemas.LESSONS_RAW, []), keystats, min_minutes=60)
+    lessons, drills = (frame(spark, each, []) for each in (schemas.LESSONS_RAW, schemas.KEY_DRILLS))
+    plan = practice.practice_plan(lessons, keystats, drills, min_minutes=60)
     costs = dict(values(plan, "key", "stroke_ms"))
     assert costs["Space"] > 1.5 * costs["a"] and "b" in costs
 
@@ -315,20 +316,25 @@ def test_a_plan_uses_the_whole_week_and_promises_a_gain(spark, folder):
 
 def test_no_other_split_of_the_week_saves_more(spark):
     rng = np.random.default_rng(3)
-    stroke_ms, frequency = rng.uniform(100, 500, 8), rng.dirichlet([1] * 8)
-    spent_ms = rng.uniform(1e4, 1e6, 8)
-    measures = dict.fromkeys(
-        ["stroke_ms", "frequency", "spent_ms", "budget_ms", "exponent"], "double"
-    )
-    rows = [(1, *key, 6e5, 0.1) for key in zip("abcdefgh", stroke_ms, frequency, spent_ms)]
-    plan = pandas(
-        practice.allocate(frame(spark, {"user_id": "bigint", "key": "string", **measures}, rows))
-    )
+    potential_ms = rng.uniform(100, 500, 8) * rng.dirichlet([1] * 8)
+    measures = {"user_id": "bigint", "key": "string", "potential_ms": "double"}
+    costs = frame(spark, measures, [(1, *key) for key in zip("abcdefgh", potential_ms)])
+    plan = pandas(practice.allocate(costs.withColumn("budget_ms", F.lit(6e5)), half_ms=2e5))
     best = plan.sort_values("key").drill_ms.to_numpy()
     assert best.sum() == approx(6e5) and best.min() == 0
 
     def saving(drill_ms: np.ndarray) -> np.ndarray:
-        return (frequency * stroke_ms * (1 - (1 + drill_ms / spent_ms) ** -0.1)).sum(axis=-1)
+        return (potential_ms * drill_ms / (drill_ms + 2e5)).sum(axis=-1)
 
     assert plan.saved_ms.sum() == approx(saving(best))
     assert saving(0.99 * best + 6e3 * rng.dirichlet([0.3] * 8, 5000)).max() <= saving(best)
+
+
+def test_expected_gains_come_true_in_later_drills(large):
+    drills, is_past = large.drills(), F.col("started_at").cast("string") < "2024-10"
+    response = practice.drill_response(drills.where(is_past))
+    later = pandas(drills.where(~is_past).join(response.keys, F.expr("key_char = key")))
+    later = later.query("drill_minutes > 0 and before_ms > 0 and after_ms > 0")
+    saved = (1 - later.after_ms / later.before_ms).clip(lower=-1)
+    expected = later.removable * later.drill_minutes / (later.drill_minutes + response.half_minutes)
+    assert (saved - expected).abs().mean() < 0.8 * (saved - saved.median()).abs().mean()
