@@ -59,7 +59,8 @@ def _with_screening(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Data
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
     first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    alike = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    words = alike.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     screened = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     return screened.select(*rows.columns, may_match.alias("_may_match"))

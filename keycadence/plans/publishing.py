@@ -97,7 +97,7 @@ def fetch_reports(
     if not isinstance(typists, DataFrame):
         named = pa.table({"user_id": pa.array(list(typists), pa.int64())})
         typists = folders.daily.spark.createDataFrame(named)
-    typists = stage(typists.select(F.col("user_id").cast("bigint")).distinct())
+    typists = stage(typists.select("user_id").distinct())
 
     def numbered(folder: ShardedOutput) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy(*map(F.asc_nulls_last, folder.order))

@@ -20,8 +20,9 @@ def shards_for(spark: SparkSession, size: int) -> int:
 
 
 def shard_of(count: int, by: Sequence[str] = TYPIST) -> Column:
-    """Each row's shard, from 0."""
-    return F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")
+    """Each row's shard, from 0. A typist's is the same whatever integer type names them."""
+    keys = (F.col(name).cast("bigint") if name in TYPIST else name for name in by)
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
 def shards_holding(keys: DataFrame, count: int, by: Sequence[str] = TYPIST) -> set[int]:

@@ -74,7 +74,7 @@ class Store:
             raise FileExistsError(f"the store at {self.location} is already in use")
         self.keystats_raw.link(keystats_path)
         self.lessons_raw.link(lessons_path)
-        return self
+        return self._finish_copy()
 
     def fill_from(self, lessons: DataFrame, keystats: DataFrame) -> Self:
         """Copy two raw tables, ids and all, into a store that has never been written to."""
@@ -83,8 +83,7 @@ class Store:
             raise FileExistsError(f"the store at {self.location} is already in use")
         self.keystats_raw.append(keystats, len(batches))
         self.lessons_raw.append(lessons, len(batches))
-        self._refresh_views()
-        return self
+        return self._finish_copy()
 
     def version(self) -> int:
         """The number of the newest batch that counts."""
@@ -197,6 +196,13 @@ class Store:
         """The second half of a write, which makes the whole batch count."""
         _write_numbered(self.lessons_raw, rows, batch, replacing)
 
+    def _finish_copy(self) -> Self:
+        """Record the greatest ids now, so that no later write has to look for them."""
+        tables, version = (self.lessons_raw, self.keystats_raw), self.version()
+        concurrently(self.spark, *(partial(_greatest_id, table, version) for table in tables))
+        self._refresh_views()
+        return self
+
     def _refresh_views(self) -> None:
         if self.spark.conf.get(_VIEWS_SETTING, None) == self.location:
             self.register_views()

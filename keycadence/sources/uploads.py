@@ -50,6 +50,8 @@ def _load(reader, path: str, pattern: str) -> DataFrame:
 def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Spark skips files of zero bytes, but an empty upload must be rejected like any bad one."""
     files = _load(spark.read, path, pattern)
+    if files.count() == len(files._jdf.inputFiles()):
+        return files
     blanks = [
         {"path": file, "ms": modified}
         for file, modified in filesystem.empty_files(spark, path)
