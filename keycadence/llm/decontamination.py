@@ -227,7 +227,8 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item with a null id hits but is not
     listed, and repeated items count once. Null and repeated document ids are passed through, other
-    columns are ignored, and an empty benchmark hits nothing. Texts are searched whole.
+    columns are ignored, and an empty benchmark hits nothing. Texts of any length are searched
+    whole, and no rows give no rows.
     """
     hits = _with_hits(documents.select("doc_id", "text"), benchmark, window, part_bytes)
     return hits.withColumn("spans", F.sort_array("spans")).select(

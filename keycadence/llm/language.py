@@ -200,7 +200,8 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> Da
     `score` is the winner's share of the likelihood among the learned languages, and `entropy` its
     bits per byte, which is high for a text in none of them. A tie goes to the least label. A text
     that is null or has no letter, or any text if nothing was learned, is `und` with score 0 and
-    null entropy. Null and repeated ids are passed through, and other columns are ignored.
+    null entropy. Null and repeated ids are passed through, other columns are ignored, and no rows
+    give no rows.
     """
     predicted = documents.select("doc_id", _prediction(documents, samples).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

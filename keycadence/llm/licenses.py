@@ -196,7 +196,8 @@ def scan_licenses(
     goes to the greater saving, then to the earlier template.
 
     A null or empty text, like any without a statement, has empty lists and a null category. Texts
-    are scanned whole. Null and repeated ids are passed through, and other columns are ignored.
+    of any length are scanned whole. Null and repeated ids are passed through, other columns are
+    ignored, and no rows give no rows.
     """
     if not templates or not all(re.search(cues, template.text) for template in templates):
         raise ValueError("there must be templates, and each must hold a cue")

@@ -178,8 +178,8 @@ def encode_pieces(
     `model_file` is a local SentencePiece model; see `PieceModel`. No control ids are added. An
     unknown character becomes its bytes if the model has byte pieces, and else the unknown id. Of
     equally good paths, the one with the longer last piece wins. A null text counts as empty, and
-    has no ids. Each row is encoded on its own, nothing is shuffled, and columns that bear the two
-    new names are replaced.
+    has no ids. Each row is encoded on its own, repeated or not, and no rows give no rows. Columns
+    that bear the two new names are replaced; all others pass through.
     """
     serialized = Path(model_file).read_bytes()
     model = once_per_worker(rows.sparkSession, PieceModel, serialized)

@@ -192,7 +192,8 @@ def find_repeats(
 
     Null texts and those under `window` words have no runs. A null id comes after all others.
     Different texts under one id are ordered by their hash, and a repeated row is the same
-    document, not a copy of it. Other columns are ignored, and no rows give no rows.
+    document, not a copy of it. Texts of any length count whole, other columns are ignored, and no
+    rows give no rows.
     """
     return _maximal_repeats(_keyed(documents), window, anchor, seeds_per_salt).drop("text_hash")
 

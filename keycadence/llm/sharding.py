@@ -53,7 +53,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     A shard is numbered in many blocks, so it may be of any size. The rows are staged and shuffled,
     so leave out wide columns that are not needed. Null keys come first in their shard, and rows of
-    equal key take consecutive slots in any order. Columns named `shard` or `slot` are replaced.
+    equal key take consecutive slots in any order. Columns named `shard` or `slot` are replaced;
+    all others pass through, whatever they hold. No rows give no rows.
     """
     payload = rows.withColumns({"shard": shard_of(rows, key, shards), "slot": F.lit(0)})
     placed = staged(payload.select("shard", F.col(key).alias("key"), F.struct("*").alias("row")))

@@ -1,17 +1,7 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, benchmark_rows, document_rows
-from tests.support import arrow_table
-
-
-def write_corpus(folder: Path, **rows: list) -> str:
-    tables = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "embeddings": EMBEDDINGS}
-    for name, schema in tables.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpus import benchmark_rows, document_rows, write_corpus
 
 
 @pytest.fixture(scope="session")

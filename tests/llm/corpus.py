@@ -2,14 +2,16 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keycadence.llm.sql import statement
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 DOCUMENTS = {
     "doc_id": "bigint",
@@ -99,6 +101,14 @@ def document_rows() -> list[tuple]:
     ]
 
 
+def write_corpus(folder: Path, **rows: list) -> str:
+    """Write the three tables; those that are not given are empty."""
+    tables = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "embeddings": EMBEDDINGS}
+    for name, schema in tables.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 

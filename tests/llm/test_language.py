@@ -9,8 +9,7 @@ from pytest import approx
 
 from keycadence.llm import language, queries
 from keycadence.llm.language import identify_languages, keep_known_languages, learn_languages
-from tests.llm.conftest import write_corpus
-from tests.llm.corpus import document_rows, documents, odd_texts, prose
+from tests.llm.corpus import document_rows, documents, odd_texts, prose, write_corpus
 from tests.support import assert_same_rows, records, values
 
 

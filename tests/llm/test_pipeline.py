@@ -12,8 +12,7 @@ from keycadence.llm.__main__ import main
 from keycadence.llm.execution import staged
 from keycadence.llm.queries import PIECE_MODEL, QUERIES, tokenizer_file
 from keycadence.workspace import concurrently
-from tests.llm.conftest import write_corpus
-from tests.llm.corpus import documents, edited, odd_texts, prose
+from tests.llm.corpus import documents, edited, odd_texts, prose, write_corpus
 from tests.support import values
 
 

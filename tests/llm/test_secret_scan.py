@@ -7,8 +7,7 @@ from collections import Counter
 
 from keycadence.llm import queries, secret_scan
 from keycadence.llm.secret_scan import Ownership, find_secrets, redact_secrets
-from tests.llm.conftest import write_corpus
-from tests.llm.corpus import documents, odd_texts
+from tests.llm.corpus import documents, odd_texts, write_corpus
 from tests.support import records, values
 
 HEX = "0f3a9c71d2e84b56a7c0"
