@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return their input's columns, extra ones included, and an empty input
-gives an empty result.
+gives an empty result. Texts of any length are processed whole. Only `deduplicate` looks at ids or
+treats repeated rows differently from single ones.
 """
 
 from argparse import ArgumentParser
