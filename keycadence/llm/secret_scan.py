@@ -17,12 +17,21 @@ from keycadence.operators.projection import with_columns_once
 
 
 class Rule(NamedTuple):
-    """A candidate is the `group` that ends a match, if it has at least `shortest` characters."""
+    """A candidate is the `group` that ends a match, if it has at least `shortest` characters.
+
+    `hint` is a cheaper pattern without which a text can hold no candidate.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     shortest: int = 0
+    hint: str | None = None
+
+    def applies(self) -> Column:
+        """Whether `text` holds a match; null for a null text."""
+        matches = F.col("text").rlike(self.pattern)
+        return F.col("text").rlike(self.hint) & matches if self.hint else matches
 
 
 # What these match is always reported.
@@ -33,12 +42,13 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         shortest=12,
+        hint="[:=]",
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# A long token of no known shape is reported only if the corpus makes it look live.
-OWNED_RULE = Rule("owned", r"[A-Za-z0-9_+-]{20,}")
+# A long mix of digits and letters of both cases is reported only if the corpus makes it look live.
+OWNED_RULE = Rule("owned", r"[A-Za-z0-9_+-]{20,}", hint="[0-9]")
 RULES = (*BASE_RULES, OWNED_RULE)
 
 MASKS = {"live": "<SECRET>", "example": "<EXAMPLE>", "placeholder": "<PLACEHOLDER>"}
@@ -79,7 +89,7 @@ def _matches(rank: int, rule: Rule) -> Column:
             F.lit(rank).alias("rank"), value.alias("value"), advance.alias("advance")
         ),
     )
-    return F.when(F.rlike("text", pattern), found).otherwise(F.array())
+    return F.when(rule.applies(), found).otherwise(F.array())
 
 
 def _scan(documents: DataFrame, ownership: Ownership, payload: Column) -> DataFrame:
@@ -195,8 +205,7 @@ def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership()) ->
     Rows without findings, null texts among them, come back unchanged. Only texts that hold a
     candidate are staged and shuffled.
     """
-    any_rule = "|".join(rule.pattern for rule in RULES)
-    is_suspect = F.coalesce(F.col("text").rlike(any_rule), F.lit(False))
+    is_suspect = F.coalesce(F.greatest(*(rule.applies() for rule in RULES)), F.lit(False))
     scanned = _scan(documents.where(is_suspect), ownership, F.struct("*").alias("document"))
 
     masks = F.create_map(*(F.lit(part) for entry in MASKS.items() for part in entry))
