@@ -1,5 +1,6 @@
 """How the operators run: Arrow batches of bounded size, state per worker, and staged tables."""
 
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -35,6 +36,7 @@ def sliced_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for at in slices(columns[0], size):
                 yield function(*(column[at] for column in columns))
+                pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
@@ -55,6 +57,8 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments)
     def get() -> T:
         state = shared.value
         if "built" not in state:
+            # A reused worker may still hold an earlier job's model in a cycle of objects.
+            gc.collect()
             state["built"] = build(*state["arguments"])
         return state["built"]
 
