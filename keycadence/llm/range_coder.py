@@ -38,6 +38,11 @@ def _shares(counts: np.ndarray, total: int) -> np.ndarray:
     return (counts * (total - len(counts)) // counts.sum(axis=0) + 1).astype(np.int32)
 
 
+def _where_negative(signs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values where a 32-bit sign is negative, else 0. This is much faster than `np.where`."""
+    return (signs >> 31) & values
+
+
 class _Model:
     """The mixture for the next id of every lane.
 
@@ -55,11 +60,15 @@ class _Model:
         self._refresh()
         self._predict()
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each id's interval starts, and its size."""
-        before, own = self.bonuses * (self.guesses < ids), self.bonuses * (self.guesses == ids)
-        starts = self.scales * self.starts.take(ids) + before[0] + before[1]
-        sizes = self.scales * self.sizes.take(ids) + own[0] + own[1]
+    def take_in(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return where each id's interval starts and its size, then predict the next ids."""
+        hits = (self.guesses == ids).astype(np.int32)
+        before, own = _where_negative(self.guesses - ids, self.bonuses), self.bonuses * hits
+        places = ids.astype(np.intp)
+        starts = self.scales * self.starts.take(places) + before[0] + before[1]
+        sizes = self.scales * self.sizes.take(places) + own[0] + own[1]
+        self._learn(ids, hits)
+        self._predict()
         return starts.astype(np.uint64), sizes.astype(np.uint64)
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
@@ -75,13 +84,12 @@ class _Model:
         slots = (points - passed[0] - passed[1]) // self.scales
         return self.owners.take(slots, mode="clip").astype(np.int32)
 
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in the coded ids and predict the next ones."""
-        hits = self.guesses == ids
+    def _learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
         trust = np.minimum(self.trust + hits + hits - 1, 3)
-        replacement = ids << 2
-        entries = replacement + (trust >= 0) * ((self.guesses << 2) + trust - replacement)
-        self.followers.put(self.contexts, entries)
+        entries = (self.guesses << 2) + trust
+        entries += _where_negative(trust, (ids << 2) - entries)
+        # Where lanes share a context, the last one wins.
+        self.followers[self.contexts.ravel()] = entries.ravel()
         outcome = (self.situations << 2) + hits[0] + hits[1] + hits[1]
         self.outcomes += np.bincount(outcome, minlength=len(self.outcomes))
 
@@ -94,7 +102,6 @@ class _Model:
             self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
             self.recent.clear()
             self._refresh()
-        self._predict()
 
     def _refresh(self) -> None:
         """Turn the counts into intervals and weights. This is done whenever they have doubled."""
@@ -128,12 +135,11 @@ def _encode_lanes(steps: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndar
         spans[narrow] <<= 32
 
     for ids in steps:
-        starts, sizes = model.interval(ids)
+        starts, sizes = model.take_in(ids)
         spans >>= _TOTAL_BITS
         lows += spans * starts
         spans *= sizes
         shift_out(np.flatnonzero(spans < _LEAST_RANGE))
-        model.learn(ids)
     for _ in range(2):
         shift_out(np.arange(lanes))
 
@@ -158,14 +164,13 @@ def _decode_lanes(counts: np.ndarray, words: np.ndarray, length: int, alphabet:
         spans >>= _TOTAL_BITS
         units = spans << 1
         ids[:] = model.id_at((codes // units).astype(np.int32))
-        starts, sizes = model.interval(ids)
+        starts, sizes = model.take_in(ids)
         codes -= units * starts
         spans *= sizes
         narrow = np.flatnonzero(spans < _LEAST_RANGE)
         places = cursors.take(narrow)
         codes[narrow], cursors[narrow] = codes.take(narrow) << 32 | words.take(places), places + 1
         spans[narrow] <<= 32
-        model.learn(ids)
     return steps.T
 
 

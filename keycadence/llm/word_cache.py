@@ -13,7 +13,7 @@ CAPACITY = 750_000
 class WordCache:
     """Remembers the ids of up to `capacity` words. `tokenize` gives a list of ids for new words.
 
-    Once full, it forgets its later half. The earlier half holds the common words, which come soon.
+    Once full, it forgets its latest quarter. The rest holds the common words, which come soon.
     """
 
     def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], capacity: int = CAPACITY):
@@ -33,7 +33,7 @@ class WordCache:
         known, ids = coded.dictionary, self.ids
         if len(known) > len(self.words):
             ids = pa.concat_arrays([ids, self.tokenize(known[len(self.words) :])])
-        kept = len(known) if len(known) <= self.capacity else self.capacity // 2
+        kept = len(known) if len(known) <= self.capacity else self.capacity * 3 // 4
         self.words, self.ids = known[:kept], ids[:kept]
 
         by_word = ids.take(coded.indices)
