@@ -6,11 +6,16 @@ WITH texts AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), runs AS (
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
 ), windows AS (
-    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest(list_transform(range(1, len(words) - width + 2),
-                  lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
-    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
+    SELECT is_item, id, width, place AS first_word, array_to_string(run[1:width], ' ') AS phrase
+    FROM runs JOIN widths ON place + width <= n AND (NOT is_item OR width = least(n, 10))
 ), hits AS (
     SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.first_word, d.first_word + d.width)) AS word
     FROM windows d JOIN windows i USING (phrase)

@@ -3,10 +3,15 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), runs AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 4, 1) + 1),
-                                   lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id, shingle FROM runs WHERE place = 0 OR place + 5 <= n
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
