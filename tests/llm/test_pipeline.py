@@ -68,6 +68,8 @@ def test_bytes_that_are_no_utf8_stop_no_query(spark, tmp_path):
     assert sorted(counts) == [0] + [2] * 9
 
 
-def test_the_command_line_writes_a_query(spark, odd_folder, tmp_path):
+def test_the_command_line_writes_a_query(spark, configure, odd_folder, tmp_path):
+    # The command sets the session's time zone. This has it set back afterwards.
+    configure({"spark.sql.session.timeZone": "UTC"})
     main(["license_statements", odd_folder, f"{tmp_path}/found"])
     assert set(values(spark.read.parquet(f"{tmp_path}/found"), "category")) == {"permissive", None}
