@@ -7,6 +7,7 @@ prefix and size form a group. Pairs of groups are filtered, then expanded to mem
 A class needs only enough links to hold it together, so the join has two passes. The first tries
 each group against one leader per prefix shingle, which joins a heap of near copies in linear work.
 The second tries every remaining pair that would join two classes, which makes the result exact.
+Where two heaps meet, each member is first tried against the other heap as a whole.
 """
 
 from fractions import Fraction
@@ -24,13 +25,15 @@ from keycadence.llm.counting import map_with_counts
 from keycadence.llm.execution import fingerprint, staged
 from keycadence.llm.words import Words
 from keycadence.operators.graphs import connected_components
-from keycadence.operators.joins import lookup, salted_lookup
+from keycadence.operators.joins import lookup, only, salted_lookup
 from keycadence.operators.ordered import first_row
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 _POSTINGS_PER_SALT = 4096
+_HEAP_MEMBERS = 64
+_PART = ["group", "component"]
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, prefix_length bigint, weight double"
 
 
@@ -86,6 +89,12 @@ def _as_other(rows: DataFrame, *names: str, keep: tuple[str, ...] = ()) -> DataF
     return rows.select(*keep, *(F.col(name).alias(f"other_{name}") for name in names))
 
 
+def _mirrored(rows: DataFrame) -> DataFrame:
+    """The rows as the other side of a pair sees them. Only the `shingle` is the same for both."""
+    swapped = rows.toDF(*(f"other_{name}".removeprefix("other_other_") for name in rows.columns))
+    return swapped.withColumnRenamed("other_shingle", "shingle")
+
+
 def _shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
@@ -121,8 +130,9 @@ def _postings(groups: DataFrame) -> DataFrame:
 
 
 def _meetings(postings: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
-    """The postings of one shingle that leave room for a link. A hot shingle is salted."""
-    met = salted_lookup(postings, others, ["shingle"], "group", rows_per_salt=_POSTINGS_PER_SALT)
+    """The postings that agree in their common columns and leave room for a link, salted if hot."""
+    on = [name for name in others.columns if name in postings.columns]
+    met = salted_lookup(postings, others, on, "group", rows_per_salt=_POSTINGS_PER_SALT)
     return met.where(_reaches(threshold, F.least("room", "other_room")))
 
 
@@ -148,44 +158,90 @@ def _pairs_with_leaders(members: DataFrame, groups: DataFrame, threshold: Fracti
     return pairs.where("doc_id != other_doc_id").drop("group")
 
 
-def _pairs_across_classes(labels: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of members that are in different classes and pass the prefix and room filters.
-
-    Under each shingle, only the groups outside its commonest class look for partners, so the pairs
-    inside a large class are never formed.
-    """
-    parts = labels.select("group", "component").distinct()
+def _open_postings(labels: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that may link to another class, each with its shingle's `commonest` class."""
+    parts = labels.groupBy(*_PART).agg(F.count("*").alias("members"))
     postings = _postings(lookup(parts, groups.drop("doc_id", "weight"), ["group"], "inner"))
     contested = (
         postings.groupBy("shingle", "component")
-        .agg(F.count("*").alias("groups"), F.min("size").alias("size"))
+        .agg(F.sum("members").alias("members"), F.min("size").alias("size"))
         .groupBy("shingle")
         .agg(
-            F.max(F.struct("groups", "component"))["component"].alias("commonest"),
+            F.max(F.struct("members", "component"))["component"].alias("commonest"),
             F.min("size").alias("least_size"),
             F.count("*").alias("classes"),
         )
         .where("classes > 1")
     )
-    open_postings = staged(
+    return staged(
         lookup(postings, contested, ["shingle"], "inner")
         .where(_reaches(threshold, F.col("room"), "least_size"))
         .drop("least_size", "classes")
     )
-    outside = open_postings.where("component != commonest")
-    others = _as_other(outside, "group", "component", "size", "room", keep=("shingle",))
-    part, other_part = ["group", "component"], ["other_group", "other_component"]
-    group_pairs = (
-        _meetings(open_postings, others, threshold)
-        .where("component = commonest OR component < other_component")
-        .select(*part, *other_part)
-        .distinct()
-    )
-    pairs = lookup(labels, group_pairs, part, "inner")
-    pairs = lookup(pairs, _as_other(labels, *labels.columns), other_part, "inner")
+
+
+def _member_pairs(meetings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Expand the groups that met to the pairs of their members in `labels`."""
+    pairs = meetings.select(*_PART, "other_group", "other_component").distinct()
+    for side in (labels, _mirrored(labels)):
+        pairs = lookup(side, pairs, side.drop("doc_id", "other_doc_id").columns, "inner")
     return pairs.drop("group", "other_group")
 
 
+def _pairs_between_heaps(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs across large classes in which each member is close to the other's whole class.
+
+    A member shares no more with one rival than with the union of all of them. Testing that takes
+    one pass over its shingles per rival class, and leaves only the members that may be a bridge.
+    """
+    sides = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"))
+    approaches = lookup(postings, _mirrored(sides), ["shingle"], "inner")
+    approaches = approaches.where("component != other_component")
+    visit = [*_PART, "other_component"]
+    visits = staged(approaches.groupBy(*visit).agg(F.min("other_size").alias("other_size")))
+
+    shingles = lookup(sets, visits, _PART, "inner").withColumn("shingle", F.explode("shared"))
+    unions = staged(_mirrored(shingles.select("component", "shingle").distinct()))
+    bridges = staged(
+        only(shingles, unions)
+        .groupBy("doc_id", "size", *visits.columns)
+        .count()
+        .where(_reaches(threshold, F.col("count")))
+        .select("doc_id", *visit)
+    )
+    approaches = approaches.select("shingle", "size", "room", *visit)
+    near = staged(only(approaches, bridges.drop("doc_id")))
+    met = _meetings(near.where("component < other_component"), _mirrored(near), threshold)
+    return _member_pairs(met, bridges)
+
+
+def _pairs_across_classes(
+    labels: DataFrame, members: DataFrame, groups: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The pairs of members that are in different classes and pass all filters.
+
+    A shingle's heaps are its commonest class and any other with over `_HEAP_MEMBERS` members. Only
+    the groups outside them look for partners one by one, so no pair inside a heap is ever formed.
+    """
+    postings = _open_postings(labels, groups, threshold)
+    rivals = staged(
+        postings.where("component != commonest")
+        .groupBy("shingle", "component")
+        .agg((F.sum("members") > _HEAP_MEMBERS).alias("is_rival"))
+        .where("is_rival")
+    )
+    in_heap = F.expr("component = commonest OR is_rival IS NOT NULL")
+    postings = lookup(postings, rivals, ["shingle", "component"])
+    outside = _mirrored(postings.where(~in_heap).select("shingle", "size", "room", *_PART))
+    met = _meetings(postings, outside, threshold)
+    pairs = _member_pairs(met.where(in_heap | F.expr("component < other_component")), labels)
+    if rivals.isEmpty():
+        return pairs
+    heaps = only(postings.where(in_heap), rivals.select("shingle"))
+    sets = lookup(members.select("doc_id", "group", "size", "shared"), labels, ["doc_id", "group"])
+    return pairs.unionByName(_pairs_between_heaps(heaps, sets, threshold))
+
+
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that are similar. Leaders are joined last, when their skew shows in bytes."""
     sets = members.select("doc_id", "size", "shared")
@@ -225,7 +281,7 @@ def near_duplicate_classes(
 
     own_class = F.col("doc_id").alias("component")
     labels = staged(_relabel(members.select("doc_id", "group", own_class), classes))
-    links = _verified(_pairs_across_classes(labels, groups, ratio), members, ratio)
+    links = _verified(_pairs_across_classes(labels, members, groups, ratio), members, ratio)
     mergers = connected_components(links.select("component", "other_component"))
 
     result = _relabel(_relabel(sets.select("doc_id", "size", own_class), classes), mergers)

@@ -57,14 +57,21 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert values(copies, *copies.columns) == [(n, o) for n, o in enumerate(originals) if n != o]
 
 
-def test_a_heap_of_near_copies_takes_linear_work(spark, monkeypatch):
-    pick, verified, verify = random.Random(2), [], jaccard._verified
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of pairs that each pass verifies."""
+    counts, verify = [], jaccard._verified
 
     def counting(pairs, *rest):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_heap_of_near_copies_takes_linear_work(spark, verified):
+    pick = random.Random(2)
     original, boilerplate = prose(pick, 200), prose(pick, 40)
     texts = [edited(pick, original, pick.randrange(4)) for _ in range(1500)]
     texts += [f"{boilerplate} {prose(pick, 30)}" for _ in range(1500)]
@@ -73,6 +80,32 @@ def test_a_heap_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(verified) < 8 * 1500
 
 
+def close_heaps(*sizes: int) -> list[str]:
+    """Three heaps of near copies, each two of which have a similarity just under 0.7."""
+    pick = random.Random(5)
+    core, sections = prose(pick, 130), [prose(pick, 35) for _ in range(3)]
+    forms = [f"{one} {core} {other}" for one, other in combinations(sections, 2)]
+    return [f"{forms[kind]} copy{kind}-{n}" for kind, size in enumerate(sizes) for n in range(size)]
+
+
+def test_heaps_that_are_close_but_never_link_take_linear_work(spark, verified):
+    texts = close_heaps(300, 300, 300)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert values(found, "component_id") == [0] * 300 + [300] * 300 + [600] * 300
+    assert sum(verified) < 4 * len(texts)
+
+
+def test_the_one_bridge_between_two_heaps_is_found(spark, verified):
+    texts = close_heaps(100, 100, 150)
+    # These two are similar to their own heap and to each other, but to nothing else.
+    texts += [" ".join(texts[n].split()[:185] + [f"end{n}"] * 4) for n in (0, 100)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    expected = brute_force(texts, 5, Fraction(3, 4))
+    assert {component for *_, component in expected} == {0, 200}
+    assert values(found, *found.columns) == expected
+    assert verified[1] == 1
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     pick = random.Random(3)
     first, second = prose(pick, 60), prose(pick, 60)
