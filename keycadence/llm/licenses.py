@@ -36,6 +36,8 @@ _WINNING_SHARE = 0.25
 _LEVEL = 9
 _WORD_BYTES = 4
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_DENIAL = re.compile(r"(?i)\b(not|cannot|never|no longer|\w+n['’]t)( be| been)? +\Z")
+_DENIAL_CHARS = 32
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -74,6 +76,15 @@ def _coded(words: Sequence[str], margin: bytes) -> bytes:
     return margin * 64 + codes + margin * 64
 
 
+def _with_denial(text: str, finding: dict) -> dict:
+    """Count a "not" that leads straight into a statement, as in "is not licensed under"."""
+    denial = _DENIAL.search(text, max(finding["start"] - _DENIAL_CHARS, 0), finding["start"])
+    if not denial:
+        return finding
+    differences = [{"expected": "", "found": denial[0].lower().strip()}, *finding["differences"]]
+    return finding | {"start": denial.start(), "wording": "altered", "differences": differences}
+
+
 class _Dictionary:
     """One template, ready to compress against and to align with."""
 
@@ -148,7 +159,7 @@ class _Scanner:
                 if not taken[start:end].any():
                     taken[start:end] = True
                     span = {"start": places[start].start(), "end": places[end - 1].end()}
-                    found.append(span | details)
+                    found.append(_with_denial(text, span | details))
         return sorted(found, key=lambda finding: finding["start"])
 
     def _passages(self, text: str) -> list[list[int]]:
@@ -191,9 +202,9 @@ def scan_licenses(
     `saved_bytes` of its template, and its `differences` from it as `expected` and `found` words.
     Case, punctuation and line breaks are no difference. Up to the share `tolerance` of the words
     may differ, but no name or version. `wording` is `exact`, `reworded`, or `altered` if a word
-    such as "not" came or went. The row's `category` is the most restrictive one found, where an
-    altered statement is at least `restricted`. Of overlapping statements the fullest wins; a tie
-    goes to the greater saving, then to the earlier template.
+    such as "not" came, went or leads straight into it. The row's `category` is the most restrictive
+    one found, where an altered statement is at least `restricted`. Of overlapping statements the
+    fullest wins; a tie goes to the greater saving, then to the earlier template.
 
     A null or empty text, like any without a statement, has empty lists and a null category. Texts
     of any length are scanned whole. Null and repeated ids are passed through, other columns are

@@ -57,6 +57,19 @@ def test_differences_decide_what_compression_cannot():
     assert finding["differences"] == [{"expected": "and or", "found": "but not"}]
 
 
+@pytest.mark.parametrize("denial", ["not", "NEVER", "no longer", "isn't", "cannot be"])
+@pytest.mark.parametrize("verb", ["licensed", "released"])
+def test_a_denied_statement_is_no_grant(denial, verb):
+    (finding,) = scanner().findings(f"This {denial} {verb} under the MIT License.")
+    assert (finding["license"], finding["wording"], finding["start"]) == ("MIT", "altered", 5)
+    assert finding["differences"][0] == {"expected": "", "found": denial.lower()}
+
+
+@pytest.mark.parametrize("before", ["Like it or not. ", "why not\n", "Tie a knot "])
+def test_a_denial_of_something_else_leaves_the_statement_alone(before):
+    assert outline(f"{before}Licensed under the MIT License") == [("MIT", "exact")]
+
+
 def test_ranking_loses_no_statement_that_trying_all_templates_finds(monkeypatch):
     pick = random.Random(1)
     lines = [*STATEMENTS, MIT, "no license here", *(prose(pick, size) for size in (2, 9, 40))]
