@@ -197,8 +197,9 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("archive", "tables", "target")
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Replace the archive of nested JSON lessons."""
-    archive.write_archive(archive.nest_lessons(*Tables(spark, args.tables).raw()), args.target)
+    """Replace the archive of nested JSON lessons, compressed with gzip."""
+    nested = archive.nest_lessons(*Tables(spark, args.tables).raw())
+    archive.write_archive(nested, args.target, compressed=True)
 
 
 _STREAM_OPTIONS = ("--interval", "--files-per-batch", "--output")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keycadence.functions.measures import miss_rate, sums, total
+from keycadence.functions.stamps import day_of
 from keycadence.functions.text import CHARACTER_CLASSES, character_class, tidy_label
 from keycadence.metrics import keys
-from keycadence.operators.joins import salted_lookup
+from keycadence.operators.joins import Placement, salted_lookup
 from keycadence.schemas import KEY_TOTALS, LESSON_KEY
+from keycadence.workspace import task_count
 
 _RATES = ("attempts", "errors", "avg_latency", "miss_rate")
 
@@ -18,10 +20,17 @@ def _lesson_layouts(lessons: DataFrame) -> DataFrame:
     return stamped.agg(F.min_by("layout", "id").alias("layout"))
 
 
+def _by_practice_day(lessons: DataFrame, keystats: DataFrame) -> Placement:
+    """Tasks that do not grow with the tables. A day's lessons share keys, and are summed as one."""
+    return Placement(task_count(lessons, keystats), [F.col("user_id").cast("string"), day_of()])
+
+
 def layout_weak_keys(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """The weakest keys of each layout, over all who type on it."""
     layouts = _lesson_layouts(lessons).where("layout IS NOT NULL")
-    scored = keys.scored_keys(salted_lookup(keystats, layouts, LESSON_KEY, "id"), ["layout"])
+    placement = _by_practice_day(lessons, keystats)
+    rows = salted_lookup(keystats, layouts, LESSON_KEY, "id", placement=placement)
+    scored = keys.scored_keys(rows, ["layout"])
     weakest = keys.weak_keys(scored, ["layout"])
     return weakest.select("layout", "key", "weak_rank", *_RATES, "weak_score")
 
@@ -31,8 +40,9 @@ def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFra
 
     Key rows without a lesson or without a known position are counted under nulls.
     """
+    layouts, placement = _lesson_layouts(lessons), _by_practice_day(lessons, keystats)
     placed = (
-        salted_lookup(keystats, _lesson_layouts(lessons), LESSON_KEY, "id", "left")
+        salted_lookup(keystats, layouts, LESSON_KEY, "id", "left", placement=placement)
         .groupBy("user_id", "layout", "code_point")
         .agg(F.count("*").alias("entries"), *keys.counts())
         .withColumn("layout", tidy_label("layout"))

@@ -111,5 +111,6 @@ def lesson_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def nested_lesson_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the stored lessons as nested JSON by month, and return them as read back."""
     location = scratch_folder(spark, "archive")
-    archive.write_archive(archive.nest_lessons(*Tables(spark, folder).raw()), location)
+    nested = archive.nest_lessons(*Tables(spark, folder).raw())
+    archive.write_archive(nested, location, compressed=True)
     return archive.read_archive(spark, location)

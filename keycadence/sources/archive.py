@@ -7,6 +7,10 @@ from keycadence import schemas
 from keycadence.functions.stamps import is_well_formed, month_of
 from keycadence.operators.ordered import first_row
 from keycadence.schemas import LESSON_KEY, conform, ddl
+from keycadence.workspace import task_count
+
+# One task reads a compressed file whole.
+LESSONS_PER_FILE = 100_000
 
 # What exports call the columns that the tables name differently.
 EXPORT_NAMES = {
@@ -35,21 +39,32 @@ _ARCHIVED = {
 def nest_lessons(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
     """One nested lesson per typist and well-formed stamp, with its key rows in id order.
 
-    Of lessons that share a stamp the first one loaded stands for all. Key rows are packed before
-    the shuffle, which then moves one row per lesson.
+    Of lessons that share a stamp the first one loaded stands for all. Packing key rows sorts them,
+    so they are first dealt out over enough tasks for each to do that in memory.
     """
-    firsts = first_row(lessons.where(is_well_formed()), LESSON_KEY, ["id"]).drop("id")
+    tasks = task_count(lessons, keystats)
+    lessons, keystats = (
+        rows.where(is_well_formed()).repartition(tasks, *LESSON_KEY) for rows in (lessons, keystats)
+    )
+    firsts = first_row(lessons, LESSON_KEY, ["id"]).drop("id")
     entry = F.struct("id", F.struct(*schemas.HISTOGRAM_ENTRY).alias("values"))
     histogram = F.sort_array(F.collect_list(entry))["values"].alias("histogram")
-    histograms = keystats.where(is_well_formed()).groupBy(*LESSON_KEY).agg(histogram)
+    histograms = keystats.groupBy(*LESSON_KEY).agg(histogram)
     joined = firsts.join(histograms.hint("merge"), list(LESSON_KEY), "left")
     return joined.withColumn("histogram", F.coalesce("histogram", F.array()))
 
 
-def write_archive(nested: DataFrame, location: str) -> None:
-    """Replace the folder `lesson_archive` under `location` with the given nested lessons."""
+def write_archive(nested: DataFrame, location: str, compressed: bool = False) -> None:
+    """Replace the folder `lesson_archive` under `location` with the given nested lessons.
+
+    JSON spells out the field names of every key row, so a whole store is best written `compressed`,
+    as `.json.gz` files. `read_archive` takes either form.
+    """
     renamed = nested.withColumn("month", month_of()).withColumnsRenamed(EXPORT_NAMES)
     writer = conform(renamed, _ARCHIVED).write.option("partitionOverwriteMode", "static")
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=LESSONS_PER_FILE)
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.mode("overwrite").partitionBy("month").json(f"{location}/{_FOLDER}")
 
 

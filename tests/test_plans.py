@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from keycadence.operators.joins import lookup
+from keycadence import workspace
+from keycadence.operators.joins import Placement, lookup, salted_lookup
 from keycadence.plans import importing
 from keycadence.queries import catalog, ingest, keys, lessons, reports
 from keycadence.sources.exports import parse_exports
+from tests.support import assert_matches_sql, assert_same_rows, values
 
 
 def plan_of(rows) -> str:
@@ -76,6 +78,31 @@ def test_key_rows_meet_their_lessons_by_broadcast_or_else_with_salt(spark, typic
     assert "_salt" in plan_of(keys.layout_weak_keys(spark, typical.folder))
 
 
+@pytest.mark.parametrize("name", ["finger_metrics", "layout_weak_keys"])
+def test_more_key_rows_meet_their_lessons_in_more_tasks(typical, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 4000, raising=False)
+    found = catalog()[name](typical.spark, typical.folder)
+    plan = plan_of(found)
+    assert re.search("ShuffledHashJoin .*_salt", plan)
+    assert not re.search("(Sort|Exchange) .*_salt#", plan)
+    tasks = re.findall(r"Exchange .*_task#.*, (\d+)\), REPARTITION", plan)
+    assert len(tasks) == 2
+    assert all(typical.keystats().count() / int(count) <= 4000 for count in tasks)
+    assert_matches_sql(found, name, typical.folder)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_placed_lookup_matches_nulls_and_spreads_a_heavy_key(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(2000).selectExpr("id", "IF(id < 400, id % 40, NULL) AS key")
+    table = spark.range(30).selectExpr("nullif(id, 0) AS key", "id AS value")
+    joined = salted_lookup(rows, table, ["key"], "id", how, 20, Placement(16, ["key"]))
+    assert_same_rows(joined, lookup(rows, table, ["key"], how))
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(tasks, "count")) < 400
+
+
 def test_a_lookup_in_an_aggregate_can_be_split_at_run_time(typical, configure):
     configure(
         {

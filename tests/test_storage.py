@@ -1,18 +1,21 @@
 """Batch tables, the store's all-or-nothing writes, sharded outputs and scratch space."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote, urlparse
 
 import pytest
 
-from keycadence import schemas
+from keycadence import schemas, workspace
+from keycadence.queries.upkeep import nested_lesson_archive
 from keycadence.sources import archive
 from keycadence.sources.batches import BatchTable, Kind
 from keycadence.sources.store import Store
 from keycadence.workspace import concurrently, scanned_bytes, scratch_folder, scratch_scope, stage
-from tests.support import assert_same_rows, files_under, frame, stop, values
+from tests.support import assert_matches_sql, assert_same_rows, files_under, frame, stop, values
 
 PAIR = {"name": "string", "value": "bigint"}
 
@@ -216,6 +219,22 @@ def test_the_archive_uses_export_names_and_replaces_earlier_months(awkward, tmp_
     assert set().union(*lessons) >= {"user_id", "timeStamp", "textType", "time"}
 
 
+def test_a_store_is_archived_in_compressed_files_of_bounded_length(spark, awkward, monkeypatch):
+    monkeypatch.setattr(archive, "LESSONS_PER_FILE", 3, raising=False)
+    archived = nested_lesson_archive(spark, awkward.folder)
+    paths = [Path(unquote(urlparse(uri).path)) for uri in archived.inputFiles()]
+    assert {path.suffix for path in paths} == {".gz"}
+    assert max(len(gzip.decompress(path.read_bytes()).splitlines()) for path in paths) <= 3
+    assert_matches_sql(archived, "nested_lesson_archive", awkward.folder)
+
+
+def test_more_key_rows_are_nested_by_more_tasks(spark, typical, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 4000, raising=False)
+    nested = archive.nest_lessons(*typical.raw())
+    entries = nested.selectExpr("spark_partition_id() AS task", "size(histogram) AS entries")
+    assert max(values(entries.groupBy("task").sum("entries"), "sum(entries)")) < 8000
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = Path(scratch_folder(spark, "lasting"))
     with scratch_scope(spark):
