@@ -23,7 +23,7 @@ def base_spans(text: str) -> list[str]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(rules)
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -52,6 +52,21 @@ def test_base_spans_equal_regular_expressions(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}api_key:{ACCESS}", f"{ACCESS}TOKEN={HEX}"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    assert values(queries.secret_ownership(spark, folder), "doc_id", "spans") == [
+        (0, "assign:2:31,hex:11:31"),
+        (1, "hex:0:21,assign:20:48,access:28:48"),
+        (2, "access:0:25,assign:20:46,hex:26:46"),
+    ]
+    first = find_secrets(queries.read_table(spark, folder, "documents").where("doc_id = 0"))
+    assert values(first.selectExpr("inline(findings)"), "kind", "match_start", "start", "end") == [
+        ("assign", 2, 11, 31),
+        ("hex", 11, 11, 31),
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied = TOKEN[::-1]
     rows = [(n, f"{ACCESS} {copied}", f"repo{n % 2}", f"owner{n % 3}") for n in range(30)]
