@@ -68,7 +68,11 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(json.loads(definition))
+        parts = json.loads(definition)
+        self.by_word = _splits_at_spaces(parts)
+        # An added token ends the text before it, so the white space there must not be cut.
+        openers = b"".join(token["content"].encode()[:1] for token in parts["added_tokens"])
+        self.solid = bytes(solid and byte not in openers for byte, solid in enumerate(_SOLID))
         self.cache = WordCache(self._encode_words)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -78,7 +82,8 @@ class _Encoder:
         if not self.by_word:
             return self._encode_whole(texts.fill_null(""))
         offsets, data = unpack_binary(texts)
-        precedes_solid = np.frombuffer((data.tobytes() + b" ").translate(_SOLID), bool)[1:].copy()
+        is_solid = np.frombuffer((data.tobytes() + b" ").translate(self.solid), bool)
+        precedes_solid = is_solid[1:].copy()
         precedes_solid[offsets[offsets > 0] - 1] = False
         is_gap = (data == ord(" ")) | (data == ord("\n"))
         return self.cache.encode(offsets, data, is_gap & precedes_solid)
@@ -97,7 +102,7 @@ class _Encoder:
         firsts = data[offsets[:-1]]
         seconds = data.take(offsets[:-1] + 1, mode="clip").tobytes()
         joins = ((firsts == ord(" ")) | (firsts == ord("\n"))) & (np.diff(offsets) > 1)
-        joins &= np.frombuffer(seconds.translate(_SOLID), bool)
+        joins &= np.frombuffer(seconds.translate(self.solid), bool)
         joins[::_WORDS_PER_CALL] = False
         runs = binary_array(offsets[np.append(~joins, True)], data).view(pa.string())
         ids = self._encode_whole(runs).values.to_numpy()

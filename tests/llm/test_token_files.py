@@ -83,6 +83,13 @@ def test_word_by_word_equals_the_whole_text(encoder, texts):
     assert encoder.by_word and encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_white_space_before_a_special_token_stays_in_one_piece():
+    fresh = token_files._Encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8"))
+    for texts in (["a\n", "\n<|endoftext|>"], ["a\n\n<|endoftext|>"]):
+        expected = [fresh.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert fresh.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_query_reads_back_the_ids_of_the_library(spark, corpus_folder, texts_by_id):
     doc_ids, expected, start = sorted(texts_by_id), [], 0
     for doc_id, ids in zip(doc_ids, library_ids(BYTE_TOKENIZER, map(texts_by_id.get, doc_ids))):
