@@ -235,6 +235,19 @@ def test_more_key_rows_are_nested_by_more_tasks(spark, typical, monkeypatch):
     assert max(values(entries.groupBy("task").sum("entries"), "sum(entries)")) < 8000
 
 
+def test_key_rows_reach_the_archive_without_being_buffered_by_their_scan(awkward, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    nested = archive.nest_lessons(*awkward.raw())
+    assert nested.rdd.getNumPartitions() == 200
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(1989, 199), (2000, 200), (10000, 200), (10001, 1001)])
+def test_tasks_grow_only_to_a_bound_before_there_are_more(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(workspace, "MAX_ROWS_PER_TASK", 50, raising=False)
+    assert workspace.task_count(spark.range(rows - 7), spark.range(7)) == tasks
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = Path(scratch_folder(spark, "lasting"))
     with scratch_scope(spark):
