@@ -92,6 +92,15 @@ def test_more_key_rows_meet_their_lessons_in_more_tasks(typical, configure, monk
     assert_matches_sql(found, name, typical.folder)
 
 
+@pytest.mark.parametrize("name", ["finger_metrics", "layout_weak_keys"])
+def test_key_rows_reach_their_lessons_without_being_buffered(awkward, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    found = catalog()[name](awkward.spark, awkward.folder)
+    assert re.findall(r"Exchange .*_task#.*, (\d+)\), REPARTITION", plan_of(found)) == ["200"] * 2
+    assert_matches_sql(found, name, awkward.folder)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_placed_lookup_matches_nulls_and_spreads_a_heavy_key(spark, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
