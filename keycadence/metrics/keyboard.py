@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keycadence.functions.measures import miss_rate, sums, total
+from keycadence.functions.measures import miss_rate, total
 from keycadence.functions.stamps import day_of
 from keycadence.functions.text import CHARACTER_CLASSES, character_class, tidy_label
 from keycadence.metrics import keys
 from keycadence.operators.joins import Placement, salted_lookup
-from keycadence.schemas import KEY_TOTALS, LESSON_KEY
+from keycadence.schemas import LESSON_KEY
 from keycadence.workspace import task_count
 
 _RATES = ("attempts", "errors", "avg_latency", "miss_rate")
@@ -22,7 +22,8 @@ def _lesson_layouts(lessons: DataFrame) -> DataFrame:
 
 def _by_practice_day(lessons: DataFrame, keystats: DataFrame) -> Placement:
     """Tasks that do not grow with the tables. A day's lessons share keys, and are summed as one."""
-    return Placement(task_count(lessons, keystats), [F.col("user_id").cast("string"), day_of()])
+    practice_day = [F.col("user_id").cast("string"), day_of()]
+    return Placement(task_count(lessons, keystats), practice_day, lessons.count())
 
 
 def layout_weak_keys(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
@@ -38,18 +39,15 @@ def layout_weak_keys(lessons: DataFrame, keystats: DataFrame) -> DataFrame:
 def finger_metrics(lessons: DataFrame, keystats: DataFrame, layout_keys: DataFrame) -> DataFrame:
     """Each typist's load, miss rate and latency by hand, finger and row of the lesson's layout.
 
-    Key rows without a lesson or without a known position are counted under nulls.
+    Key rows without a lesson or without a known position are counted under nulls. Every task gets
+    all of `layout_keys`, so that it keeps totals per position and not per layout and key.
     """
-    layouts, placement = _lesson_layouts(lessons), _by_practice_day(lessons, keystats)
-    placed = (
-        salted_lookup(keystats, layouts, LESSON_KEY, "id", "left", placement=placement)
-        .groupBy("user_id", "layout", "code_point")
-        .agg(F.count("*").alias("entries"), *keys.counts())
-        .withColumn("layout", tidy_label("layout"))
-        .join(layout_keys, ["layout", "code_point"], "left")
-    )
+    layouts = _lesson_layouts(lessons).withColumn("layout", tidy_label("layout"))
+    placement = _by_practice_day(lessons, keystats)
+    rows = salted_lookup(keystats, layouts, LESSON_KEY, "id", "left", placement=placement)
+    placed = rows.join(F.broadcast(layout_keys), ["layout", "code_point"], "left")
     position = ("user_id", "hand", "finger", "key_row")
-    totals = placed.groupBy(*position).agg(*sums("entries", *KEY_TOTALS))
+    totals = placed.groupBy(*position).agg(F.count("*").alias("entries"), *keys.counts())
     measures = ("entries", "attempts", "errors", "miss_rate", "avg_latency")
     return keys.with_rates(totals).select(*position, *measures)
 

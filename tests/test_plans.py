@@ -5,6 +5,7 @@ import re
 import pytest
 
 from keycadence import workspace
+from keycadence.operators import joins
 from keycadence.operators.joins import Placement, lookup, salted_lookup
 from keycadence.plans import importing
 from keycadence.queries import catalog, ingest, keys, lessons, reports
@@ -101,6 +102,38 @@ def test_key_rows_reach_their_lessons_without_being_buffered(awkward, configure,
     assert_matches_sql(found, name, awkward.folder)
 
 
+@pytest.mark.parametrize("name", ["finger_metrics", "layout_weak_keys"])
+def test_scans_of_key_rows_keep_no_counter_per_lesson(awkward, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(catalog()[name](awkward.spark, awkward.folder))
+    counted = re.findall(r"HashAggregate\(keys=\[(.*)\], functions=\[partial_count\(1\)\]", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in counted} == {"_slot"}
+
+
+@pytest.mark.parametrize("name", ["finger_metrics", "layout_weak_keys"])
+def test_many_lessons_in_small_files_are_not_broadcast(awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", awkward.lessons().count() - 1, raising=False)
+    found = catalog()[name](awkward.spark, awkward.folder)
+    assert re.search("ShuffledHashJoin .*time_stamp", plan_of(found))
+    assert_matches_sql(found, name, awkward.folder)
+
+
+def test_finger_totals_are_kept_per_position_only(typical):
+    plan = plan_of(keys.finger_metrics(typical.spark, typical.folder))
+    groups = re.findall(r"HashAggregate\(keys=\[(.*?)\]", re.sub(r"#\w+", "", plan))
+    assert set(groups) == {"user_id, hand, finger, key_row"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_that_share_a_slot_with_a_heavy_key_match_once(spark, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "SLOTS_PER_TASK", 1, raising=False)
+    rows = spark.range(2000).selectExpr("id", "int(IF(id < 200, id % 40, 7)) AS key")
+    table = spark.range(30).selectExpr("IF(id = 0, 5000000000, id) AS key", "id AS value")
+    joined = salted_lookup(rows, table, ["key"], "id", how, 200, Placement(4, []))
+    assert_same_rows(joined, lookup(rows, table, ["key"], how))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_placed_lookup_matches_nulls_and_spreads_a_heavy_key(spark, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
