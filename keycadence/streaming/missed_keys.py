Join missed keys per batch in stream_lesson_key_join

Symptom: stream_lesson_key_join took 1,821 CPU seconds a GB for one equi-join.
Evidence: The stream-to-stream join stage used 121 JVM CPU seconds on 5.6 million rows, each looked up in and written to RocksDB. Narrower keys and another state format made no clear difference.
Fix: Log arrivals in a Parquet table like the other live jobs, and join each batch to itself and to the earlier rows of its lessons, with the same salts and partitions. A running log needs a new location.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2265 -> 614 s, shuffle 1.56 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.67 GB, longest task 169 -> 9 s, peak JVM execution memory of a task 0 -> 80 MB; at 6 GB of input CPU 14975 -> 2254 s, shuffle 9.45 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 9.81 GB, longest task 1204 -> 43 s, peak JVM execution memory of a task 0 -> 252 MB; with hot keys, at 1 GB of input CPU 1976 -> 599 s, shuffle 1.59 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.54 GB, longest task 149 -> 10 s, peak JVM execution memory of a task 0 -> 80 MB.

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keycadence.functions.measures import wpm
-from keycadence.functions.stamps import is_well_formed
-from keycadence.functions.text import keyed
-from keycadence.schemas import LESSON_KEY, ddl
-from keycadence.streaming.job import StreamJob
+from keycadence.functions.stamps import day_of, is_well_formed
+from keycadence.functions.text import has_key, keyed
+from keycadence.schemas import LESSON_KEY, empty
+from keycadence.streaming.job import TableJob
+from keycadence.workspace import task_count
 
 SALTS = 8
 
+_ROW = {"id": "bigint", "user_id": "bigint", "time_stamp": "string"}
+_CONTEXT = {**_ROW, "layout": "string", "text_type": "string", "speed": "double"}
+_MISS = {**_ROW, "key_char": "string", "miss_count": "bigint", "time_to_type_ms": "bigint"}
+_ARRIVAL = {"is_lesson": "boolean", "day": "string", **_CONTEXT, **_MISS}
 _MISSED_KEY = {
     "keystat_id": "bigint",
     "lesson_id": "bigint",
@@ -28,39 +33,76 @@ _MISSED_KEY = {
 }
 
 
+def _contexts(lessons: DataFrame) -> DataFrame:
+    return lessons.where(is_well_formed()).select(*_CONTEXT)
+
+
+def _misses(keystats: DataFrame) -> DataFrame:
+    return keystats.where(has_key() & (F.col("miss_count") > 0) & is_well_formed()).select(*_MISS)
+
+
 def missed_keys_in_context(
-    lessons: DataFrame, keystats: DataFrame, salts: int = SALTS
+    lessons: DataFrame, keystats: DataFrame, salts: int = SALTS, tasks: int | None = None
 ) -> DataFrame:
     """Each missed key joined to the lessons with its typist and well-formed stamp.
 
-    Takes tables or streams. Both sides are cut to the rows and columns of the result first, since
-    a stream has to remember whatever enters the join. The key rows of one lesson are spread over
-    `salts` partitions, at the price of remembering each lesson that many times.
+    Takes tables or streams. The key rows of one lesson are spread over `salts` partitions, at the
+    price of sending each lesson to that many. Those copies look small to the planner; a number of
+    `tasks` keeps it from broadcasting them or from merging the partitions again.
     """
-    contexts = lessons.where(is_well_formed()).select(
+    contexts = _contexts(lessons).select(
         *LESSON_KEY, F.col("id").alias("lesson_id"), "layout", "text_type", wpm().alias("wpm")
     )
-    missed = keyed(keystats).where((F.col("miss_count") > 0) & is_well_formed())
-    misses = missed.selectExpr(
-        *LESSON_KEY, "id AS keystat_id", "key", "miss_count", "time_to_type_ms"
-    )
+    misses = keyed(_misses(keystats)).withColumnRenamed("id", "keystat_id")
     spread = misses.withColumn("salt", F.pmod(F.hash("keystat_id"), F.lit(salts)))
     repeated = contexts.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    return spread.join(repeated, [*LESSON_KEY, "salt"]).select(*_MISSED_KEY)
+    on = [*LESSON_KEY, "salt"]
+    if tasks:
+        spread = spread.repartition(tasks, *on)
+        repeated = repeated.repartition(tasks, *on).hint("merge")
+    return spread.join(repeated, on).select(*_MISSED_KEY)
 
 
 @dataclass
-class MissedKeyLog(StreamJob):
+class MissedKeyLog(TableJob):
     """Joins a stream of lessons to one of key rows, whichever comes first and by however much.
 
-    One lesson's key rows are spread over `salts` partitions. That cannot change on a restart.
+    No row may ever be forgotten, and Spark's join of two streams pays several lookups and writes
+    in RocksDB for each. So arrivals are logged in a table, and each batch is joined to itself and
+    to the earlier rows of its lessons. The table is sharded by day, since live rows share few days.
+    One lesson's key rows are spread over `salts` partitions.
     """
 
     salts: int = SALTS
 
+    def __post_init__(self):
+        self.arrivals = self.table("arrivals", _ARRIVAL, by=["day"])
+        self.missed_keys = self.table("missed_keys", _MISSED_KEY)
+
     def writer(self, lessons: DataFrame, keystats: DataFrame) -> DataStreamWriter:
-        joined = missed_keys_in_context(lessons, keystats, self.salts)
-        return joined.writeStream.format("parquet").option("path", f"{self.location}/missed_keys")
+        misses = _misses(keystats).withColumn("is_lesson", F.lit(False))
+        contexts = _contexts(lessons).withColumn("is_lesson", F.lit(True))
+        both = misses.unionByName(contexts, allowMissingColumns=True)
+        return super().writer(both.withColumn("day", day_of()))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.arrivals.append(rows, batch)
+        new = self.arrivals.written_since(batch - 1, batch)
+        earlier = self._partners(new, batch - 1) if batch else empty(self.spark, _ARRIVAL)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions", None) or task_count(new))
+
+        def pairs(lessons_of: DataFrame, misses_of: DataFrame) -> DataFrame:
+            lessons, keystats = lessons_of.where("is_lesson"), misses_of.where("NOT is_lesson")
+            return missed_keys_in_context(lessons, keystats, self.salts, tasks)
+
+        # A pair is logged once, by the batch that brings the later of its two rows.
+        self.missed_keys.append(pairs(earlier.union(new), new).union(pairs(new, earlier)), batch)
+
+    def _partners(self, new: DataFrame, through: int) -> DataFrame:
+        """The logged rows of the same lessons. Naming their days lets Parquet skip other days."""
+        days = [row.day for row in new.select("day").distinct().collect()]
+        logged = self.arrivals.read(through, among=new.select("day", *LESSON_KEY).distinct())
+        return logged.where(F.col("day").isin(days))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_MISSED_KEY)).parquet(f"{self.location}/missed_keys")
+        return self.missed_keys.read()

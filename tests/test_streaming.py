@@ -244,6 +244,48 @@ def test_either_side_of_the_join_may_come_first_and_it_may_die(spark, awkward, t
     assert_matches_sql(log, "stream_lesson_key_join", awkward.folder)
 
 
+def test_odd_and_repeated_rows_are_paired_without_a_state_store(spark, tmp_path):
+    lessons, keystats = (Landing(spark, tmp_path, name) for name in ("lessons_raw", "keystats_raw"))
+    context, miss = (1, 1, STAMPS[0]), (1, 1, STAMPS[0], 32, " ", 0, 1)
+    unmatched = [(2, None, STAMPS[0]), (3, 1, None), (4, 1, "2025-02-30T10:00:00.000Z")]
+    unusable = [(5, 1, STAMPS[0], 0, key, 0, n) for key, n in ((None, 1), ("", 1), ("a", None))]
+    batches = [
+        ([], [], 0),
+        ([context, *unmatched], [miss, miss, *unusable, *(row + miss[3:] for row in unmatched)], 2),
+        ([context, *unmatched], [miss], 6),
+    ]
+    job = MissedKeyLog(spark, str(tmp_path))
+    for new_lessons, new_key_rows, pairs in batches:
+        lessons.receive(new_lessons)
+        keystats.receive(new_key_rows)
+        query = job.start(lessons.stream, keystats.stream)
+        query.awaitTermination()
+        logged = values(job.result(), "keystat_id", "lesson_id", "key", "layout", "wpm")
+        assert logged == [(1, 1, " ", None, None)] * pairs
+    assert not query.lastProgress.stateOperators
+
+
+def test_late_misses_read_only_their_days_and_are_logged_once(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({"spark.keycadence.shardBytes": "500"})
+    lessons, keystats = (Landing(spark, tmp_path, name) for name in ("lessons_raw", "keystats_raw"))
+    history = [(n, n, f"2024-10-{n:02}T10:00:00.000Z") for n in range(1, 31)]
+    for piece in batched(history, 15):
+        lessons.receive(piece)
+        with monkeypatch.context() as patch:
+            patch.setattr("keycadence.streaming.job.COMPACT_AFTER", 1)
+            MissedKeyLog(spark, str(tmp_path)).run(lessons.stream, keystats.stream)
+    keystats.receive([(*history[0], 97, "a", 0, 1)])
+    job = MissedKeyLog(spark, str(tmp_path))
+    with unreadable(others_shards(tmp_path, user_id=1)):
+        with monkeypatch.context() as patch:
+            stop_after_applying(job, patch)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                job.run(lessons.stream, keystats.stream)
+        assert values(job.run(lessons.stream, keystats.stream), "lesson_id", "key") == [(1, "a")]
+
+
 def stop_between_tables(_, patch) -> None:
     patch.setattr(Store, "write_lessons", stop)
 
