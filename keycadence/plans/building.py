@@ -39,9 +39,11 @@ def stored_reports(
     return Reports(store.daily_state.read(among=among), key_report, weak)
 
 
-def _rebuild_reports(store: Store) -> None:
+def _rebuild_reports(store: Store, reuse_totals: bool = False) -> None:
     concurrently(
-        store.spark, partial(state.rebuild_days, store), partial(state.rebuild_keys, store)
+        store.spark,
+        partial(state.rebuild_days, store, reuse_totals),
+        partial(state.rebuild_keys, store, reuse_totals),
     )
 
 
@@ -98,12 +100,13 @@ def refresh(
 ) -> DataFrame:
     """Import the latest exports, rebuild the metrics, then publish the reports that changed.
 
+    All reports are computed anew, but raw rows that the store has totalled are not read again.
     If a step fails, the later ones do not run. Returns `status` and `new_lessons` for each typist
     with an export or a change: `failed` if the export was rejected, in which case the old reports
     stay, else `published` or `unchanged`.
     """
     imported = importing.import_latest(store, exports)
-    _rebuild_reports(store)
+    _rebuild_reports(store, reuse_totals=True)
     reports = stored_reports(store, min_attempts, top_n)
     concurrently(store.spark, *_table_writes(store, reports))
 

@@ -63,14 +63,16 @@ def publish_changes(
     nothing is written.
     """
     published = Reports(*(folder.read(among) for folder in folders))
+    lists = stage(reports.weak)
     if keep_previous_lists:
-        standing = _lists_left_standing(published.weak, reports.weak)
-        reports = reports._replace(weak=reports.weak.unionByName(standing))
+        lists = lists.unionByName(_lists_left_standing(published.weak, lists))
+    reports = reports._replace(weak=lists)
+    changed = stage(report_changes(published, reports).select("user_id").distinct())
     if withheld is not None:
+        changed = stage(without(changed, withheld))
         versions = zip(published, reports, strict=True)
         mixed = (without(new, withheld).unionByName(only(old, withheld)) for old, new in versions)
         reports = Reports(*mixed)
-    changed = stage(report_changes(published, reports).select("user_id").distinct())
 
     def publish(folder: ShardedOutput, rows: DataFrame) -> None:
         if among is None:

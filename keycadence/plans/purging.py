@@ -45,12 +45,14 @@ def erase_typists(store: Store, folders: Reports[ShardedOutput], typists: DataFr
     """
     outputs = [each for each in (*folders, store.daily_metrics, store.key_metrics) if each.exists()]
     states = (store.daily_state, store.key_state, store.stamp_state, store.mark_state)
+    store.set_erasing(True)
     concurrently(
         store.spark,
         *(partial(each.update, empty(store.spark, each.schema), typists) for each in outputs),
         *(partial(_erase_from_state, table, typists) for table in states),
     )
     store.compact(erasing=typists)
+    store.set_erasing(False)
 
 
 def purge_inactive(store: Store, folders: Reports[ShardedOutput], cutoff: str) -> DataFrame:

@@ -53,6 +53,30 @@ def _replaced_lessons(store: Store, known: int) -> DataFrame | None:
     return None if replaced.isEmpty() else replaced
 
 
+def _can_extend(store: Store, totals: BatchTable) -> bool:
+    """Whether stored totals are those of all raw rows but the ones that were appended since."""
+    if store.is_erasing() or _cannot_catch_up(store, totals):
+        return False
+    return _replaced_lessons(store, totals.last_batch()) is None
+
+
+def _add_new_stamps(store: Store) -> None:
+    if (totalled := store.stamp_state.last_batch()) < (version := store.version()):
+        added = _stamp_totals(*store.written_since(totalled))
+        store.stamp_state.upsert(added, version, replacing=_replaced_lessons(store, totalled))
+
+
+def _with_one_ttfe(totals: DataFrame) -> DataFrame:
+    """A stamp whose key rows came in several batches has a TTFE from each. Keep the least."""
+    timed = totals.where("ttfe_lesson IS NOT NULL")
+    least = daily.merge_stamp_totals(timed).select(*LESSON_KEY, "ttfe_lesson")
+    return totals.drop("ttfe_lesson").unionByName(least, allowMissingColumns=True)
+
+
+def _merged_keys(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return keys.merge_key_totals(gathered(stored.select(*added.columns).union(added), TYPIST))
+
+
 def marks_of(store: Store, typists: DataFrame) -> DataFrame:
     """The present marks of some typists. No write but a compaction can lower a mark."""
     table, version = store.mark_state, store.version()
@@ -76,15 +100,32 @@ def stored_stamps(store: Store, near: DataFrame) -> DataFrame:
     return lessons.select(*LESSON_KEY).distinct()
 
 
-def rebuild_days(store: Store) -> None:
-    """Compute each lesson's totals from all raw rows, and the daily report from those."""
-    _rebuild(store, store.stamp_state, _stamp_totals(store.lessons(), store.keystats()))
-    _rebuild(store, store.daily_state, daily.report_of(store.stamp_state.read()))
+def rebuild_days(store: Store, reuse_totals: bool = False) -> None:
+    """Compute each lesson's totals from all raw rows, and the whole daily report from those.
 
-
-def rebuild_keys(store: Store) -> None:
-    """Compute the key report from all raw rows."""
-    _rebuild(store, store.key_state, _scored(keys.key_totals(store.keystats())))
+    With `reuse_totals`, raw rows whose stored totals still hold are not read again.
+    """
+    table = store.stamp_state
+    if reuse_totals and _can_extend(store, table):
+        _add_new_stamps(store)
+        totals = _with_one_ttfe(table.read())
+    else:
+        _rebuild(store, table, _stamp_totals(store.lessons(), store.keystats()))
+        totals = table.read()
+    _rebuild(store, store.daily_state, daily.report_of(totals))
+
+
+def rebuild_keys(store: Store, reuse_totals: bool = False) -> None:
+    """Compute the whole key report from all raw rows. `reuse_totals` is as in `rebuild_days`."""
+    table = store.key_state
+    if reuse_totals and _can_extend(store, table):
+        new_rows = store.keystats_raw.written_since(table.last_batch(), store.version())
+        added = keys.key_totals(new_rows)
+        # The stored totals are set aside, since their table is about to be overwritten.
+        totals = _merged_keys(stage(table.read().select(*added.columns)), added)
+    else:
+        totals = keys.key_totals(store.keystats())
+    _rebuild(store, table, _scored(totals))
 
 
 def update_days(store: Store) -> DataFrame:
@@ -97,9 +138,7 @@ def update_days(store: Store) -> DataFrame:
     if _cannot_catch_up(store, store.daily_state) or _cannot_catch_up(store, store.stamp_state):
         rebuild_days(store)
     known, version = store.daily_state.last_batch(), store.version()
-    if (totalled := store.stamp_state.last_batch()) < version:
-        added = _stamp_totals(*store.written_since(totalled))
-        store.stamp_state.upsert(added, version, replacing=_replaced_lessons(store, totalled))
+    _add_new_stamps(store)
     days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
     stored = store.daily_state.read(among=days.select("user_id").distinct())
     if known < version:
@@ -130,7 +169,7 @@ def update_keys(store: Store) -> DataFrame:
     if _replaced_lessons(store, known) is None:
         typists = added.select("user_id").distinct()
         stored = store.key_state.read(among=typists)
-        totals = keys.merge_key_totals(gathered(stored.select(*added.columns).union(added), TYPIST))
+        totals = _merged_keys(stored, added)
     else:
         typists = stage(store.touched_since(known).select("user_id").distinct())
         stored = store.key_state.read(among=typists)

@@ -10,6 +10,7 @@ from keycadence import daily_metrics, key_metrics, schemas
 from keycadence.plans import building, importing, publishing, purging, state, syncing, upkeep
 from keycadence.sources.outputs import ShardedOutput
 from keycadence.sources.store import Store
+from keycadence.sources.tables import Tables
 from tests.sample import LESSONS, STAMPS, entry, lesson
 from tests.support import (
     NOW,
@@ -20,6 +21,7 @@ from tests.support import (
     unreadable,
     uploads,
     values,
+    write_tables,
 )
 
 
@@ -85,6 +87,37 @@ def test_a_second_refresh_writes_no_report(awkward, folders, tmp_path):
     assert files_under(tmp_path / "reports") == before
 
 
+def test_a_refresh_reads_no_key_row_that_is_already_totalled(spark, folders, tmp_path):
+    # These key rows have no lesson yet, and the export brings more under two of their stamps.
+    strays = [
+        (0, user_id, time_stamp, 97, key, hits, 1, 70)
+        for user_id in (1, None)
+        for time_stamp in (STAMPS[0], "Invalid Date", "", None)
+        for key, hits in (("a", 3), ("a", 3), ("b", None), ("", 1), (None, 1))
+    ]
+    raw = write_tables(tmp_path, lessons_raw=[(0, 2, STAMPS[0])] * 2, keystats_raw=strays)
+    store = Tables(spark, raw).working_copy()
+    building.build_metrics(store, folders)
+    exports = uploads(spark, (1, [*LESSONS, LESSONS[0], lesson(None, entry(97, 1, 1, 5))]))
+    with unreadable([tmp_path / "keystats_raw.parquet"]):
+        assert values(building.refresh(store, exports, folders), "status") == ["published"]
+    assert_metrics_are_current(store)
+
+
+def test_a_refresh_totals_anew_after_a_merge_or_a_stopped_purge(spark, store, folders):
+    exports = uploads(spark, (1, LESSONS))
+    building.refresh(store, exports, folders)
+    syncing.merge_lessons(store, feed(spark, (1, STAMPS[0], "x")))
+    building.refresh(store, exports, folders)
+    assert_metrics_are_current(store)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "compact", stop)
+        purging.purge_inactive(store, folders, "2026-01-01")
+    building.refresh(store, exports, folders)
+    assert_metrics_are_current(store)
+
+
 @pytest.mark.parametrize(
     ("owner", "step"),
     [(Store, "write_lessons"), (state, "rebuild_keys"), (ShardedOutput, "replace")],
