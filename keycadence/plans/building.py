@@ -33,10 +33,15 @@ def stored_reports(
     top_n: int = TOP_N,
     among: DataFrame | None = None,
 ) -> Reports[DataFrame]:
-    """The three reports as of the store's last build or update, of all typists or `among` some."""
-    key_report = store.key_state.read(among=among).select(*KEY_REPORT)
-    weak = keys.weak_keys(key_report, min_attempts=min_attempts, top_n=top_n)
-    return Reports(store.daily_state.read(among=among), key_report, weak)
+    """The three reports as of the store's last build or update, of all typists or `among` some.
+
+    The rows of some typists are picked from their shards once, however often they are used.
+    """
+    days = store.daily_state.read(among=among)
+    scored = store.key_state.read(among=among).select(*KEY_REPORT)
+    if among is not None:
+        days, scored = concurrently(store.spark, partial(stage, days), partial(stage, scored))
+    return Reports(days, scored, keys.weak_keys(scored, min_attempts=min_attempts, top_n=top_n))
 
 
 def _rebuild_reports(store: Store, reuse_totals: bool = False) -> None:
@@ -81,14 +86,16 @@ def build_metrics(
     return Build(daily_rows, key_rows)
 
 
-def update_metrics(store: Store, typists: DataFrame | None = None) -> None:
+def update_metrics(store: Store, typists: DataFrame | None = None) -> Reports[DataFrame]:
     """Bring both metric tables up to date from the raw batches that they do not include yet.
 
-    If only some `typists` can have changed, only their shards are read and rewritten.
+    If only some `typists` can have changed, only their shards are read and rewritten. Returns the
+    reports that the tables were written from.
     """
     concurrently(store.spark, partial(state.update_days, store), partial(state.update_keys, store))
     reports = stored_reports(store, among=typists)
     concurrently(store.spark, *_table_writes(store, reports, typists))
+    return reports
 
 
 def refresh(

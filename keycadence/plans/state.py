@@ -66,6 +66,14 @@ def _add_new_stamps(store: Store) -> None:
         store.stamp_state.upsert(added, version, replacing=_replaced_lessons(store, totalled))
 
 
+def _touched_days(store: Store, known: int) -> DataFrame:
+    """The days with raw rows after a version. Up-to-date totals tell, unless rebuilt since."""
+    table = store.stamp_state
+    is_rebuilt = min(table.batches()) > known
+    touched = store.touched_since(known) if is_rebuilt else table.written_since(known)
+    return touched.select("user_id", day_of().alias("day")).distinct()
+
+
 def _with_one_ttfe(totals: DataFrame) -> DataFrame:
     """A stamp whose key rows came in several batches has a TTFE from each. Keep the least."""
     timed = totals.where("ttfe_lesson IS NOT NULL")
@@ -139,7 +147,7 @@ def update_days(store: Store) -> DataFrame:
         rebuild_days(store)
     known, version = store.daily_state.last_batch(), store.version()
     _add_new_stamps(store)
-    days = stage(store.touched_since(known).select("user_id", day_of().alias("day")).distinct())
+    days = stage(_touched_days(store, known))
     stored = store.daily_state.read(among=days.select("user_id").distinct())
     if known < version:
         totals = daily.merge_stamp_totals(store.stamp_state.read(among=days))
@@ -167,7 +175,7 @@ def update_keys(store: Store) -> DataFrame:
     known, version = store.key_state.last_batch(), store.version()
     added = stage(keys.key_totals(store.keystats_raw.written_since(known, version)))
     if _replaced_lessons(store, known) is None:
-        typists = added.select("user_id").distinct()
+        typists = stage(added.select("user_id").distinct())
         stored = store.key_state.read(among=typists)
         totals = _merged_keys(stored, added)
     else:

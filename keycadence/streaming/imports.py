@@ -52,8 +52,7 @@ class LiveRefresh(ExportImport):
             building.build_metrics(self.store, self.folders)
         else:
             typists = stage(self.store.touched_since(published).select("user_id").distinct())
-            building.update_metrics(self.store, typists)
-            reports = building.stored_reports(self.store, among=typists)
+            reports = building.update_metrics(self.store, typists)
             publish_changes(reports, self.folders, among=typists, keep_previous_lists=False)
         filesystem.write_text(self.spark, record, str(version))
 

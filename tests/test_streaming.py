@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from keycadence import daily_metrics, key_metrics, schemas
+from keycadence import daily_metrics, key_metrics, schemas, weak_keys
 from keycadence.plans import building
 from keycadence.queries.sql import statement
 from keycadence.sources.exports import key_rows, lesson_rows, parse_exports
@@ -22,7 +22,7 @@ from keycadence.streaming.imports import ExportImport, LiveRefresh
 from keycadence.streaming.missed_keys import MissedKeyLog, missed_keys_in_context
 from keycadence.streaming.reports import FeedMonitor, LiveDailyReport, LiveSessions, LiveWeakKeys
 from tests.awkward import awkward_tables
-from tests.sample import LESSONS, STAMPS
+from tests.sample import LESSONS, STAMPS, entry, lesson
 from tests.support import (
     NOW,
     arrow_table,
@@ -177,6 +177,26 @@ def test_one_more_lesson_reads_no_old_raw_row_and_no_other_shard(
     assert_same_rows(folders.key.read(), key_metrics(store.keystats()))
 
 
+def test_publishing_a_batch_does_not_read_the_stored_reports_again(
+    spark, monkeypatch, store, folders, tmp_path
+):
+    publish_changes = imports.publish_changes
+
+    def publish_without_state(*arguments, **options):
+        with unreadable(tmp_path.glob("store/*_state/**/*.parquet")):
+            return publish_changes(*arguments, **options)
+
+    monkeypatch.setattr(imports, "publish_changes", publish_without_state)
+    job = LiveRefresh(spark, str(tmp_path), store, folders)
+    job.apply(uploads(spark, (1, LESSONS[:1])), 0)
+    odd = [lesson(time_stamp, entry(97, 300, 1, 90)) for time_stamp in (None, None, "", "never")]
+    job.apply(uploads(spark, (1, []), (1, LESSONS * 2), (2, odd), (3, [lesson(None)])), 1)
+    keys = key_metrics(store.keystats())
+    assert_same_rows(folders.daily.read(), daily_metrics(store.lessons(), store.keystats()))
+    assert_same_rows(folders.key.read(), keys)
+    assert_same_rows(job.result(), weak_keys(keys))
+
+
 def test_a_late_lesson_joins_two_sessions(spark, tmp_path):
     job, landing = LiveSessions(spark, str(tmp_path)), Landing(spark, tmp_path, "lesson_feed")
     landing.receive([message(1, "10:00"), message(2, "11:00")])
